@@ -1,0 +1,54 @@
+"""A folder of uploaded JSON-lines files, read as numbered lines (`schemas.LANDING_LINES`).
+
+A file's modification time is its upload time. The same name may occur in several subfolders; those
+are uploads of one file. Folder names carry no meaning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from watchmill.days import Day
+from watchmill.operators.landing import of_days
+from watchmill.sources import scratch
+
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, days: Iterable[Day] | None = None
+) -> DataFrame:
+    """The lines of all files in the folder, or only of the daily files of `days`."""
+    lines = with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    return number_lines(lines if days is None else of_days(lines, days))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Note which file, and which split of it, each line of a batch or streamed scan came from."""
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(lines: DataFrame, work_folder: str | None = None) -> DataFrame:
+    """Number the lines of each upload from 1, without bringing a file into one task.
+
+    A task numbers its own splits, and the sizes of the splits before turn that into a line number.
+    The lines are stored in between, so that both steps see the same splits.
+    """
+    positioned = lines.withColumn("position", F.monotonically_increasing_id())
+    stored = scratch.materialize(positioned, "lines", work_folder)
+    split = ["file_name", "uploaded_at", "file_path", "split_start"]
+    up_to_here = Window.partitionBy(split[:2]).orderBy(split[2:])
+    shifts = (
+        stored.groupBy(split)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return stored.join(shifts, split).select("file_name", "uploaded_at", line_no, "line_text")
