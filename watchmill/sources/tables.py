@@ -106,7 +106,7 @@ class DayTable(_CommittedTable):
         the caller knows which days can hold the keys. `rows` is read several times, so pass stored
         rows. Returns the days that were rewritten.
         """
-        base = self._latest()
+        base, rows = self._latest(), rows.select(self._empty.columns)
         outdated = self.read(within).join(rows, key, "left_semi")
         affected = outdated.select(self.day_column).union(rows.select(self.day_column))
         days = {str(day).zfill(8) for (day,) in affected.distinct().collect()}
