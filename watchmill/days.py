@@ -51,6 +51,15 @@ class DateRange:
         """Parse both ends; the end defaults to today."""
         return cls(parse_day(start), date.today() if end is None else parse_day(end))
 
+    @classmethod
+    def whole_years(cls, days: Iterable[Day]) -> DateRange:
+        """From the start of the first day's year to the end of the last's; by default this year."""
+        years = [day.year for day in parse_days(days)] or [date.today().year]
+        return cls(date(years[0], 1, 1), date(years[-1], 12, 31))
+
+    def __contains__(self, day: Day) -> bool:
+        return self.start <= parse_day(day) <= self.end
+
     def __len__(self) -> int:
         return (self.end - self.start).days + 1
 

@@ -14,15 +14,24 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TEXT_FIELDS = "_index|_type|_id|Contract|Mac|TotalDuration|AppName"
 _NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_FIELDS})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+_NUMBER_THAT_SPARK_RESPELLS = r":\s*+(?:-0|-?[0-9]++[.eE])"
 _KEY_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|([0-9])[0-9]*+'
 
 
 def is_json_object(line: Column) -> Column:
     """Whether the line is exactly one complete JSON object.
 
-    Spark stops reading after the first value and would accept anything behind it. So the line is
-    read as the first item of an array that must end with a marker made from the line's own hash.
+    Spark stops reading after the first value and would accept anything behind it, so the line is
+    read as the content of an array. Counting that array's items is cheap, but lets single quotes,
+    control characters and an early closing bracket pass; lines with any of those are parsed.
     """
+    is_plain = line.startswith("{") & line.rlike(r"\A[^\]'\x00-\x1f]*+\z")
+    items = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(is_plain, items.eqNullSafe(1)).otherwise(_parses_as_one_object(line))
+
+
+def _parses_as_one_object(line: Column) -> Column:
+    """The array must go on to an end marker, which a line cannot forge: its own hash."""
     marker = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(',{"~end":'), marker.cast("string"), F.lit("}]"))
     items = F.from_json(wrapped, "array<struct<`~end`: bigint>>", _STRICT)
@@ -35,11 +44,12 @@ def is_json_object(line: Column) -> Column:
 def parse_event(line: Column) -> Column:
     """A line holding an object, as a struct of `schemas.LANDING_EVENT`.
 
-    Numbers are quoted first. Spark would otherwise respell them, 1e3 as 1000.0 and 12345678.5 as
-    1.23456785E7, and the spelling decides whether a duration is valid.
+    Spark would respell 1e3 as 1000.0 and 12345678.5 as 1.23456785E7, and the spelling decides
+    whether a duration is valid. So in the few lines that have such a number, it is quoted first.
     """
     quoted = F.regexp_replace(line, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    return F.from_json(quoted, schemas.LANDING_EVENT, _STRICT)
+    as_spelled = F.when(line.rlike(_NUMBER_THAT_SPARK_RESPELLS), quoted).otherwise(line)
+    return F.from_json(as_spelled, schemas.LANDING_EVENT, _STRICT)
 
 
 def whole_seconds(text: Column) -> Column:

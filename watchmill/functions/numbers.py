@@ -12,6 +12,12 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def mean(value: Column) -> Column:
+    """The mean of 64-bit integers; huge ones neither overflow nor swallow the small ones."""
+    low = value % 2**32
+    return F.try_divide(F.sum((value - low).cast("double")) + F.sum(low.cast("double")), F.count(value))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole; null if the whole is 0."""
     return F.try_divide(part * 100.0, whole)

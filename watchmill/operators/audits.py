@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions import formats
 from watchmill.functions.dates import to_batch_date
-from watchmill.functions.numbers import percent, total
+from watchmill.functions.numbers import mean, percent, total
 from watchmill.operators import silver as rules
 from watchmill.operators import staging
 from watchmill.operators.events import is_complete
@@ -218,7 +218,7 @@ def daily_volume(events: DataFrame) -> DataFrame:
     days = events.groupBy("file_date").agg(
         F.count("*").alias("record_count"),
         F.count_if(is_complete()).alias("complete_count"),
-        F.avg(F.when(is_complete(), F.col("total_duration"))).alias("avg_duration"),
+        mean(F.when(is_complete(), F.col("total_duration"))).alias("avg_duration"),
     )
     # The window runs over one row per day.
     day_before = Window.orderBy(F.unix_date("file_date")).rangeBetween(-1, -1)

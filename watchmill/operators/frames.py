@@ -27,6 +27,15 @@ def date_spine(spark: SparkSession, period: DateRange, name: str) -> DataFrame:
     return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias(name))
 
 
+def gather(rows: DataFrame, day_column: str) -> DataFrame:
+    """Bring each day's rows together before writing them by day; a large day is still split.
+
+    After a shuffle on another key, every task would otherwise write a sliver of every day. Rows
+    that come straight from day folders have no need of this.
+    """
+    return rows.hint("rebalance", day_column)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

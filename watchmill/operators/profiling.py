@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions import formats
-from watchmill.functions.numbers import percent, total
+from watchmill.functions.numbers import mean, percent, total
 from watchmill.functions.sketches import distinct_sketch
 from watchmill.operators.events import CONTENT_COLUMNS, PAYLOAD_FIELDS
 from watchmill.operators.frames import ROW_COUNT, as_rows, tally, top, union_all, weight
@@ -266,16 +266,14 @@ def duration_statistics(complete: DataFrame) -> DataFrame:
     valid = formats.is_valid_duration(seconds)
 
     def describe(subset: str, values: Column) -> dict[str, object]:
-        # A decimal sum neither overflows nor lets huge values of both signs swallow small ones.
-        mean = F.try_divide(F.sum(values.cast("decimal(28,0)")).cast("double"), F.count(values))
         return {
             "subset": subset,
             ROW_COUNT: F.count(values),
-            "mean_seconds": mean,
+            "mean_seconds": mean(values),
             "stddev_seconds": F.stddev_samp(values),
             "min_seconds": F.min(values),
             "max_seconds": F.max(values),
-            "variation": F.try_divide(F.stddev_samp(values), mean),
+            "variation": F.try_divide(F.stddev_samp(values), mean(values)),
             "at_cap_rows": F.count_if(values == formats.DURATION_CAP),
         }
 

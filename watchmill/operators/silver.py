@@ -48,6 +48,7 @@ def screen(events: DataFrame) -> DataFrame:
     """
     found = [F.when(applies, reason) for reason, applies in defects().items()]
     line = F.struct(
+        "line_no",
         "contract",
         "total_duration",
         "app_name",
@@ -55,12 +56,14 @@ def screen(events: DataFrame) -> DataFrame:
         F.concat_ws(REASON_SEPARATOR, *found).alias("fraud_reasons"),
         formats.is_contract(F.col("contract")).alias("contract_ok"),
     )
+    # In a projection each pattern is matched once; inside the aggregate it would be once per use.
+    judged = events.where(F.col("file_date").isNotNull()).select(
+        "file_date", "_id", line.alias("line")
+    )
     # This aggregate sorts by its keys, and reduces a much repeated id before the shuffle. Ids start
     # alike; leading with their hash lets the sort compare one number instead of whole keys.
-    first_lines = (
-        events.where(F.col("file_date").isNotNull())
-        .groupBy(F.xxhash64("file_date", "_id"), "file_date", "_id")
-        .agg(F.min_by(line, "line_no").alias("line"))
+    first_lines = judged.groupBy(F.xxhash64("file_date", "_id"), "file_date", "_id").agg(
+        F.min("line").alias("line")
     )
     return first_lines.withColumn("batch_date", to_batch_date(F.col("file_date"))).selectExpr(
         "_id AS event_id",

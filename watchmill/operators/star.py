@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchmill.days import DateRange
 from watchmill.functions.dates import date_key
 from watchmill.functions.keys import surrogate_key
-from watchmill.operators.frames import date_spine
+from watchmill.operators.frames import date_spine, gather
 from watchmill.operators.staging import with_maker, with_segment
 
 # Attributes that no source provides yet.
@@ -138,6 +138,7 @@ def fact_by_lookup(valid: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
 def one_big_table(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact row with the attributes of its four dimensions; null where a key has no row.
 
+    Behind the columns of `schemas.ONE_BIG_TABLE` stands date_key, the day to store the row under.
     Pass stored dimensions: Spark then knows their size, and can split a skewed join with them.
     The two that grow are joined first, so their shuffles do not carry the others' columns.
     """
@@ -161,12 +162,16 @@ def one_big_table(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
         "app_category",
         "contract_id",
         "customer_segment",
+        "date_key",
     )
 
 
 def sorted_by_date(wide: DataFrame) -> DataFrame:
-    """The wide table in date order. The second key lets a busy day span many files."""
-    return wide.orderBy("event_date", "fact_view_key")
+    """The wide table sorted by event_date, given that it is written as one folder per date_key.
+
+    A global sort would run the joins a second time to sample its ranges.
+    """
+    return gather(wide, "date_key").sortWithinPartitions("date_key", "event_date")
 
 
 def dashboard_rows(enriched: DataFrame, dates: DataFrame) -> DataFrame:

@@ -28,14 +28,20 @@ def register(warehouse: Warehouse, prefix: str = "") -> None:
         if view := VIEWS.get(name):
             spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {view.sql(names[view.source])}")
             continue
-        by_day = warehouse.day_tables.get(name)
-        partitioning = f"PARTITIONED BY ({by_day.day_column})" if by_day else ""
+        by_day = warehouse.day_tables.get(name) or warehouse.derived.get(name)
+        rows, partitioning = warehouse.read(name), ""
+        if by_day:
+            partitioning = f"PARTITIONED BY ({by_day.day_column})"
+            if by_day.day_column not in rows.columns:
+                rows = rows.selectExpr("*", f"CAST(NULL AS INT) AS {by_day.day_column}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full_name} ({warehouse.read(name).schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {full_name} ({rows.schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION {_quoted(warehouse.path_of(name))}"
         )
-        if by_day:
+        if isinstance(by_day, DayTable):
             _point_at_current_days(spark, full_name, by_day)
+        elif by_day:
+            spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
         spark.catalog.refreshTable(full_name)
 
 

@@ -25,7 +25,7 @@ def run_day(
     lakehouse: Lakehouse,
     landing_lines: DataFrame,
     run_date: Day,
-    calendar: DateRange,
+    calendar: DateRange | None = None,
     device_limit: int = DEVICE_LIMIT,
 ) -> DataFrame | None:
     """Process one day and return the data tests' results, or None if it has no data anywhere.

@@ -51,7 +51,7 @@ def _of_batches(rows: DataFrame, days: Day | Iterable[Day] | None) -> DataFrame:
 def load_history(history: DayTable, silver: DatedFolders, days: Day | Iterable[Day]) -> None:
     """Replace the days in the history by their written silver data, all in one commit."""
     days = parse_days(days)
-    history.replace_days(silver.read(days), days)
+    history.replace_days(silver.read(days), days, gathered=True)
 
 
 def merge_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | None = None) -> None:

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchmill import schemas
-from watchmill.days import DateRange, Day
+from watchmill.days import DateRange, Day, compact, parse_days
 from watchmill.functions.numbers import total
 from watchmill.operators import staging, star
 from watchmill.operators.checks import run_checks
@@ -20,7 +21,7 @@ from watchmill.plans.incremental import fact_table, merge_fact
 from watchmill.session import run_together
 from watchmill.sources import files
 from watchmill.sources.csv_files import read_csv, write_csv
-from watchmill.sources.lake import write_table
+from watchmill.sources.lake import DayNotes, DerivedDays, write_table
 from watchmill.sources.tables import DayTable
 
 
@@ -61,7 +62,13 @@ class Warehouse:
         self.history = DayTable(spark, self.path_of(HISTORY), schemas.SILVER, "batch_date")
         self.fact = fact_table(spark, self.path_of("fact_views"))
         self.day_tables = {HISTORY: self.history, "fact_views": self.fact}
+        self.derived = {
+            name: DerivedDays(spark, self.path_of(name), day_column)
+            for name, day_column in [("enriched_views", "batch_date"), ("one_big_table", "date_key")]
+        }
         self._seeds = files.join(folder, "seeds")
+        # The version of the history that each fact day was first filled from.
+        self._fact_origins = DayNotes(spark, files.join(self.fact.folder, "_origins.json"))
 
     def path_of(self, name: str) -> str:
         """The folder of a stored model."""
@@ -73,11 +80,15 @@ class Warehouse:
             return self.day_tables[name].read()
         if view := staging.VIEWS.get(name):
             return view.of(self.read(view.source))
-        return self.spark.read.schema(MODELS[name].schema).parquet(self.path_of(name))
+        schema = StructType.fromDDL(MODELS[name].schema)
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(schema.names)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a model that is materialized as a table, and read it back."""
-        return write_table(rows, files.join(self.folder, MODELS[name].layer), name)
+        if name not in self.derived:
+            return write_table(rows, files.join(self.folder, MODELS[name].layer), name)
+        self.derived[name].replace(rows)
+        return self.read(name)
 
     def publish_views(self) -> None:
         """Make the history and the staging views over it available to this session's SQL."""
@@ -91,6 +102,10 @@ class Warehouse:
         writes = {name: partial(write_csv, rows, self._seeds, name) for name, rows in seeds.items()}
         run_together(self.spark, writes)
 
+    def has_seeds(self) -> bool:
+        """Whether the lookups have been stored."""
+        return len(files.names(self.spark, self._seeds)) == 2
+
     def seeds(self) -> tuple[DataFrame, DataFrame]:
         """The app segments and the maker lookup."""
         return (
@@ -100,30 +115,66 @@ class Warehouse:
 
     def merge_fact(self, days: Day | Iterable[Day]) -> None:
         """Merge the clean events that the history holds for the days into the fact."""
-        staged = staging.VIEWS["staging_all"].of(self.history.read(days))
-        merge_fact(self.fact, staging.VIEWS["staging_valid"].of(staged))
-
-    def build(self, calendar: DateRange, merge_days: Day | Iterable[Day] | None = None) -> None:
-        """Rebuild all models from the history and the seeds.
-
-        With `merge_days`, a fact that exists is not rebuilt but takes in only those days.
+        days = [compact(day) for day in parse_days(days)]
+        versions, filled = self.history.versions(), self.fact.days()
+        merge_fact(self.fact, self._clean_events(days))
+        new = {day: versions[day] for day in days if day in versions and day not in filled}
+        self._fact_origins.write(self._fact_origins.read() | new)
+
+    def build(
+        self, calendar: DateRange | None = None, merge_days: Day | Iterable[Day] | None = None
+    ) -> None:
+        """Bring all models in line with the history and the seeds, each from the models before it.
+
+        The result is that of a full rebuild, but of the two wide tables only the days whose inputs
+        changed are written. With `merge_days`, a fact that exists is not rebuilt but takes in only
+        those days. The calendar defaults to the years that the history touches.
         """
         self.publish_views()
+        calendar = calendar or DateRange.whole_years(self.history.days())
+        seeds_written = max(files.modification_times(self.spark, self._seeds).values(), default=0)
         segments, makers = self.seeds()
-        enriched = staging.enrich(self.read("staging_valid"), segments, makers)
-        enriched = self.store("enriched_views", enriched)
+        self.derived["enriched_views"].update(
+            {day: f"{version} {seeds_written}" for day, version in self.history.versions().items()},
+            lambda days: staging.enrich(self._clean_events(days), segments, makers),
+        )
+        enriched = self.read("enriched_views")
 
         def load_fact() -> None:
             if merge_days is not None and self.fact.exists():
                 self.merge_fact(merge_days)
             else:
-                self.fact.replace(star.fact_views(enriched))
+                self.fact.replace(star.fact_views(enriched), gathered=True)
+                self._fact_origins.write(self.history.versions())
 
         dimensions = star.dimensions(enriched, segments, makers, calendar)
         writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
         stored = run_together(self.spark, {"fact_views": load_fact, **writes})
-        wide = star.one_big_table(self.fact.read(), stored)
-        self.store("one_big_table", star.sorted_by_date(wide))
+        self.derived["one_big_table"].update(
+            {
+                day: f"{version} {seeds_written} {day in calendar}"
+                for day, version in self._joined_fact_versions().items()
+            },
+            lambda days: star.sorted_by_date(star.one_big_table(self.fact.read(days), stored)),
+        )
+
+    def _clean_events(self, days: Iterable[Day]) -> DataFrame:
+        staged = staging.VIEWS["staging_all"].of(self.history.read(days))
+        return staging.VIEWS["staging_valid"].of(staged)
+
+    def _joined_fact_versions(self) -> dict[str, str]:
+        """For each fact day, a text that changes whenever its rows may find other dimension rows.
+
+        A day's own history keeps its keys in the dimensions. Once that was reloaded, the day may
+        hold stale rows, whose keys come and go with any other day.
+        """
+        history, origins = self.history.versions(), self._fact_origins.read()
+        unchanged = {day for day, version in history.items() if origins.get(day) == version}
+        any_change = self.history.last_commit()
+        return {
+            day: version if day in unchanged else f"{version} {any_change}"
+            for day, version in self.fact.versions().items()
+        }
 
     def summary(self) -> DataFrame:
         """For the history and each model: layer, materialization, rows and clean watch seconds."""

@@ -35,7 +35,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = warehouse.read("staging_valid")
     enriched = staging.enrich(valid, data.app_segments(), inputs.maker_lookup(spark, data_dir))
     enriched = warehouse.store("enriched_views", enriched)
-    warehouse.fact.replace(star.fact_views(enriched))
+    warehouse.fact.replace(star.fact_views(enriched), gathered=True)
     fraud = warehouse.read("staging_fraud")
     return audits.layer_reconciliation(
         data.events(), warehouse.history.read(), valid, fraud, enriched, warehouse.fact.read()
@@ -56,7 +56,7 @@ def oui_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys without a dimension row once the landing days are merged and dimensions rebuilt."""
     warehouse, batches = inputs.history_and_batches(spark, data_dir)
-    warehouse.fact.replace(star.fact_views(warehouse.read("staging_valid")))
+    warehouse.fact.replace(star.fact_views(warehouse.read("staging_valid")), gathered=True)
     days = batches.days()
     load_history(warehouse.history, batches, days)
     warehouse.merge_fact(days)

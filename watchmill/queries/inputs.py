@@ -11,7 +11,7 @@ from watchmill.operators.events import complete_rows
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.plans.warehouse import Warehouse
 from watchmill.session import run_together
-from watchmill.sources import scratch
+from watchmill.sources import files, scratch
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import DatedFolders
 
@@ -29,19 +29,29 @@ def complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(events(spark, data_dir))
 
 
-def screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's events without repeated ids, before the sharing step."""
-    return rules.screen(events(spark, data_dir))
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    history = Warehouse(spark, files.join(data_dir, "warehouse")).history
+    return history.read() if history.exists() else None
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's events as silver rows."""
-    return rules.to_silver(events(spark, data_dir))
+    """The viewing history if the folder holds a warehouse, or else the lake's events as silver."""
+    stored = _stored_history(spark, data_dir)
+    return rules.to_silver(events(spark, data_dir)) if stored is None else stored
+
+
+def screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `silver`, perhaps without the flags of the sharing step."""
+    stored = _stored_history(spark, data_dir)
+    return rules.screen(events(spark, data_dir)) if stored is None else stored
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows that are not fraudulent."""
-    return rules.clean_events(events(spark, data_dir))
+    """The rows of `silver` that are not fraudulent."""
+    stored = _stored_history(spark, data_dir)
+    if stored is None:
+        return rules.clean_events(events(spark, data_dir))
+    return rules.clean_rows(stored)
 
 
 def maker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

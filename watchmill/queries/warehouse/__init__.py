@@ -16,6 +16,7 @@ from watchmill.queries.inputs import REPORTING_PERIOD
 from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
+from watchmill.sources.lake import write_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def _staging_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
-    return inputs.empty_warehouse(rows.sparkSession).store(name, rows)
+    return write_table(rows, scratch.new_folder(rows.sparkSession, "models"), name)
 
 
 def staging_all(spark: SparkSession, data_dir: str) -> DataFrame:

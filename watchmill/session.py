@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SETTINGS = {
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 partitions Spark averages block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A warehouse run has more distinct stages than the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -34,7 +37,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle.
 
     All of them end before the first failure is raised.

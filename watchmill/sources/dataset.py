@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill import schemas
-from watchmill.days import Day
+from watchmill.days import Day, parse_days
 from watchmill.operators import landing
 from watchmill.operators.events import flatten
 from watchmill.sources import files
+from watchmill.sources.bronze import Bronze
 from watchmill.sources.csv_files import read_csv, read_oui_register
 from watchmill.sources.landing_folder import read_landing_folder
 
@@ -24,6 +25,7 @@ class Dataset:
     """A folder with each input as NAME.parquet, or in the form in which it is delivered.
 
     The delivered forms are a `landing` folder of JSON-lines files and NAME.csv for the lookups.
+    The folder may also be the root under which the jobs keep their layers.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,9 +40,19 @@ class Dataset:
         """Whether the file or subfolder is there."""
         return files.exists(self.spark, self.path(name))
 
-    def events(self) -> DataFrame:
-        """The exports that are already in the lake, as flat events."""
-        return read_events(self.spark, self.path("bronze_events.parquet"))
+    def archive(self) -> DataFrame | None:
+        """The flat events that came as Parquet rather than through landing, if there are any."""
+        name = "bronze_events.parquet"
+        return read_events(self.spark, self.path(name)) if self.has(name) else None
+
+    def events(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The exports in the lake, archived or promoted, as flat events: all, or those of `days`."""
+        archive = self.archive()
+        if self.has("bronze"):
+            return Bronze(self.spark, self.path("bronze"), archive).events(days)
+        if archive is None:
+            raise ValueError(f"{self.folder} holds neither bronze nor bronze_events.parquet")
+        return archive if days is None else archive.where(archive.file_date.isin(parse_days(days)))
 
     def landing_lines(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The raw lines of every upload, or only of the daily files of `days`."""

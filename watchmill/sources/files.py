@@ -14,7 +14,7 @@ def join(folder: str, *names: str) -> str:
 
 def _open(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,11 +38,11 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in listed if not name.startswith("."))
 
 
-def modification_times(spark: SparkSession, folder: str, name: str) -> dict[str, float]:
-    """For each subfolder with a file `name`, when that was written, in seconds since the epoch."""
+def modification_times(spark: SparkSession, folder: str, name: str = "*") -> dict[str, float]:
+    """When each file `name` in the subfolders was written, by "subfolder/name", in epoch seconds."""
     system, pattern = _open(spark, join(folder, "*", name))
     return {
-        status.getPath().getParent().getName(): status.getModificationTime() / 1000
+        "/".join(status.getPath().toString().split("/")[-2:]): status.getModificationTime() / 1000
         for status in system.globStatus(pattern)
     }
 

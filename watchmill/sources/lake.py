@@ -1,15 +1,16 @@
-"""Plain Parquet outputs that can be rebuilt from their inputs: whole tables and dated folders."""
+"""Plain Parquet outputs that can be rebuilt from their inputs, whole or a day at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.days import Day, parse_days
-from watchmill.operators.frames import empty_frame
+from watchmill.operators.frames import empty_frame, gather
 from watchmill.sources import files
 
 
@@ -20,10 +21,21 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    """Replace the partitions that the rows fall into, and no others."""
+def replace_partitions(
+    rows: DataFrame, folder: str, columns: Sequence[str], expected: Iterable[str] = ()
+) -> None:
+    """Replace the partitions that the rows fall into, and no others.
+
+    Spark leaves a partition alone if no row falls into it, so those among the `expected` partition
+    folders are then emptied.
+    """
+    spark = rows.sparkSession
+    old_files = {path: files.names(spark, path) for path in expected}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(folder)
+    for path, before in old_files.items():
+        if before and files.names(spark, path) == before:
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(path)
 
 
 class DatedFolders:
@@ -64,13 +76,62 @@ class DatedFolders:
     def replace_days(self, rows: DataFrame, days: Iterable[Day] = ()) -> None:
         """Replace every day that has rows, and empty those of `days` that have none."""
         paths = [self.path_of(day) for day in parse_days(days)]
-        old_files = {path: files.names(self.spark, path) for path in paths}
-        if len(paths) != 1:
-            # Without this every task writes a sliver of every day. Large days are still split.
-            rows = rows.hint("rebalance", self.date_column)
+        by_day = rows if len(paths) == 1 else gather(rows, self.date_column)
         text = F.col(self.date_column).cast("string")
         parts = {"year": text.substr(1, 4), "month": text.substr(6, 2), "day": text.substr(9, 2)}
-        replace_partitions(rows.select(self._empty.columns).withColumns(parts), self.folder, *parts)
-        for path, before in old_files.items():
-            if before and files.names(self.spark, path) == before:
-                self._empty.write.mode("overwrite").parquet(path)
+        dated = by_day.select(self._empty.columns).withColumns(parts)
+        replace_partitions(dated, self.folder, list(parts), paths)
+
+
+class DayNotes:
+    """A small file with a text for each yyyyMMdd day. If it is lost, days are only redone."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def read(self) -> dict[str, str]:
+        """The notes; none if the file is absent or its writing was cut off."""
+        if not files.exists(self._spark, self._path):
+            return {}
+        try:
+            return json.loads(files.read_text(self._spark, self._path))
+        except json.JSONDecodeError:
+            return {}
+
+    def write(self, notes: Mapping[str, str]) -> None:
+        """Replace all notes."""
+        files.write_text(self._spark, self._path, json.dumps(notes, indent=1, sort_keys=True))
+
+
+class DerivedDays:
+    """Parquet partitioned by a yyyyMMdd column that notes what each day was computed from."""
+
+    def __init__(self, spark: SparkSession, folder: str, day_column: str) -> None:
+        self.folder = folder
+        self.day_column = day_column
+        self._made_from = DayNotes(spark, files.join(folder, "_made_from.json"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows that lie together by day the whole content."""
+        rows.write.partitionBy(self.day_column).option("partitionOverwriteMode", "static").parquet(
+            self.folder, mode="overwrite"
+        )
+
+    def update(
+        self, versions: Mapping[str, str], rows_of: Callable[[list[str]], DataFrame]
+    ) -> list[str]:
+        """Rewrite, by `rows_of`, the days whose input is not the version noted; return those.
+
+        `versions` covers every day that the table should hold.
+        """
+        noted = self._made_from.read()
+        stale = sorted(day for day in {*noted, *versions} if noted.get(day) != versions.get(day))
+        if set(noted) <= set(stale):
+            self.replace(rows_of(stale))
+        elif stale:
+            self._made_from.write(noted | dict.fromkeys(stale, "being written"))
+            paths = [files.join(self.folder, f"{self.day_column}={day}") for day in stale]
+            replace_partitions(rows_of(stale), self.folder, [self.day_column], paths)
+        self._made_from.write(versions)
+        return stale

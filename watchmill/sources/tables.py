@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchmill.days import Day, compact, parse_days
-from watchmill.operators.frames import empty_frame
+from watchmill.operators.frames import empty_frame, gather
 from watchmill.sources import files
 
 
@@ -22,13 +24,21 @@ class _CommittedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._empty = empty_frame(spark, schema)
+        self._schema = schema
         self._commits = files.join(folder, "_commits")
 
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return empty_frame(self.spark, self._schema)
+
     def exists(self) -> bool:
         """Whether anything was ever committed, even no rows."""
         return bool(files.names(self.spark, self._commits))
 
+    def last_commit(self) -> int:
+        """The number of changes so far."""
+        return self._latest()[0]
+
     def _latest(self) -> tuple[int, dict[str, str]]:
         """The last commit's number and its current folders, relative to the table."""
         commits = files.names(self.spark, self._commits)
@@ -61,7 +71,7 @@ class SnapshotTable(_CommittedTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's content."""
-        number = self._latest()[0] + 1
+        number = self.last_commit() + 1
         self._commit(number, {"all": self._write_load(rows, number)})
 
 
@@ -71,47 +81,54 @@ class DayTable(_CommittedTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str, day_column: str) -> None:
         super().__init__(spark, folder, schema)
         self.day_column = day_column
+        # A load folder never changes, so its list of files can be kept.
+        self._scan = lru_cache(maxsize=4)(self._scan)
+
+    def versions(self) -> dict[str, str]:
+        """For each day that has rows, a text that changes whenever the day is rewritten."""
+        return self._latest()[1]
 
     def locations(self) -> dict[str, str]:
         """The current folder of each day that has rows."""
-        return {day: files.join(self.folder, name) for day, name in self._latest()[1].items()}
+        return {day: files.join(self.folder, name) for day, name in self.versions().items()}
 
     def days(self) -> list[str]:
         """The days that have rows, in order."""
-        return sorted(self.locations())
+        return sorted(self.versions())
 
     def read(self, days: Day | Iterable[Day] | None = None) -> DataFrame:
         """The current rows of the given days, or of all. Later changes do not affect the frame."""
         locations = self.locations()
         wanted = locations if days is None else map(compact, parse_days(days))
         paths = [locations[day] for day in wanted if day in locations]
-        if not paths:
-            return self._empty
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(self._empty.columns)
+        return self._scan(*paths) if paths else self._empty
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        number, _ = self._latest()
-        self._change(number, {}, rows.hint("rebalance", self.day_column))
+    def replace(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Make the rows the table's whole content. `gathered` rows already lie together by day."""
+        self._change(self.last_commit(), {}, rows, gathered)
 
-    def replace_days(self, rows: DataFrame, days: Day | Iterable[Day] = ()) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Day | Iterable[Day] = (), *, gathered: bool = False
+    ) -> None:
         """Replace every day that has rows, and drop those of `days` that have none."""
-        self._replace_days(self._latest(), rows, {compact(day) for day in parse_days(days)})
+        self._replace_days(self._latest(), rows, set(map(compact, parse_days(days))), gathered)
 
     def merge(self, rows: DataFrame, key: str, within: Iterable[Day] | None = None) -> list[str]:
         """Delete the stored rows whose key is among the new rows, and insert those.
 
-        A scan of the key column alone finds the days that lose rows; `within` narrows it where
-        the caller knows which days can hold the keys. `rows` is read several times, so pass stored
-        rows. Returns the days that were rewritten.
+        The days that lose rows are found by the keys' hashes alone, where a false match costs
+        only a needless rewrite. `within` narrows that search if the caller knows which days can
+        hold the keys. `rows` is read several times, so pass stored rows. Returns the days that
+        were rewritten.
         """
         base, rows = self._latest(), rows.select(self._empty.columns)
-        outdated = self.read(within).join(rows, key, "left_semi")
-        affected = outdated.select(self.day_column).union(rows.select(self.day_column))
-        days = {str(day).zfill(8) for (day,) in affected.distinct().collect()}
+        hashed = self.day_column, F.xxhash64(key).alias("hash")
+        arriving = rows.select(*hashed)
+        outdated = self.read(within).select(*hashed).join(arriving, "hash", "left_semi")
+        affected = outdated.unionByName(arriving).select(self.day_column).distinct()
+        days = {str(day).zfill(8) for (day,) in affected.collect()}
         kept = self.read(days).join(rows, key, "left_anti")
-        self._replace_days(base, kept.unionByName(rows), days)
+        self._replace_days(base, kept.unionByName(rows), days, gathered=False)
         return sorted(days)
 
     def superseded(self) -> list[str]:
@@ -124,18 +141,21 @@ class DayTable(_CommittedTable):
         ]
         return sorted(set(stored) - set(self.locations().values()))
 
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(self._empty.columns)
+
     def _replace_days(
-        self, base: tuple[int, dict[str, str]], rows: DataFrame, days: set[str]
+        self, base: tuple[int, dict[str, str]], rows: DataFrame, days: set[str], gathered: bool
     ) -> None:
         number, current = base
-        if len(days) != 1:
-            # Without this every task writes a sliver of every day. Large days are still split.
-            rows = rows.hint("rebalance", self.day_column)
-        self._change(number, {day: name for day, name in current.items() if day not in days}, rows)
-
-    def _change(self, last_commit: int, kept: dict[str, str], rows: DataFrame) -> None:
-        load = self._write_load(rows, last_commit + 1, self.day_column)
-        self._commit(last_commit + 1, kept | self._days_of(load))
+        kept = {day: name for day, name in current.items() if day not in days}
+        self._change(number, kept, rows, gathered or len(days) == 1)
+
+    def _change(self, last: int, kept: dict[str, str], rows: DataFrame, gathered: bool) -> None:
+        by_day = rows if gathered else gather(rows, self.day_column)
+        load = self._write_load(by_day, last + 1, self.day_column)
+        self._commit(last + 1, kept | self._days_of(load))
 
     def _days_of(self, load: str) -> dict[str, str]:
         prefix = f"{self.day_column}="

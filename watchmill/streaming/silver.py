@@ -32,7 +32,7 @@ def maintain_silver(lines: DataFrame, folder: str, device_limit: int = DEVICE_LI
             uploads = landing.latest_uploads(batch)
             if uploads:
                 kept = landing.lines_of(batch, uploads).withColumn("batch_id", F.lit(batch_id))
-                replace_partitions(kept, raw, "file_date", "batch_id")
+                replace_partitions(kept, raw, ["file_date", "batch_id"])
             return uploads
 
     def store(batch: DataFrame, batch_id: int) -> None:
