@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from watchmill.queries import specification
+
 TABLES = ["bronze_events", "landing_lines", "oui_registry", "app_segments", "contract_regions"]
 
 SPARK_TYPE_OF = {
@@ -39,6 +41,31 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(tuple(row) for row in frame.collect())
 
 
+def values(frame: DataFrame, column: str) -> list:
+    """One column's values in order, nulls first."""
+    found = [value for (value,) in frame.select(column).collect()]
+    return sorted(found, key=lambda value: (value is not None, value))
+
+
+def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
+    """A column's value, or a tuple of several, by a key that must be unique."""
+    rows = frame.select(key, *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder. Every write gives them new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def stated(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the queries' .sql files."""
+    with connect(data_dir) as connection:
+        return connection.sql(specification.complete(sql)).fetchall()
+
+
 def _in_order(rows: list) -> list[tuple]:
     plain = [tuple(v.timestamp() if isinstance(v, datetime) else v for v in row) for row in rows]
     return sorted(plain, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])

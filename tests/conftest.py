@@ -42,6 +42,12 @@ def larger_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture
+def folder(request: pytest.FixtureRequest) -> str:
+    """The data folder that an indirect parameter names: given, larger, odd or empty."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables with every kind of dirt."""

@@ -19,7 +19,7 @@ DIRT = {
     "type": [None, "", " vod ", "VOD", "sport"],
     "score": [None, 1.5, -0.0],
     "contract": [
-        *(None, "", "  ", "\t", " HN1 ", "hn1", "HN1\n", "000000", "000000", "PAYTV", "10.0.0.1"),
+        *(None, "", "  ", "\t", " HN1 ", "hn1", "HN1\n", "000000", "000000", "GUEST", "10.0.0.1"),
         *("H1", "ABCDE1", "ABCDEF1", "ABCDEFG1", "HN", "HÑ1", "HN١", "HN" + "7" * 3000),
         "AB0123456789",
     ],
@@ -43,7 +43,7 @@ REGISTER = [
     ("abcdef", "Lower Case", "Paris FR"),
     ("999999", "Unused", ""),
 ]
-SEGMENTS = [("CHANNEL", "TV"), ("VOD", "Film, \"new\""), ("CHILD", "TV"), ("", "Blank"), ("NONE", "")]
+SEGMENTS = [("CHANNEL", "TV"), ("VOD", 'Film, "new"'), ("CHILD", "TV"), ("", "Blank"), ("NONE", "")]
 REGIONS = [("HN", "North"), ("HP", "North"), ("SG", "South"), ("ZZ", "Unused")]
 
 
@@ -55,7 +55,8 @@ def _households(random: Random) -> list[Event]:
         first, last = sorted(random.sample(range(len(DAYS) + 1), 2))
         for day in DAYS[first:last]:
             for _ in range(random.randrange(4)):
-                app, seconds = random.choice(APPS), random.choice([18, 90, random.randrange(1, 9000)])
+                app = random.choice(APPS)
+                seconds = random.choice([18, 90, random.randrange(1, 9000)])
                 viewing = {"app": app, "type": app.lower(), "seconds": seconds, "day": day}
                 events.append(event(contract=contract, mac=random.choice(devices), **viewing))
     return events

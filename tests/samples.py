@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
@@ -16,13 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchmill import schemas
+from watchmill.days import compact
+from watchmill.sources.landing_zone import LandingZone
 
 FLAT_EVENTS = """
     _index string, _type string, _id string, _score double, contract string, mac string,
     total_duration bigint, app_name string, file_date date, line_no bigint"""
 
 _TEXT = pa.string()
-_PAYLOAD = pa.struct({"Contract": _TEXT, "Mac": _TEXT, "TotalDuration": pa.int64(), "AppName": _TEXT})
+_PAYLOAD = pa.struct(
+    {"Contract": _TEXT, "Mac": _TEXT, "TotalDuration": pa.int64(), "AppName": _TEXT}
+)
 _INPUT_COLUMNS = {
     "bronze_events": {
         **dict.fromkeys(["_id", "_index", "_type"], _TEXT),
@@ -37,7 +42,9 @@ _INPUT_COLUMNS = {
         "line_no": pa.int64(),
         "line_text": _TEXT,
     },
-    "oui_registry": dict.fromkeys(["assignment", "organization_name", "organization_address"], _TEXT),
+    "oui_registry": dict.fromkeys(
+        ["assignment", "organization_name", "organization_address"], _TEXT
+    ),
     "app_segments": dict.fromkeys(["apps", "segment"], _TEXT),
     "contract_regions": dict.fromkeys(["prefix", "region_name"], _TEXT),
 }
@@ -88,11 +95,25 @@ def event(**fields: object) -> Event:
     return plain._replace(**fields)
 
 
+def _texts(lines: Iterable[Event | str]) -> list[str]:
+    return [line if isinstance(line, str) else json.dumps(line.record()) for line in lines]
+
+
+def _upload_time(hour: int) -> datetime:
+    return datetime(2022, 5, 10, tzinfo=UTC) + timedelta(hours=hour)
+
+
 def upload(name: str, lines: Iterable[Event | str], hour: int = 0) -> list[tuple]:
     """The landing lines of one upload."""
-    uploaded_at = datetime(2022, 5, 10, tzinfo=UTC) + timedelta(hours=hour)
-    texts = (line if isinstance(line, str) else json.dumps(line.record()) for line in lines)
-    return [(name, uploaded_at, number, text) for number, text in enumerate(texts, start=1)]
+    numbered = enumerate(_texts(lines), start=1)
+    return [(name, _upload_time(hour), number, text) for number, text in numbered]
+
+
+def upload_file(path: Path, lines: Iterable[Event | str], hour: int = 0) -> None:
+    """One upload as a JSON-lines file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in _texts(lines)), encoding="utf-8")
+    os.utime(path, (_upload_time(hour).timestamp(),) * 2)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -103,11 +124,31 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 
 def events_frame(spark: SparkSession, events: Iterable[Event]) -> DataFrame:
+    """The events as flat events."""
     return frame(spark, FLAT_EVENTS, events)
 
 
-def lines_frame(spark: SparkSession, *uploads: list[tuple]) -> DataFrame:
-    return frame(spark, schemas.LANDING_LINES, [line for lines in uploads for line in lines])
+def clean_frame(spark: SparkSession, events: Iterable[Event]) -> DataFrame:
+    """The events as silver rows, all taken to be clean."""
+    rows = [
+        (e.id, e.contract, e.seconds, e.app, compact(e.day), e.day, "", e.mac, "normal", False)
+        for e in events
+    ]
+    return frame(spark, schemas.SILVER, rows)
+
+
+def lookups(spark: SparkSession, maker: str = "Acme") -> tuple[DataFrame, DataFrame]:
+    """App segments and a maker lookup that cover the plain `event`."""
+    return (
+        frame(spark, schemas.APP_SEGMENTS, [("VOD", "Film")]),
+        frame(spark, schemas.OUI_LOOKUP, [("A0B1C2", maker, "US", "Springfield US")]),
+    )
+
+
+def landing_zone(spark: SparkSession, *uploads: list[tuple]) -> LandingZone:
+    """A landing zone that holds the uploads."""
+    rows = [line for lines in uploads for line in lines]
+    return LandingZone(frame(spark, schemas.LANDING_LINES, rows))
 
 
 def write_parquet(path: Path, table: str, rows: Iterable[tuple]) -> None:

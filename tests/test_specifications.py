@@ -1,4 +1,4 @@
-"""Every query that has a .sql file returns what that file states, on usual, odd and empty tables."""
+"""Every query with a .sql file returns what that file states, on usual, odd and empty tables."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def comparisons(request, spark):
     """All selected comparisons, running side by side; one small query cannot fill the cores."""
 
     def compare(name: str, folder: str) -> None:
-        assert_matches_sql(all_queries()[name](spark, folder), specification.statement(name), folder)
+        result = all_queries()[name](spark, folder)
+        assert_matches_sql(result, specification.statement(name), folder)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -18,6 +18,7 @@ from watchmill.plans.daily import run_day
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.maker_lookup import refresh_lookup
 from watchmill.plans.profiling_suite import profile
+from watchmill.plans.reports import REPORT_TABLES
 from watchmill.plans.runs import ConcurrentRunError
 from watchmill.queries.index import all_queries
 from watchmill.session import build_session
@@ -26,7 +27,8 @@ from watchmill.sources.lake import write_table
 
 log = logging.getLogger(__name__)
 
-TESTS_FAILED, BAD_ARGUMENTS, BUSY = 1, 2, 3
+# Exit codes. Python itself ends with 1 if a job raises.
+BAD_ARGUMENTS, BUSY, CHECKS_FAILED = 2, 3, 4
 SHOWN_ROWS = 100
 
 
@@ -40,29 +42,26 @@ class Commands:
 
     def files(self) -> None:
         """List the daily files in landing, by date range or the latest few."""
-        options, lines = self.options, self.data.landing_lines()
+        options, landing = self.options, self.data.landing()
         if options.start:
-            _show(ingest.select_files(lines, options.start, options.end).orderBy("file_date"))
+            selected = ingest.select_files(landing, options.start, options.end)
         else:
-            _show(ingest.select_last_files(lines, options.last))
+            selected = ingest.select_last_files(landing, options.last)
+        _show(selected.orderBy("file_date"))
 
     def promote(self) -> None:
         """Copy new uploads from landing into bronze."""
         lakehouse = self._lakehouse()
         with lakehouse.lock():
-            ingest.promote(self.data.landing_lines(self.options.dates or None), lakehouse.bronze)
+            ingest.promote(self.data.landing(), lakehouse.bronze, self.options.dates or None)
         _show(ingest.bronze_calendar(lakehouse.bronze).orderBy("file_date", ascending=False))
 
     def silver(self) -> None:
         """Flag, normalise and deduplicate bronze days, and write them as silver."""
-        options = self.options
-        written = silver_job.write_silver(
-            self.data.events(options.dates or None),
-            options.output or self.data.path("silver"),
-            options.dates or None,
-            options.device_limit,
-        )
-        silver_job.report_quality(written)
+        lakehouse = self._lakehouse()
+        with lakehouse.lock():
+            days = self.options.dates or lakehouse.bronze.days()
+            silver_job.report_quality(lakehouse.refine(days, self.options.device_limit))
 
     def load(self) -> None:
         """Replace days of the viewing history by their silver data."""
@@ -79,7 +78,7 @@ class Commands:
         lakehouse = self._lakehouse()
         lookups = self.data.app_segments(), makers.clean_register(self.data.oui_registry())
         with lakehouse.lock():
-            lakehouse.warehouse.store_seeds(*lookups)
+            lakehouse.warehouse.seeds.store(*lookups)
 
     def build(self) -> None:
         """Build the warehouse's models. Given dates, the fact only takes in those days."""
@@ -92,6 +91,30 @@ class Commands:
         """Run the data tests on the built warehouse."""
         return _verdict(self._lakehouse().warehouse.test())
 
+    def audit(self) -> int:
+        """Show the built fact's orphan keys, and the days on which the layers do not balance."""
+        lakehouse = self._lakehouse()
+        _show(lakehouse.warehouse.orphan_keys().orderBy("fact_rows", ascending=False))
+        days = lakehouse.warehouse.reconcile(lakehouse.bronze.events())
+        days = write_table(days, lakehouse.warehouse.folder, "reconciliation")
+        _show(days.orderBy("balanced", "batch_date"))
+        return 0 if days.where("NOT balanced").isEmpty() else CHECKS_FAILED
+
+    def refresh(self) -> None:
+        """Bring the given days of the history into a table that is never rebuilt as a whole."""
+        lakehouse = self._seeded_lakehouse()
+        with lakehouse.lock():
+            _show(lakehouse.reports.refresh(self.options.table, self.options.dates or None))
+
+    def superseded(self) -> None:
+        """Print the table folders that are no longer current and may be expired."""
+        lakehouse = self._lakehouse()
+        tables = [*lakehouse.warehouse.day_tables.values(), *lakehouse.reports.tables.values()]
+        with lakehouse.lock():
+            for table in tables:
+                for path in table.superseded():
+                    print(path)
+
     def register(self) -> None:
         """Name the built models in the metastore."""
         catalog.register(self._lakehouse().warehouse, self.options.prefix)
@@ -99,8 +122,8 @@ class Commands:
     def daily(self) -> int:
         """Take one date from landing through bronze, silver, the warehouse and its tests."""
         day, limit = self.options.date, self.options.device_limit
-        lines = self.data.landing_lines([day])
-        results = run_day(self._seeded_lakehouse(), lines, day, self._calendar(), limit)
+        lakehouse = self._seeded_lakehouse()
+        results = run_day(lakehouse, self.data.landing(), day, self._calendar(), limit)
         return 0 if results is None else _verdict(results)
 
     def backfill(self) -> None:
@@ -108,7 +131,7 @@ class Commands:
         options = self.options
         report = backfill(
             self._lakehouse(),
-            self.data.landing_lines(DateRange(options.start, options.end)),
+            self.data.landing(),
             options.start,
             options.end,
             reset=options.reset,
@@ -138,7 +161,7 @@ class Commands:
 
     def _seeded_lakehouse(self) -> Lakehouse:
         lakehouse = self._lakehouse()
-        if not lakehouse.warehouse.has_seeds():
+        if not lakehouse.warehouse.seeds.version():
             self.seed()
         return lakehouse
 
@@ -152,7 +175,7 @@ def _show(rows: DataFrame) -> None:
 
 def _verdict(results: DataFrame) -> int:
     _show(results)
-    return 0 if checks.passed(results) else TESTS_FAILED
+    return 0 if checks.passed(results) else CHECKS_FAILED
 
 
 def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
@@ -176,6 +199,7 @@ def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) ->
 
 
 _SHARED_ARGUMENTS = {
+    "table": {"choices": REPORT_TABLES},
     "dates": {"nargs": "*", "type": parse_day, "help": "yyyyMMdd or yyyy-MM-dd; by default all"},
     "--root": {"help": "where the layers are kept, if not in the input folder"},
     "--output": {"help": "the folder to write into"},
@@ -214,11 +238,14 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("--end", type=parse_day, help="by default today")
 
     add("promote", "dates", "--root")
-    add("silver", "dates", "--output", "--device-limit")
+    add("silver", "dates", "--root", "--device-limit")
     add("load", "dates", "--root")
     add("seed", "--root")
     add("build", "dates", "--root", "--calendar")
     add("test", "--root")
+    add("audit", "--root")
+    add("refresh", "table", "dates", "--root")
+    add("superseded", "--root")
     add("register", "--root").add_argument("--prefix", default="", help="of the database names")
     add("daily", "--root", "--calendar", "--device-limit").add_argument("date", type=parse_day)
 

@@ -44,8 +44,9 @@ def is_mac(text: Column) -> Column:
 
 def normalize_mac(text: Column) -> Column:
     """A valid address in capitals without colons; any other value as it is."""
-    needs_rewrite = ~is_canonical_mac(text) & is_mac(text)
-    return F.when(needs_rewrite, F.translate(text, "abcdef:", "ABCDEF")).otherwise(text)
+    # Going through the bytes gives capitals without loading Unicode's case tables.
+    capitals = F.hex(F.unhex(F.replace(text, F.lit(":"))))
+    return F.when(is_mac(text), capitals).otherwise(text)
 
 
 def maker_prefix(device_mac: Column) -> Column:

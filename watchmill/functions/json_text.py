@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchmill import schemas
+from watchmill.functions.formats import matches
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,22 +17,32 @@ _TEXT_FIELDS = "_index|_type|_id|Contract|Mac|TotalDuration|AppName"
 _NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_FIELDS})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
 _NUMBER_THAT_SPARK_RESPELLS = r":\s*+(?:-0|-?[0-9]++[.eE])"
 _KEY_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|([0-9])[0-9]*+'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]{{0,18}}+)|null"
+
+
+def _object_of(value: str) -> str:
+    member = rf"{_PLAIN_STRING}: ?(?:{value})"
+    return rf"\{{{member}(?:, ?{member})*+\}}"
+
+
+_PLAIN_RECORD = _object_of(f"{_PLAIN_VALUE}|{_object_of(_PLAIN_VALUE)}")
 
 
 def is_json_object(line: Column) -> Column:
     """Whether the line is exactly one complete JSON object.
 
-    Spark stops reading after the first value and would accept anything behind it, so the line is
-    read as the content of an array. Counting that array's items is cheap, but lets single quotes,
-    control characters and an early closing bracket pass; lines with any of those are parsed.
+    Nearly every line is two levels of unescaped strings and integers. A pattern recognises those
+    several times faster than the JSON parser, which decides on the rest.
     """
-    is_plain = line.startswith("{") & line.rlike(r"\A[^\]'\x00-\x1f]*+\z")
-    items = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
-    return F.when(is_plain, items.eqNullSafe(1)).otherwise(_parses_as_one_object(line))
+    return F.when(matches(line, _PLAIN_RECORD), True).otherwise(_parses_as_one_object(line))
 
 
 def _parses_as_one_object(line: Column) -> Column:
-    """The array must go on to an end marker, which a line cannot forge: its own hash."""
+    """Spark accepts anything behind a line's first value, so the line is read as part of an array.
+
+    That array must go on to an end marker which a line cannot forge: its own hash.
+    """
     marker = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(',{"~end":'), marker.cast("string"), F.lit("}]"))
     items = F.from_json(wrapped, "array<struct<`~end`: bigint>>", _STRICT)
@@ -54,7 +65,7 @@ def parse_event(line: Column) -> Column:
 
 def whole_seconds(text: Column) -> Column:
     """A plain decimal number cut toward zero; null for other text and beyond 64 bits."""
-    is_decimal = text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z")
+    is_decimal = matches(text, r"-?[0-9]+(?:\.[0-9]+)?")
     return F.when(is_decimal, F.substring_index(text, ".", 1).try_cast("bigint"))
 
 

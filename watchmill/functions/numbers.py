@@ -15,7 +15,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def mean(value: Column) -> Column:
     """The mean of 64-bit integers; huge ones neither overflow nor swallow the small ones."""
     low = value % 2**32
-    return F.try_divide(F.sum((value - low).cast("double")) + F.sum(low.cast("double")), F.count(value))
+    in_two_parts = F.sum((value - low).cast("double")) + F.sum(low.cast("double"))
+    return F.try_divide(in_two_parts, F.count(value))
 
 
 def percent(part: Column, whole: Column) -> Column:

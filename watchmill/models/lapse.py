@@ -27,6 +27,11 @@ def active_days(clean: DataFrame) -> DataFrame:
     return scratch.materialize(clean.select("contract_id", "event_date").distinct(), "active_days")
 
 
+def last_day(days: DataFrame) -> date:
+    """The latest of the active days, or today if there are none."""
+    return days.agg(F.max("event_date")).first()[0] or date.today()
+
+
 def snapshot(days: DataFrame, cutoff: date) -> DataFrame:
     """Each contract seen by the cut-off: idle_days, the features, and whether it then lapsed.
 
@@ -107,7 +112,8 @@ def evaluate(predictions: DataFrame) -> Row:
         )
     )
     stayed_up_to_here = F.sum("stayed").over(Window.partitionBy("by").orderBy("score"))
-    ranked = histogram.withColumn("wins", F.col("lapsed") * (stayed_up_to_here - F.col("stayed") / 2))
+    outranked = stayed_up_to_here - F.col("stayed") / 2
+    ranked = histogram.withColumn("wins", F.col("lapsed") * outranked)
     model = F.col("by") == "model"
     pairs = total("lapsed", model) * total("stayed", model)
     contracts = total("lapsed", model) + total("stayed", model)

@@ -46,6 +46,7 @@ class OutlierModel(StoredModel):
         if self.covariance is not None:
             centred = [F.log1p(name) - mean for name, mean in zip(FEATURES, self.mean)]
             whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
-            score = sum(sum(x * weight for x, weight in zip(centred, row)) ** 2 for row in whitening)
+            whitened = (sum(x * weight for x, weight in zip(centred, row)) for row in whitening)
+            score = sum(z**2 for z in whitened)
         scored = activity.select("contract_id", *FEATURES, score.alias("score"))
         return scored.withColumn("is_outlier", (F.col("score") > OUTLIER_SCORE).eqNullSafe(True))

@@ -78,8 +78,10 @@ class SegmentModel(StoredModel):
         def option(number: int, centre: list[float]) -> Column:
             squares = (f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
             # The centre itself breaks ties, so that renumbering the segments moves no member.
-            return F.expr(
-                f"struct({' + '.join(squares)} AS distance, '{centre}' AS centre, {number} AS number)"
+            return F.struct(
+                F.expr(" + ".join(squares)).alias("distance"),
+                F.lit(str(centre)).alias("centre"),
+                F.lit(number).alias("number"),
             )
 
         return F.array_min(F.array(*(option(*each) for each in enumerate(self.centres, start=1))))

@@ -14,11 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.formats import is_canonical_mac, is_valid_duration
-from watchmill.functions.numbers import total
+from watchmill.functions.formats import is_canonical_mac
 from watchmill.models.stored import StoredModel
 from watchmill.operators.frames import as_rows, tally
-from watchmill.operators.sharing import of_valid_contracts
+from watchmill.operators.sharing import of_valid_contracts, valid_seconds
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.operators.staging import NO_MANUFACTURER, with_maker
 
@@ -35,7 +34,6 @@ def contract_days(rows: DataFrame, oui_lookup: DataFrame, limit: int = DEVICE_LI
     """
     known_maker = F.nullif("device_manufacturer", F.lit(NO_MANUFACTURER))
     maker = F.when(is_canonical_mac(F.col("device_mac")), F.coalesce(known_maker, "mac_oui"))
-    seconds = F.col("total_duration_seconds")
     return (
         with_maker(of_valid_contracts(rows), oui_lookup)
         .groupBy("event_date", "contract_id")
@@ -43,7 +41,7 @@ def contract_days(rows: DataFrame, oui_lookup: DataFrame, limit: int = DEVICE_LI
             F.count_distinct("device_mac").alias("device_count"),
             F.count_distinct(maker).alias("maker_count"),
             F.count_distinct("app_name").alias("app_count"),
-            (total(seconds, is_valid_duration(seconds)) / 3600).alias("watch_hours"),
+            (valid_seconds() / 3600).alias("watch_hours"),
         )
         .where(F.col("device_count") <= limit)
     )

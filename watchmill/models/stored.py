@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 from typing import Self
 
@@ -22,3 +23,10 @@ class StoredModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote."""
         return cls(**json.loads(files.read_text(spark, path)))
+
+    @classmethod
+    def load_or_fit(cls, spark: SparkSession, path: str, fit: Callable[[], Self]) -> Self:
+        """The model stored at the path. If there is none, one is fitted and stored there."""
+        if not files.exists(spark, path):
+            fit().save(spark, path)
+        return cls.load(spark, path)

@@ -61,6 +61,24 @@ def issue_tally(silver: DataFrame) -> DataFrame:
     )
 
 
+def flag_impact(silver: DataFrame) -> DataFrame:
+    """Per day and app: sessions and hours with and without the flagged events.
+
+    Invalid durations add no hours. sharing_hours are those lost to the device limit alone.
+    """
+    seconds, clean = F.col("total_duration_seconds"), ~F.col("is_fraudulent")
+    watched, kept = total(seconds, formats.is_valid_duration(seconds)), total(seconds, clean)
+    shared = total(seconds, F.col("fraud_reasons") == rules.TOO_MANY_DEVICES)
+    return silver.groupBy("batch_date", "app_name").agg(
+        F.count("*").alias("session_count"),
+        F.count_if(clean).alias("clean_sessions"),
+        (watched / 3600).alias("total_hours"),
+        (kept / 3600).alias("clean_hours"),
+        (shared / 3600).alias("sharing_hours"),
+        percent(watched - kept, watched).alias("flagged_hours_pct"),
+    )
+
+
 def retention_waterfall(events: DataFrame) -> DataFrame:
     """How many flat events would be left after each cleaning rule, if rules dropped rows."""
     steps = {
@@ -176,7 +194,8 @@ def events_across_days(silver: DataFrame) -> DataFrame:
     clean = ~F.col("is_fraudulent")
     seconds = F.col("total_duration_seconds")
     content = F.struct("contract_id", "device_mac", "app_name", seconds)
-    latest_clean_seconds = F.coalesce(F.max_by(seconds, F.when(clean, F.col("event_date"))), F.lit(0))
+    clean_day = F.when(clean, F.col("event_date"))
+    latest_clean_seconds = F.coalesce(F.max_by(seconds, clean_day), F.lit(0))
     per_id = silver.groupBy(F.xxhash64("event_id").alias("_sort_first"), "event_id").agg(
         F.count("event_id").alias("day_count"),
         F.min("event_date").alias("first_date"),

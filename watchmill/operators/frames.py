@@ -27,6 +27,11 @@ def date_spine(spark: SparkSession, period: DateRange, name: str) -> DataFrame:
     return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias(name))
 
 
+def distinct_days(rows: DataFrame, day_column: str) -> list:
+    """The values of a column of days, of which the calendar allows only a few thousand."""
+    return sorted(day for (day,) in rows.select(day_column).distinct().collect())
+
+
 def gather(rows: DataFrame, day_column: str) -> DataFrame:
     """Bring each day's rows together before writing them by day; a large day is still split.
 

@@ -140,10 +140,13 @@ def nearest_sources(
 def _edges_within_reach(edges: DataFrame, frontier: DataFrame, edges_per_task: int) -> DataFrame:
     """The edges of components that touch the frontier, with component and its edges' row_count."""
     components = connected_components(edges, edges_per_task)
-    touched = components.join(frontier, "node", "left_semi").select("component").distinct()
+    starts = components.join(frontier, "node", "left_semi")
+    touched = starts.selectExpr("component", "true AS touched").distinct()
     placed = edges.join(components.withColumnRenamed("node", "a"), "a")
-    sizes = tally(placed, "component").join(touched.withColumn("touched", F.lit(True)), "component", "left")
-    sized = join_summary(placed, sizes, ["component"], spread_by=["a", "b"], needed=F.col("touched"))
+    sizes = tally(placed, "component").join(touched, "component", "left")
+    sized = join_summary(
+        placed, sizes, ["component"], spread_by=["a", "b"], needed=F.col("touched")
+    )
     return sized.where("touched").select("a", "b", "component", ROW_COUNT)
 
 

@@ -53,19 +53,16 @@ def latest_uploads(lines: DataFrame) -> list[Upload]:
 
 
 def lines_of(lines: DataFrame, uploads: Iterable[Upload]) -> DataFrame:
-    """The lines of the given uploads, with the date in their file's name as file_date."""
+    """The lines of the given uploads."""
     uploads = list(uploads)
     upload = F.concat_ws("@", "file_name", F.unix_micros("uploaded_at"))
-    return (
-        of_days(lines, [day for day, _ in uploads])
-        .where(upload.isin([str(each) for each in uploads]))
-        .withColumn("file_date", from_batch_date(F.col("file_name")))
-    )
+    same_names = of_days(lines, [day for day, _ in uploads])
+    return same_names.where(upload.isin([str(each) for each in uploads]))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The dated lines of the latest upload of each daily file."""
-    return lines_of(lines, latest_uploads(lines))
+def dated(lines: DataFrame) -> DataFrame:
+    """The lines of daily files, with the date in their file's name as file_date."""
+    return lines.withColumn("file_date", from_batch_date(F.col("file_name")))
 
 
 def object_lines(lines: DataFrame) -> DataFrame:

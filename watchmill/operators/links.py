@@ -166,9 +166,9 @@ def candidate_pairs(
 ) -> DataFrame:
     """A superset of the similar pairs, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
 
-    With each set ordered from its rarest device to its commonest, two sets that must share k devices
-    share one that is not among the last k - 1 of either. A default address comes last in every set
-    and so pairs up nothing.
+    With each set ordered from its rarest device to its commonest, two sets that must share k
+    devices share one that is not among the last k - 1 of either. A default address comes last in
+    every set and so pairs up nothing.
     """
     ranked = number_in_groups(shared, "contract_id", ["holders", "device_mac"])
     counted = [
@@ -190,13 +190,18 @@ def candidate_pairs(
     tokens = materialize(tokens, "tokens")
 
     def prefix(role: str, needed_share: Fraction) -> DataFrame:
-        return tokens.where(F.col("remaining") >= _at_least(F.col("size"), needed_share)).selectExpr(
-            "device_mac", f"contract_id AS {role}", f"size AS {role}_size"
-        )
+        leading = tokens.where(F.col("remaining") >= _at_least(F.col("size"), needed_share))
+        return leading.toDF(role, "device_mac", f"{role}_size", f"{role}_remaining")
 
-    # The smaller set of a pair must share more of itself, so its prefix is shorter.
-    smaller = prefix("smaller", 2 * min_jaccard / (1 + min_jaccard))
-    larger = prefix("larger", min_jaccard)
+    # Of their sizes together, similar sets share this much; so the smaller has the shorter prefix.
+    share_of_both = min_jaccard / (1 + min_jaccard)
+    smaller, larger = prefix("smaller", 2 * share_of_both), prefix("larger", min_jaccard)
     in_order = F.expr("(smaller_size, smaller) < (larger_size, larger)")
-    sizes_fit = F.col("smaller_size") >= _at_least(F.col("larger_size"), min_jaccard)
-    return smaller.join(larger, "device_mac").where(in_order & sizes_fit).drop("device_mac").distinct()
+    needed = _at_least(F.col("smaller_size") + F.col("larger_size"), share_of_both)
+    enough_left = F.least("smaller_remaining", "larger_remaining") >= needed
+    return (
+        smaller.join(larger, "device_mac")
+        .where(in_order & enough_left)
+        .select("smaller", "smaller_size", "larger", "larger_size")
+        .distinct()
+    )

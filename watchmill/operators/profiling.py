@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions import formats
+from watchmill.functions.dates import to_batch_date
 from watchmill.functions.numbers import mean, percent, total
 from watchmill.functions.sketches import distinct_sketch
 from watchmill.operators.events import CONTENT_COLUMNS, PAYLOAD_FIELDS
@@ -39,6 +40,8 @@ def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """
 
     def as_text(column: str) -> Column:
+        if column == "file_date":
+            return to_batch_date(F.col(column))
         # Adding zero makes -0.0 and 0.0 one value.
         return (F.col(column) + 0.0 if column == "_score" else F.col(column)).cast("string")
 
@@ -46,34 +49,61 @@ def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return tally(rows.select(cells, weight(rows).alias(ROW_COUNT)), "column_name", "value")
 
 
-def _per_column(counts: DataFrame, columns: Iterable[str], *figures: Column) -> DataFrame:
-    """Aggregate value counts for each of the columns, also for one without any."""
+def take_census(events: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """`value_counts` with all that the column reports ask about a value.
+
+    value_count is the number of distinct values that a row stands for, which `condense` raises.
+    """
+    value = F.col("value")
+    is_id = (F.col("column_name") == "_id") & value.isNotNull()
+    return value_counts(events, columns).withColumns(
+        {
+            "length": F.length(value),
+            "missing": formats.is_missing(value),
+            "invalid_id": is_id & ~formats.matches(value, formats.EVENT_ID_PATTERN),
+            "value_count": F.lit(1),
+        }
+    )
+
+
+def condense(census: DataFrame) -> DataFrame:
+    """A census that gives the same reports without a row for each value that none of them names."""
+    column = F.col("column_name")
+    named = column.isin(METADATA_COLUMNS) | ((column == "_id") & (F.col(ROW_COUNT) > 1))
+    value = F.when(named, F.col("value")).alias("value")
+    return census.groupBy(column, value, "length", "missing", "invalid_id").agg(
+        F.sum(ROW_COUNT).alias(ROW_COUNT), F.sum("value_count").alias("value_count")
+    )
+
+
+def _per_column(census: DataFrame, columns: Iterable[str], *figures: Column) -> DataFrame:
+    """Aggregate a census for each of the columns, also for one without any value."""
     names = [_export_name(column) for column in columns]
-    listed = counts.sparkSession.range(1, numPartitions=1).select(
+    listed = census.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(names)).alias("column_name")
     )
-    wanted = counts.where(F.col("column_name").isin(names))
+    wanted = census.where(F.col("column_name").isin(names))
     return union_all([wanted, listed]).groupBy("column_name").agg(*figures)
 
 
-def column_profile(counts: DataFrame) -> DataFrame:
-    """Missing and exact distinct values of each content column, from `value_counts`."""
-    rows, missing = total(ROW_COUNT), total(ROW_COUNT, formats.is_missing(F.col("value")))
+def column_profile(census: DataFrame) -> DataFrame:
+    """Missing and exact distinct values of each content column."""
+    rows, missing = total(ROW_COUNT), total(ROW_COUNT, F.col("missing"))
     return _per_column(
-        counts,
+        census,
         CONTENT_COLUMNS,
         rows.alias("total_rows"),
         missing.alias("missing_count"),
         F.coalesce(percent(missing, rows), F.lit(0.0)).alias("missing_pct"),
-        F.count("value").alias("distinct_count"),
+        total("value_count", F.isnotnull("length")).alias("distinct_count"),
     )
 
 
-def constant_columns(counts: DataFrame) -> DataFrame:
-    """Whether each metadata column holds one value and can be dropped, from `value_counts`."""
-    distinct = F.count(ROW_COUNT)
+def constant_columns(census: DataFrame) -> DataFrame:
+    """Whether each metadata column holds one value and can be dropped."""
+    distinct = total("value_count")
     return _per_column(
-        counts,
+        census,
         METADATA_COLUMNS,
         distinct.alias("distinct_values"),
         total(ROW_COUNT, F.isnull("value")).alias("null_rows"),
@@ -82,17 +112,15 @@ def constant_columns(counts: DataFrame) -> DataFrame:
     )
 
 
-def event_id_check(counts: DataFrame) -> DataFrame:
-    """One row on the length, characters and uniqueness of event ids, from `value_counts`."""
-    event_id = F.col("value")
-    invalid = event_id.isNotNull() & ~formats.matches(event_id, formats.EVENT_ID_PATTERN)
+def event_id_check(census: DataFrame) -> DataFrame:
+    """One row on the length, characters and uniqueness of event ids."""
     per_length = (
-        counts.where(F.col("column_name") == "_id")
-        .groupBy(F.length(event_id).alias("length"))
+        census.where(F.col("column_name") == "_id")
+        .groupBy("length")
         .agg(
             F.sum(ROW_COUNT).alias("rows"),
-            F.count("*").alias("ids"),
-            total(ROW_COUNT, invalid).alias("invalid"),
+            F.sum("value_count").alias("ids"),
+            total(ROW_COUNT, F.col("invalid_id")).alias("invalid"),
         )
     )
     return per_length.agg(
@@ -106,9 +134,9 @@ def event_id_check(counts: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_ids_top(counts: DataFrame, count: int = 10) -> DataFrame:
-    """The most repeated event ids, null being one, from `value_counts`."""
-    repeated = counts.where((F.col("column_name") == "_id") & (F.col(ROW_COUNT) > 1))
+def duplicate_ids_top(census: DataFrame, count: int = 10) -> DataFrame:
+    """The most repeated event ids, null being one."""
+    repeated = census.where(f"column_name = '_id' AND {ROW_COUNT} > value_count")
     leaders = top(repeated, count, [F.desc(ROW_COUNT), "value"])
     return leaders.selectExpr("rank_no", "value AS event_id", ROW_COUNT)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.functions.formats import is_contract, is_valid_duration
+from watchmill.functions.formats import is_canonical_mac, is_contract, is_valid_duration
 from watchmill.functions.numbers import total
 from watchmill.operators.frames import ROW_COUNT, tally, union_all
 from watchmill.operators.silver import DEVICE_LIMIT, TOO_MANY_DEVICES
@@ -22,20 +22,25 @@ def of_valid_contracts(rows: DataFrame) -> DataFrame:
     return rows.where(is_contract(F.col("contract_id")))
 
 
+def valid_seconds() -> Column:
+    """A group's watch time, leaving out the invalid durations."""
+    seconds = F.col("total_duration_seconds")
+    return total(seconds, is_valid_duration(seconds))
+
+
 def device_counts(rows: DataFrame) -> DataFrame:
     """Distinct addresses of each well-formed contract per day, and over the whole period.
 
     The period's row has a null event_date. Beside `devices` stand the group's row_count and its
     valid_seconds.
     """
-    seconds = F.col("total_duration_seconds")
     per_device = (
         of_valid_contracts(rows)
         .groupingSets(
             [["contract_id", "event_date", "device_mac"], ["contract_id", "device_mac"]],
             *("contract_id", "event_date", "device_mac"),
         )
-        .agg(F.count("*").alias("rows"), total(seconds, is_valid_duration(seconds)).alias("seconds"))
+        .agg(F.count("*").alias("rows"), valid_seconds().alias("seconds"))
     )
     return per_device.groupBy("contract_id", "event_date").agg(
         F.count("device_mac").alias("devices"),
@@ -180,3 +185,40 @@ def sweep_limits(rows: DataFrame, highest: int = 20) -> DataFrame:
         .groupBy("threshold")
         .agg(*(total(name).alias(name) for name in figures))
     )
+
+
+def attribute_placeholders(rows: DataFrame) -> DataFrame:
+    """For each device and day with events under no well-formed contract, the likely subscriber.
+
+    That is the contract that used the device last, on that day or before. status is 'attributed',
+    'ambiguous' if several did on that last day, or 'unknown' if none has yet.
+    """
+    contract = F.when(is_contract(F.col("contract_id")), F.col("contract_id"))
+    unowned = F.isnull("contract_id")
+    device_days = (
+        rows.where(is_canonical_mac(F.col("device_mac")))
+        .groupBy("device_mac", "event_date", contract.alias("contract_id"))
+        .agg(F.count("*").alias("rows"), valid_seconds().alias("seconds"))
+        .groupBy("device_mac", "event_date")
+        .agg(
+            total("rows", unowned).alias(ROW_COUNT),
+            total("seconds", unowned).alias("valid_seconds"),
+            F.count("contract_id").alias("contracts"),
+            F.min("contract_id").alias("contract_id"),
+        )
+    )
+    # A device has one row per day at most, even if it is the factory default of many boxes.
+    so_far = Window.partitionBy("device_mac").orderBy("event_date")
+    sighting = F.when(F.col("contracts") > 0, F.struct("event_date", "contracts", "contract_id"))
+    contracts = F.col("last.contracts")
+    status = F.when(contracts == 1, "attributed").when(contracts > 1, "ambiguous")
+    return (
+        device_days.withColumn("last", F.last(sighting, ignorenulls=True).over(so_far))
+        .where(F.col(ROW_COUNT) > 0)
+        .select(
+            *("device_mac", "event_date", ROW_COUNT, "valid_seconds"),
+            status.otherwise("unknown").alias("status"),
+            F.when(contracts == 1, F.col("last.contract_id")).alias("contract_id"),
+            F.datediff("event_date", "last.event_date").alias("days_since_seen"),
+        )
+    )

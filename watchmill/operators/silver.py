@@ -26,8 +26,6 @@ def defects() -> dict[str, Column]:
     """The reasons to reject a flat event on its own, in reporting order. No test is ever null."""
     contract, mac = F.col("contract"), F.col("mac")
     no_contract, no_mac = formats.is_missing(contract), formats.is_missing(mac)
-    # Testing the usual form first shares the work with normalising the address.
-    mac_ok = formats.is_canonical_mac(mac) | formats.is_mac(mac)
     return {
         "Missing event_id": F.isnull("_id"),
         "Missing contract_id": no_contract,
@@ -35,7 +33,7 @@ def defects() -> dict[str, Column]:
         "Invalid total_duration_seconds": ~formats.is_valid_duration(F.col("total_duration")),
         "Test app BHD": F.col("app_name").eqNullSafe(formats.TEST_APP),
         "Invalid contract_id format": ~(formats.is_contract(contract) | no_contract),
-        "Invalid MAC format": ~(mac_ok | no_mac),
+        "Invalid MAC format": ~(formats.is_mac(mac) | no_mac),
     }
 
 
@@ -56,10 +54,11 @@ def screen(events: DataFrame) -> DataFrame:
         F.concat_ws(REASON_SEPARATOR, *found).alias("fraud_reasons"),
         formats.is_contract(F.col("contract")).alias("contract_ok"),
     )
+    # A later join on the date would add this filter to one of its sides only. The sides would then
+    # differ, and Spark would read and shuffle the events twice.
+    dated = events.where(F.col("file_date").isNotNull())
     # In a projection each pattern is matched once; inside the aggregate it would be once per use.
-    judged = events.where(F.col("file_date").isNotNull()).select(
-        "file_date", "_id", line.alias("line")
-    )
+    judged = dated.select("file_date", "_id", line.alias("line"))
     # This aggregate sorts by its keys, and reduces a much repeated id before the shuffle. Ids start
     # alike; leading with their hash lets the sort compare one number instead of whole keys.
     first_lines = judged.groupBy(F.xxhash64("file_date", "_id"), "file_date", "_id").agg(

@@ -59,6 +59,16 @@ VIEWS = {
 }
 
 
+def publish_views(history: DataFrame) -> dict[str, DataFrame]:
+    """Give the history and each view over it a name in this session's SQL, and return them."""
+    published = {"viewing_history": history}
+    for name, view in VIEWS.items():
+        published[name] = view.of(published[view.source])
+    for name, rows in published.items():
+        rows.createOrReplaceTempView(name)
+    return published
+
+
 def stage_clean(clean: DataFrame) -> DataFrame:
     """The rows of staging_valid, straight from events that are known to be clean."""
     return clean.selectExpr(*_EVENT, _MINUTES, "batch_date", *_DATE_PARTS)
@@ -73,7 +83,9 @@ def with_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
 def with_maker(rows: DataFrame, oui_lookup: DataFrame) -> DataFrame:
     """Add mac_oui, device_manufacturer and device_country by the prefix of device_mac."""
     lookup = oui_lookup.selectExpr(
-        "oui_hex AS mac_oui", "manufacturer AS device_manufacturer", "country_code AS device_country"
+        "oui_hex AS mac_oui",
+        "manufacturer AS device_manufacturer",
+        "country_code AS device_country",
     )
     return (
         rows.withColumn("mac_oui", maker_prefix(F.col("device_mac")))

@@ -93,6 +93,19 @@ def duration_deciles(clean: DataFrame) -> DataFrame:
     )
 
 
+def duration_cap_impact(clean: DataFrame) -> DataFrame:
+    """Per day and app: the sessions cut off at the cap, and how far they inflate the averages."""
+    seconds = F.col(SECONDS)
+    capped = F.count_if(seconds == DURATION_CAP)
+    return clean.groupBy("batch_date", "app_name").agg(
+        F.count("*").alias("session_count"),
+        capped.alias("capped_sessions"),
+        percent(capped * DURATION_CAP, F.sum(seconds)).alias("capped_hours_pct"),
+        (F.avg(seconds) / 60).alias("avg_minutes"),
+        (F.avg(F.when(seconds < DURATION_CAP, seconds)) / 60).alias("avg_minutes_below_cap"),
+    )
+
+
 def top_app_per_day(clean: DataFrame) -> DataFrame:
     """Each day's leading app by watch time, once in 'total' and once 'per_session'."""
     apps = _usage(clean.where(F.col("app_name").isNotNull()), "batch_date", "app_name")
@@ -111,7 +124,7 @@ def top_app_per_day(clean: DataFrame) -> DataFrame:
 
 
 def _shares(labelled: DataFrame, label: str) -> DataFrame:
-    """Usage per label of a hand-kept lookup, whose size bounds the window over all labels."""
+    """Usage per label. The window over all labels needs them few, as in a hand-kept lookup."""
     sessions, seconds, everything = F.count("*"), F.sum(SECONDS), Window.partitionBy()
     return labelled.groupBy(label).agg(
         sessions.alias("session_count"),
@@ -132,6 +145,12 @@ def region_share(clean: DataFrame, regions: DataFrame) -> DataFrame:
     return _shares(with_region(clean, regions), "region_name").drop("hours_share_pct")
 
 
+def plan_share(clean: DataFrame) -> DataFrame:
+    """Usage per plan_code: the up to three letters that follow the region in a contract."""
+    plan = F.regexp_extract("contract_id", "^[A-Z]{2}([A-Z]*)", 1)
+    return _shares(clean.withColumn("plan_code", plan), "plan_code")
+
+
 def engagement_cube(wide: DataFrame) -> DataFrame:
     """Totals for every subset of content category, device maker and weekday.
 

@@ -11,19 +11,18 @@ from watchmill.days import DateRange, Day, compact
 from watchmill.functions.dates import to_batch_date
 from watchmill.functions.numbers import total
 from watchmill.operators.frames import date_spine, union_all
-from watchmill.operators.landing import of_days
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
 from watchmill.plans.ingest import promote
 from watchmill.plans.lakehouse import Lakehouse
-from watchmill.plans.silver_job import write_silver
+from watchmill.sources.landing_zone import LandingZone
 
 log = logging.getLogger(__name__)
 
 
 def backfill(
     lakehouse: Lakehouse,
-    landing_lines: DataFrame,
+    landing: LandingZone,
     start: Day,
     end: Day,
     *,
@@ -48,11 +47,11 @@ def backfill(
         unfinished = [day for day in period if compact(day) not in finished]
         for first in range(0, len(unfinished), days_per_step):
             step = unfinished[first : first + days_per_step]
-            promote(of_days(landing_lines, step), bronze, only_with_events=True)
-            days = sorted(bronze.origins(step))
+            promote(landing, bronze, step, only_with_events=True)
+            days = bronze.days(among=step)
             log.info("%s to %s: %d days have data", step[0], step[-1], len(days))
             if days:
-                write_silver(bronze.events(days), silver.folder, days, device_limit)
+                lakehouse.refine(days, device_limit)
                 load_history(warehouse.history, silver, days)
                 warehouse.merge_fact(days)
             progress.record(map(compact, step))

@@ -11,19 +11,19 @@ from watchmill.days import DateRange, Day, compact, parse_day
 from watchmill.functions.numbers import total
 from watchmill.operators.checks import FAIL
 from watchmill.operators.frames import union_all
-from watchmill.operators.landing import of_days
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
 from watchmill.plans.ingest import promote
 from watchmill.plans.lakehouse import Lakehouse
-from watchmill.plans.silver_job import report_quality, write_silver
+from watchmill.plans.silver_job import report_quality
+from watchmill.sources.landing_zone import LandingZone
 
 log = logging.getLogger(__name__)
 
 
 def run_day(
     lakehouse: Lakehouse,
-    landing_lines: DataFrame,
+    landing: LandingZone,
     run_date: Day,
     calendar: DateRange | None = None,
     device_limit: int = DEVICE_LIMIT,
@@ -31,25 +31,23 @@ def run_day(
     """Process one day and return the data tests' results, or None if it has no data anywhere.
 
     A step that raises stops the later ones, and the next run for the date goes on from it, unless
-    a newer upload has arrived since. Failed data tests are results and undo nothing.
+    it has a newer upload or another limit. Failed data tests are results and undo nothing.
     """
     day = parse_day(run_date)
     bronze, silver, warehouse = lakehouse.bronze, lakehouse.silver, lakehouse.warehouse
     steps = {
-        "silver": lambda: report_quality(
-            write_silver(bronze.events(day), silver.folder, day, device_limit)
-        ),
+        "silver": lambda: report_quality(lakehouse.refine([day], device_limit)),
         "history": lambda: load_history(warehouse.history, silver, day),
         "models": lambda: warehouse.build(calendar, merge_days=day),
     }
     with lakehouse.lock() as renew_lock:
-        promote(of_days(landing_lines, [day]), bronze, only_with_events=True)
-        if not bronze.origins([day]):
+        promote(landing, bronze, [day], only_with_events=True)
+        if not bronze.days(among=[day]):
             log.warning("skipping %s: it is neither in landing nor in bronze", day)
             return None
 
-        # Progress belongs to one version of the day's data.
-        progress = lakehouse.progress("daily", str(bronze.consumed().get(day, compact(day))))
+        upload = bronze.consumed().get(day, compact(day))
+        progress = lakehouse.progress("daily", f"{upload}-limit{device_limit}")
         if "tests" in progress.finished():
             progress.restart()
         for name, step in steps.items():

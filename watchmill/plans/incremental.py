@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from watchmill import schemas
 from watchmill.days import Day, compact, parse_days
 from watchmill.operators import audience, star, usage
-from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.lake import DatedFolders
 from watchmill.sources.tables import DayTable, SnapshotTable
@@ -54,6 +52,14 @@ def load_history(history: DayTable, silver: DatedFolders, days: Day | Iterable[D
     history.replace_days(silver.read(days), days, gathered=True)
 
 
+def update_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | None = None) -> None:
+    """Build the fact from all the staged rows if it does not exist yet; else `merge_fact`."""
+    if fact.exists():
+        merge_fact(fact, valid, days)
+    else:
+        fact.replace(star.fact_views(valid))
+
+
 def merge_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | None = None) -> None:
     """Merge staged rows, all or those of `days`, into the fact as if day by day in date order.
 
@@ -73,15 +79,12 @@ def append_new_days(fact: DayTable, valid: DataFrame) -> None:
     Keys come from dimensions rebuilt for this load. Only members that the new days use can be
     looked up, so the older history is not read at all.
     """
-    spark = fact.spark
     if loaded := fact.days():
         valid = valid.where(F.col("batch_date") > loaded[-1])
-    with scratch.workspace(spark, "append") as work:
-        builds = {
-            key: partial(scratch.materialize, star.members(valid, key), key, work.path)
-            for key in star.NATURAL_KEYS
-        }
-        fact.replace_days(star.fact_by_lookup(valid, run_together(spark, builds)))
+    dimensions = {key: star.members(valid, key) for key in star.NATURAL_KEYS}
+    with scratch.workspace(fact.spark, "append") as work:
+        stored = scratch.materialize_all(dimensions, work.path)
+        fact.replace_days(star.fact_by_lookup(valid, stored))
 
 
 def upsert_devices(devices: SnapshotTable, clean: DataFrame, oui_lookup: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from watchmill.sources.lake import write_table
 
 log = logging.getLogger(__name__)
 
-_FROM_VALUE_COUNTS = [
+_FROM_CENSUS = [
     profiling.column_profile,
     profiling.constant_columns,
     profiling.event_id_check,
@@ -50,23 +51,21 @@ def profile(events: DataFrame, output: str) -> DataFrame:
     spark = events.sparkSession
     complete = complete_rows(events)
     tallies = {
-        "value_counts": profiling.value_counts(events, [*CONTENT_COLUMNS, "_score"]),
+        "census": profiling.condense(profiling.take_census(events, [*CONTENT_COLUMNS, "_score"])),
         "combinations": tally(complete, "contract", "mac", "app_name", "_type"),
     }
+
+    def write(report: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        return write_table(report(rows), output, report.__name__)
+
     with scratch.workspace(spark, "profile") as work:
-        stored = run_together(
-            spark,
-            {name: partial(scratch.materialize, tallies[name], name, work.path) for name in tallies},
-        )
+        stored = scratch.materialize_all(tallies, work.path)
         inputs = {
             daily_volume: events,
             **dict.fromkeys(_FROM_COMPLETE_ROWS, complete),
-            **dict.fromkeys(_FROM_VALUE_COUNTS, stored["value_counts"]),
+            **dict.fromkeys(_FROM_CENSUS, stored["census"]),
             **dict.fromkeys(_FROM_COMBINATIONS, stored["combinations"]),
         }
-
-        def write(report) -> DataFrame:
-            return write_table(report(inputs[report]), output, report.__name__)
-
-        reports = run_together(spark, {report.__name__: partial(write, report) for report in inputs})
+        writes = {report.__name__: partial(write, report, rows) for report, rows in inputs.items()}
+        reports = run_together(spark, writes)
     return write_table(profiling.headline_metrics(reports), output, "headline_metrics")

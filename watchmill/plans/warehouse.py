@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 from watchmill import schemas
 from watchmill.days import DateRange, Day, compact, parse_days
 from watchmill.functions.numbers import total
-from watchmill.operators import staging, star
+from watchmill.operators import audits, staging, star
 from watchmill.operators.checks import run_checks
 from watchmill.operators.frames import as_rows, union_all
 from watchmill.plans.data_tests import WAREHOUSE_TESTS
 from watchmill.plans.incremental import fact_table, merge_fact
+from watchmill.plans.seeds import Seeds
 from watchmill.session import run_together
 from watchmill.sources import files
-from watchmill.sources.csv_files import read_csv, write_csv
 from watchmill.sources.lake import DayNotes, DerivedDays, write_table
 from watchmill.sources.tables import DayTable
 
@@ -63,10 +63,10 @@ class Warehouse:
         self.fact = fact_table(spark, self.path_of("fact_views"))
         self.day_tables = {HISTORY: self.history, "fact_views": self.fact}
         self.derived = {
-            name: DerivedDays(spark, self.path_of(name), day_column)
-            for name, day_column in [("enriched_views", "batch_date"), ("one_big_table", "date_key")]
+            "enriched_views": DerivedDays(spark, self.path_of("enriched_views"), "batch_date"),
+            "one_big_table": DerivedDays(spark, self.path_of("one_big_table"), "date_key"),
         }
-        self._seeds = files.join(folder, "seeds")
+        self.seeds = Seeds(spark, files.join(folder, "seeds"))
         # The version of the history that each fact day was first filled from.
         self._fact_origins = DayNotes(spark, files.join(self.fact.folder, "_origins.json"))
 
@@ -90,36 +90,10 @@ class Warehouse:
         self.derived[name].replace(rows)
         return self.read(name)
 
-    def publish_views(self) -> None:
-        """Make the history and the staging views over it available to this session's SQL."""
-        self.history.read().createOrReplaceTempView(HISTORY)
-        for name, view in staging.VIEWS.items():
-            self.spark.sql(view.sql(view.source)).createOrReplaceTempView(name)
-
-    def store_seeds(self, segments: DataFrame, oui_lookup: DataFrame) -> None:
-        """Keep the two lookups that builds use as CSV, where people can read and correct them."""
-        seeds = {"app_segments": segments, "oui_lookup": oui_lookup}
-        writes = {name: partial(write_csv, rows, self._seeds, name) for name, rows in seeds.items()}
-        run_together(self.spark, writes)
-
-    def has_seeds(self) -> bool:
-        """Whether the lookups have been stored."""
-        return len(files.names(self.spark, self._seeds)) == 2
-
-    def seeds(self) -> tuple[DataFrame, DataFrame]:
-        """The app segments and the maker lookup."""
-        return (
-            read_csv(self.spark, files.join(self._seeds, "app_segments"), schemas.APP_SEGMENTS),
-            read_csv(self.spark, files.join(self._seeds, "oui_lookup"), schemas.OUI_LOOKUP),
-        )
-
-    def merge_fact(self, days: Day | Iterable[Day]) -> None:
-        """Merge the clean events that the history holds for the days into the fact."""
-        days = [compact(day) for day in parse_days(days)]
-        versions, filled = self.history.versions(), self.fact.days()
-        merge_fact(self.fact, self._clean_events(days))
-        new = {day: versions[day] for day in days if day in versions and day not in filled}
-        self._fact_origins.write(self._fact_origins.read() | new)
+    def clean_events(self, days: Iterable[Day]) -> DataFrame:
+        """The days' rows of staging_valid."""
+        staged = staging.VIEWS["staging_all"].of(self.history.read(days))
+        return staging.VIEWS["staging_valid"].of(staged)
 
     def build(
         self, calendar: DateRange | None = None, merge_days: Day | Iterable[Day] | None = None
@@ -130,51 +104,58 @@ class Warehouse:
         changed are written. With `merge_days`, a fact that exists is not rebuilt but takes in only
         those days. The calendar defaults to the years that the history touches.
         """
-        self.publish_views()
         calendar = calendar or DateRange.whole_years(self.history.days())
-        seeds_written = max(files.modification_times(self.spark, self._seeds).values(), default=0)
-        segments, makers = self.seeds()
+        dimensions = self.build_star(calendar, merge_days)
+        self.derived["one_big_table"].update(
+            self._wide_table_versions(calendar),
+            lambda days: star.sorted_by_date(star.one_big_table(self.fact.read(days), dimensions)),
+        )
+
+    def build_star(
+        self, calendar: DateRange, merge_days: Day | Iterable[Day] | None = None
+    ) -> dict[str, DataFrame]:
+        """The part of `build` that ends with the fact and the dimensions; returns the latter."""
+        if not (seeds := self.seeds.version()):
+            raise ValueError(f"the seeds of {self.folder} must be stored before a build")
+        lookups = self.seeds.segments(), self.seeds.oui_lookup()
+        staging.publish_views(self.history.read())
         self.derived["enriched_views"].update(
-            {day: f"{version} {seeds_written}" for day, version in self.history.versions().items()},
-            lambda days: staging.enrich(self._clean_events(days), segments, makers),
+            {day: f"{version} {seeds}" for day, version in self.history.versions().items()},
+            lambda days: staging.enrich(self.clean_events(days), *lookups),
         )
-        enriched = self.read("enriched_views")
+        dimensions = star.dimensions(self.read("enriched_views"), *lookups, calendar)
+        writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
+        merging = merge_days is not None and self.fact.exists()
+        writes["fact_views"] = partial(self.merge_fact, merge_days) if merging else self.build_fact
+        stored = run_together(self.spark, writes)
+        return {name: stored[name] for name in dimensions}
 
-        def load_fact() -> None:
-            if merge_days is not None and self.fact.exists():
-                self.merge_fact(merge_days)
-            else:
-                self.fact.replace(star.fact_views(enriched), gathered=True)
-                self._fact_origins.write(self.history.versions())
+    def build_fact(self) -> None:
+        """Build the fact in full from the enriched table, which also drops its stale rows."""
+        self.fact.replace(star.fact_views(self.read("enriched_views")), gathered=True)
+        self._fact_origins.write(self.history.versions())
 
-        dimensions = star.dimensions(enriched, segments, makers, calendar)
-        writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
-        stored = run_together(self.spark, {"fact_views": load_fact, **writes})
-        self.derived["one_big_table"].update(
-            {
-                day: f"{version} {seeds_written} {day in calendar}"
-                for day, version in self._joined_fact_versions().items()
-            },
-            lambda days: star.sorted_by_date(star.one_big_table(self.fact.read(days), stored)),
-        )
+    def merge_fact(self, days: Day | Iterable[Day]) -> None:
+        """Merge the clean events that the history holds for the days into the fact."""
+        days = [compact(day) for day in parse_days(days)]
+        versions, filled = self.history.versions(), self.fact.days()
+        merge_fact(self.fact, self.clean_events(days))
+        new = {day: versions[day] for day in days if day in versions and day not in filled}
+        self._fact_origins.write(self._fact_origins.read() | new)
 
-    def _clean_events(self, days: Iterable[Day]) -> DataFrame:
-        staged = staging.VIEWS["staging_all"].of(self.history.read(days))
-        return staging.VIEWS["staging_valid"].of(staged)
+    def test(self) -> DataFrame:
+        """Run the declared data tests, and store and return their results."""
+        return write_table(run_checks(WAREHOUSE_TESTS, self.read), self.folder, "test_results")
 
-    def _joined_fact_versions(self) -> dict[str, str]:
-        """For each fact day, a text that changes whenever its rows may find other dimension rows.
+    def reconcile(self, events: DataFrame) -> DataFrame:
+        """Per day, whether the stored layers hold what the flat events should have led to."""
+        layers = HISTORY, "staging_valid", "staging_fraud", "enriched_views", "fact_views"
+        return audits.layer_reconciliation(events, *map(self.read, layers))
 
-        A day's own history keeps its keys in the dimensions. Once that was reloaded, the day may
-        hold stale rows, whose keys come and go with any other day.
-        """
-        history, origins = self.history.versions(), self._fact_origins.read()
-        unchanged = {day for day, version in history.items() if origins.get(day) == version}
-        any_change = self.history.last_commit()
-        return {
-            day: version if day in unchanged else f"{version} {any_change}"
-            for day, version in self.fact.versions().items()
-        }
+    def orphan_keys(self) -> DataFrame:
+        """The stored fact's key values that their stored dimension lacks."""
+        dimensions = {key: self.read(name) for key, name in star.DIMENSION_OF_KEY.items()}
+        return audits.orphan_keys(self.fact.read(), dimensions)
 
     def summary(self) -> DataFrame:
         """For the history and each model: layer, materialization, rows and clean watch seconds."""
@@ -182,7 +163,9 @@ class Warehouse:
             self.read(name).selectExpr(f"{number} AS model", f"{model.seconds or '0L'} AS seconds")
             for number, (name, model) in enumerate(MODELS.items())
         )
-        counts = rows.groupBy("model").agg(F.count("*").alias("rows"), F.sum("seconds").alias("sum"))
+        counts = rows.groupBy("model").agg(
+            F.count("*").alias("rows"), F.sum("seconds").alias("seconds")
+        )
 
         def described(number: int, name: str) -> dict[str, object]:
             model, own = MODELS[name], F.col("model") == number
@@ -191,11 +174,21 @@ class Warehouse:
                 "layer": model.layer,
                 "materialization": model.materialization,
                 "row_count": total("rows", own),
-                "total_seconds": total("sum", own) if model.seconds else None,
+                "total_seconds": total("seconds", own) if model.seconds else None,
             }
 
         return counts.select(as_rows(described(*each) for each in enumerate(MODELS)))
 
-    def test(self) -> DataFrame:
-        """Run the declared data tests, and store and return their results."""
-        return write_table(run_checks(WAREHOUSE_TESTS, self.read), self.folder, "test_results")
+    def _wide_table_versions(self, calendar: DateRange) -> dict[str, str]:
+        """For each fact day, a text that changes whenever its rows or their dimension rows may.
+
+        A day's own history keeps its keys in the dimensions. Once that was reloaded, the day may
+        hold stale rows, whose keys come and go with any other day.
+        """
+        history, origins = self.history.versions(), self._fact_origins.read()
+        intact = {day for day, version in history.items() if origins.get(day) == version}
+        seeds, any_change = self.seeds.version(), self.history.last_commit()
+        return {
+            day: f"{version} {seeds} {day in calendar} {'intact' if day in intact else any_change}"
+            for day, version in self.fact.versions().items()
+        }

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.operators import audits, landing, makers, silver, staging, star
-from watchmill.plans.incremental import load_history
+from watchmill.operators import audits, makers, silver, staging, star
+from watchmill.operators.frames import distinct_days
 from watchmill.queries import inputs
-from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 
@@ -23,6 +22,11 @@ def issue_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.issue_tally(inputs.silver(spark, data_dir))
 
 
+def flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each app's daily watch time the flags keep out of the reports."""
+    return audits.flag_impact(inputs.silver(spark, data_dir))
+
+
 def retention_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows would survive each cleaning rule in turn."""
     return audits.retention_waterfall(inputs.events(spark, data_dir))
@@ -34,12 +38,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.loaded_warehouse(spark, data_dir)
     valid = warehouse.read("staging_valid")
     enriched = staging.enrich(valid, data.app_segments(), inputs.maker_lookup(spark, data_dir))
-    enriched = warehouse.store("enriched_views", enriched)
-    warehouse.fact.replace(star.fact_views(enriched), gathered=True)
-    fraud = warehouse.read("staging_fraud")
-    return audits.layer_reconciliation(
-        data.events(), warehouse.history.read(), valid, fraud, enriched, warehouse.fact.read()
-    )
+    warehouse.store("enriched_views", enriched)
+    warehouse.build_fact()
+    return warehouse.reconcile(data.events())
 
 
 def unmapped_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +56,17 @@ def oui_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys without a dimension row once the landing days are merged and dimensions rebuilt."""
-    warehouse, batches = inputs.history_and_batches(spark, data_dir)
-    warehouse.fact.replace(star.fact_views(warehouse.read("staging_valid")), gathered=True)
-    days = batches.days()
-    load_history(warehouse.history, batches, days)
-    warehouse.merge_fact(days)
-    valid = warehouse.read("staging_valid")
-    dimensions = {key: star.members(valid, key) for key in star.NATURAL_KEYS}
+    landed = silver.to_silver(Dataset(spark, data_dir).landing().events())
+    lake, arrived = scratch.materialize_all(
+        {"lake": inputs.clean(spark, data_dir), "arrived": landed}
+    ).values()
+    old, new = staging.stage_clean(lake), staging.stage_clean(silver.clean_rows(arrived))
+    merged = star.upsert(old, star.last_day_of_each_event(new), "event_id")
+    replaced = F.col("batch_date").isin(distinct_days(arrived, "batch_date"))
+    reloaded = old.where(~replaced).unionByName(new)
+    dimensions = {key: star.members(reloaded, key) for key in star.NATURAL_KEYS}
     dimensions["date_key"] = star.dim_date(spark, inputs.REPORTING_PERIOD)
-    return audits.orphan_keys(warehouse.fact.read(), dimensions)
+    return audits.orphan_keys(star.fact_views(merged), dimensions)
 
 
 def events_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +77,9 @@ def events_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fresh exports of days already in the lake would add, remove or change in silver."""
     data = Dataset(spark, data_dir)
-
-    def days_of(events: DataFrame) -> list:
-        return [day for (day,) in events.select("file_date").distinct().collect()]
-
-    redelivered = landing.current_lines(data.landing_lines(days_of(data.events())))
-    new = scratch.materialize(landing.parse_events(redelivered), "redelivered")
-    old = data.events().where(F.col("file_date").isin(days_of(new)))
+    redelivered = data.landing().events(distinct_days(data.events(), "file_date"))
+    new = scratch.materialize(redelivered, "redelivered")
+    old = data.events(distinct_days(new, "file_date"))
     return audits.redelivery_diff(silver.to_silver(old), silver.to_silver(new))
 
 

@@ -17,34 +17,34 @@ def select_landing_range(
     spark: SparkSession, data_dir: str, start: Day = "2022-04-12", end: Day | None = "2022-04-30"
 ) -> DataFrame:
     """The daily files of a date range with their sizes, to look at before a load or backfill."""
-    return ingest.select_files(Dataset(spark, data_dir).landing_lines(), start, end)
+    return ingest.select_files(Dataset(spark, data_dir).landing(), start, end)
 
 
 def select_latest_files(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The daily files of the latest dates with their sizes, for catching up after an outage."""
-    return ingest.select_last_files(Dataset(spark, data_dir).landing_lines(), count)
+    return ingest.select_last_files(Dataset(spark, data_dir).landing(), count)
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each upload's name and lines, before it enters the lake."""
-    return landing.validate_uploads(Dataset(spark, data_dir).landing_lines())
+    return landing.validate_uploads(Dataset(spark, data_dir).landing().lines)
 
 
 def landing_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the uploads really contain, to spot schema drift."""
-    return landing.field_types(Dataset(spark, data_dir).landing_lines())
+    return landing.field_types(Dataset(spark, data_dir).landing().lines)
 
 
 def read_landing_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat, dated events of each daily file's latest upload; corrupt lines are quarantined."""
-    lines = Dataset(spark, data_dir).landing_lines()
-    return ingest.read_landing(lines, scratch.new_folder(spark, "quarantine")).drop("_score")
+    zone = Dataset(spark, data_dir).landing()
+    return ingest.read_landing(zone, scratch.new_folder(spark, "quarantine")).drop("_score")
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that reading the daily files put into quarantine, to send back to the exporter."""
     folder = scratch.new_folder(spark, "quarantine")
-    ingest.read_landing(Dataset(spark, data_dir).landing_lines(), folder)
+    ingest.read_landing(Dataset(spark, data_dir).landing(), folder)
     return ingest.quarantine_folders(spark, folder).read().drop("uploaded_at")
 
 
@@ -52,7 +52,7 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the daily files into dated bronze folders, and say for each day if it can run."""
     data = Dataset(spark, data_dir)
     bronze = Bronze(spark, files.join(scratch.new_folder(spark, "lake"), "bronze"), data.events())
-    ingest.promote(data.landing_lines(), bronze)
+    ingest.promote(data.landing(), bronze)
     return ingest.bronze_calendar(bronze)
 
 

@@ -78,24 +78,24 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def build(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Load the lake's silver rows and the lookups into a warehouse, and build all its models."""
+def load(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    """Load the lake's silver rows and the lookups into a warehouse, ready for a build."""
     spark = warehouse.spark
     lookups = Dataset(spark, data_dir).app_segments(), maker_lookup(spark, data_dir)
     loads = {
         "history": lambda: warehouse.history.replace(silver(spark, data_dir)),
-        "seeds": lambda: warehouse.store_seeds(*lookups),
+        "seeds": lambda: warehouse.seeds.store(*lookups),
     }
     run_together(spark, loads)
-    warehouse.build(REPORTING_PERIOD)
     return warehouse
 
 
 def history_and_batches(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DatedFolders]:
     """A `loaded_warehouse`, and the landing files written as silver days but not loaded yet."""
     batches = silver_folders(spark, scratch.new_folder(spark, "silver"))
+    landing = Dataset(spark, data_dir).landing()
     writes = {
         "warehouse": lambda: loaded_warehouse(spark, data_dir),
-        "batches": lambda: write_silver(Dataset(spark, data_dir).landing_events(), batches.folder),
+        "batches": lambda: write_silver(landing.events(), batches.folder),
     }
     return run_together(spark, writes)["warehouse"], batches

@@ -1,4 +1,7 @@
-"""Fitting, storing and applying the learned models."""
+"""Fitting, storing and applying the learned models.
+
+Given the `model_path` of an earlier run, a query applies that model instead of fitting a new one.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,12 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchmill.models import forecast, lapse, outliers, segments, sharing_anomalies
+from watchmill.models.lapse import LapseModel
+from watchmill.models.outliers import OutlierModel
+from watchmill.models.segments import SegmentModel
+from watchmill.models.sharing_anomalies import SharingModel
 from watchmill.operators import sharing, silver
 from watchmill.queries import inputs
 from watchmill.sources import files, scratch
@@ -25,45 +31,53 @@ def contract_outlier_scores(spark: SparkSession, data_dir: str, model_path: str
     """How unusual each contract's volume and devices are, beyond the fixed device limit."""
     activity = sharing.contract_activity(inputs.screened(spark, data_dir))
     activity = scratch.materialize(activity.select("contract_id", *outliers.FEATURES), "activity")
-    model = outliers.OutlierModel.fit(activity)
-    model.save(spark, _model_file(spark, model_path))
-    return model.score(activity)
+    path = _model_file(spark, model_path)
+    return OutlierModel.load_or_fit(spark, path, lambda: OutlierModel.fit(activity)).score(activity)
 
 
 def fraud_anomaly_model(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
     """The landing days' contracts scored for sharing under the limit, as learned from the lake."""
-    data, makers = Dataset(spark, data_dir), inputs.maker_lookup(spark, data_dir)
+    makers = inputs.maker_lookup(spark, data_dir)
 
-    def contract_days(events: DataFrame) -> DataFrame:
-        return sharing_anomalies.contract_days(silver.screen(events), makers)
+    def fit() -> SharingModel:
+        history = sharing_anomalies.contract_days(inputs.screened(spark, data_dir), makers)
+        with scratch.workspace(spark, "training") as work:
+            return SharingModel.fit(scratch.materialize(history, "days", work.path))
 
-    with scratch.workspace(spark, "training") as work:
-        history = scratch.materialize(contract_days(data.events()), "days", work.path)
-        model = sharing_anomalies.SharingModel.fit(history)
-    model.save(spark, _model_file(spark, model_path))
-    return model.score(contract_days(data.landing_events()))
+    model = SharingModel.load_or_fit(spark, _model_file(spark, model_path), fit)
+    arrived = silver.screen(Dataset(spark, data_dir).landing().events())
+    return model.score(sharing_anomalies.contract_days(arrived, makers))
 
 
 def viewer_segments(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
     """Each subscriber's viewing habits, and which of five learned segments they fall into."""
     habits = segments.viewing_habits(inputs.clean(spark, data_dir))
-    model = segments.SegmentModel.fit(habits)
-    model.save(spark, _model_file(spark, model_path))
-    return model.assign(habits)
+    path = _model_file(spark, model_path)
+    return SegmentModel.load_or_fit(spark, path, lambda: SegmentModel.fit(habits)).assign(habits)
+
+
+def _predicted_lapses(days: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    spark = days.sparkSession
+    path = _model_file(spark, model_path)
+    model = LapseModel.load_or_fit(spark, path, lambda: LapseModel.fit(days, cutoff))
+    return model.predict(lapse.snapshot(days, cutoff))
 
 
 def lapse_prediction(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
     """Who was predicted not to watch in the last week of the data, and who really did not."""
     days = lapse.active_days(inputs.clean(spark, data_dir))
-    (last_day,) = days.agg(F.max("event_date")).first()
-    cutoff = (last_day or date.today()) - lapse.HORIZON
-    model = lapse.LapseModel.fit(days, cutoff)
-    model.save(spark, _model_file(spark, model_path))
-    predictions = scratch.materialize(model.predict(lapse.snapshot(days, cutoff)), "predictions")
+    cutoff = lapse.last_day(days) - lapse.HORIZON
+    predictions = scratch.materialize(_predicted_lapses(days, cutoff, model_path), "predictions")
     log.info("held-out week after %s: %s", cutoff, lapse.evaluate(predictions).asDict())
     return predictions
 
 
+def lapse_watchlist(spark: SparkSession, data_dir: str, model_path: str = "") -> DataFrame:
+    """Each subscriber's chance of not watching in the week after the data ends."""
+    days = lapse.active_days(inputs.clean(spark, data_dir))
+    return _predicted_lapses(days, lapse.last_day(days), model_path).drop("lapsed")
+
+
 def app_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's daily watch hours per app, for capacity planning."""
     return forecast.forecast_app_hours(inputs.clean(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.days import DateRange, Day, compact
-from watchmill.operators import silver, staging, star
+from watchmill.days import Day, compact
+from watchmill.operators import silver, staging
 from watchmill.plans import incremental
 from watchmill.plans.backfill import backfill
 from watchmill.plans.daily import run_day, run_report
@@ -23,9 +23,10 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: Day = "2022-04-27")
     """Take one date through all layers of a built warehouse; rows and failed tests per model."""
     data = Dataset(spark, data_dir)
     lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"), data.events())
-    warehouse = inputs.build(lakehouse.warehouse, data_dir)
+    warehouse = inputs.load(lakehouse.warehouse, data_dir)
+    warehouse.build(REPORTING_PERIOD)
     before = scratch.materialize(warehouse.summary(), "before")
-    results = run_day(lakehouse, data.landing_lines([run_date]), run_date, REPORTING_PERIOD)
+    results = run_day(lakehouse, data.landing(), run_date, REPORTING_PERIOD)
     return run_report(before, warehouse.summary(), warehouse.test() if results is None else results)
 
 
@@ -38,7 +39,7 @@ def backfill_range(
     """Fill an empty warehouse with a date range; each day's source, rows and share of the fact."""
     data = Dataset(spark, data_dir)
     lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"), data.events())
-    return backfill(lakehouse, data.landing_lines(DateRange.of(start, end)), start, end)
+    return backfill(lakehouse, data.landing(), start, end)
 
 
 def reload_viewing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,10 @@ def fact_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         return staging.stage_clean(silver.clean_events(events))
 
     writes = {
-        "fact": lambda: fact.replace(star.fact_views(staged(data.events()))),
-        "batches": lambda: scratch.materialize(staged(data.landing_events()), "batches"),
+        "fact": lambda: incremental.update_fact(fact, staged(data.events())),
+        "batches": lambda: scratch.materialize(staged(data.landing().events()), "batches"),
     }
-    incremental.merge_fact(fact, run_together(spark, writes)["batches"])
+    incremental.update_fact(fact, run_together(spark, writes)["batches"])
     return fact.read()
 
 
@@ -81,7 +82,7 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = silver_folders(spark, scratch.new_folder(spark, "silver"))
     writes = {
         "mart": lambda: incremental.refresh_mart(mart, silver.clean_events(data.events())),
-        "batches": lambda: write_silver(data.landing_events(), batches.folder),
+        "batches": lambda: write_silver(data.landing().events(), batches.folder),
     }
     arrived = run_together(spark, writes)["batches"]
     days = [compact(day) for day in batches.days()]

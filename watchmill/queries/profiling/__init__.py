@@ -12,8 +12,8 @@ from watchmill.queries import inputs
 from watchmill.sources import scratch
 
 
-def _value_counts(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    return profiling.value_counts(inputs.events(spark, data_dir), columns)
+def _census(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+    return profiling.take_census(inputs.events(spark, data_dir), columns)
 
 
 def profiling_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def profiling_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values of every column."""
-    return profiling.column_profile(_value_counts(spark, data_dir, events.CONTENT_COLUMNS))
+    return profiling.column_profile(_census(spark, data_dir, events.CONTENT_COLUMNS))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the export's metadata columns are constant and can be dropped."""
-    return profiling.constant_columns(_value_counts(spark, data_dir, profiling.METADATA_COLUMNS))
+    return profiling.constant_columns(_census(spark, data_dir, profiling.METADATA_COLUMNS))
 
 
 def event_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, character set and uniqueness of the event ids."""
-    return profiling.event_id_check(_value_counts(spark, data_dir, ["_id"]))
+    return profiling.event_id_check(_census(spark, data_dir, ["_id"]))
 
 
 def duplicate_ids_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most repeated event ids."""
-    return profiling.duplicate_ids_top(_value_counts(spark, data_dir, ["_id"]))
+    return profiling.duplicate_ids_top(_census(spark, data_dir, ["_id"]))
 
 
 def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

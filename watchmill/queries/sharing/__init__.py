@@ -42,6 +42,11 @@ def sharing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.sweep_limits(inputs.screened(spark, data_dir))
 
 
+def placeholder_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose viewing the events under placeholder contracts probably are, judging by the device."""
+    return sharing.attribute_placeholders(inputs.screened(spark, data_dir))
+
+
 def device_contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices used under several contracts, telling handovers from parallel use."""
     return links.device_history(*_links_and_suspects(spark, data_dir))

@@ -33,6 +33,11 @@ def duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.duration_deciles(inputs.clean(spark, data_dir))
 
 
+def duration_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sessions cut off at 24 hours inflate each app's daily figures."""
+    return usage.duration_cap_impact(inputs.clean(spark, data_dir))
+
+
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each content segment's share of sessions and watch time."""
     segments = Dataset(spark, data_dir).app_segments()
@@ -45,6 +50,11 @@ def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.region_share(inputs.clean(spark, data_dir), regions)
 
 
+def plan_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, subscribers and watch time by the plan in the contract's prefix."""
+    return usage.plan_share(inputs.clean(spark, data_dir))
+
+
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals and subtotals by content category, device maker and weekday."""
     calendar = star.dim_date(spark, inputs.REPORTING_PERIOD)

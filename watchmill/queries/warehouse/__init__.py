@@ -22,9 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _staging_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = inputs.loaded_warehouse(spark, data_dir)
-    warehouse.publish_views()
-    return warehouse.read(name)
+    return staging.publish_views(inputs.silver(spark, data_dir))[name]
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
@@ -99,12 +97,15 @@ def one_big_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers in dependency order, and count what each model then holds."""
-    warehouse = inputs.build(inputs.empty_warehouse(spark), data_dir)
+    warehouse = inputs.load(inputs.empty_warehouse(spark), data_dir)
+    warehouse.build(REPORTING_PERIOD)
     return warehouse.summary().where(F.col("model_name") != HISTORY)
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and run its declared data tests; the overall verdict is logged."""
-    results = inputs.build(inputs.empty_warehouse(spark), data_dir).test()
+    """Build the tested models and run the declared data tests; the overall verdict is logged."""
+    warehouse = inputs.load(inputs.empty_warehouse(spark), data_dir)
+    warehouse.build_star(REPORTING_PERIOD)
+    results = warehouse.test()
     log.info("data tests: %s", checks.PASS if checks.passed(results) else checks.FAIL)
     return results

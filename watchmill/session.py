@@ -15,11 +15,7 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     # Above 2000 partitions Spark averages block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A warehouse run has more distinct stages than the default of 100 compiled classes.
@@ -28,13 +24,45 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Each of these yields to a value from spark-submit or the cluster's own configuration.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join side that Spark has measured at run time and found this small is hashed, not sorted.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Equal stages of different queries then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# The least for a cluster. Spark merges partitions that turn out small, but never adds any.
+CLUSTER_SHUFFLE_PARTITIONS = 2000
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("watchmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("watchmill")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(CLUSTER_SHUFFLE_PARTITIONS, 4 * cores)
+    set_defaults(spark, {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those SQL settings that the session has no value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchmill import schemas
 from watchmill.days import Day, compact, parse_day, parse_days
 from watchmill.operators import landing
-from watchmill.operators.frames import union_all
+from watchmill.operators.frames import distinct_days, union_all
 from watchmill.operators.landing import Upload
 from watchmill.sources import files
 from watchmill.sources.lake import DatedFolders
@@ -53,12 +53,12 @@ class Bronze:
             parts.append(landing.parse_events(self.lines.read(promoted)))
         return union_all(parts)
 
-    def origins(self, days: Iterable[Day]) -> dict[date, str]:
-        """Those of the days that have data: 'landing' if promoted, 'bronze' if archived."""
-        wanted = set(parse_days(days))
-        found = dict.fromkeys(wanted & set(self.lines.days()), "landing")
-        others = sorted(wanted - set(found))
-        if self.archive is not None and others:
-            archived = self.archive.select("file_date").where(F.col("file_date").isin(others))
-            found |= {day: "bronze" for (day,) in archived.distinct().collect()}
-        return found
+    def days(self, among: Iterable[Day] | None = None) -> list[date]:
+        """The days that have data, promoted or archived: all, or those `among` the given ones."""
+        found, archived = set(self.lines.days()), self.archive
+        if among is not None:
+            wanted = set(parse_days(among))
+            found &= wanted
+            if archived is not None:
+                archived = archived.where(F.col("file_date").isin(wanted - found))
+        return sorted(found.union([] if archived is None else distinct_days(archived, "file_date")))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill import schemas
 from watchmill.days import Day, parse_days
-from watchmill.operators import landing
 from watchmill.operators.events import flatten
+from watchmill.operators.frames import empty_frame
 from watchmill.sources import files
 from watchmill.sources.bronze import Bronze
 from watchmill.sources.csv_files import read_csv, read_oui_register
-from watchmill.sources.landing_folder import read_landing_folder
+from watchmill.sources.landing_zone import LandingFolder, LandingZone
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +46,7 @@ class Dataset:
         return read_events(self.spark, self.path(name)) if self.has(name) else None
 
     def events(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The exports in the lake, archived or promoted, as flat events: all, or those of `days`."""
+        """The archived and promoted exports as flat events: all, or those of `days`."""
         archive = self.archive()
         if self.has("bronze"):
             return Bronze(self.spark, self.path("bronze"), archive).events(days)
@@ -54,16 +54,13 @@ class Dataset:
             raise ValueError(f"{self.folder} holds neither bronze nor bronze_events.parquet")
         return archive if days is None else archive.where(archive.file_date.isin(parse_days(days)))
 
-    def landing_lines(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The raw lines of every upload, or only of the daily files of `days`."""
+    def landing(self) -> LandingZone:
+        """The uploads, of which there may be none."""
         if self.has("landing"):
-            return read_landing_folder(self.spark, self.path("landing"), days)
-        lines = self._parquet("landing_lines", schemas.LANDING_LINES)
-        return lines if days is None else landing.of_days(lines, days)
-
-    def landing_events(self) -> DataFrame:
-        """The flat events in the latest upload of each daily file."""
-        return landing.parse_events(landing.current_lines(self.landing_lines()))
+            return LandingFolder(self.spark, self.path("landing"))
+        if self.has("landing_lines.parquet"):
+            return LandingZone(self._parquet("landing_lines", schemas.LANDING_LINES))
+        return LandingZone(empty_frame(self.spark, schemas.LANDING_LINES))
 
     def oui_registry(self) -> DataFrame:
         """The register of device address prefixes, as downloaded."""

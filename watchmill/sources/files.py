@@ -38,11 +38,11 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in listed if not name.startswith("."))
 
 
-def modification_times(spark: SparkSession, folder: str, name: str = "*") -> dict[str, float]:
-    """When each file `name` in the subfolders was written, by "subfolder/name", in epoch seconds."""
+def modification_times(spark: SparkSession, folder: str, name: str) -> dict[str, float]:
+    """For each subfolder that holds a file `name`, when that was written, in epoch seconds."""
     system, pattern = _open(spark, join(folder, "*", name))
     return {
-        "/".join(status.getPath().toString().split("/")[-2:]): status.getModificationTime() / 1000
+        status.getPath().getParent().getName(): status.getModificationTime() / 1000
         for status in system.globStatus(pattern)
     }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,11 @@ class DatedFolders:
         self.spark = spark
         self.folder = folder
         self.date_column = date_column
-        self._empty = empty_frame(spark, schema)
+        self._schema = schema
+
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return empty_frame(self.spark, self._schema)
 
     def path_of(self, day: date) -> str:
         """The folder of one day."""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchmill.session import is_single_machine, run_together
 from watchmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="watchmill-"))
     return context.getCheckpointDir()
@@ -43,3 +46,12 @@ def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataF
     path = files.join(folder or new_folder(spark, label), label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(
+    frames: Mapping[str, DataFrame], folder: str | None = None
+) -> dict[str, DataFrame]:
+    """`materialize` several frames side by side, each under its name."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = {name: partial(materialize, rows, name, folder) for name, rows in frames.items()}
+    return run_together(spark, writes)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import cached_property, lru_cache
 
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.days import Day, compact, parse_days
-from watchmill.operators.frames import empty_frame, gather
+from watchmill.operators.frames import distinct_days, empty_frame, gather
 from watchmill.sources import files
 
 
-class _CommittedTable:
+class _CommittedTable(ABC):
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -39,6 +40,17 @@ class _CommittedTable:
         """The number of changes so far."""
         return self._latest()[0]
 
+    def superseded(self) -> list[str]:
+        """Folders that are no longer current, for the storage's retention policy to expire."""
+        loads = [name for name in files.names(self.spark, self.folder) if name.startswith("load=")]
+        stored = {part for load in loads for part in self._parts_of(load).values()}
+        current = set(self._latest()[1].values())
+        return [files.join(self.folder, name) for name in sorted(stored - current)]
+
+    @abstractmethod
+    def _parts_of(self, load: str) -> dict[str, str]:
+        """The folders that a load offers to a commit, by the part of the table that they hold."""
+
     def _latest(self) -> tuple[int, dict[str, str]]:
         """The last commit's number and its current folders, relative to the table."""
         commits = files.names(self.spark, self._commits)
@@ -72,7 +84,10 @@ class SnapshotTable(_CommittedTable):
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's content."""
         number = self.last_commit() + 1
-        self._commit(number, {"all": self._write_load(rows, number)})
+        self._commit(number, self._parts_of(self._write_load(rows, number)))
+
+    def _parts_of(self, load: str) -> dict[str, str]:
+        return {"all": load}
 
 
 class DayTable(_CommittedTable):
@@ -125,22 +140,12 @@ class DayTable(_CommittedTable):
         hashed = self.day_column, F.xxhash64(key).alias("hash")
         arriving = rows.select(*hashed)
         outdated = self.read(within).select(*hashed).join(arriving, "hash", "left_semi")
-        affected = outdated.unionByName(arriving).select(self.day_column).distinct()
-        days = {str(day).zfill(8) for (day,) in affected.collect()}
+        affected = distinct_days(outdated.unionByName(arriving), self.day_column)
+        days = {str(day).zfill(8) for day in affected}
         kept = self.read(days).join(rows, key, "left_anti")
         self._replace_days(base, kept.unionByName(rows), days, gathered=False)
         return sorted(days)
 
-    def superseded(self) -> list[str]:
-        """Day folders that are no longer current, for the storage's retention policy to expire."""
-        stored = [
-            files.join(self.folder, name)
-            for load in files.names(self.spark, self.folder)
-            if load.startswith("load=")
-            for name in self._days_of(load).values()
-        ]
-        return sorted(set(stored) - set(self.locations().values()))
-
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.folder)
         return reader.parquet(*paths).select(self._empty.columns)
@@ -155,9 +160,9 @@ class DayTable(_CommittedTable):
     def _change(self, last: int, kept: dict[str, str], rows: DataFrame, gathered: bool) -> None:
         by_day = rows if gathered else gather(rows, self.day_column)
         load = self._write_load(by_day, last + 1, self.day_column)
-        self._commit(last + 1, kept | self._days_of(load))
+        self._commit(last + 1, kept | self._parts_of(load))
 
-    def _days_of(self, load: str) -> dict[str, str]:
+    def _parts_of(self, load: str) -> dict[str, str]:
         prefix = f"{self.day_column}="
         return {
             name.removeprefix(prefix).zfill(8): files.join(load, name)

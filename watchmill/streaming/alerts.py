@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.dates import to_batch_date
 from watchmill.functions.formats import is_contract, normalize_mac
+from watchmill.operators.frames import distinct_days
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.sources import files, scratch
 from watchmill.sources.tables import DayTable
-from watchmill.streaming.arrivals import drain
+from watchmill.streaming.arrivals import STATE_ON_DISK, drain
 
 _ALERTS = """
     file_date date, contract_id string, device_count bigint, raised_in_batch bigint,
@@ -47,8 +48,7 @@ def maintain_sharing_alerts(
         with scratch.workspace(spark, "changed") as work:
             changed = changed.withColumn("raised_in_batch", F.lit(batch_id).cast("bigint"))
             changed = scratch.materialize(changed, "changed", work.path)
-            days = [day for (day,) in changed.select("batch_date").distinct().collect()]
-            if days:
+            if days := distinct_days(changed, "batch_date"):
                 # Counts only grow and batch ids only rise, so a replayed batch changes nothing.
                 merged = (
                     alerts.read(days)
@@ -61,5 +61,5 @@ def maintain_sharing_alerts(
                 )
                 alerts.replace_days(merged, days)
 
-    drain(over_limit, folder, store, mode="update")
+    drain(over_limit, folder, store, mode="update", defaults=STATE_ON_DISK)
     return alerts.read().select("file_date", "contract_id", "device_count")

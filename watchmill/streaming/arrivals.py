@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from watchmill import schemas
 from watchmill.operators.events import flatten
+from watchmill.session import set_defaults
 from watchmill.sources import files
 from watchmill.sources.dataset import Dataset
-from watchmill.sources.landing_folder import with_origin
+from watchmill.sources.landing_zone import with_origin
+
+# For streams whose state grows with the data: without a watermark it would outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -47,18 +57,28 @@ def arriving_lines(data: Dataset, files_per_batch: int | None = None) -> DataFra
 
 
 def drain(
-    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each available batch to `store`, keeping progress under `folder`, and then stop.
 
     After a crash the last batch comes again with the same id and rows, so `store` must be
-    idempotent.
+    idempotent. `defaults` are settings for this stream alone, where the session has none.
     """
-    (
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", files.join(folder, "_checkpoint"))
         .trigger(availableNow=True)
         .foreachBatch(store)
-        .start()
-        .awaitTermination()
     )
+    applied = set_defaults(spark, defaults or {})
+    try:
+        query = writer.start()
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+    query.awaitTermination()

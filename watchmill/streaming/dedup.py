@@ -10,7 +10,7 @@ from watchmill.functions.dates import to_batch_date
 from watchmill.operators.events import PAYLOAD_FIELDS
 from watchmill.sources import files, scratch
 from watchmill.sources.tables import DayTable
-from watchmill.streaming.arrivals import drain
+from watchmill.streaming.arrivals import STATE_ON_DISK, drain
 
 _EVENTS = """
     event_id string, file_date date, contract string, mac string, total_duration bigint,
@@ -46,5 +46,5 @@ def maintain_unique_events(events: DataFrame, folder: str) -> DataFrame:
                 days = [day for day in table.days() if compact(first) <= day <= compact(last)]
                 table.merge(changed, "event_id", within=days)
 
-    drain(per_id, folder, store, mode="update")
+    drain(per_id, folder, store, mode="update", defaults=STATE_ON_DISK)
     return table.read().drop("batch_date")

@@ -12,7 +12,7 @@ from watchmill.plans.ingest import read_landing
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.sources import files, scratch
 from watchmill.sources.lake import replace_partitions
-from watchmill.sources.landing_folder import number_lines
+from watchmill.sources.landing_zone import LandingZone, number_lines
 from watchmill.streaming.arrivals import drain
 
 
@@ -31,7 +31,9 @@ def maintain_silver(lines: DataFrame, folder: str, device_limit: int = DEVICE_LI
                 batch = number_lines(batch, work.path)
             uploads = landing.latest_uploads(batch)
             if uploads:
-                kept = landing.lines_of(batch, uploads).withColumn("batch_id", F.lit(batch_id))
+                kept = landing.dated(landing.lines_of(batch, uploads))
+                # A batch that comes again overwrites its own lines.
+                kept = kept.withColumn("batch_id", F.lit(batch_id))
                 replace_partitions(kept, raw, ["file_date", "batch_id"])
             return uploads
 
@@ -40,7 +42,7 @@ def maintain_silver(lines: DataFrame, folder: str, device_limit: int = DEVICE_LI
         if days:
             reader = spark.read.schema(schemas.LANDING_LINES).option("recursiveFileLookup", True)
             known = reader.parquet(*(files.join(raw, f"file_date={day}") for day in days))
-            write_silver(read_landing(known, quarantine), silver, days, device_limit)
+            write_silver(read_landing(LandingZone(known), quarantine), silver, days, device_limit)
 
     drain(lines, folder, store)
     return silver_folders(spark, silver).read()
