@@ -30,6 +30,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that plans small inputs as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def given_folder() -> str:
     """The smallest of the given data sets."""

@@ -53,7 +53,7 @@ def test_components_are_whole(small_batches, edges_per_task):
     assert members == {component: set(search([component])) for component in members}
 
 
-@pytest.mark.parametrize("edges_per_task", [60, 10_000])
+@pytest.mark.parametrize("edges_per_task", [50, 10_000])
 def test_each_node_finds_its_nearest_and_then_smallest_source(small_batches, edges_per_task):
     sources = ["c0", "c66", "t1", "t2", "alone"]
     edges = frame(small_batches, "a string, b string", EDGES)

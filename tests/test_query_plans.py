@@ -15,15 +15,6 @@ from watchmill.queries import audits, profiling, sharing, usage
 from watchmill.sources.dataset import Dataset
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that finds nothing small enough to broadcast of its own accord."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
 def final_plan(rows: DataFrame) -> str:
     rows.collect()
     with redirect_stdout(StringIO()) as printed:
@@ -32,7 +23,7 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def event_scans(plan: str) -> list[str]:
-    return re.findall(r"FileScan .*bronze_events.*", plan)
+    return re.findall(r"FileScan parquet \[_id.*", plan)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import keyed
@@ -17,16 +16,6 @@ KEYS = ["hot"] * 1000 + [None] * 1000 + ["warm"] * 60 + [f"key{n % 400}" for n i
 SIZES = Counter(key for key in KEYS if key)
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans small inputs as it would large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
-
-
 def joined_to_sizes(session, **options):
     rows = frame(session, "id int, key string", enumerate(KEYS))
     sizes = tally(rows, "key")

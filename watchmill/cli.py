@@ -192,7 +192,7 @@ def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) ->
             raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {name!r}")
         default = defaults[name]
         if isinstance(default, tuple):
-            values[name] = tuple(map(type(default[0]), text.split(",")))
+            values[name] = tuple(map(type(default[0]) if default else str, text.split(",")))
         else:
             values[name] = type(default)(text) if isinstance(default, int | float) else text
     return values

@@ -2,7 +2,7 @@
 
 Both are exact for chains of any length and hubs of any size. A task never holds more than
 `edges_per_task` edges, and every step is stored in the shared working folder, so a lost executor
-costs one step at most.
+costs one step at most. Edges are read several times, so pass stored ones.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from watchmill.sources import files, scratch
 
 EDGES_PER_TASK = 1_000_000
 
+# The first phase of a search takes this many hops, and leaves components of this size to tasks.
+FIRST_PHASE_HOPS = 4
+FIRST_PHASE_EDGES = 1_000
+
 _REACHED = "node string, hops int, source string"
 
 
@@ -104,9 +108,10 @@ def nearest_sources(
     """Each node reachable from the `node` values of `sources`, as (node, hops, source).
 
     Of equally near sources the smallest wins. A search across the cluster costs a job per hop,
-    which suits large, shallow components and not long chains. So components that fit a task are
-    searched there, side by side. The others advance some hops across the cluster, and what remains
-    of them beyond the frontier is split into components again.
+    which suits large, shallow components and not long chains. So each phase advances some hops
+    across the cluster and splits what lies beyond the frontier into components. The small ones are
+    finished side by side in tasks. Only a component that outlasts several phases, and so has proved
+    to be deep, may take a task's whole allowance.
     """
     spark = edges.sparkSession
     result = files.join(scratch.new_folder(spark, "reached"), "reached")
@@ -116,25 +121,30 @@ def nearest_sources(
         def store(rows: DataFrame) -> DataFrame:
             return scratch.materialize(rows, f"step{next(serial)}", work.path)
 
-        edges = store(edges)
         frontier = store(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-        found = [frontier]
         for phase in count():
-            placed = store(_edges_within_reach(edges, frontier, edges_per_task))
-            fits = F.col(ROW_COUNT) <= edges_per_task
-            found.append(_search_in_tasks(placed.where(fits), frontier))
-            union_all(found).write.mode("append").parquet(result)
-
-            edges = placed.where(~fits).select("a", "b")
-            if edges.isEmpty():
-                return spark.read.schema(_REACHED).parquet(result)
             waves = [frontier]
-            while len(waves) <= 4 * (phase + 1) and not waves[-1].isEmpty():
+            while len(waves) <= FIRST_PHASE_HOPS * (phase + 1) and not waves[-1].isEmpty():
                 waves.append(store(_next_wave(edges, waves)))
-            found, frontier, passed = waves[1:], waves[-1], union_all(waves[:-1])
-            for end in "ab":
-                edges = edges.join(passed.select(F.col("node").alias(end)), end, "left_anti")
-            edges = store(edges)
+            frontier = waves[-1]
+            beyond = store(_without_nodes(edges, waves[:-1]))
+            placed = store(_edges_within_reach(beyond, frontier, edges_per_task))
+
+            small = F.col(ROW_COUNT) <= min(FIRST_PHASE_EDGES * 32**phase, edges_per_task)
+            new_waves = waves[1:] if phase else waves
+            found = union_all([*new_waves, _search_in_tasks(placed.where(small), frontier)])
+            found.write.mode("append").parquet(result)
+            edges = placed.where(~small).select("a", "b")
+            if edges.isEmpty():
+                return spark.read.schema(_REACHED).parquet(result)
+
+
+def _without_nodes(edges: DataFrame, waves: list[DataFrame]) -> DataFrame:
+    """The edges that touch no node of the waves."""
+    if not waves:
+        return edges
+    passed = union_all(waves).select("node")
+    return edges.join(passed.toDF("a"), "a", "left_anti").join(passed.toDF("b"), "b", "left_anti")
 
 
 def _edges_within_reach(edges: DataFrame, frontier: DataFrame, edges_per_task: int) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.days import Day
 from watchmill.operators import events, landing
+from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans import ingest, silver_job
 from watchmill.queries import inputs
 from watchmill.sources import files, scratch
@@ -61,9 +64,16 @@ def flatten_last_days(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     return events.last_days(inputs.events(spark, data_dir), count).select(events.CONTENT_COLUMNS)
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession,
+    data_dir: str,
+    output: str = "",
+    batch_dates: Sequence[Day] = (),
+    device_limit: int = DEVICE_LIMIT,
+) -> DataFrame:
     """Flag, normalise and deduplicate the lake's events, and write them as silver days."""
-    output = scratch.new_folder(spark, "silver")
-    written = silver_job.write_silver(inputs.events(spark, data_dir), output)
+    days, output = batch_dates or None, output or scratch.new_folder(spark, "silver")
+    bronze = Dataset(spark, data_dir).events(days)
+    written = silver_job.write_silver(bronze, output, days, device_limit)
     silver_job.report_quality(written)
     return written

@@ -57,7 +57,8 @@ class LandingFolder(LandingZone):
     """Uploads given as JSON-lines files. Lines get their line_no only once they are `read`.
 
     A file's modification time is its upload time. The same name may occur in several subfolders;
-    those are uploads of one file. Folder names carry no meaning.
+    those are uploads of one file, or pieces of one upload if their times are equal. Folder names
+    never date a file.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
