@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,8 +20,9 @@ from watchmill.queries import specification, streams
 from watchmill.sources import files
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import DatedFolders
+from watchmill.streaming import arrivals
 from watchmill.streaming.alerts import alert_table, maintain_sharing_alerts
-from watchmill.streaming.arrivals import STATE_ON_DISK, arriving_events
+from watchmill.streaming.arrivals import STATE_ON_DISK, arriving_events, consume
 
 
 @pytest.fixture(scope="module")
@@ -94,14 +98,37 @@ def test_a_file_that_comes_again_redoes_only_its_day(session, tmp_path):
     assert untouched and untouched <= data_files(tmp_path)
 
 
-def test_an_alert_is_raised_once_in_the_batch_that_passes_the_limit(session, tmp_path):
-    folder, alerts = str(tmp_path / "stream"), []
+def test_an_alert_is_raised_once_in_the_batch_that_passes_the_limit(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "BYTES_PER_BATCH", 1)
     for number, devices in enumerate([[1, 2, 2], [1, 3], [4]]):
         path = tmp_path / f"bronze_events.parquet/{number}.parquet"
         write_parquet(path, "bronze_events", [event(mac=mac(device)) for device in devices])
-        arriving = arriving_events(Dataset(session, str(tmp_path)))
-        maintain_sharing_alerts(arriving, folder, device_limit=2)
-        raised = alert_table(session, folder).read()
-        alerts.append(keyed(raised, "contract_id", "device_count", "raised_in_batch"))
-    assert alerts == [{}, {"HN1": (3, 1)}, {"HN1": (4, 1)}]
+        os.utime(path, (number, number))
+    folder, events = str(tmp_path / "stream"), arriving_events(Dataset(session, str(tmp_path)))
+
+    maintain_sharing_alerts(events, folder, device_limit=2)
+
+    raised = alert_table(session, folder).read()
+    assert keyed(raised, "contract_id", "device_count", "raised_in_batch") == {"HN1": (4, 1)}
     assert not any(session.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(session, tmp_path):
+    data, batches = Dataset(session, str(tmp_path)), Queue()
+    write_parquet(tmp_path / "bronze_events.parquet/0.parquet", "bronze_events", [event(id="a")])
+    write_parquet(tmp_path / "later.parquet", "bronze_events", [event(id="b")])
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        batches.put(values(batch, "_id"))
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(consume, arriving_events(data), data.path("run"), store, "1 second")
+        try:
+            assert batches.get(timeout=60) == ["a"]
+            os.link(tmp_path / "later.parquet", tmp_path / "bronze_events.parquet/1.parquet")
+            assert batches.get(timeout=60) == ["b"]
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()

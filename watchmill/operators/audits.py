@@ -18,6 +18,9 @@ from watchmill.operators import staging
 from watchmill.operators.events import is_complete
 from watchmill.operators.frames import ROW_COUNT, as_rows, tally, union_all
 
+# A day whose mean duration is below this share of its baseline raises an alert.
+ALERT_RATIO = 0.85
+
 COMPARED_COLUMNS = [
     "contract_id",
     "total_duration_seconds",
@@ -246,7 +249,7 @@ def daily_volume(events: DataFrame) -> DataFrame:
 
 
 def duration_drop_alert(
-    events: DataFrame, baseline_days: int = 7, alert_ratio: float = 0.85
+    events: DataFrame, baseline_days: int = 7, alert_ratio: float = ALERT_RATIO
 ) -> DataFrame:
     """Each day's mean valid duration against the mean of the days before it.
 

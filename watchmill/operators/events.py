@@ -19,6 +19,7 @@ PAYLOAD_FIELDS = {
     "app_name": "AppName",
 }
 CONTENT_COLUMNS = ["_index", "_type", "_id", *PAYLOAD_FIELDS, "file_date"]
+TEXT_COLUMNS = ["_index", "_type", "contract", "mac", "app_name"]
 
 
 def flatten(records: DataFrame) -> DataFrame:
@@ -44,10 +45,14 @@ def is_complete() -> Column:
     return complete
 
 
+def trimmed(rows: DataFrame) -> DataFrame:
+    """The rows without outer spaces in their `TEXT_COLUMNS`."""
+    return rows.withColumns({name: F.trim(name) for name in TEXT_COLUMNS})
+
+
 def complete_rows(events: DataFrame) -> DataFrame:
     """The complete events with outer spaces trimmed, except from the id. Repeats stay."""
-    trimmed = {name: F.trim(name) for name in ("_index", "_type", "contract", "mac", "app_name")}
-    return events.where(is_complete()).withColumns(trimmed).select(CONTENT_COLUMNS)
+    return trimmed(events.where(is_complete())).select(CONTENT_COLUMNS)
 
 
 def completeness(events: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from watchmill.operators.staging import VIEWS
 from watchmill.plans.warehouse import MODELS, Warehouse
-from watchmill.sources import files
 from watchmill.sources.tables import DayTable
 
 
@@ -22,27 +21,31 @@ def register(warehouse: Warehouse, prefix: str = "") -> None:
     spark = warehouse.spark
     names = {name: f"{prefix}{model.layer}.{name}" for name, model in MODELS.items()}
     for layer in {model.layer for model in MODELS.values()}:
-        location = _quoted(files.join(warehouse.folder, layer))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer}")
     for name, full_name in names.items():
         if view := VIEWS.get(name):
             spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {view.sql(names[view.source])}")
-            continue
-        by_day = warehouse.day_tables.get(name) or warehouse.derived.get(name)
-        rows, partitioning = warehouse.read(name), ""
-        if by_day:
-            partitioning = f"PARTITIONED BY ({by_day.day_column})"
-            if by_day.day_column not in rows.columns:
-                rows = rows.selectExpr("*", f"CAST(NULL AS INT) AS {by_day.day_column}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full_name} ({rows.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_quoted(warehouse.path_of(name))}"
-        )
-        if isinstance(by_day, DayTable):
-            _point_at_current_days(spark, full_name, by_day)
-        elif by_day:
-            spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
-        spark.catalog.refreshTable(full_name)
+        else:
+            _register_table(warehouse, name, full_name)
+
+
+def _register_table(warehouse: Warehouse, name: str, full_name: str) -> None:
+    spark = warehouse.spark
+    by_day = warehouse.day_tables.get(name) or warehouse.derived.get(name)
+    rows, partitioning = warehouse.read(name), ""
+    if by_day:
+        partitioning = f"PARTITIONED BY ({by_day.day_column})"
+        if by_day.day_column not in rows.columns:
+            rows = rows.selectExpr("*", f"CAST(NULL AS INT) AS {by_day.day_column}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {full_name} ({rows.schema.toDDL()}) "
+        f"USING parquet {partitioning} LOCATION {_quoted(warehouse.path_of(name))}"
+    )
+    if isinstance(by_day, DayTable):
+        _point_at_current_days(spark, full_name, by_day)
+    elif by_day:
+        spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(full_name)
 
 
 def _quoted(text: str) -> str:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from watchmill.operators import events as flat
 from watchmill.operators import profiling
 from watchmill.operators.audits import daily_volume
-from watchmill.operators.events import CONTENT_COLUMNS, complete_rows, completeness
 from watchmill.operators.frames import tally
 from watchmill.session import run_together
 from watchmill.sources import scratch
@@ -18,54 +18,73 @@ from watchmill.sources.lake import write_table
 
 log = logging.getLogger(__name__)
 
-_FROM_CENSUS = [
-    profiling.column_profile,
-    profiling.constant_columns,
-    profiling.event_id_check,
-    profiling.duplicate_ids_top,
-]
-_FROM_COMBINATIONS = [
-    profiling.format_validity,
-    profiling.invalid_values_top,
-    profiling.contract_prefix_histogram,
-    profiling.mac_prefix_histogram,
-    profiling.contract_device_cardinality,
-    profiling.top_contracts_by_devices,
-    profiling.type_app_crosstab,
-    profiling.app_frequency,
-]
-_FROM_COMPLETE_ROWS = [profiling.duration_statistics, profiling.duration_percentiles]
-
 
 def drop_incomplete(events: DataFrame) -> DataFrame:
     """The complete, trimmed events; logs how many rows that removes."""
-    log.info("completeness: %d rows before, %d after, %d removed", *completeness(events).first())
-    return complete_rows(events)
+    counts = flat.completeness(events).first()
+    log.info("completeness: %d rows before, %d after, %d removed", *counts)
+    return flat.complete_rows(events)
 
 
 def profile(events: DataFrame, output: str) -> DataFrame:
-    """Write each report as a table under `output`, and return the headline figures.
+    """Write each report as a table under `output`, and return the headline figures."""
+    parts = run_together(
+        events.sparkSession,
+        {
+            "values": partial(_write_value_reports, events, output),
+            "durations": partial(_write_duration_reports, events, output),
+        },
+    )
+    headline = profiling.headline_metrics(parts["values"] | parts["durations"])
+    return write_table(headline, output, "headline_metrics")
+
+
+def _write_duration_reports(events: DataFrame, output: str) -> dict[str, DataFrame]:
+    complete = flat.complete_rows(events)
+    reports = {
+        "daily_volume": daily_volume(events),
+        "duration_statistics": profiling.duration_statistics(complete),
+        "duration_percentiles": profiling.duration_percentiles(complete),
+    }
+    return _write_all(reports, output)
 
-    Twelve of the fifteen reports come from two tallies, so the logs are shuffled only twice.
+
+def _write_value_reports(events: DataFrame, output: str) -> dict[str, DataFrame]:
+    """These twelve reports come from two tallies, so the logs are shuffled only twice.
+
+    A household repeats the same combination of texts day after day, which makes that tally small.
     """
-    spark = events.sparkSession
-    complete = complete_rows(events)
     tallies = {
-        "census": profiling.condense(profiling.take_census(events, [*CONTENT_COLUMNS, "_score"])),
-        "combinations": tally(complete, "contract", "mac", "app_name", "_type"),
+        "census": profiling.condense(
+            profiling.take_census(events, ["_id", "_score", "total_duration", "file_date"])
+        ),
+        "texts": tally(events, *flat.TEXT_COLUMNS, flat.is_complete().alias("complete")),
     }
+    with scratch.workspace(events.sparkSession, "profile") as work:
+        census, texts = scratch.materialize_all(tallies, work.path).values()
+        complete = flat.trimmed(texts.where("complete"))
 
-    def write(report: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        return write_table(report(rows), output, report.__name__)
+        def census_with(*columns: str) -> DataFrame:
+            return census.unionByName(profiling.take_census(texts, columns))
 
-    with scratch.workspace(spark, "profile") as work:
-        stored = scratch.materialize_all(tallies, work.path)
-        inputs = {
-            daily_volume: events,
-            **dict.fromkeys(_FROM_COMPLETE_ROWS, complete),
-            **dict.fromkeys(_FROM_CENSUS, stored["census"]),
-            **dict.fromkeys(_FROM_COMBINATIONS, stored["combinations"]),
+        reports = {
+            "column_profile": profiling.column_profile(census_with(*flat.TEXT_COLUMNS)),
+            "constant_columns": profiling.constant_columns(census_with("_index")),
+            "event_id_check": profiling.event_id_check(census),
+            "duplicate_ids_top": profiling.duplicate_ids_top(census),
+            "format_validity": profiling.format_validity(complete),
+            "invalid_values_top": profiling.invalid_values_top(complete),
+            "contract_prefix_histogram": profiling.contract_prefix_histogram(complete),
+            "mac_prefix_histogram": profiling.mac_prefix_histogram(complete),
+            "contract_device_cardinality": profiling.contract_device_cardinality(complete),
+            "top_contracts_by_devices": profiling.top_contracts_by_devices(complete),
+            "type_app_crosstab": profiling.type_app_crosstab(complete),
+            "app_frequency": profiling.app_frequency(complete),
         }
-        writes = {report.__name__: partial(write, report, rows) for report, rows in inputs.items()}
-        reports = run_together(spark, writes)
-    return write_table(profiling.headline_metrics(reports), output, "headline_metrics")
+        return _write_all(reports, output)
+
+
+def _write_all(reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    spark = next(iter(reports.values())).sparkSession
+    writes = {name: partial(write_table, rows, output, name) for name, rows in reports.items()}
+    return run_together(spark, writes)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.days import DateRange
 from watchmill.operators import audits, makers, silver, staging, star
 from watchmill.operators.frames import distinct_days
 from watchmill.queries import inputs
+from watchmill.queries.inputs import CALENDAR, Calendar
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 
@@ -54,7 +56,9 @@ def oui_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return makers.unmatched_prefixes(data.events(), data.oui_registry())
 
 
-def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_fact_keys(
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Fact keys without a dimension row once the landing days are merged and dimensions rebuilt."""
     landed = silver.to_silver(Dataset(spark, data_dir).landing().events())
     lake, arrived = scratch.materialize_all(
@@ -65,7 +69,7 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     replaced = F.col("batch_date").isin(distinct_days(arrived, "batch_date"))
     reloaded = old.where(~replaced).unionByName(new)
     dimensions = {key: star.members(reloaded, key) for key in star.NATURAL_KEYS}
-    dimensions["date_key"] = star.dim_date(spark, inputs.REPORTING_PERIOD)
+    dimensions["date_key"] = star.dim_date(spark, DateRange.of(*calendar))
     return audits.orphan_keys(star.fact_views(merged), dimensions)
 
 
@@ -88,6 +92,8 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.daily_volume(inputs.events(spark, data_dir))
 
 
-def duration_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each day's mean watch time fell more than 15% below that of the week before."""
-    return audits.duration_drop_alert(inputs.events(spark, data_dir))
+def duration_drop_alert(
+    spark: SparkSession, data_dir: str, alert_ratio: float = audits.ALERT_RATIO
+) -> DataFrame:
+    """Whether each day's mean watch time fell well below that of the week before."""
+    return audits.duration_drop_alert(inputs.events(spark, data_dir), alert_ratio=alert_ratio)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.days import DateRange
+from watchmill.days import Day
 from watchmill.operators import makers, staging
 from watchmill.operators import silver as rules
 from watchmill.operators.events import complete_rows
@@ -15,8 +15,9 @@ from watchmill.sources import files, scratch
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import DatedFolders
 
-# The month that the queries report on and that the date dimension covers.
-REPORTING_PERIOD = DateRange.of("2022-04-01", "2022-04-30")
+# A first and a last day, and those that the date dimension covers unless a query is given others.
+Calendar = tuple[Day, Day]
+CALENDAR: Calendar = ("2022-04-01", "2022-04-30")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

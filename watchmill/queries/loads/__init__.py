@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.days import Day, compact
+from watchmill.days import DateRange, Day, compact
 from watchmill.operators import silver, staging
 from watchmill.plans import incremental
 from watchmill.plans.backfill import backfill
@@ -13,28 +13,27 @@ from watchmill.plans.daily import run_day, run_report
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.queries import inputs
-from watchmill.queries.inputs import REPORTING_PERIOD
+from watchmill.queries.inputs import CALENDAR, Calendar
 from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_date: Day = "2022-04-27") -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, run_date: Day = "2022-04-27", calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Take one date through all layers of a built warehouse; rows and failed tests per model."""
-    data = Dataset(spark, data_dir)
+    data, period = Dataset(spark, data_dir), DateRange.of(*calendar)
     lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"), data.events())
     warehouse = inputs.load(lakehouse.warehouse, data_dir)
-    warehouse.build(REPORTING_PERIOD)
+    warehouse.build(period)
     before = scratch.materialize(warehouse.summary(), "before")
-    results = run_day(lakehouse, data.landing(), run_date, REPORTING_PERIOD)
+    results = run_day(lakehouse, data.landing(), run_date, period)
     return run_report(before, warehouse.summary(), warehouse.test() if results is None else results)
 
 
 def backfill_range(
-    spark: SparkSession,
-    data_dir: str,
-    start: Day = REPORTING_PERIOD.start,
-    end: Day = REPORTING_PERIOD.end,
+    spark: SparkSession, data_dir: str, start: Day = CALENDAR[0], end: Day = CALENDAR[1]
 ) -> DataFrame:
     """Fill an empty warehouse with a date range; each day's source, rows and share of the fact."""
     data = Dataset(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.operators import links, sharing
+from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.queries import inputs
 from watchmill.sources.scratch import materialize
 
@@ -20,16 +21,20 @@ def contract_daily_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.daily_devices(inputs.screened(spark, data_dir))
 
 
-def suspect_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_contracts(
+    spark: SparkSession, data_dir: str, device_limit: int = DEVICE_LIMIT
+) -> DataFrame:
     """The well-formed contracts that passed the daily device limit, with evidence."""
-    return sharing.suspect_contracts(inputs.screened(spark, data_dir))
+    return sharing.suspect_contracts(inputs.screened(spark, data_dir), device_limit)
 
 
-def sharing_whole_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharing_whole_period(
+    spark: SparkSession, data_dir: str, threshold: int = sharing.PERIOD_DEVICE_THRESHOLD
+) -> DataFrame:
     """Every event, marked if its contract uses too many devices over the whole period."""
     columns = "batch_date", "event_id", "contract_id", "device_mac", "device_flag"
     silver = materialize(inputs.silver(spark, data_dir).select(*columns), "silver")
-    return sharing.flag_whole_period(silver)
+    return sharing.flag_whole_period(silver, threshold)
 
 
 def sharing_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

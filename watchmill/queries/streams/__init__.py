@@ -1,6 +1,7 @@
 """The streaming jobs, each run over all files that are there.
 
-Given the same `folder` again, a job goes on where it stopped and reads only new files.
+Given the same `folder` again, a job goes on where it stopped and reads only new files. Given an
+interval such as "1 minute" as `every`, it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -16,26 +17,38 @@ from watchmill.streaming.silver import maintain_silver
 from watchmill.streaming.usage import maintain_daily_usage
 
 
-def stream_landing_to_silver(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def _state_folder(spark: SparkSession, folder: str) -> str:
+    return folder or scratch.new_folder(spark, "stream")
+
+
+def stream_landing_to_silver(
+    spark: SparkSession, data_dir: str, folder: str = "", every: str = ""
+) -> DataFrame:
     """Silver kept current as landing files arrive, redoing a day whose file comes late or again."""
     lines = arriving_lines(Dataset(spark, data_dir))
-    return maintain_silver(lines, folder or scratch.new_folder(spark, "stream"))
+    return maintain_silver(lines, _state_folder(spark, folder), every=every)
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_dedup_events(
+    spark: SparkSession, data_dir: str, folder: str = "", every: str = ""
+) -> DataFrame:
     """One record per event id, from a stream with retries and late copies on other days."""
     events = arriving_events(Dataset(spark, data_dir))
-    return maintain_unique_events(events, folder or scratch.new_folder(spark, "stream"))
+    return maintain_unique_events(events, _state_folder(spark, folder), every=every)
 
 
-def stream_daily_usage(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_daily_usage(
+    spark: SparkSession, data_dir: str, folder: str = "", every: str = ""
+) -> DataFrame:
     """Provisional counts of arriving, rejected and watched events per day and segment."""
     data = Dataset(spark, data_dir)
-    folder = folder or scratch.new_folder(spark, "stream")
-    return maintain_daily_usage(arriving_events(data), data.app_segments(), folder)
+    events, segments = arriving_events(data), data.app_segments()
+    return maintain_daily_usage(events, segments, _state_folder(spark, folder), every=every)
 
 
-def stream_sharing_alerts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_sharing_alerts(
+    spark: SparkSession, data_dir: str, folder: str = "", every: str = ""
+) -> DataFrame:
     """An alert for each contract and day, raised as soon as it passes the device limit."""
     events = arriving_events(Dataset(spark, data_dir))
-    return maintain_sharing_alerts(events, folder or scratch.new_folder(spark, "stream"))
+    return maintain_sharing_alerts(events, _state_folder(spark, folder), every=every)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchmill.days import DateRange
 from watchmill.operators import audience, star, usage
 from watchmill.plans import incremental
 from watchmill.queries import inputs
+from watchmill.queries.inputs import CALENDAR, Calendar
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import write_table
@@ -55,10 +57,10 @@ def plan_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.plan_share(inputs.clean(spark, data_dir))
 
 
-def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_cube(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Dashboard totals and subtotals by content category, device maker and weekday."""
-    calendar = star.dim_date(spark, inputs.REPORTING_PERIOD)
-    return usage.engagement_cube(star.dashboard_rows(inputs.enriched(spark, data_dir), calendar))
+    dates = star.dim_date(spark, DateRange.of(*calendar))
+    return usage.engagement_cube(star.dashboard_rows(inputs.enriched(spark, data_dir), dates))
 
 
 def always_on_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from watchmill.days import DateRange, Day
 from watchmill.operators import checks, staging, star
 from watchmill.plans.warehouse import HISTORY
 from watchmill.queries import inputs
-from watchmill.queries.inputs import REPORTING_PERIOD
+from watchmill.queries.inputs import CALENDAR, Calendar
 from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
@@ -67,10 +67,7 @@ def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(
-    spark: SparkSession,
-    data_dir: str,
-    start: Day = REPORTING_PERIOD.start,
-    end: Day = REPORTING_PERIOD.end,
+    spark: SparkSession, data_dir: str, start: Day = CALENDAR[0], end: Day = CALENDAR[1]
 ) -> DataFrame:
     """The calendar dimension, shown with the days that have logs."""
     calendar = _stored("dim_date", star.dim_date(spark, DateRange.of(start, end)))
@@ -84,28 +81,28 @@ def fact_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
-def one_big_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_big_table(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The wide table for dashboards: each fact row with its four dimensions, in date order."""
     warehouse = inputs.empty_warehouse(spark)
     valid = scratch.materialize(staging.stage_clean(inputs.clean(spark, data_dir)), "valid")
     lookups = Dataset(spark, data_dir).app_segments(), inputs.maker_lookup(spark, data_dir)
-    dimensions = star.dimensions(valid, *lookups, REPORTING_PERIOD)
+    dimensions = star.dimensions(valid, *lookups, DateRange.of(*calendar))
     writes = {name: partial(warehouse.store, name, rows) for name, rows in dimensions.items()}
     wide = star.one_big_table(star.fact_views(valid), run_together(spark, writes))
     return warehouse.store("one_big_table", star.sorted_by_date(wide))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Build all layers in dependency order, and count what each model then holds."""
     warehouse = inputs.load(inputs.empty_warehouse(spark), data_dir)
-    warehouse.build(REPORTING_PERIOD)
+    warehouse.build(DateRange.of(*calendar))
     return warehouse.summary().where(F.col("model_name") != HISTORY)
 
 
-def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_test_suite(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Build the tested models and run the declared data tests; the overall verdict is logged."""
     warehouse = inputs.load(inputs.empty_warehouse(spark), data_dir)
-    warehouse.build_star(REPORTING_PERIOD)
+    warehouse.build_star(DateRange.of(*calendar))
     results = warehouse.test()
     log.info("data tests: %s", checks.PASS if checks.passed(results) else checks.FAIL)
     return results

@@ -94,5 +94,7 @@ def number_lines(lines: DataFrame, work_folder: str | None = None) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select(*split, (F.sum("lines").over(up_to_here) - F.col("last")).alias("shift"))
     )
+    # Stored, so that Spark sees how few they are before it starts to shuffle the lines.
+    shifts = scratch.materialize(shifts, "shifts", work_folder)
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return stored.join(shifts, split).select("file_name", "uploaded_at", line_no, "line_text")

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each processes what has arrived since its last run, then stops.
+"""Structured Streaming jobs, which go on from where their last run stopped.
 
 Events carry no time of their own and files come days late, so no job sets a watermark: nothing is
 dropped for being late, and results do not depend on arrival order, batch sizes or restarts.

@@ -11,7 +11,7 @@ from watchmill.operators.frames import distinct_days
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.sources import files, scratch
 from watchmill.sources.tables import DayTable
-from watchmill.streaming.arrivals import STATE_ON_DISK, drain
+from watchmill.streaming.arrivals import STATE_ON_DISK, consume
 
 _ALERTS = """
     file_date date, contract_id string, device_count bigint, raised_in_batch bigint,
@@ -24,7 +24,7 @@ def alert_table(spark: SparkSession, folder: str) -> DayTable:
 
 
 def maintain_sharing_alerts(
-    events: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT
+    events: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT, *, every: str = ""
 ) -> DataFrame:
     """Raise one alert per contract and day, in the batch that takes it over the limit.
 
@@ -61,5 +61,5 @@ def maintain_sharing_alerts(
                 )
                 alerts.replace_days(merged, days)
 
-    drain(over_limit, folder, store, mode="update", defaults=STATE_ON_DISK)
+    consume(over_limit, folder, store, every, mode="update", defaults=STATE_ON_DISK)
     return alerts.read().select("file_date", "contract_id", "device_count")

@@ -1,4 +1,4 @@
-"""File streams with declared schemas, and running them to the end of what is available."""
+"""File streams with declared schemas, and running them."""
 
 from __future__ import annotations
 
@@ -23,48 +23,48 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A large backlog is worked off in batches of this size, so that a crash loses little of the work.
+BYTES_PER_BATCH = 256 * 2**30
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+
+def _reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark ignores a new file that is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
-def _parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    if not files.is_folder(spark, path):
-        # The file source takes a folder or a pattern, so a single file is named as a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return _reader(spark, files_per_batch).schema(schema).parquet(path)
+def _parquet(data: Dataset, name: str, schema: str) -> DataFrame:
+    # The file source takes a folder or a pattern, so a single file is named as a pattern.
+    pattern = name if files.is_folder(data.spark, data.path(name)) else f"{{{name}}}"
+    return _reader(data.spark).schema(schema).parquet(data.path(pattern))
 
 
-def arriving_events(data: Dataset, files_per_batch: int | None = None) -> DataFrame:
+def arriving_events(data: Dataset) -> DataFrame:
     """Flat events from the Parquet files that arrive in the lake."""
-    path = data.path("bronze_events.parquet")
-    return flatten(_parquet(data.spark, path, schemas.BRONZE_EVENTS, files_per_batch))
+    return flatten(_parquet(data, "bronze_events.parquet", schemas.BRONZE_EVENTS))
 
 
-def arriving_lines(data: Dataset, files_per_batch: int | None = None) -> DataFrame:
+def arriving_lines(data: Dataset) -> DataFrame:
     """Landing lines as they arrive; those of JSON-lines files are not numbered yet.
 
     Spark reads each path once, so a file that is uploaded again must go into another subfolder.
     """
     if data.has("landing"):
-        reader = _reader(data.spark, files_per_batch)
-        return with_origin(reader.text(data.path("landing"), recursiveFileLookup=True))
-    path = data.path("landing_lines.parquet")
-    return _parquet(data.spark, path, schemas.LANDING_LINES, files_per_batch)
+        return with_origin(_reader(data.spark).text(data.path("landing"), recursiveFileLookup=True))
+    return _parquet(data, "landing_lines.parquet", schemas.LANDING_LINES)
 
 
-def drain(
+def consume(
     stream: DataFrame,
     folder: str,
     store: Callable[[DataFrame, int], None],
+    every: str = "",
+    *,
     mode: str = "append",
     defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each available batch to `store`, keeping progress under `folder`, and then stop.
 
+    With an interval such as "1 minute" as `every`, look for new files that often until stopped.
     After a crash the last batch comes again with the same id and rows, so `store` must be
     idempotent. `defaults` are settings for this stream alone, where the session has none.
     """
@@ -72,9 +72,9 @@ def drain(
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", files.join(folder, "_checkpoint"))
-        .trigger(availableNow=True)
         .foreachBatch(store)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     applied = set_defaults(spark, defaults or {})
     try:
         query = writer.start()

@@ -10,14 +10,14 @@ from watchmill.functions.dates import to_batch_date
 from watchmill.operators.events import PAYLOAD_FIELDS
 from watchmill.sources import files, scratch
 from watchmill.sources.tables import DayTable
-from watchmill.streaming.arrivals import STATE_ON_DISK, drain
+from watchmill.streaming.arrivals import STATE_ON_DISK, consume
 
 _EVENTS = """
     event_id string, file_date date, contract string, mac string, total_duration bigint,
     app_name string, copies bigint, batch_date string"""
 
 
-def maintain_unique_events(events: DataFrame, folder: str) -> DataFrame:
+def maintain_unique_events(events: DataFrame, folder: str, *, every: str = "") -> DataFrame:
     """Keep a table under `folder` of each id's first row and number of copies, and return it.
 
     The first row is the one with the earliest date and line, whenever it arrives. Spark's state
@@ -46,5 +46,5 @@ def maintain_unique_events(events: DataFrame, folder: str) -> DataFrame:
                 days = [day for day in table.days() if compact(first) <= day <= compact(last)]
                 table.merge(changed, "event_id", within=days)
 
-    drain(per_id, folder, store, mode="update", defaults=STATE_ON_DISK)
+    consume(per_id, folder, store, every, mode="update", defaults=STATE_ON_DISK)
     return table.read().drop("batch_date")

@@ -13,10 +13,12 @@ from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.sources import files, scratch
 from watchmill.sources.lake import replace_partitions
 from watchmill.sources.landing_zone import LandingZone, number_lines
-from watchmill.streaming.arrivals import drain
+from watchmill.streaming.arrivals import consume
 
 
-def maintain_silver(lines: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT) -> DataFrame:
+def maintain_silver(
+    lines: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT, *, every: str = ""
+) -> DataFrame:
     """Turn a stream of landing lines into silver days under `folder`, and return all of silver.
 
     Repeated ids and device counts concern a whole upload, which may come in pieces or be replaced.
@@ -44,5 +46,5 @@ def maintain_silver(lines: DataFrame, folder: str, device_limit: int = DEVICE_LI
             known = reader.parquet(*(files.join(raw, f"file_date={day}") for day in days))
             write_silver(read_landing(LandingZone(known), quarantine), silver, days, device_limit)
 
-    drain(lines, folder, store)
+    consume(lines, folder, store, every)
     return silver_folders(spark, silver).read()

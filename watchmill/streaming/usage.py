@@ -13,14 +13,16 @@ from watchmill.operators.silver import defects
 from watchmill.operators.staging import with_segment
 from watchmill.sources import files
 from watchmill.sources.tables import SnapshotTable
-from watchmill.streaming.arrivals import drain
+from watchmill.streaming.arrivals import consume
 
 _TOTALS = """
     file_date date, app_segment string, arrived_rows bigint, accepted_rows bigint,
     rejected_rows bigint, accepted_seconds bigint"""
 
 
-def maintain_daily_usage(events: DataFrame, segments: DataFrame, folder: str) -> DataFrame:
+def maintain_daily_usage(
+    events: DataFrame, segments: DataFrame, folder: str, *, every: str = ""
+) -> DataFrame:
     """Keep arrived, accepted and rejected totals per day and segment under `folder`; return them.
 
     Only the rules that judge an event on its own apply, so the totals still include repeats and
@@ -39,5 +41,5 @@ def maintain_daily_usage(events: DataFrame, segments: DataFrame, folder: str) ->
             total("total_duration", ~rejected).alias("accepted_seconds"),
         )
     )
-    drain(totals, folder, lambda batch, _batch_id: table.replace(batch), mode="complete")
+    consume(totals, folder, lambda batch, _batch_id: table.replace(batch), every, mode="complete")
     return table.read()
