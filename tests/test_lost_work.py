@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests import odd_data
 from tests.compare import bag
 from tests.samples import events_frame
-from watchmill.operators import links, sharing, silver
+from watchmill.operators import links, silver
 from watchmill.operators.frames import tally
 from watchmill.operators.skew import join_summary
 
@@ -33,8 +33,7 @@ def salted_join(events):
 
 
 def device_history(events):
-    screened = silver.screen(events)
-    return links.device_history(links.device_links(screened), sharing.suspect_ids(screened))
+    return links.device_history(links.sightings(silver.screen(events)))
 
 
 @pytest.mark.parametrize("operator", [silver.to_silver, salted_join, device_history])

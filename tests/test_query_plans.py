@@ -43,6 +43,14 @@ def test_a_report_reads_the_events_once_and_stays_in_the_jvm(cluster, given_fold
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
+def test_events_are_not_shuffled_by_contract_while_few_contracts_are_suspect(spark, given_folder):
+    session = spark.newSession()
+    # Enough for the contracts over the limit, and far too little for all of them.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    plan = final_plan(silver.clean_events(Dataset(session, given_folder).events(), device_limit=3))
+    assert "BroadcastHashJoin [_salt" in plan and "hashpartitioning(_salt" not in plan
+
+
 def test_a_profile_reads_only_its_own_columns(cluster, given_folder):
     (scan,) = event_scans(final_plan(profiling.event_id_check(cluster, given_folder)))
     assert scan.endswith("ReadSchema: struct<_id:string>")

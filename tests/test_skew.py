@@ -34,9 +34,10 @@ def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(cluster, monkeypat
     assert found == dict(enumerate(map(SIZES.get, KEYS)))
 
 
-def test_rows_stay_when_their_summary_is_not_needed(cluster):
-    found = keyed(joined_to_sizes(cluster, needed=F.col("key") == "warm"), "id", "row_count")
-    assert found == {at: SIZES[key] if key == "warm" else None for at, key in enumerate(KEYS)}
+def test_rows_stay_but_only_needed_and_hot_keys_get_their_summary(cluster):
+    found = keyed(joined_to_sizes(cluster, needed=F.col("key") == "key7"), "id", "row_count")
+    joined = {key: SIZES[key] for key in ("key7", "warm", "hot")}
+    assert found == dict(enumerate(map(joined.get, KEYS)))
 
 
 def test_a_group_that_spans_blocks_is_numbered_through(cluster):

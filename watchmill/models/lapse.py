@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import total
 from watchmill.models.stored import StoredModel
+from watchmill.operators import activity
 from watchmill.operators.frames import as_rows
 from watchmill.sources import scratch
 
@@ -24,7 +25,8 @@ FEATURES = ["log_idle_days", "recent_activity", "last_week_share", "regularity",
 
 def active_days(clean: DataFrame) -> DataFrame:
     """The distinct contract_id and event_date of clean events, stored for repeated reading."""
-    return scratch.materialize(clean.select("contract_id", "event_date").distinct(), "active_days")
+    months = scratch.materialize(activity.by_month(clean, ["contract_id"]), "active_months")
+    return activity.by_day(months)
 
 
 def last_day(days: DataFrame) -> date:

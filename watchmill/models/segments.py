@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from watchmill.functions.formats import DURATION_CAP
 from watchmill.functions.numbers import total
 from watchmill.models.stored import StoredModel
+from watchmill.operators import activity
 from watchmill.sources.scratch import materialize
 
 APP_SHARES = {"channel_share": "CHANNEL", "vod_share": "VOD", "child_share": "CHILD"}
@@ -21,26 +22,22 @@ FEATURES = ["active_share", "session_share_of_day", *APP_SHARES]
 def viewing_habits(clean: DataFrame) -> DataFrame:
     """Each contract's five features. All run from 0 to 1, so they need no scaling."""
     seconds = F.col("total_duration_seconds")
-    # The rows without a contract are one per day, and so count the days that have clean events.
-    days = clean.groupingSets(
-        [["contract_id", "event_date"], ["event_date"]], "contract_id", "event_date"
-    ).agg(
+    months = activity.by_month(
+        clean,
+        ["contract_id"],
         F.count("*").alias("sessions"),
         F.sum(seconds).alias("seconds"),
         *(total(seconds, F.col("app_name") == app).alias(name) for name, app in APP_SHARES.items()),
     )
-    contracts = days.groupBy("contract_id").agg(
-        F.count("*").alias("active_days"),
+    months = materialize(months, "months")
+    anyone = months.groupBy("month").agg(activity.merged_days())
+    all_days = anyone.agg(F.sum(activity.day_count())).scalar()
+    habits = months.groupBy("contract_id").agg(
+        (F.sum(activity.day_count()) / all_days).alias("active_share"),
         (F.sum("seconds") / F.sum("sessions") / DURATION_CAP).alias("session_share_of_day"),
         *((F.sum(name) / F.sum("seconds")).alias(name) for name in APP_SHARES),
     )
-    contracts = materialize(contracts, "habits")
-    (all_days,) = contracts.agg(F.max("active_days")).first()
-    return (
-        contracts.where(F.col("contract_id").isNotNull())
-        .withColumn("active_share", F.col("active_days") / F.lit(all_days))
-        .select("contract_id", *FEATURES)
-    )
+    return materialize(habits, "habits")
 
 
 @dataclass(frozen=True)

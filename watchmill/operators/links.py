@@ -13,32 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.formats import is_canonical_mac
+from watchmill.operators import activity
 from watchmill.operators.frames import ROW_COUNT, union_all
 from watchmill.operators.graph import connected_components, nearest_sources
 from watchmill.operators.sharing import of_valid_contracts
+from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.operators.skew import join_summary, number_in_groups
 from watchmill.sources.scratch import materialize
 
+_LINK = ["contract_id", "device_mac"]
+
 # Twelve hex digits can spell a contract, so devices are marked where both are nodes of one graph.
 _DEVICE_MARK = "#"
 
 
-def device_links(rows: DataFrame) -> DataFrame:
-    """Each well-formed contract and device seen together in silver or screened rows, with dates.
+def sightings(rows: DataFrame) -> DataFrame:
+    """The days on which each well-formed contract used each address, by month (see `activity`).
 
-    The operators below read their links several times, so these are stored.
+    `rows` are silver or screened rows. The result is read several times, so it is stored.
     """
-    links = (
-        of_valid_contracts(rows)
-        .where(is_canonical_mac(F.col("device_mac")))
-        .groupBy("contract_id", "device_mac")
-        .agg(
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-            F.count_distinct("event_date").alias("active_days"),
-        )
-    )
-    return materialize(links, "links")
+    seen = of_valid_contracts(rows).where(F.col("device_mac").isNotNull())
+    return materialize(activity.by_month(seen, _LINK), "sightings")
+
+
+def device_links(rows: DataFrame) -> DataFrame:
+    """Each well-formed contract and device that the rows have together, stored."""
+    linked = of_valid_contracts(rows).where(is_canonical_mac(F.col("device_mac")))
+    return materialize(linked.select(_LINK).distinct(), "links")
+
+
+def _suspects(seen: DataFrame, device_limit: int) -> DataFrame:
+    """The contract_id of those that used more addresses than the limit on some day."""
+    busiest_day = F.greatest(*(F.expr(f"sum(getbit(days, {day}))") for day in range(31)))
+    months = seen.groupBy("contract_id", "month").agg(busiest_day.alias("devices"))
+    return months.where(F.col("devices") > device_limit).select("contract_id").distinct()
 
 
 def _shared_links(links: DataFrame) -> DataFrame:
@@ -53,10 +61,19 @@ def _shared_links(links: DataFrame) -> DataFrame:
     return materialize(joined.where(is_shared).withColumnRenamed(ROW_COUNT, "holders"), "shared")
 
 
-def device_history(links: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The contracts of each shared device in order, telling handovers from parallel use."""
+def device_history(seen: DataFrame, device_limit: int = DEVICE_LIMIT) -> DataFrame:
+    """The contracts of each shared device in `sightings`, telling handovers from parallel use."""
+    links = (
+        seen.where(is_canonical_mac(F.col("device_mac")))
+        .groupBy(_LINK)
+        .agg(
+            F.min(activity.first_date()).alias("first_date"),
+            F.max(activity.last_date()).alias("last_date"),
+            F.sum(activity.day_count()).alias("active_days"),
+        )
+    )
     ordered = number_in_groups(
-        _shared_links(links),
+        _shared_links(materialize(links, "links")),
         "device_mac",
         ["first_date", "contract_id"],
         {"previous": F.struct("first_date", "contract_id"), "used_until": F.col("last_date")},
@@ -67,7 +84,7 @@ def device_history(links: DataFrame, suspects: DataFrame) -> DataFrame:
         .otherwise("parallel")
     )
     # Stored, so that Spark can broadcast the suspects or else split a skewed join with them.
-    marked = materialize(suspects.select("contract_id", F.lit(True).alias("marked")), "suspects")
+    marked = materialize(_suspects(seen, device_limit).withColumn("marked", F.lit(True)), "marked")
     return ordered.join(marked, "contract_id", "left").select(
         "device_mac",
         "contract_id",
@@ -121,11 +138,11 @@ def sharing_rings(links: DataFrame) -> DataFrame:
     )
 
 
-def suspect_distance(links: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For each contract connected to a suspect, the fewest shared devices between them."""
+def suspect_distance(seen: DataFrame, device_limit: int = DEVICE_LIMIT) -> DataFrame:
+    """For each contract that `sightings` connect to a suspect, the fewest devices between them."""
     device_node = F.concat(F.lit(_DEVICE_MARK), "device_mac")
-    edges = _shared_links(links).select("contract_id", device_node).toDF("a", "b")
-    reached = nearest_sources(edges, suspects.selectExpr("contract_id AS node"))
+    edges = _shared_links(device_links(seen)).select("contract_id", device_node).toDF("a", "b")
+    reached = nearest_sources(edges, _suspects(seen, device_limit).toDF("node"))
     return reached.where(~F.col("node").startswith(_DEVICE_MARK)).selectExpr(
         "node AS contract_id", "CAST(hops div 2 AS INT) AS hops", "source AS nearest_suspect"
     )

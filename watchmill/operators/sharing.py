@@ -92,18 +92,6 @@ def suspect_contracts(rows: DataFrame, device_limit: int = DEVICE_LIMIT) -> Data
     return activity.where(F.col("suspect_days") > 0).drop(ROW_COUNT, "valid_seconds")
 
 
-def suspect_ids(rows: DataFrame, device_limit: int = DEVICE_LIMIT) -> DataFrame:
-    """Only the contract_id of `suspect_contracts`, which takes half the work."""
-    return (
-        of_valid_contracts(rows)
-        .groupBy("contract_id", "event_date")
-        .agg(F.count_distinct("device_mac").alias("devices"))
-        .where(F.col("devices") > device_limit)
-        .select("contract_id")
-        .distinct()
-    )
-
-
 def flag_whole_period(silver: DataFrame, threshold: int = PERIOD_DEVICE_THRESHOLD) -> DataFrame:
     """Mark each silver row whose contract, as written, has `threshold` devices over all days."""
     per_contract = (

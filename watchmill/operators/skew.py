@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,13 +36,19 @@ def join_summary(
     and its summary row is copied to each slice. Other keys cost nothing extra, and rows with a
     null key, which match nothing, are scattered.
 
-    Summary rows that fail `needed` are left out; if the rest turns out small, Spark broadcasts it.
+    Summary rows that fail `needed` are left out unless their key is hot. If the rest turns out
+    small, Spark broadcasts it and the rows are not shuffled at all.
     """
     keys = list(keys)
+    has_key = reduce(and_, (F.isnotnull(key) for key in keys))
     slices = F.ceil(F.col(ROW_COUNT) / rows_per_slice)
+    wanted = has_key if needed is None else has_key & (needed | (slices > 1))
+    # Both joins below wait for this small shuffle, so Spark knows its size before a row moves.
+    measured = summary.where(wanted).hint("rebalance", *keys)
+    copies = measured.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     # Ordering by every column keeps both uses of the summary alike, so Spark computes it once.
     hot_keys = (
-        summary.where(F.col(ROW_COUNT) > rows_per_slice)
+        copies.where(F.col("_slice") == 1)
         .orderBy(F.desc(ROW_COUNT), *summary.columns)
         .limit(MAX_HOT_KEYS)
         .select(*keys, slices.alias("_slices"))
@@ -50,15 +56,10 @@ def join_summary(
     # The salt includes the key's hash and leads the join, so a sort compares numbers, not texts.
     key_hash, scatter = F.xxhash64(*keys), F.xxhash64(*spread_by)
     own_slice = F.coalesce(F.pmod(scatter, "_slices"), F.lit(0))
-    has_null_key = reduce(or_, (F.isnull(key) for key in keys))
     salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn(
-        "_salt", F.when(has_null_key, scatter).otherwise(key_hash.bitwiseXOR(own_slice))
-    )
-    copies = (
-        (summary if needed is None else summary.where(needed))
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumn("_salt", key_hash.bitwiseXOR(F.col("_slice")))
+        "_salt", F.when(has_key, key_hash.bitwiseXOR(own_slice)).otherwise(scatter)
     )
+    copies = copies.withColumn("_salt", key_hash.bitwiseXOR(F.col("_slice")))
     return salted.join(copies, ["_salt", *keys], "left").drop("_salt", "_slice", "_slices")
 
 

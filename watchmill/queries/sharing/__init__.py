@@ -10,12 +10,6 @@ from watchmill.queries import inputs
 from watchmill.sources.scratch import materialize
 
 
-def _links_and_suspects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    columns = "contract_id", "device_mac", "event_date"
-    sightings = materialize(inputs.screened(spark, data_dir).select(*columns), "sightings")
-    return links.device_links(sightings), sharing.suspect_ids(sightings)
-
-
 def contract_daily_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed contract's devices per day: the count that the device limit applies to."""
     return sharing.daily_devices(inputs.screened(spark, data_dir))
@@ -54,7 +48,7 @@ def placeholder_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices used under several contracts, telling handovers from parallel use."""
-    return links.device_history(*_links_and_suspects(spark, data_dir))
+    return links.device_history(links.sightings(inputs.screened(spark, data_dir)))
 
 
 def sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +58,7 @@ def sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few shared devices separate each contract from a known suspect."""
-    return links.suspect_distance(*_links_and_suspects(spark, data_dir))
+    return links.suspect_distance(links.sightings(inputs.screened(spark, data_dir)))
 
 
 def similar_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
