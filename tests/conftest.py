@@ -49,7 +49,7 @@ def given_folder() -> str:
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    """The given data set that is large enough to judge estimates and models."""
+    """The given data set that is large enough to test estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

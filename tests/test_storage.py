@@ -90,7 +90,7 @@ def test_derived_days_are_redone_only_when_their_input_changes(spark, tmp_path):
 
 
 def test_csv_gives_back_any_text(spark, tmp_path):
-    texts = [None, "", " ", "007", "1E4", 'a "b", c', '""', "back\\", "#", "null", "Hà "]
+    texts = [None, "", " ", "\0", "007", "1E4", 'a "b", c', '""', "back\\", "#", "null", "Hà "]
     texts += [f"two{line_break}lines{line_break}" for line_break in ("\n", "\r", "\r\n")]
     written = frame(spark, "left string, right string", [(x, y) for x in texts for y in texts])
     path = write_csv(written, str(tmp_path), "texts")

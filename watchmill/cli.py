@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -178,13 +179,23 @@ def _verdict(results: DataFrame) -> int:
     return 0 if checks.passed(results) else CHECKS_FAILED
 
 
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _list_queries() -> None:
+    for topic, queries in groupby(all_queries().values(), key=inspect.getmodule):
+        print(f"\n{topic.__doc__.splitlines()[0]}")
+        for query in queries:
+            print(f"  {query.__name__:29}{query.__doc__.splitlines()[0]}")
+            if parameters := ", ".join(_defaults(query)):
+                print(f"  {'':29}Takes {parameters}.")
+
+
 def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
     """Read NAME=VALUE arguments as the types of the query's defaults; lists take commas."""
-    defaults = {
-        name: parameter.default
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.default is not parameter.empty
-    }
+    defaults = _defaults(query)
     values: dict[str, object] = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -267,8 +278,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit code."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:29}{query.__doc__.splitlines()[0]}")
+        _list_queries()
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("watchmill").setLevel(logging.INFO)

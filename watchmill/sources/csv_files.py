@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.sources import files
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
+# Spark reads one text as null, by default the empty one. This gives it a text that never occurs.
+_IN_NO_FILE = uuid.uuid4().hex
+
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Store the rows as the CSV table `name` in `folder`, untrimmed, and return its path."""
@@ -21,10 +26,9 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file or table by position, or without a schema by its header, as text.
 
-    An absent value is null. A quoted empty one stays empty, which needs a null marker other than
-    Spark's default.
+    An absent value is null, and a quoted empty one stays empty.
     """
-    return spark.read.csv(path, schema=schema, multiLine=True, nullValue="\0", **_DIALECT)
+    return spark.read.csv(path, schema=schema, multiLine=True, nullValue=_IN_NO_FILE, **_DIALECT)
 
 
 def read_oui_register(spark: SparkSession, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ def maintain_daily_usage(
 ) -> DataFrame:
     """Keep arrived, accepted and rejected totals per day and segment under `folder`; return them.
 
-    Only the rules that judge an event on its own apply, so the totals still include repeats and
+    Only the rules that look at an event on its own apply, so the totals still include repeats and
     shared accounts. The state is one row per day and segment.
     """
     table = SnapshotTable(events.sparkSession, files.join(folder, "totals"), _TOTALS)
