@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import bag, data_files, keyed, values
 from tests.faults import stopped_at
-from tests.samples import april, clean_frame, event, lookups, mac
+from tests.samples import april, clean_frame, event, events_frame, lookups, mac
 from watchmill.days import DateRange
 from watchmill.operators import star
 from watchmill.plans import catalog, seeds
@@ -79,6 +79,20 @@ def test_a_rebuild_replaces_the_models_and_applies_new_seeds_and_calendar(spark,
     assert bag(spark.table("staging_valid")) == bag(warehouse.read("staging_valid"))
 
 
+def test_the_audit_accepts_a_merged_fact_but_not_one_that_lacks_events(spark, warehouse):
+    warehouse.build()
+    reload(warehouse, 4, id="steady")
+    reload(warehouse, 5, id="never merged")
+    warehouse.build(merge_days=april(4))
+
+    days = warehouse.audit(events_frame(spark, EVENTS))
+
+    verdicts = keyed(days, "batch_date", "balanced", "sound")
+    assert verdicts.pop("20220401") == (False, True)
+    assert verdicts.pop("20220405") == (False, False)
+    assert set(verdicts.values()) == {(True, True)}
+
+
 def test_half_written_seeds_are_never_built_with(spark, warehouse):
     with stopped_at(seeds, "write_csv"):
         warehouse.seeds.store(*lookups(spark))

@@ -55,7 +55,6 @@ class Commands:
         lakehouse = self._lakehouse()
         with lakehouse.lock():
             ingest.promote(self.data.landing(), lakehouse.bronze, self.options.dates or None)
-        _show(ingest.bronze_calendar(lakehouse.bronze).orderBy("file_date", ascending=False))
 
     def silver(self) -> None:
         """Flag, normalise and deduplicate bronze days, and write them as silver."""
@@ -93,13 +92,12 @@ class Commands:
         return _verdict(self._lakehouse().warehouse.test())
 
     def audit(self) -> int:
-        """Show the built fact's orphan keys, and the days on which the layers do not balance."""
+        """Show the built fact's orphan keys, and the days on which rows were lost or doubled."""
         lakehouse = self._lakehouse()
         _show(lakehouse.warehouse.orphan_keys().orderBy("fact_rows", ascending=False))
-        days = lakehouse.warehouse.reconcile(lakehouse.bronze.events())
-        days = write_table(days, lakehouse.warehouse.folder, "reconciliation")
-        _show(days.orderBy("balanced", "batch_date"))
-        return 0 if days.where("NOT balanced").isEmpty() else CHECKS_FAILED
+        days = lakehouse.warehouse.audit(lakehouse.bronze.events())
+        _show(days.orderBy("sound", "batch_date"))
+        return 0 if days.where("NOT sound").isEmpty() else CHECKS_FAILED
 
     def refresh(self) -> None:
         """Bring the given days of the history into a table that is never rebuilt as a whole."""
@@ -118,6 +116,8 @@ class Commands:
 
     def register(self) -> None:
         """Name the built models in the metastore."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            raise ValueError("the names would not last; set spark.sql.catalogImplementation=hive")
         catalog.register(self._lakehouse().warehouse, self.options.prefix)
 
     def daily(self) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions import formats
 from watchmill.functions.dates import to_batch_date
+from watchmill.functions.keys import surrogate_key
 from watchmill.functions.numbers import mean, percent, total
 from watchmill.operators import silver as rules
 from watchmill.operators import staging
@@ -30,6 +31,10 @@ COMPARED_COLUMNS = [
     "device_flag",
 ]
 
+_BALANCED_BUT_FOR_FACT_ROWS = """
+    split_mismatches = 0 AND null_key_rows = 0
+    AND valid_rows + fraud_rows = silver_rows AND valid_rows = enriched_rows"""
+
 
 def quality_report(silver: DataFrame) -> DataFrame:
     """Valid and flagged rows, device classes and dates, per batch and for 'ALL' together."""
@@ -150,8 +155,22 @@ def layer_reconciliation(
         "bronze_rows",
         "bronze_rows - silver_rows AS dropped_repeats",
         *figures,
-        """split_mismatches = 0 AND null_key_rows = 0 AND valid_rows + fraud_rows = silver_rows
-           AND valid_rows = enriched_rows AND valid_rows = fact_rows AS balanced""",
+        f"{_BALANCED_BUT_FOR_FACT_ROWS} AND valid_rows = fact_rows AS balanced",
+    )
+
+
+def allowing_merges(reconciliation: DataFrame, enriched: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add events_not_in_fact and `sound` to a `layer_reconciliation`.
+
+    Merges move late events to another day and keep withdrawn ones, so a merged fact need not
+    balance by day. A day is sound if the layers before balance and the fact has all its events.
+    """
+    keys = enriched.select("batch_date", surrogate_key("event_id").alias("fact_view_key"))
+    lost = tally(keys.join(fact, "fact_view_key", "left_anti"), "batch_date")
+    return reconciliation.join(lost, "batch_date", "left").selectExpr(
+        *reconciliation.columns,
+        f"coalesce({ROW_COUNT}, 0) AS events_not_in_fact",
+        f"{_BALANCED_BUT_FOR_FACT_ROWS} AND {ROW_COUNT} IS NULL AS sound",
     )
 
 

@@ -24,6 +24,7 @@ EDGES_PER_TASK = 1_000_000
 # The first phase of a search takes this many hops, and leaves components of this size to tasks.
 FIRST_PHASE_HOPS = 4
 FIRST_PHASE_EDGES = 1_000
+EDGE_GROWTH_PER_PHASE = 32
 
 _REACHED = "node string, hops int, source string"
 
@@ -130,7 +131,8 @@ def nearest_sources(
             beyond = store(_without_nodes(edges, waves[:-1]))
             placed = store(_edges_within_reach(beyond, frontier, edges_per_task))
 
-            small = F.col(ROW_COUNT) <= min(FIRST_PHASE_EDGES * 32**phase, edges_per_task)
+            allowance = min(FIRST_PHASE_EDGES * EDGE_GROWTH_PER_PHASE**phase, edges_per_task)
+            small = F.col(ROW_COUNT) <= allowance
             new_waves = waves[1:] if phase else waves
             found = union_all([*new_waves, _search_in_tasks(placed.where(small), frontier)])
             found.write.mode("append").parquet(result)

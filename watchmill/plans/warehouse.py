@@ -152,6 +152,12 @@ class Warehouse:
         layers = HISTORY, "staging_valid", "staging_fraud", "enriched_views", "fact_views"
         return audits.layer_reconciliation(events, *map(self.read, layers))
 
+    def audit(self, events: DataFrame) -> DataFrame:
+        """Store and return `reconcile` with a verdict per day that allows for merges."""
+        enriched = self.read("enriched_views")
+        days = audits.allowing_merges(self.reconcile(events), enriched, self.fact.read())
+        return write_table(days, self.folder, "reconciliation")
+
     def orphan_keys(self) -> DataFrame:
         """The stored fact's key values that their stored dimension lacks."""
         dimensions = {key: self.read(name) for key, name in star.DIMENSION_OF_KEY.items()}
