@@ -65,6 +65,7 @@ def test_failed_checks_have_their_own_exit_code_and_undo_nothing(spark, run, tmp
 def test_bad_arguments_and_a_busy_root_have_their_own_exit_codes(spark, run, tmp_path):
     assert run("files", "--start", "20220402", "--end", "20220401") == cli.BAD_ARGUMENTS
     assert run("load", "20220401") == cli.BAD_ARGUMENTS
+    assert run("query", "stream_daily_usage") == cli.BAD_ARGUMENTS
     assert run("register") == cli.BAD_ARGUMENTS
     assert run("query", "dim_date", "colour=red") == cli.BAD_ARGUMENTS
     with Lakehouse(spark, str(tmp_path)).lock():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,21 @@ def alert_table(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, files.join(folder, "alerts"), _ALERTS, "batch_date")
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    In a stream Spark shuffles every copy of a row to one task before dropping it. So the copies
+    within each Arrow batch go first, which leaves few of even the most frequent row.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()
+
+
 def maintain_sharing_alerts(
     events: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT, *, every: str = ""
 ) -> DataFrame:
@@ -34,10 +52,11 @@ def maintain_sharing_alerts(
     spark = events.sparkSession
     alerts = alert_table(spark, folder)
     device = normalize_mac(F.col("mac")).alias("device")
+    sightings = events.where(is_contract(F.col("contract")) & F.col("mac").isNotNull()).select(
+        "file_date", F.col("contract").alias("contract_id"), device
+    )
     over_limit = (
-        events.where(is_contract(F.col("contract")) & F.col("mac").isNotNull())
-        .select("file_date", F.col("contract").alias("contract_id"), device)
-        .dropDuplicates()
+        _first_arrivals(sightings)
         .groupBy("file_date", "contract_id")
         .agg(F.count("*").alias("device_count"))
         .where(F.col("device_count") > device_limit)

@@ -33,6 +33,8 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 
 def _parquet(data: Dataset, name: str, schema: str) -> DataFrame:
+    if not data.has(name):
+        raise ValueError(f"{data.folder} holds no {name} to follow")
     # The file source takes a folder or a pattern, so a single file is named as a pattern.
     pattern = name if files.is_folder(data.spark, data.path(name)) else f"{{{name}}}"
     return _reader(data.spark).schema(schema).parquet(data.path(pattern))
