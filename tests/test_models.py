@@ -10,10 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import bag, keyed, stated, values
+from tests.compare import assert_matches_sql, bag, keyed, stated, values
 from tests.samples import april, event, frame, mac, upload, write_inputs
 from watchmill.models import lapse, outliers, segments
-from watchmill.queries import learning
+from watchmill.queries import learning, specification
 
 ACTIVITY = """
 -- uses: valid_contract_rows
@@ -40,6 +40,19 @@ FROM (SELECT *, max(event_date) OVER () - 7 - event_date AS age FROM clean_event
 GROUP BY ALL HAVING idle_days IS NOT NULL
 """
 
+ARRIVED_DAYS = """
+-- uses: landing_silver, cleaned_register
+SELECT event_date, contract_id, count(DISTINCT device_mac) AS device_count,
+    count(DISTINCT coalesce(manufacturer, left(device_mac, 6)))
+        FILTER (regexp_full_match(device_mac, '[[:xdigit:]]{12}')) AS maker_count,
+    count(DISTINCT app_name) AS app_count,
+    sum(if(total_duration_seconds BETWEEN 1 AND 86400, total_duration_seconds, 0)) / 3600
+        AS watch_hours
+FROM landing_silver LEFT JOIN cleaned_register ON oui_hex = left(device_mac, 6)
+WHERE regexp_full_match(contract_id, '[A-Z]{2,5}[0-9]+')
+GROUP BY ALL HAVING device_count <= 10
+"""
+
 APP_HOURS = """
 -- uses: clean_events
 SELECT app_name, event_date, sum(seconds) / 3600 FROM clean_events GROUP BY ALL
@@ -128,6 +141,12 @@ def test_days_after_the_cut_off_do_not_change_the_lapse_predictions(spark, tmp_p
     )
 
 
+def test_every_arrived_day_within_the_limit_is_scored_on_exact_features(spark, odd_folder):
+    scored = learning.fraud_anomaly_model(spark, odd_folder).dropna()
+    features = scored.drop("score", "top_signal", "is_anomaly")
+    assert_matches_sql(features, specification.complete(ARRIVED_DAYS), odd_folder)
+
+
 def test_planted_sharing_under_the_limit_stands_out_and_the_model_is_reused(spark, tmp_path):
     random = Random(2)
 

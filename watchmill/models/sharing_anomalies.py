@@ -32,16 +32,23 @@ def contract_days(rows: DataFrame, oui_lookup: DataFrame, limit: int = DEVICE_LI
 
     Days over the limit are left out: the rule already flags them, and they are not normal.
     """
+    day = ["event_date", "contract_id"]
+    # Each row is of either a device or an app. Both kinds cover all of the day's watch time.
+    used = (
+        of_valid_contracts(rows)
+        .groupingSets([[*day, "device_mac"], [*day, "app_name"]], *day, "device_mac", "app_name")
+        .agg(F.when(F.grouping("app_name") == 0, valid_seconds()).alias("app_seconds"))
+    )
     known_maker = F.nullif("device_manufacturer", F.lit(NO_MANUFACTURER))
     maker = F.when(is_canonical_mac(F.col("device_mac")), F.coalesce(known_maker, "mac_oui"))
     return (
-        with_maker(of_valid_contracts(rows), oui_lookup)
-        .groupBy("event_date", "contract_id")
+        with_maker(used, oui_lookup)
+        .groupBy(day)
         .agg(
-            F.count_distinct("device_mac").alias("device_count"),
+            F.count("device_mac").alias("device_count"),
             F.count_distinct(maker).alias("maker_count"),
-            F.count_distinct("app_name").alias("app_count"),
-            (valid_seconds() / 3600).alias("watch_hours"),
+            F.count("app_name").alias("app_count"),
+            (F.sum("app_seconds") / 3600).alias("watch_hours"),
         )
         .where(F.col("device_count") <= limit)
     )
