@@ -41,13 +41,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     share of the nodes per level even on a chain, so there are O(log n) levels (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020); merging whole batches makes it fewer.
     """
+    kind = edges.schema["a"].dataType.simpleString()
     with scratch.workspace(edges.sparkSession, "components") as work:
         levels = []
         for level in count():
             ranked = _both_ways(edges).hint("rebalance", "a").withColumns(
                 {f"{end}_rank": F.xxhash64(F.lit(level), end) for end in "ab"}
             )
-            claims = ranked.mapInPandas(_claim_nodes(edges_per_task), "node string, root string")
+            claims = ranked.mapInPandas(_claim_nodes(edges_per_task), f"node {kind}, root {kind}")
             claims = scratch.materialize(claims, f"claims{level}", work.path)
             levels.append(claims.groupBy("node").agg(F.min("root").alias("component")))
             # A node has one claim per batch of edges at most, which bounds this window.

@@ -68,38 +68,54 @@ def number_in_groups(
     key: str,
     order: Sequence[str],
     earlier_max: Mapping[str, Column] | None = None,
+    earlier_sum: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 as `position`, however large a group is.
 
-    Each entry of `earlier_max` adds a column with the expression's maximum over the group's earlier
-    rows. A window would sort a whole group in one task. Here the rows are cut into even blocks by
-    range, each block runs its own window, and a group that crosses into a block brings along the
-    totals of its earlier blocks.
+    Each entry of `earlier_max` and `earlier_sum` adds a column with the expression's maximum or sum
+    over the group's earlier rows. A window would sort a whole group in one task. Here the rows are
+    cut into even blocks by range, each block runs its own window, and a group that crosses into a
+    block brings along the totals of its earlier blocks.
     """
     maxima = earlier_max or {}
+    sums = {"position": F.lit(1), **(earlier_sum or {})}
     ranged = rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
     blocks = materialize(ranged, "blocks")
 
     totals = blocks.groupBy(key, "_block").agg(
-        F.count("*").alias("_rows"), *(F.max(value).alias(name) for name, value in maxima.items())
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
     before = Window.unboundedPreceding, -1
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(*before)
     carried = totals.select(
         key,
         "_block",
-        F.sum("_rows").over(earlier_blocks).alias("_offset"),
+        *(F.sum(name).over(earlier_blocks).alias(f"_carried_{name}") for name in sums),
         *(F.max(name).over(earlier_blocks).alias(f"_carried_{name}") for name in maxima),
-    ).where(F.col("_offset").isNotNull())
+    ).where(F.col("_carried_position").isNotNull())
 
-    in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    earlier_rows = in_block.rowsBetween(*before)
+    earlier_rows = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(*before)
+    running = {
+        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried_{name}")
+        for name, value in sums.items()
+    } | {
+        name: F.greatest(F.max(value).over(earlier_rows), f"_carried_{name}")
+        for name, value in maxima.items()
+    }
+    running["position"] += 1
     # At most one group crosses into a block, so there are fewer carried rows than partitions.
     return blocks.join(F.broadcast(carried), [key, "_block"], "left").select(
-        *rows.columns,
-        (F.coalesce("_offset", F.lit(0)) + F.row_number().over(in_block)).alias("position"),
-        *(
-            F.greatest(F.max(value).over(earlier_rows), f"_carried_{name}").alias(name)
-            for name, value in maxima.items()
-        ),
+        *rows.columns, *(value.alias(name) for name, value in running.items())
     )
+
+
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    earlier_max: Mapping[str, Column] | None = None,
+    earlier_sum: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`number_in_groups` with all rows as one group: a prefix scan across the cluster."""
+    together = rows.withColumn("_all", F.lit(True))
+    return number_in_groups(together, "_all", order, earlier_max, earlier_sum).drop("_all")

@@ -18,6 +18,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
     system, location = _open(spark, path)
@@ -30,6 +36,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = _open(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without dot files; none if the folder is absent."""
     system, location = _open(spark, folder)
@@ -49,20 +62,30 @@ def modification_times(spark: SparkSession, folder: str, name: str) -> dict[str,
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _open(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small UTF-8 file, with its parent folders."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file, with its parent folders."""
     system, location = _open(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
@@ -85,9 +108,8 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = join(parent, self.name)
+        make_folder(spark, self.path)
         self._system, self._location = _open(spark, self.path)
-        if not self._system.mkdirs(self._location):
-            raise OSError(f"cannot create {self.path}")
         self._system.deleteOnExit(self._location)
 
     def __enter__(self) -> OwnFolder:
