@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 
 from watchmill.queries import specification
 
-TABLES = ["bronze_events", "landing_lines", "oui_registry", "app_segments", "contract_regions"]
-
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -28,11 +26,9 @@ SPARK_TYPE_OF = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{source}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{source}'")
     return connection
 
 
