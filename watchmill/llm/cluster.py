@@ -25,7 +25,10 @@ from watchmill.sources import files, scratch
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
@@ -36,8 +39,9 @@ def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function that keeps a frame in the shared folder until the end of the `with` block.
 
     A stored step survives lost executors, so its shuffle files are freed as soon as it is written.
+    Within the block, Spark also splits a skewed join where that costs it a further shuffle.
     """
-    changed, serial = set_defaults(spark, _FREE_SHUFFLES), count()
+    changed, serial = set_defaults(spark, _STEP_SETTINGS), count()
     try:
         with scratch.workspace(spark, label) as work:
             yield lambda rows: scratch.materialize(rows, f"step{next(serial)}", work.path)
@@ -69,13 +73,19 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are read from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split, so that all cores get some of its texts."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if size < split and 0 < len(rows.inputFiles()) < cores else rows
+    too_few = estimated_bytes(rows) < split and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if too_few else rows
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:

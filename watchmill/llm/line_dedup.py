@@ -1,43 +1,46 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words in lower case. It goes if any earlier line of the corpus, by doc_id
-and line number, has a Jaccard similarity with it of at least the threshold. The join follows Xiao,
-Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008), in Spark SQL:
+A line is the set of its words, as they are written. It goes if any earlier line of the corpus, by
+doc_id and line number, has a Jaccard similarity with it of at least the threshold. The join follows
+Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008):
 
 1. Words are counted, and each line's words are ordered from rare to common.
 2. Exact copies are settled by a digest, so that only the first of each takes part.
 3. Similar lines share a word among their first few. Lines are joined on those words, and the join's
-   own condition drops pairs whose lengths, positions or bit signatures rule out a match.
-4. The few pairs left are verified on their whole sets, with words as 64-bit hashes.
+   own condition drops pairs whose bit signatures, lengths or positions rule out a match.
+4. The few pairs left are verified on their words.
 
-One match settles a line. The lines under a crowded word therefore meet each other in waves of
-growing size, and only the unsettled go on, so a large group of near copies costs about its size
-per wave and never all its pairs.
+One match settles a line. Where many near copies crowd under a word, they therefore meet in waves of
+growing size and only the unsettled go on, so such a group costs about its size per wave and never
+all its pairs. Everything is Spark SQL.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.llm.cluster import Store, spread, stored_steps
-from watchmill.llm.text import id_and_text, lines_of, words_of
+from watchmill.llm.cluster import Store, estimated_bytes, spread, stored_steps
+from watchmill.llm.text import bind, has_word, id_and_text, lines_of, spaced, words_of
 from watchmill.operators.frames import union_all
 from watchmill.sources import scratch
 
 THRESHOLD = 0.8
-RARITY_BUCKETS = 1 << 20
-CROWD = 256
+CROWD = 64
 
+# The table of word frequencies grows with the input, between these numbers of bits.
+_RARITY_BITS = (12, 22)
+_BYTES_PER_BUCKET = 2048
+
+_CROWD_SAMPLING = 8
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
-_TOKEN_BITS = 40
-_SIGNATURES = ["signature0", "signature1"]
+_LONG_LINE_WORDS = 64
 _LINE = ["doc_id", "place"]
 _EARLIER = ["earlier_doc_id", "earlier_place"]
+_FILTERS = ["size", "signature", "half_signature"]
 
 
 def _place(line: Column, line_no: Column) -> Column:
@@ -49,106 +52,113 @@ def _line_no(place: Column) -> Column:
     return F.shiftright(place, 32).cast("int")
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(F.transform(words_of(F.lower(line)), lambda word: F.xxhash64(word)))
-
-
-def _frequency_levels(docs: DataFrame, buckets: int) -> bytearray:
-    """For each bucket of word hashes, twice the binary logarithm of its count in the whole corpus.
+def _frequency_levels(docs: DataFrame) -> list[int]:
+    """For each bucket of word hashes, four times the binary logarithm of its count in the corpus.
 
-    A table of fixed size orders a line's words in place, where a join would shuffle every word
+    A table of bounded size orders a line's words in place, where a join would shuffle every word
     twice. Any order gives the same result; a word that shares its bucket only seems less rare.
     """
+    fewest, most = _RARITY_BITS
+    buckets = 1 << min(max((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), fewest), most)
     counts = (
-        docs.select(F.explode(words_of(F.lower("text"))).alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), buckets).alias("bucket"))
+        docs.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
+        .groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket"))
         .count()
     )
-    entry = F.col("bucket") * 128 + F.floor(2 * F.log2("count"))
-    levels = bytearray(buckets)
-    for _, page in counts.groupBy(F.col("bucket") % 1024).agg(F.collect_list(entry)).collect():
-        for packed in page:
-            levels[packed // 128] = packed % 128
+    entries = F.collect_list(F.col("bucket") * 256 + F.floor(4 * F.log2("count")))
+    levels = [0] * buckets
+    for _, page in counts.groupBy(F.col("bucket") % 64).agg(entries).collect():
+        for entry in page:
+            levels[entry // 256] = entry % 256
     return levels
 
 
-def _sketches(docs: DataFrame, levels: bytearray, threshold: Fraction) -> DataFrame:
-    """For each line with a word: its digest, size, signatures and prefix of rarest tokens."""
+def _first_occurrences(docs: DataFrame, levels: list[int], threshold: Fraction) -> DataFrame:
+    """For each distinct line with a word: its first place, size, signatures and rarest tokens."""
+    # Spark interprets what runs per word inside an array, so these expressions are kept tiny.
+    level_of = F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<long>")
 
     def token(word: Column) -> Column:
-        bucket = F.pmod(word, len(levels)).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), bucket + 1, 1)).cast("long")
-        return F.shiftleft(level, _TOKEN_BITS) + F.shiftrightunsigned(word, 64 - _TOKEN_BITS)
+        return F.shiftleft(F.get(level_of, word.bitwiseAND(len(levels) - 1)), 32) + word
 
-    def signature(words: Column, part: int) -> Column:
+    def signature(words: Column) -> Column:
         """Each word flips one bit, so two lines differ in at least as many words as bits."""
-
-        def flip(bits: Column, word: Column) -> Column:
-            chosen = F.pmod(F.shiftright(word, 6), len(_SIGNATURES)) == part
-            bit = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", chosen.cast("long"), bit))
-
-        return F.aggregate(words, F.lit(0).cast("long"), flip)
+        return F.aggregate(
+            words,
+            F.expr("0L"),
+            lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), word)),
+        )
 
     def sketch(words: Column) -> Column:
         size, spare = F.size(words).cast("long"), 1 - threshold
         may_lack = F.call_function("div", size * spare.numerator, F.lit(spare.denominator))
-        tokens = F.sort_array(F.transform(words, token))
+        half = F.when(size >= _LONG_LINE_WORDS, signature(F.filter(words, lambda word: word > 0)))
         return F.struct(
             size.alias("size"),
-            *(signature(words, part).alias(name) for part, name in enumerate(_SIGNATURES)),
-            F.slice(tokens, 1, may_lack.cast("int") + 1).alias("prefix"),
+            signature(words).alias("signature"),
+            half.alias("half_signature"),
+            F.slice(F.sort_array(F.transform(words, token)), 1, may_lack + 1).alias("prefix"),
         )
 
     line = F.col("line")
+    hashed = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
     lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-    return lines.select(
-        "doc_id",
-        _place(line, F.col("line_no")).alias("place"),
-        F.unhex(F.md5(line)).alias("digest"),
-        F.inline(F.transform(F.array(_word_set(line)), sketch)),
-    ).where("size > 0")
-
-
-def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The sketch of each first occurrence, and the lines that copy an earlier one exactly."""
-    first = F.min(F.struct(*_LINE, "size", *_SIGNATURES, "prefix")).alias("first")
-    firsts = store(sketches.groupBy("digest").agg(first, (F.count("*") > 1).alias("copied")))
-    origin = F.struct("first.doc_id", "first.place").alias("origin")
-    copies = (
-        sketches.join(firsts.where("copied").select("digest", origin), "digest")
-        .where(F.struct(*_LINE) > F.col("origin"))
-        .select(*_LINE)
+    return (
+        lines.select(
+            "doc_id",
+            _place(line, F.col("line_no")).alias("place"),
+            *(F.xxhash64(F.lit(seed), line).alias(f"digest{seed}") for seed in range(2)),
+            F.inline(F.transform(F.array(hashed), sketch)),
+        )
+        .where("size > 0")
+        .groupBy("digest0", "digest1")
+        .agg(F.min(F.struct(*_LINE, *_FILTERS, "prefix")).alias("first"))
+        .select("first.*")
     )
-    return firsts.select("first.*"), store(copies)
 
 
 def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """A row per prefix token: of tokens with at most `crowd` lines, and of the rest with a wave."""
-    postings = firsts.select(
-        *_LINE, "size", *_SIGNATURES, F.posexplode("prefix").alias("rank", "token")
+    """A row per prefix token: those of ordinary tokens, and those of crowded ones with a `wave`.
+
+    Near copies share runs of rare tokens and other lines do not. So a token is crowded if `crowd`
+    lines have it before the same next one. A sample finds those, as it decides only on the work.
+    """
+    sampled = firsts.where(F.pmod(F.hash(*_LINE), _CROWD_SAMPLING) == 0)
+    following = F.slice("prefix", 2, F.size("prefix")).alias("next")
+    crowds = store(
+        sampled.select(F.inline(F.arrays_zip(F.col("prefix").alias("token"), following)))
+        .groupBy("token", "next")
+        .agg((F.count("*") * _CROWD_SAMPLING).alias("lines"))
+        .where(F.col("lines") >= crowd)
+        .groupBy("token")
+        .agg(F.sum("lines").alias("lines"))
     )
-    is_common = F.shiftright("token", _TOKEN_BITS) >= math.floor(2 * math.log2(crowd))
-    common = postings.where(is_common)
-    crowds = store(common.groupBy("token").count().where(F.col("count") > crowd))
-    draw = (F.pmod(F.xxhash64(*_LINE), 2**50) + 1) / 2**50 * F.col("count")
-    wave = F.ceil(F.log(float(_WAVE_GROWTH), draw / _FIRST_WAVE))
-    wave = F.when(wave < 0, 0).otherwise(wave).alias("wave")
-    common = store(common.join(crowds, "token", "left").select(*postings.columns, wave))
-    sparse = postings.where(~is_common).union(common.where("wave IS NULL").drop("wave"))
-    return sparse, common.where("wave IS NOT NULL")
+    postings = firsts.select(*_LINE, *_FILTERS, F.posexplode("prefix").alias("rank", "token"))
+    draw = (F.pmod(F.xxhash64(*_LINE), 2**50) + 1) / 2**50 * F.col("lines")
+    wave = F.greatest(F.ceil(F.log(float(_WAVE_GROWTH), draw / _FIRST_WAVE)), F.lit(0))
+    crowded = postings.join(crowds, "token").withColumn("wave", wave).drop("lines")
+    return postings.join(crowds, "token", "left_anti"), store(crowded)
 
 
 def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a probing line and an earlier indexed line that pass every filter."""
-    a, b = (F.col(f"{side}.size") for side in "ab")
+    a, b = F.col("a.size"), F.col("b.size")
     above, below = threshold.numerator, threshold.denominator
-    by_length = below * F.least(a, b) >= above * F.greatest(a, b)
-    by_position = _similar(F.least(a - F.col("a.rank"), b - F.col("b.rank")), a + b, threshold)
-    differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _SIGNATURES)
-    by_signature = _similar(F.shiftright(a + b - differing, 1), a + b, threshold)
-    earlier = F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.place < a.place")
-    condition = F.expr("a.token = b.token") & by_length & by_position & by_signature & earlier
+
+    def may_differ_in(words: Column) -> Column:
+        return (below + above) * words <= (below - above) * (a + b)
+
+    flipped, in_half = (F.expr(f"a.{name} ^ b.{name}") for name in ("signature", "half_signature"))
+    by_halves = F.bit_count(in_half) + F.bit_count(flipped.bitwiseXOR(in_half))
+    # The signature comes first, because it alone rejects nearly all pairs.
+    condition = (
+        F.expr("a.token = b.token")
+        & may_differ_in(F.bit_count(flipped))
+        & (below * F.least(a, b) >= above * F.greatest(a, b))
+        & _similar(F.least(a - F.col("a.rank"), b - F.col("b.rank")), a + b, threshold)
+        & may_differ_in(F.zeroifnull(by_halves))
+        & F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.place < a.place")
+    )
     return (
         probes.alias("a")
         .join(index.alias("b"), condition)
@@ -160,98 +170,97 @@ def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> Dat
 
 def _similar(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets with so many shared words reach the threshold, in exact arithmetic."""
-    return threshold.denominator * shared >= threshold.numerator * (both_sizes - shared)
+    above, below = threshold.numerator, threshold.denominator
+    return (below + above) * shared.cast("long") >= above * both_sizes.cast("long")
 
 
-def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `words` of the wanted lines."""
+def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines' text, as `line`."""
     places = wanted.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    split = docs.join(places, "doc_id").select(
-        "doc_id", "places", F.explode(F.array(lines_of(F.col("text")))).alias("lines")
-    )
 
-    def picked(place: Column) -> Column:
-        return F.struct(place.alias("place"), F.get("lines", _line_no(place)).alias("line"))
+    def picked(lines: Column) -> Column:
+        return F.transform("places", lambda place: F.struct(place, F.get(lines, _line_no(place))))
 
-    place, line = F.col("place"), F.col("line")
+    found = F.inline(bind(lines_of(F.col("text")), picked)).alias("place", "line")
+    place = F.col("place")
     return (
-        split.select("doc_id", F.inline(F.transform("places", picked)))
-        .where(_place(line, _line_no(place)) == place)
-        .select(*_LINE, _word_set(line).alias("words"))
+        docs.join(places.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", found)
+        .where(_place(F.col("line"), _line_no(place)) == place)
     )
 
 
-def _verified(pairs: DataFrame, word_sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is really similar."""
-    shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
+
+    def is_match(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1]))
+        return _similar(shared, F.size(sets[0]) + F.size(sets[1]), threshold)
+
+    sets = F.array(*(F.array_distinct(words_of(F.col(name))) for name in ("line", "earlier_line")))
     return (
-        pairs.join(word_sets.toDF(*_EARLIER, "earlier_words"), _EARLIER)
-        .join(word_sets, _LINE)
-        .where(_similar(shared, F.size("words") + F.size("earlier_words"), threshold))
+        pairs.join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+        .join(lines, _LINE)
+        .where(bind(sets, is_match))
         .select(*_LINE)
         .distinct()
     )
 
 
-def _repeated_places(docs: DataFrame, threshold: Fraction, buckets: int, crowd: int) -> DataFrame:
-    """For each document that loses a line, the `places` of those lines."""
-    spark = docs.sparkSession
+def _kept_places(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """For each document, the `places` of its lines that have words and match no earlier line."""
     docs = spread(id_and_text(docs).where("doc_id IS NOT NULL"))
-    with stored_steps(spark, "lines") as store:
-        with stored_steps(spark, "sketches") as store_briefly:
-            sketches = store_briefly(_sketches(docs, _frequency_levels(docs, buckets), threshold))
-            firsts, copies = _split_off_copies(sketches, store)
-        sparse, crowded = _postings(firsts, crowd, store)
-        pairs = store(_candidates(sparse, sparse, threshold))
+    with stored_steps(docs.sparkSession, "lines") as store:
+        firsts = store(_first_occurrences(docs, _frequency_levels(docs), threshold))
+        ordinary, crowded = _postings(firsts, crowd, store)
+        pairs = store(_candidates(ordinary, ordinary, threshold))
         wanted = pairs.select(_LINE).union(pairs.select(_EARLIER)).union(crowded.select(_LINE))
-        word_sets = store(_word_sets(docs, wanted))
-        settled = [store(_verified(pairs, word_sets, threshold))]
+        lines = store(_fetch_lines(docs, wanted))
+        settled = [store(_verified(pairs, lines, threshold))]
 
         waves = sorted(wave for (wave,) in crowded.select("wave").distinct().collect())
         if waves:
-            word_sets = store(word_sets.join(crowded, _LINE, "left_semi"))
+            lines = store(lines.join(crowded, _LINE, "left_semi"))
         for wave in waves:
             probes = crowded.join(union_all(settled), _LINE, "left_anti")
             pairs = _candidates(probes, crowded.where(F.col("wave") == wave), threshold)
-            settled.append(store(_verified(pairs, word_sets, threshold)))
-        places = F.collect_set("place").alias("places")
-        repeated = union_all([copies, *settled]).groupBy("doc_id").agg(places)
-        return scratch.materialize(repeated, "repeated_lines")
+            settled.append(store(_verified(pairs, lines, threshold)))
+        kept = firsts.select(_LINE).join(union_all(settled), _LINE, "left_anti")
+        places = kept.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        return scratch.materialize(places, "kept_lines")
 
 
 def deduplicate_lines(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    report_as: str | None = None,
-    rarity_buckets: int = RARITY_BUCKETS,
-    crowd: int = CROWD,
+    docs: DataFrame, threshold: float = THRESHOLD, report_as: str | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Every row with all its columns, its text without the lines that repeat an earlier line.
 
     `report_as` names a further column for the numbers of the removed lines, counted from 0. Lines
     without a word stay, a null text stays null, and a text that loses all lines becomes empty.
     Repeated rows are one document and get the same result. Rows without an id take no part.
-    `rarity_buckets` and `crowd` affect only the amount of work.
+    `crowd` affects only the amount of work.
     """
     exact = Fraction(threshold).limit_denominator(10_000)
     if not 0 < exact <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    repeated = _repeated_places(docs, exact, rarity_buckets, crowd)
+    kept = _kept_places(docs, exact, crowd)
 
-    def remaining(lines: Column) -> Column:
+    def rewritten(lines: Column) -> Column:
         places = F.transform(lines, _place)
-        kept = F.transform(F.array_except(places, "places"), lambda at: lines[_line_no(at)])
-        removed = F.transform(F.array_intersect(places, "places"), _line_no)
-        return F.struct(F.array_join(kept, "\n").alias("text"), removed.alias("removed"))
+        others = F.transform(F.array_except(places, F.coalesce("places", F.array())), _line_no)
+
+        def without(removed: Column) -> Column:
+            left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            shorter = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+            text = F.when(F.size(removed) > 0, shorter).otherwise(F.col("row.text"))
+            return F.struct(text.alias("text"), removed.alias("removed"))
+
+        return bind(F.filter(others, lambda at: F.isnotnull("doc_id") & has_word(lines[at])), without)
 
-    untouched = F.struct("row.text", F.array().cast("array<int>").alias("removed"))
-    outcome = F.when(F.isnull("places"), F.array(untouched)).otherwise(
-        F.transform(F.array(lines_of(F.col("row.text"))), remaining)
-    )
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(repeated, "doc_id", "left")
-        .select("row", F.inline(outcome))
+        .join(kept.hint("shuffle_hash"), "doc_id", "left")
+        .select("row", F.inline(F.transform(F.array(lines_of(F.col("row.text"))), rewritten)))
         .withColumn("row", F.col("row").withField("text", F.col("text")))
         .select("row.*", *([F.col("removed").alias(report_as)] if report_as else []))
     )

@@ -21,13 +21,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def spaced(text: Column) -> Column:
+    """The text with a space for each other character of ASCII white space; empty for null."""
+    text = F.coalesce(text, F.lit(""))
+    for character in CONTROL_SPACES:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    # Plain replacements and a split on one character take half the time of a regular expression.
-    spaced = F.coalesce(text, F.lit(""))
-    for character in CONTROL_SPACES:
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    # Plain replacements and a split on one character are faster than a regular expression.
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def lines_of(text: Column) -> Column:
