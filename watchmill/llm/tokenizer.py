@@ -1,21 +1,24 @@
 """Encoding texts with a file of the `tokenizers` library, inside Spark tasks.
 
-Byte-level BPE never joins a space to the word before it. Texts are therefore cut at such spaces,
-each distinct piece is encoded once, and the ids are put together by Arrow. That gives the library's
-own ids several times faster. Other kinds of tokenizer get their texts whole.
+Byte-level BPE never joins white space or punctuation to the word before it. Texts are therefore cut
+at such places, each distinct piece is encoded once, and the ids are put together by Arrow. That
+gives the library's own ids several times faster. Other kinds of tokenizer get their texts whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -27,12 +30,21 @@ from watchmill.llm.text import id_and_text
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 700_000
 _LONGEST_REMEMBERED_PIECE = 40
 _PIECES_AT_ONCE = 256
 
-# The last byte but one of each white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+
+def _byte_class(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_BREAKS = _byte_class(b" \n")
+_PUNCTUATION = _byte_class(string.punctuation.encode())
+_ALPHANUMERIC = _byte_class((string.ascii_letters + string.digits).encode())
+# In UTF-8: the first byte, and the last but one, of the white-space characters beyond ASCII.
+_WIDE_SPACE_FIRST = _byte_class(b"\xc2\xe1\xe2\xe3")
+_WIDE_SPACE_LAST_BUT_ONE = _byte_class(b"\x80\x81\x9a\xa0\xc2")
 
 
 class Vocabulary:
@@ -87,19 +99,26 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = "|".join(re.escape(token.content) for token in added)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
         texts = texts.fill_null("").cast(pa.large_string())
-        if self._token_bytes is None:
+        if self._token_bytes is None or self._hold_added_token(texts):
             return self._encode_whole(texts.to_pylist(), is_pretokenized=False)
-        pieces, piece_bounds = _cut_before_spaces(texts)
+        pieces, piece_bounds = _cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         data, offsets = _buffers(self._ids_of_pieces(distinct).take(coded.indices))
         return data.view(ID_TYPE), offsets[piece_bounds] // ID_TYPE.itemsize
 
+    def _hold_added_token(self, texts: pa.Array) -> bool:
+        """The library looks for such tokens first, so a cut might go through one."""
+        pattern = self._added_tokens
+        return bool(pattern) and pc.match_substring_regex(texts, pattern).true_count > 0
+
     def _encode_whole(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
         lists = [self._tokenizer.encode_batch_fast([one], **options)[0].ids for one in inputs]
@@ -111,17 +130,17 @@ class Encoder:
         # The newest go first: frequent pieces turn up early.
         while len(known) > _REMEMBERED_PIECES:
             known.popitem()
-        new = [piece for piece in pieces if piece not in known]
+        found = pa.array(list(map(known.get, pieces)), pa.large_binary())
+        new = list(compress(pieces, found.is_null().to_numpy(zero_copy_only=False).tolist()))
         chunks = [new[at : at + _PIECES_AT_ONCE] for at in range(0, len(new), _PIECES_AT_ONCE)]
         ids, _ = self._encode_whole(chunks, is_pretokenized=True)
         _, text_bounds = _buffers(pa.array(new, pa.large_string()))
         cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bounds) * ID_TYPE.itemsize
         raw = ids.tobytes()
-        known.update(zip(new, (raw[first:stop] for first, stop in pairwise(cuts.tolist()))))
-        found = pa.array([known[piece] for piece in pieces], pa.large_binary())
-        for at in np.flatnonzero(np.diff(text_bounds) > _LONGEST_REMEMBERED_PIECE):
-            del known[new[at]]
-        return found
+        encoded = [raw[first:stop] for first, stop in pairwise(cuts.tolist())]
+        is_short = (np.diff(text_bounds) <= _LONGEST_REMEMBERED_PIECE).tolist()
+        known.update(compress(zip(new, encoded), is_short))
+        return pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.large_binary()))
 
 
 @lru_cache(maxsize=1)
@@ -134,7 +153,6 @@ def _encoder(definition: str, special_as_text: bool) -> Encoder:
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """By id, the bytes of text that a token stands for; None unless it is plain byte-level BPE."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
     plain = (
         definition.get("normalizer") is None
         and (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
@@ -142,13 +160,10 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not splitter.get("add_prefix_space")
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(" " in token["content"] for token in added)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
     if not plain:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
@@ -159,13 +174,17 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before spaces that surely follow no white space, and each text's bounds."""
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where their bytes alone show that no token crosses, and each text's bounds."""
     data, bounds = _buffers(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    after_word = (data[spaces - 1] > ord(" ")) & ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    at = np.flatnonzero((_BREAKS | _PUNCTUATION).take(data[2:-1])) + 2
+    after_visible = (data[at - 1] > ord(" ")) & ~_WIDE_SPACE_LAST_BUT_ONE[data[at - 2]]
+    ends_word = np.where(_BREAKS[data[at]], after_visible, _ALPHANUMERIC[data[at - 1]])
+    line_starts = at[after_visible & (data[at] == ord("\n"))] + 1
+    is_visible = (data[line_starts] > ord(" ")) & ~_WIDE_SPACE_FIRST[data[line_starts]]
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[bounds] = True
+    is_cut[at[ends_word]] = is_cut[line_starts[is_visible]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, bounds)
