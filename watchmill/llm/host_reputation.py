@@ -38,6 +38,9 @@ LONG_SUFFIXES = """
 _STRENGTH_RANGE = (1.0, 200.0)
 _USUAL_STRENGTH = 10.0
 
+# In estimating a prior, no member weighs more than one with this many pages.
+_FULL_VOTE_PAGES = 20.0
+
 _LEVELS = ["root", "suffix", "domain", "site"]
 
 
@@ -72,7 +75,7 @@ def _with_lineage(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame
     return hosts.withColumn("site", F.regexp_replace(without_user, r"\.?(:\d*)?$", "")).withColumns(
         {
             "domain": F.when(is_address, site).otherwise(last(labels + 1)),
-            "suffix": F.when(is_address, "").otherwise(last(labels)),
+            "suffix": F.when(is_address, site).otherwise(last(labels)),
             "root": F.lit(""),
         }
     )
@@ -80,24 +83,26 @@ def _with_lineage(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame
 
 def _prior_strength(members: DataFrame, parent: str) -> float:
     """The variance within members over that between members of one parent: a prior's pages."""
-    pages, good = F.col("pages"), F.col("good")
+    pages, share = F.col("pages"), F.col("good") / F.col("pages")
+    vote = F.least(pages, F.lit(_FULL_VOTE_PAGES))
+    votes = F.sum(vote)
     families = (
         members.where(pages > 0)
         .groupBy(parent)
         .agg(
-            (F.count("*") - 1).alias("freedom"),
-            (F.sum(good * good / pages) - F.sum(good) ** 2 / F.sum(pages)).alias("between"),
-            (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("weight"),
-            F.sum(good - good * good / pages).alias("within"),
-            F.sum(pages - 1).alias("repeats"),
+            (F.sum(vote / pages) - F.sum(vote**2 / pages) / votes).alias("chance"),
+            (F.sum(vote * share**2) - F.sum(vote * share) ** 2 / votes).alias("between"),
+            (votes - F.sum(vote**2) / votes).alias("weight"),
+            F.sum(vote * share * (1 - share)).alias("within"),
+            F.sum(vote * (1 - 1 / pages)).alias("repeats"),
         )
     )
     totals = families.drop(parent).groupBy().sum().first()
-    freedom, between, weight, within, repeats = (total or 0 for total in totals)
-    if freedom < 1 or repeats < 1:
+    chance, between, weight, within, repeats = (total or 0 for total in totals)
+    if weight < 1 or repeats < 1:
         return _USUAL_STRENGTH
     noise = within / repeats
-    spread = (between - freedom * noise) / weight
+    spread = (between - chance * noise) / weight
     least, most = _STRENGTH_RANGE
     return min(max(noise / spread, least), most) if spread > 0 else most
 
@@ -116,7 +121,7 @@ def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
 
 
 def _posteriors(hosts: DataFrame, store: Store) -> DataFrame:
-    """Per site, the mean and the weight in pages of the posterior of its share of good pages."""
+    """Per site, the posterior mean and variance of its share of good pages."""
     members, fitted = hosts, []
     for depth in range(len(_LEVELS), 1, -1):
         *above, level = _LEVELS[:depth]
@@ -128,16 +133,20 @@ def _posteriors(hosts: DataFrame, store: Store) -> DataFrame:
         worth = (strength + 1) / (strength + F.col("pages"))
         members = members.withColumns({name: worth * F.col(name) for name in ("pages", "good")})
 
-    overall = members.agg((F.sum("good") + 1) / (F.sum("pages") + 2)).first()[0]
+    good, pages = members.agg(*(F.zeroifnull(F.sum(name)) for name in ("good", "pages"))).first()
+    overall = (good + 1) / (pages + 2)
+    root = {"prior": F.lit(overall), "doubt": F.lit(overall * (1 - overall) / (pages + 3))}
     posteriors = None
     for members, parent, level, strength in reversed(fitted):
         if posteriors is None:
-            members = members.withColumn("prior", F.lit(overall).cast("double"))
+            members = members.withColumns(root)
         else:
-            members = members.join(posteriors.select(parent, F.col("mean").alias("prior")), parent)
+            members = members.join(posteriors.toDF(parent, *root), parent)
         weight = strength + F.col("pages")
         mean = (strength * F.col("prior") + F.col("good")) / weight
-        posteriors = store(members.select(level, mean.alias("mean"), weight.alias("weight")))
+        # What is unsure about the level above stays so as far as a member relies on it.
+        variance = (mean * (1 - mean) + F.col("doubt") * strength**2 / weight) / (weight + 1)
+        posteriors = store(members.select(level, mean.alias("mean"), variance.alias("variance")))
     return posteriors
 
 
@@ -182,7 +191,9 @@ def judge_urls(
     hosts = seen.groupBy("host").agg(F.count("good").alias("pages"), F.count_if("good").alias("good"))
     with stored_steps(pages.sparkSession, "reputation") as store:
         hosts = store(_with_lineage(hosts, long_suffixes))
-        good, weight = F.col("mean") * F.col("weight"), F.col("weight")
+        # The beta distribution with the posterior's mean and variance.
+        weight = F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1
+        good = F.col("mean") * weight
         judged = _with_rules(hosts, rules).join(_posteriors(hosts, store), "site").select(
             "host",
             "rules",
