@@ -28,6 +28,7 @@ Store = Callable[[DataFrame], DataFrame]
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -39,7 +40,8 @@ def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function that keeps a frame in the shared folder until the end of the `with` block.
 
     A stored step survives lost executors, so its shuffle files are freed as soon as it is written.
-    Within the block, Spark also splits a skewed join where that costs it a further shuffle.
+    Within the block, Spark also splits a skewed join where that costs it a further shuffle, and
+    hashes rather than sorts a side whose partitions it has measured and found small.
     """
     changed, serial = set_defaults(spark, _STEP_SETTINGS), count()
     try:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.cluster import Store, estimated_bytes, spread, stored_steps
-from watchmill.llm.text import bind, has_word, id_and_text, lines_of, spaced, words_of
+from watchmill.llm.text import bind, has_word, id_and_text, lines_of, spaced
 from watchmill.operators.frames import union_all
 from watchmill.sources import scratch
 
@@ -38,18 +38,36 @@ _CROWD_SAMPLING = 8
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
 _LONG_LINE_WORDS = 64
+_TEXT = ["doc_id", "version"]
 _LINE = ["doc_id", "place"]
 _EARLIER = ["earlier_doc_id", "earlier_place"]
 _FILTERS = ["size", "signature", "half_signature"]
 
 
-def _place(line: Column, line_no: Column) -> Column:
-    """A line's number, above a checksum that tells apart different texts under one id."""
-    return F.shiftleft(line_no.cast("long"), 32) + F.crc32(line)
+def _version() -> Column:
+    """A checksum that tells apart different texts under one id.
 
+    A line's `place` holds this in its lower half and the line's number in its upper half.
+    """
+    return F.crc32(F.col("text").cast("binary")).alias("version")
+
+
+def _by_document(lines: DataFrame) -> DataFrame:
+    """The lines' `numbers` per text, ready to be joined with the far larger texts."""
+    place = F.col("place")
+    return (
+        lines.groupBy("doc_id", place.bitwiseAND(2**32 - 1).alias("version"))
+        .agg(F.collect_set(F.shiftright(place, 32).cast("int")).alias("numbers"))
+        .hint("shuffle_hash")
+    )
 
-def _line_no(place: Column) -> Column:
-    return F.shiftright(place, 32).cast("int")
+
+def _place() -> Column:
+    return (F.shiftleft(F.col("line_no").cast("long"), 32) + F.col("version")).alias("place")
+
+
+def _word_set(line: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(spaced(line, unless="\n"), " ")), "")
 
 
 def _frequency_levels(docs: DataFrame) -> list[int]:
@@ -60,8 +78,9 @@ def _frequency_levels(docs: DataFrame) -> list[int]:
     """
     fewest, most = _RARITY_BITS
     buckets = 1 << min(max((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), fewest), most)
+    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
     counts = (
-        docs.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
+        docs.select(F.explode(words).alias("word"))
         .groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket"))
         .count()
     )
@@ -101,12 +120,12 @@ def _first_occurrences(docs: DataFrame, levels: list[int], threshold: Fraction)
         )
 
     line = F.col("line")
-    hashed = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
-    lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+    hashed = F.transform(_word_set(line), lambda word: F.hash(word))
+    lines = docs.select("*", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
     return (
         lines.select(
             "doc_id",
-            _place(line, F.col("line_no")).alias("place"),
+            _place(),
             *(F.xxhash64(F.lit(seed), line).alias(f"digest{seed}") for seed in range(2)),
             F.inline(F.transform(F.array(hashed), sketch)),
         )
@@ -127,11 +146,13 @@ def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, D
     following = F.slice("prefix", 2, F.size("prefix")).alias("next")
     crowds = store(
         sampled.select(F.inline(F.arrays_zip(F.col("prefix").alias("token"), following)))
+        .where("next IS NOT NULL")
         .groupBy("token", "next")
         .agg((F.count("*") * _CROWD_SAMPLING).alias("lines"))
         .where(F.col("lines") >= crowd)
+        .select(F.explode(F.array("token", "next")).alias("token"), "lines")
         .groupBy("token")
-        .agg(F.sum("lines").alias("lines"))
+        .agg(F.max("lines").alias("lines"))
     )
     postings = firsts.select(*_LINE, *_FILTERS, F.posexplode("prefix").alias("rank", "token"))
     draw = (F.pmod(F.xxhash64(*_LINE), 2**50) + 1) / 2**50 * F.col("lines")
@@ -140,8 +161,23 @@ def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, D
     return postings.join(crowds, "token", "left_anti"), store(crowded)
 
 
-def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a probing line and an earlier indexed line that pass every filter."""
+def _ordinary_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates among all postings. Of the smaller line, a shorter prefix is enough."""
+    dealt = postings.repartition("token")
+    leads = _similar(F.col("size") - F.col("rank"), 2 * F.col("size"), threshold)
+    # Unlike a filter, a generator stays behind the shuffle, so both sides can share that one.
+    index = dealt.select("*", F.explode(F.when(leads, F.array(F.lit(0)))))
+    return _candidates(dealt, index, ["size", *_LINE], threshold)
+
+
+def _candidates(
+    probes: DataFrame, index: DataFrame, order: list[str], threshold: Fraction
+) -> DataFrame:
+    """Pairs that pass every filter, of a probing line and an indexed one before it in `order`."""
+
+    def of(side: str, names: list[str]) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in names))
+
     a, b = F.col("a.size"), F.col("b.size")
     above, below = threshold.numerator, threshold.denominator
 
@@ -157,12 +193,14 @@ def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> Dat
         & (below * F.least(a, b) >= above * F.greatest(a, b))
         & _similar(F.least(a - F.col("a.rank"), b - F.col("b.rank")), a + b, threshold)
         & may_differ_in(F.zeroifnull(by_halves))
-        & F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.place < a.place")
+        & (of("b", order) < of("a", order))
     )
+    lines = of("a", _LINE), of("b", _LINE)
     return (
         probes.alias("a")
         .join(index.alias("b"), condition)
-        .select("a.doc_id", "a.place", "b.doc_id", "b.place")
+        .select(F.greatest(*lines).alias("later"), F.least(*lines).alias("earlier"))
+        .select("later.*", "earlier.*")
         .toDF(*_LINE, *_EARLIER)
         .distinct()
     )
@@ -176,44 +214,35 @@ def _similar(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted lines' text, as `line`."""
-    places = wanted.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     def picked(lines: Column) -> Column:
-        return F.transform("places", lambda place: F.struct(place, F.get(lines, _line_no(place))))
+        return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
 
-    found = F.inline(bind(lines_of(F.col("text")), picked)).alias("place", "line")
-    place = F.col("place")
-    return (
-        docs.join(places.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", found)
-        .where(_place(F.col("line"), _line_no(place)) == place)
-    )
+    found = F.inline(bind(lines_of(F.col("text")), picked)).alias("line_no", "line")
+    lines = docs.join(_by_document(wanted), _TEXT).select(*_TEXT, found)
+    return lines.select("doc_id", _place(), "line")
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is really similar."""
-
-    def is_match(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        return _similar(shared, F.size(sets[0]) + F.size(sets[1]), threshold)
-
-    sets = F.array(*(F.array_distinct(words_of(F.col(name))) for name in ("line", "earlier_line")))
+    sets = F.struct(_word_set(F.col("line")).alias("a"), _word_set(F.col("earlier_line")).alias("b"))
     return (
         pairs.join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
         .join(lines, _LINE)
-        .where(bind(sets, is_match))
+        .select(*_LINE, F.inline(F.array(sets)))
+        .where(_similar(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), threshold))
         .select(*_LINE)
         .distinct()
     )
 
 
-def _kept_places(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
-    """For each document, the `places` of its lines that have words and match no earlier line."""
-    docs = spread(id_and_text(docs).where("doc_id IS NOT NULL"))
+def _kept_lines(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """The lines that have words and match no earlier line."""
+    docs = spread(id_and_text(docs).where("doc_id IS NOT NULL")).select("*", _version())
     with stored_steps(docs.sparkSession, "lines") as store:
         firsts = store(_first_occurrences(docs, _frequency_levels(docs), threshold))
         ordinary, crowded = _postings(firsts, crowd, store)
-        pairs = store(_candidates(ordinary, ordinary, threshold))
+        pairs = store(_ordinary_candidates(ordinary, threshold))
         wanted = pairs.select(_LINE).union(pairs.select(_EARLIER)).union(crowded.select(_LINE))
         lines = store(_fetch_lines(docs, wanted))
         settled = [store(_verified(pairs, lines, threshold))]
@@ -223,11 +252,10 @@ def _kept_places(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
             lines = store(lines.join(crowded, _LINE, "left_semi"))
         for wave in waves:
             probes = crowded.join(union_all(settled), _LINE, "left_anti")
-            pairs = _candidates(probes, crowded.where(F.col("wave") == wave), threshold)
+            pairs = _candidates(probes, crowded.where(F.col("wave") == wave), _LINE, threshold)
             settled.append(store(_verified(pairs, lines, threshold)))
         kept = firsts.select(_LINE).join(union_all(settled), _LINE, "left_anti")
-        places = kept.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-        return scratch.materialize(places, "kept_lines")
+        return scratch.materialize(kept, "kept_lines")
 
 
 def deduplicate_lines(
@@ -243,24 +271,29 @@ def deduplicate_lines(
     exact = Fraction(threshold).limit_denominator(10_000)
     if not 0 < exact <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    kept = _kept_places(docs, exact, crowd)
+    kept = _kept_lines(docs, exact, crowd)
+
+    text, numbers = F.col("row.text"), F.coalesce("numbers", F.array())
 
     def rewritten(lines: Column) -> Column:
-        places = F.transform(lines, _place)
-        others = F.transform(F.array_except(places, F.coalesce("places", F.array())), _line_no)
+        every = F.sequence(F.lit(0), F.size(lines) - 1)
 
         def without(removed: Column) -> Column:
-            left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-            shorter = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
-            text = F.when(F.size(removed) > 0, shorter).otherwise(F.col("row.text"))
-            return F.struct(text.alias("text"), removed.alias("removed"))
+            left = F.transform(F.array_except(every, removed), lambda number: lines[number])
+            return F.struct(F.array_join(left, "\n").alias("text"), removed.alias("removed"))
 
-        return bind(F.filter(others, lambda at: F.isnotnull("doc_id") & has_word(lines[at])), without)
+        others = F.array_except(every, numbers)
+        return bind(F.filter(others, lambda number: has_word(lines[number])), without)
 
+    first_lines = F.call_function("substring_index", text, F.lit("\n"), F.size(numbers))
+    unchanged = F.array(F.struct(text, F.array().cast("array<int>").alias("removed")))
+    outcome = F.when(F.isnull("doc_id") | first_lines.eqNullSafe(text), unchanged).otherwise(
+        F.transform(F.array(lines_of(text)), rewritten)
+    )
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(kept.hint("shuffle_hash"), "doc_id", "left")
-        .select("row", F.inline(F.transform(F.array(lines_of(F.col("row.text"))), rewritten)))
+        docs.select("doc_id", _version(), F.struct("*").alias("row"))
+        .join(_by_document(kept), _TEXT, "left")
+        .select("row", F.inline(outcome))
         .withColumn("row", F.col("row").withField("text", F.col("text")))
         .select("row.*", *([F.col("removed").alias(report_as)] if report_as else []))
     )

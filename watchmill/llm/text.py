@@ -21,10 +21,10 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def spaced(text: Column) -> Column:
-    """The text with a space for each other character of ASCII white space; empty for null."""
+def spaced(text: Column, unless: str = "") -> Column:
+    """The text with a space for all ASCII white space, `unless` it is named; empty for null."""
     text = F.coalesce(text, F.lit(""))
-    for character in CONTROL_SPACES:
+    for character in sorted(set(CONTROL_SPACES) - set(unless)):
         text = F.replace(text, F.lit(character), F.lit(" "))
     return text
 
