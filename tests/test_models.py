@@ -13,6 +13,7 @@ import pytest
 from tests.compare import assert_matches_sql, bag, keyed, stated, values
 from tests.samples import april, event, frame, mac, upload, write_inputs
 from watchmill.models import lapse, outliers, segments
+from watchmill.models.sharing_anomalies import SharingModel
 from watchmill.queries import learning, specification
 
 ACTIVITY = """
@@ -183,6 +184,14 @@ def test_planted_sharing_under_the_limit_stands_out_and_the_model_is_reused(spar
     assert keyed(rescored, "contract_id", "is_anomaly", "score") == found
 
 
+def test_the_sharing_score_keeps_rising_with_very_large_values(spark):
+    schema = "device_count long, maker_count long, app_count long, watch_hours double"
+    hours = [2.0, 31.0, 32.0, 255.0, 300.0, 5000.0, 1e12]
+    days = frame(spark, schema, [(2, 1, 1, value) for value in hours])
+    scores = keyed(SharingModel.fit(days).score(days), "watch_hours", "score")
+    assert [scores[value] for value in hours] == sorted(set(scores.values()))
+
+
 @pytest.mark.parametrize("folder", ["given", "odd"], indirect=True)
 def test_the_forecast_is_the_least_squares_fit(spark, folder):
     series = defaultdict(dict)

@@ -50,6 +50,13 @@ def test_default_addresses_under_every_contract_make_no_candidates(spark):
     assert links.candidate_pairs(used, shared, Fraction(1, 2), min_shared=2).isEmpty()
 
 
+def test_busy_devices_from_two_pools_make_no_candidates(spark):
+    devices = {f"HN{n}": {f"tv{n % 200}", f"box{n // 200}"} for n in range(40_000)}
+    used = frame(spark, "contract_id string, device_mac string", memberships(devices))
+    shared = used.selectExpr("*", "200 AS holders")
+    assert links.candidate_pairs(used, shared, Fraction(1, 2), min_shared=2).isEmpty()
+
+
 def test_audiences_overlap_alike_when_line_ups_are_cut_into_blocks(spark):
     audiences = random_sets(6, count=8, universe=25)
     expected = [

@@ -23,8 +23,9 @@ from watchmill.operators.staging import NO_MANUFACTURER, with_maker
 
 FEATURES = ["device_count", "maker_count", "app_count", "watch_hours"]
 
-# Larger values share the top level, which keeps the model small whatever the data holds.
-TOP_LEVEL = 255
+# Each whole value below this is a level. Above it, each doubling has as many levels again, so that
+# fewer than 2,000 of them cover every value to within about two percent.
+LEVELS_PER_DOUBLING = 32
 
 
 def contract_days(rows: DataFrame, oui_lookup: DataFrame, limit: int = DEVICE_LIMIT) -> DataFrame:
@@ -55,7 +56,8 @@ def contract_days(rows: DataFrame, oui_lookup: DataFrame, limit: int = DEVICE_LI
 
 
 def _level(feature: str) -> Column:
-    return F.least(F.floor(feature), F.lit(TOP_LEVEL)).cast("int")
+    value, steps = F.zeroifnull(feature), LEVELS_PER_DOUBLING
+    return F.when(value < steps, value).otherwise(steps * (1 + F.log2(value / steps))).cast("int")
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,11 @@ class SharingModel(StoredModel):
     def fit(cls, days: DataFrame, alert_share: float = 0.01) -> SharingModel:
         """Learn from `contract_days`, so that about `alert_share` of them score too high."""
         levels = as_rows({"feature": name, "level": _level(name)} for name in FEATURES)
-        histograms = {name: [0] * (TOP_LEVEL + 1) for name in FEATURES}
-        for feature, level, count in tally(days.select(levels), "feature", "level").collect():
+        counts = tally(days.select(levels), "feature", "level").collect()
+        # The last level stays empty. It stands for all values beyond any that were seen.
+        size = max((row.level for row in counts), default=0) + 2
+        histograms = {name: [0] * size for name in FEATURES}
+        for feature, level, count in counts:
             histograms[feature][level] = count
 
         def surprises(histogram: list[int]) -> list[float]:
@@ -97,7 +102,8 @@ class SharingModel(StoredModel):
         ).withColumn("is_anomaly", too_high & (F.col("device_count") > 1))
 
     def _signals(self) -> dict[str, Column]:
-        def table(values: list[float]) -> Column:
-            return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+        def looked_up(name: str, values: list[float]) -> Column:
+            table = F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+            return F.coalesce(F.get(table, _level(name)), F.lit(values[-1]))
 
-        return {name: table(values)[_level(name)] for name, values in self.surprise.items()}
+        return {name: looked_up(name, values) for name, values in self.surprise.items()}

@@ -15,18 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import ROW_COUNT, tally, union_all
-from watchmill.operators.skew import join_summary
-from watchmill.sources import files, scratch
+from watchmill.operators.frames import union_all
+from watchmill.operators.skew import number_rows
+from watchmill.sources import scratch
 
 EDGES_PER_TASK = 1_000_000
 
-# The first phase of a search takes this many hops, and leaves components of this size to tasks.
-FIRST_PHASE_HOPS = 4
-FIRST_PHASE_EDGES = 1_000
-EDGE_GROWTH_PER_PHASE = 32
-
-_REACHED = "node string, hops int, source string"
+_REACHED = "node string, hops int, source string, found_in long"
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -34,7 +29,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each node that has an edge, and its component, named after an arbitrary one of its nodes.
+    """Each node that has an edge, and its component, named after an arbitrary one of its nodes."""
+    return _contract(edges, edges_per_task).select("node", F.col("roots")[0].alias("component"))
+
+
+def _contract(edges: DataFrame, edges_per_task: int, folder: str | None = None) -> DataFrame:
+    """For each node, the `roots` of the ever larger parts that it was merged into, the last first.
 
     Each level lets every task merge what its own edges connect and pick a root for it. Roots that
     claim the same node form the next, smaller graph. Picking roots by a fresh hash removes a fixed
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             )
             claims = ranked.mapInPandas(_claim_nodes(edges_per_task), f"node {kind}, root {kind}")
             claims = scratch.materialize(claims, f"claims{level}", work.path)
-            levels.append(claims.groupBy("node").agg(F.min("root").alias("component")))
+            levels.append(claims.groupBy("node").agg(F.min("root").alias("root")))
             # A node has one claim per batch of edges at most, which bounds this window.
             edges = (
                 claims.select("root", F.min("root").over(Window.partitionBy("node")))
@@ -62,15 +62,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             if edges.isEmpty():
                 break
 
-        components = levels.pop()
+        merged = levels.pop().select("node", F.array("root").alias("roots"))
         while levels:
-            merged = scratch.materialize(components, f"merged{len(levels)}", work.path)
-            components = (
+            above = scratch.materialize(merged, f"merged{len(levels)}", work.path)
+            roots = F.coalesce(F.array_append("roots", F.col("root")), F.array("root"))
+            merged = (
                 levels.pop()
-                .join(merged.toDF("component", "merged_into"), "component", "left")
-                .select("node", F.coalesce("merged_into", "component").alias("component"))
+                .join(above.withColumnRenamed("node", "root"), "root", "left")
+                .select("node", roots.alias("roots"))
             )
-        return scratch.materialize(components, "components")
+        return scratch.materialize(merged, "components", folder)
 
 
 def _claim_nodes(edges_per_task: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -109,92 +110,64 @@ def nearest_sources(
 ) -> DataFrame:
     """Each node reachable from the `node` values of `sources`, as (node, hops, source).
 
-    Of equally near sources the smallest wins. A search across the cluster costs a job per hop,
-    which suits large, shallow components and not long chains. So each phase advances some hops
-    across the cluster and splits what lies beyond the frontier into components. The small ones are
-    finished side by side in tasks. Only a component that outlasts several phases, and so has proved
-    to be deep, may take a task's whole allowance.
+    Of equally near sources the smallest wins. The edges are lined up by the parts that contracting
+    the graph gives, which puts neighbours close together, and cut into blocks of equal size. Each
+    round searches all blocks to their end and passes the improved nodes on to the other blocks that
+    have them. So a path costs a round for each block that it crosses, not for each hop.
     """
-    spark = edges.sparkSession
-    result = files.join(scratch.new_folder(spark, "reached"), "reached")
-    with scratch.workspace(spark, "search") as work:
+    with scratch.workspace(edges.sparkSession, "search") as work:
         serial = count()
 
         def store(rows: DataFrame) -> DataFrame:
             return scratch.materialize(rows, f"step{next(serial)}", work.path)
 
-        frontier = store(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-        for phase in count():
-            waves = [frontier]
-            while len(waves) <= FIRST_PHASE_HOPS * (phase + 1) and not waves[-1].isEmpty():
-                waves.append(store(_next_wave(edges, waves)))
-            frontier = waves[-1]
-            beyond = store(_without_nodes(edges, waves[:-1]))
-            placed = store(_edges_within_reach(beyond, frontier, edges_per_task))
-
-            allowance = min(FIRST_PHASE_EDGES * EDGE_GROWTH_PER_PHASE**phase, edges_per_task)
-            small = F.col(ROW_COUNT) <= allowance
-            new_waves = waves[1:] if phase else waves
-            found = union_all([*new_waves, _search_in_tasks(placed.where(small), frontier)])
-            found.write.mode("append").parquet(result)
-            edges = placed.where(~small).select("a", "b")
-            if edges.isEmpty():
-                return spark.read.schema(_REACHED).parquet(result)
-
-
-def _without_nodes(edges: DataFrame, waves: list[DataFrame]) -> DataFrame:
-    """The edges that touch no node of the waves."""
-    if not waves:
-        return edges
-    passed = union_all(waves).select("node")
-    return edges.join(passed.toDF("a"), "a", "left_anti").join(passed.toDF("b"), "b", "left_anti")
-
-
-def _edges_within_reach(edges: DataFrame, frontier: DataFrame, edges_per_task: int) -> DataFrame:
-    """The edges of components that touch the frontier, with component and its edges' row_count."""
-    components = connected_components(edges, edges_per_task)
-    starts = components.join(frontier, "node", "left_semi")
-    touched = starts.selectExpr("component", "true AS touched").distinct()
-    placed = edges.join(components.withColumnRenamed("node", "a"), "a")
-    sizes = tally(placed, "component").join(touched, "component", "left")
-    sized = join_summary(
-        placed, sizes, ["component"], spread_by=["a", "b"], needed=F.col("touched")
-    )
-    return sized.where("touched").select("a", "b", "component", ROW_COUNT)
-
-
-def _next_wave(edges: DataFrame, waves: list[DataFrame]) -> DataFrame:
-    """The nodes one hop beyond the last wave. Its visited neighbours lie in the last two waves."""
-    return (
-        _both_ways(edges)
-        .join(waves[-1].withColumnRenamed("node", "a"), "a")
-        .groupBy(F.col("b").alias("node"))
-        .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        .join(union_all(waves[-2:]), "node", "left_anti")
-    )
-
-
-def _search_in_tasks(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """All nodes beyond the frontier, for edges whose components have been checked to fit a task."""
-
-    def search(arcs: pd.DataFrame) -> pd.DataFrame:
-        neighbours: dict[str, list[str]] = {}
-        for a, b in zip(arcs["a"], arcs["b"]):
-            neighbours.setdefault(a, []).append(b)
-        starts = arcs.dropna(subset=["source"])
-        wave, hops = dict(zip(starts["a"], starts["source"])), int(starts["hops"].iloc[0])
-        visited, reached = set(wave), []
-        while wave:
-            hops, beyond = hops + 1, {}
-            for node, source in wave.items():
-                for neighbour in neighbours[node]:
-                    if neighbour not in visited:
-                        beyond[neighbour] = min(source, beyond.get(neighbour, source))
-            reached += [(node, hops, source) for node, source in beyond.items()]
-            visited.update(beyond)
-            wave = beyond
-        return pd.DataFrame(reached, columns=["node", "hops", "source"])
-
-    arcs = edges.selectExpr("component", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    seeded = arcs.join(frontier.withColumnRenamed("node", "a"), "a", "left")
-    return seeded.groupBy("component").applyInPandas(search, _REACHED)
+        parts = _contract(edges, edges_per_task, work.path).toDF("a", "roots")
+        lined_up = number_rows(edges.join(parts, "a"), ["roots", "a", "b"])
+        blocks = store(lined_up.selectExpr(f"(position - 1) DIV {edges_per_task} AS block", *"ab"))
+        members = store(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
+
+        starts = sources.selectExpr("node", "0 AS hops", "node AS source", "-1L AS found_in")
+        best = store(starts.distinct())
+        while True:
+            seeds = store(best.join(members, "node").where("found_in != block"))
+            if seeds.isEmpty():
+                return scratch.materialize(best.drop("found_in"), "reached")
+            active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+            searched = union_all([active, seeds]).groupBy("block")
+            # A label that was passed on has no found_in, and wins against an equal new one.
+            known = best.withColumn("found_in", F.lit(None))
+            labels = union_all([known, searched.applyInPandas(_search_block(), _REACHED)])
+            nearest = F.min(F.struct("hops", "source", "found_in")).alias("label")
+            best = store(labels.groupBy("node").agg(nearest).select("node", "label.*"))
+
+
+def _search_block() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The task side of a round, on a block's edges and seeds; a closure like `_claim_nodes`."""
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        edges, seeds = rows[rows["node"].isna()], rows[rows["node"].notna()]
+        codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
+        by_tail = np.argsort(codes, kind="stable")
+        heads = np.roll(codes, len(edges))[by_tail]
+        firsts = np.searchsorted(codes[by_tail], np.arange(len(nodes) + 1))
+
+        # A label counts hops first and the source's rank second, so the least one is the best.
+        ranks, sources = pd.factorize(seeds["source"], sort=True)
+        unreached, hop = np.iinfo(np.int64).max, len(sources)
+        labels = np.full(len(nodes), unreached)
+        frontier = pd.Index(nodes).get_indexer(seeds["node"])
+        labels[frontier] = seeds["hops"].to_numpy(np.int64) * hop + ranks
+        while len(frontier):
+            degrees = firsts[frontier + 1] - firsts[frontier]
+            skips = np.repeat(firsts[frontier + 1] - np.cumsum(degrees), degrees)
+            targets = heads[skips + np.arange(len(skips))]
+            offers = np.repeat(labels[frontier] + hop, degrees)
+            frontier = np.unique(targets[offers < labels[targets]])
+            np.minimum.at(labels, targets, offers)
+
+        reached = labels < unreached
+        hops, ranks = np.divmod(labels[reached], hop)
+        found = pd.DataFrame({"node": nodes[reached], "hops": hops, "source": sources[ranks]})
+        return found.assign(found_in=rows["block"].iloc[0])
+
+    return search

@@ -26,6 +26,9 @@ _LINK = ["contract_id", "device_mac"]
 # Twelve hex digits can spell a contract, so devices are marked where both are nodes of one graph.
 _DEVICE_MARK = "#"
 
+# Sets up to this size are matched on pairs of devices. It affects only the amount of work.
+PAIRED_SET_SIZE = 16
+
 
 def sightings(rows: DataFrame) -> DataFrame:
     """The days on which each well-formed contract used each address, by month (see `activity`).
@@ -186,6 +189,9 @@ def candidate_pairs(
     With each set ordered from its rarest device to its commonest, two sets that must share k
     devices share one that is not among the last k - 1 of either. A default address comes last in
     every set and so pairs up nothing.
+
+    A small set's rarest device may still be a busy one. Where two devices must be shared, small
+    sets therefore meet only on a pair of devices, which few other contracts have.
     """
     ranked = number_in_groups(shared, "contract_id", ["holders", "device_mac"])
     counted = [
@@ -202,22 +208,35 @@ def candidate_pairs(
     tokens = (
         join_summary(ranked, sizes, ["contract_id"], spread_by=["device_mac"], needed=can_pair)
         .select("contract_id", "device_mac", "size", devices_from_here.alias("remaining"))
-        .where(F.col("remaining") >= min_shared)
+        .where(F.col("remaining") >= min_shared - 1)
     )
     tokens = materialize(tokens, "tokens")
-
-    def prefix(role: str, needed_share: Fraction) -> DataFrame:
-        leading = tokens.where(F.col("remaining") >= _at_least(F.col("size"), needed_share))
-        return leading.toDF(role, "device_mac", f"{role}_size", f"{role}_remaining")
+    paired_up_to = PAIRED_SET_SIZE if min_shared > 1 else 0
+    size, remaining = F.col("size"), F.col("remaining")
+
+    def prefix(role: str, needed_share: Fraction, largest_paired: int) -> DataFrame:
+        """Rows of a first shared device and, in small sets, each possible second one."""
+        overlap = F.greatest(_at_least(size, needed_share), F.lit(min_shared))
+        leading = tokens.where(remaining >= overlap)
+        seconds = tokens.where((size <= largest_paired) & (remaining >= overlap - 1)).selectExpr(
+            "contract_id", "size", "device_mac AS second", "remaining AS after"
+        )
+        keys = [
+            leading.where(size > paired_up_to).withColumn("second", F.lit("")),
+            leading.join(seconds, ["contract_id", "size"]).where("after < remaining"),
+        ]
+        keyed = union_all(keys).select("device_mac", "second", "contract_id", size, remaining)
+        return keyed.toDF("device_mac", "second", role, f"{role}_size", f"{role}_remaining")
 
     # Of their sizes together, similar sets share this much; so the smaller has the shorter prefix.
     share_of_both = min_jaccard / (1 + min_jaccard)
-    smaller, larger = prefix("smaller", 2 * share_of_both), prefix("larger", min_jaccard)
+    smaller = prefix("smaller", 2 * share_of_both, paired_up_to)
+    larger = prefix("larger", min_jaccard, int(paired_up_to / min_jaccard))
     in_order = F.expr("(smaller_size, smaller) < (larger_size, larger)")
     needed = _at_least(F.col("smaller_size") + F.col("larger_size"), share_of_both)
     enough_left = F.least("smaller_remaining", "larger_remaining") >= needed
     return (
-        smaller.join(larger, "device_mac")
+        smaller.join(larger, ["device_mac", "second"])
         .where(in_order & enough_left)
         .select("smaller", "smaller_size", "larger", "larger_size")
         .distinct()
