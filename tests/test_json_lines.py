@@ -9,6 +9,8 @@ from collections import Counter
 from tests.compare import keyed, values
 from tests.samples import landing_zone, upload
 from watchmill.operators import landing
+from watchmill.operators.events import complete_rows
+from watchmill.sources.dataset import Dataset
 
 SOUND = (
     '{"_index":"log","_type":"vod","_id":"e1","_score":0,'
@@ -84,6 +86,32 @@ def test_every_object_gives_the_event_that_python_reads(spark):
     assert keyed(events, "line_no", *columns) == {n: flat(each) for n, each in OBJECTS.items()}
 
 
+def test_rare_valid_lines_are_read_as_they_are_spelled(spark):
+    digits = "7" * 1200
+    cases = {
+        '{"_id":"a","_source":{"AppName":{"Mac":1.5}}}': ('{"Mac":1.5}', None),
+        '{"_id":"a","_source":{"AppName":[1.50,"2.50",-0]}}': ('[1.50,"2.50",-0]', None),
+        '{"_id":"a","_score":1.5,"~end":1}': (None, None),
+        '{"_id":"a","~end":{"x":[1.0]}}': (None, None),
+        '{"_id":"a","_source":{"TotalDuration":' + digits + ',"AppName":"VOD"}}': ("VOD", None),
+        '{"_score":0.' + digits + ',"_id":"a","_source":{"AppName":' + digits + "}}": (digits, None),
+        '{"_id":"a","_source":{"Total\\u0044uration":1e3}}': (None, None),
+        '{"_id":"a","_source":{"Total\\u0044uration":12345678.5}}': (None, 12345678),
+    }
+    zone = landing_zone(spark, upload("20220401.json", cases))
+    found = keyed(zone.events(), "line_no", "_id", "app_name", "total_duration")
+    assert found == {number: ("a", *row) for number, row in enumerate(cases.values(), start=1)}
+    assert landing.validate_uploads(zone.lines).first().accepted
+
+
+def test_filters_on_events_do_not_parse_their_lines_again(spark, given_folder):
+    def parses(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    events = Dataset(spark, given_folder).landing().events()
+    assert parses(complete_rows(events)) == parses(events)
+
+
 def test_every_other_line_is_blank_or_corrupt(spark):
     corrupt = landing.corrupt_lines(landing_zone(spark, upload("20220401.json", LINES)).lines)
     assert values(corrupt, "line_text") == sorted(

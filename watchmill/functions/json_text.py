@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from watchmill import schemas
 from watchmill.functions.formats import matches
@@ -12,10 +13,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep these patterns off the stack, however long a line is.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_TEXT_FIELDS = "_index|_type|_id|Contract|Mac|TotalDuration|AppName"
-_NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_FIELDS})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
-_NUMBER_THAT_SPARK_RESPELLS = r":\s*+(?:-0|-?[0-9]++[.eE])"
+_UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)([-+.0-9eE]++)'
+# The parser refuses numbers of a thousand digits.
+_LONG_DIGITS = "([0-9]{200})[0-9]++"
+_RESPELLED = r'(?<!"_score":)\s*+(?:-0|-?[0-9]++[.eE])'
+_NUMBER_THAT_SPARK_CHANGES = rf"[:,\[](?:{_RESPELLED}|\s*+[-+.0-9eE]{{200}})"
 _KEY_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|([0-9])[0-9]*+'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]{{0,18}}+)|null"
@@ -43,24 +45,40 @@ def _parses_as_one_object(line: Column) -> Column:
 
     That array must go on to an end marker which a line cannot forge: its own hash.
     """
-    marker = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"~end":'), marker.cast("string"), F.lit("}]"))
-    items = F.from_json(wrapped, "array<struct<`~end`: bigint>>", _STRICT)
-    expected = F.array(
-        F.struct(F.lit(None).cast("bigint").alias("~end")), F.struct(marker.alias("~end"))
-    )
-    return items.eqNullSafe(expected)
+    marker = F.xxhash64(line).cast("string")
+    shortened = F.regexp_replace(line, _LONG_DIGITS, "$1")
+    wrapped = F.concat(F.lit("["), shortened, F.lit(',{"~end":"'), marker, F.lit('"}]'))
+
+    def is_object_and_marker(items: Column) -> Column:
+        first, second = F.get(items, 0), F.get(items, 1)
+        return (F.size(items) == 2) & first.isNotNull() & (second["~end"] == marker)
+
+    items = F.from_json(wrapped, "array<struct<`~end`: string>>", _STRICT)
+    return F.exists(F.array(items), is_object_and_marker).eqNullSafe(True)
 
 
 def parse_event(line: Column) -> Column:
     """A line holding an object, as a struct of `schemas.LANDING_EVENT`.
 
     Spark would respell 1e3 as 1000.0 and 12345678.5 as 1.23456785E7, and the spelling decides
-    whether a duration is valid. So in the few lines that have such a number, it is quoted first.
+    whether a duration is valid. So in the few lines that have such a number, all numbers are turned
+    into strings marked with the line's hash. Mark and quotes come off again after parsing.
     """
-    quoted = F.regexp_replace(line, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    as_spelled = F.when(line.rlike(_NUMBER_THAT_SPARK_RESPELLS), quoted).otherwise(line)
-    return F.from_json(as_spelled, schemas.LANDING_EVENT, _STRICT)
+    mark = F.concat(F.lit("~"), F.xxhash64(line).cast("string"), F.lit("~"))
+    marked = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    marked_number = F.concat(F.lit('"?'), mark, F.lit('([-+.0-9eE]++)"?'))
+
+    def unmarked(value: Column, kind: DataType) -> Column:
+        if not isinstance(kind, StructType):
+            return F.regexp_replace(value, marked_number, F.lit("$1"))
+        return F.struct(*(unmarked(value[f.name], f.dataType).alias(f.name) for f in kind))
+
+    def parsed(text: Column) -> Column:
+        return F.from_json(text, schemas.LANDING_EVENT, _STRICT)
+
+    fields = StructType.fromDDL(schemas.LANDING_EVENT)
+    as_spelled = F.transform(F.array(parsed(marked)), lambda record: unmarked(record, fields))[0]
+    return F.when(line.rlike(_NUMBER_THAT_SPARK_CHANGES), as_spelled).otherwise(parsed(line))
 
 
 def whole_seconds(text: Column) -> Column:

@@ -22,10 +22,11 @@ CONTENT_COLUMNS = ["_index", "_type", "_id", *PAYLOAD_FIELDS, "file_date"]
 TEXT_COLUMNS = ["_index", "_type", "contract", "mac", "app_name"]
 
 
-def flatten(records: DataFrame) -> DataFrame:
-    """Unnest dated export records, from a batch or a stream."""
+def flatten(records: DataFrame, *carried: str) -> DataFrame:
+    """Unnest dated export records, from a batch or a stream, keeping the `carried` columns."""
     payload = [f"_source.{field} AS {name}" for name, field in PAYLOAD_FIELDS.items()]
-    return records.selectExpr("_index", "_type", "_id", "_score", *payload, "file_date", "line_no")
+    origin = ["file_date", "line_no", *carried]
+    return records.selectExpr("_index", "_type", "_id", "_score", *payload, *origin)
 
 
 def last_days(events: DataFrame, count: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.days import DateRange, Day, compact, parse_days
@@ -15,6 +15,9 @@ from watchmill.functions.dates import file_date, from_batch_date
 from watchmill.functions.formats import is_missing, matches
 from watchmill.operators.events import PAYLOAD_FIELDS, flatten
 
+# The kinds of line.
+EVENT, BLANK, CORRUPT = "event", "blank", "corrupt"
+
 DECLARED_PATHS = [
     *("_index", "_type", "_id", "_score", "_source"),
     *(f"_source.{field}" for field in PAYLOAD_FIELDS.values()),
@@ -72,10 +75,22 @@ def object_lines(lines: DataFrame) -> DataFrame:
 
 def parse_events(dated_lines: DataFrame) -> DataFrame:
     """One flat event for each line that is a JSON object."""
-    records = object_lines(dated_lines).select(
-        json_text.parse_event(F.col("line_text")).alias("record"), "file_date", "line_no"
-    )
-    return flatten(records.select("record.*", "file_date", "line_no")).withColumns(
+    record = json_text.parse_event(F.col("line_text"))
+    return _typed_events(object_lines(dated_lines), record)
+
+
+def parse_lines(dated_lines: DataFrame) -> DataFrame:
+    """A flat event for every line, with its `kind`. Blank and corrupt lines have no values."""
+    text, kind = F.col("line_text"), F.col("kind")
+    kinds = F.when(json_text.is_json_object(text), EVENT).when(is_missing(text), BLANK)
+    judged = dated_lines.withColumn("kind", kinds.otherwise(CORRUPT))
+    return _typed_events(judged, F.when(kind == EVENT, json_text.parse_event(text)), "kind")
+
+
+def _typed_events(lines: DataFrame, record: Column, *carried: str) -> DataFrame:
+    # Behind a generator each line is parsed once. Spark would copy a projection into every filter.
+    records = lines.select(F.inline(F.array(record)), "file_date", "line_no", *carried)
+    return flatten(records, *carried).withColumns(
         {
             "_score": F.col("_score").try_cast("double"),
             "total_duration": json_text.whole_seconds(F.col("total_duration")),
@@ -145,6 +160,21 @@ def validate_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
+def decide_uploads(verdicts: DataFrame) -> DataFrame:
+    """Add to each verdict whether its upload is promoted, superseded or rejected, and why."""
+    accepted, time = F.col("accepted"), F.col("uploaded_at")
+    latest_accepted = F.max(F.when(accepted, time)).over(Window.partitionBy("file_name"))
+    decision = F.when(~accepted, "rejected").when(time == latest_accepted, "promoted")
+    reason = (
+        F.when(~F.col("name_ok"), "bad_name")
+        .when(F.col("corrupt_lines") > 0, "corrupt_lines")
+        .when(F.col("object_lines") == 0, "no_events")
+    )
+    return verdicts.withColumns(
+        {"decision": decision.otherwise("superseded"), "reject_reason": reason}
+    )
+
+
 def field_types(lines: DataFrame) -> DataFrame:
     """The JSON types seen under each top-level and _source key, to reveal schema drift.
 

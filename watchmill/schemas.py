@@ -14,6 +14,11 @@ LANDING_LINES = "file_name string, uploaded_at timestamp, line_no bigint, line_t
 
 DATED_LINES = LANDING_LINES + ", file_date date"
 
+UPLOAD_DECISIONS = """
+    file_name string, uploaded_at timestamp, decision string, reject_reason string, name_ok boolean,
+    line_count bigint, blank_lines bigint, object_lines bigint, corrupt_lines bigint,
+    incomplete_lines bigint, non_digit_durations bigint, accepted boolean"""
+
 OUI_REGISTRY = "assignment string, organization_name string, organization_address string"
 
 OUI_LOOKUP = "oui_hex string, manufacturer string, country_code string, address_raw string"
