@@ -26,7 +26,7 @@ def rows(spark, **days: str):
 
 @pytest.fixture
 def table(spark, tmp_path) -> DayTable:
-    table = DayTable(spark, str(tmp_path), SCHEMA, "day")
+    table = DayTable(spark, str(tmp_path), SCHEMA, "day", key="key")
     table.replace(rows(spark, **START))
     return table
 
@@ -43,14 +43,34 @@ def test_days_are_replaced_or_dropped_and_others_left_alone(spark, table):
 def test_a_merge_that_stops_changes_nothing_and_a_rerun_completes_it(spark, table):
     moved, untouched = rows(spark, a=THIRD), table.locations()[SECOND]
     with stopped_at(files, "publish_text"):
-        table.merge(moved, "key")
+        table.merge(moved)
     assert keyed(table.read(), "key", "day") == START
 
-    assert table.merge(moved, "key") == [FIRST, THIRD]
+    assert table.merge(moved) == [THIRD]
     assert keyed(table.read(), "key", "day") == START | {"a": THIRD}
     assert table.locations()[SECOND] == untouched
 
 
+def test_rows_that_a_merge_moves_are_listed_as_removed_until_a_compaction(spark, table):
+    before = table.locations()
+    table.merge(rows(spark, a=THIRD))
+    table.merge(rows(spark, b=THIRD))
+    assert keyed(table.removed(), "key", "day") == {"a": FIRST, "b": SECOND}
+    assert [table.locations()[day] for day in (FIRST, SECOND)] == [before[FIRST], before[SECOND]]
+
+    stored = data_files(table.folder)
+    assert table.merge(rows(spark, b=THIRD)) == []
+    assert data_files(table.folder) == stored
+
+    table.merge(rows(spark, a=FIRST))
+    expected = START | {"b": THIRD}
+    assert keyed(table.read(), "key", "day") == expected
+    assert table.compact() == [SECOND, THIRD]
+    assert keyed(table.read(), "key", "day") == expected
+    assert table.days() == [FIRST, THIRD] and table.removed().isEmpty()
+    assert [Path(path).name for path in table.superseded()].count("removed") == 3
+
+
 def test_of_two_changes_from_the_same_state_the_later_is_refused(spark, table, monkeypatch):
     publish = files.publish_text
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tests import odd_data
 from tests.compare import assert_matches_sql, data_files, keyed, values
 from tests.faults import stopped_at
-from tests.samples import event, mac, upload_file, write_parquet
+from tests.samples import april, event, mac, upload_file, write_parquet
 from watchmill.plans.ingest import quarantine_folders
 from watchmill.queries import specification, streams
 from watchmill.sources import files
@@ -64,6 +64,16 @@ def test_events_in_any_order_with_a_crash_give_the_stated_result(session, tmp_pa
     assert_matches_sql(result, specification.statement(query.__name__), data)
 
 
+def test_the_state_of_the_deduplication_holds_no_payload(session, tmp_path):
+    write_parquet(tmp_path / "bronze_events.parquet/0.parquet", "bronze_events", [event(id="a")])
+    streams.stream_dedup_events(session, str(tmp_path), str(tmp_path / "stream"))
+    reader = session.newSession()
+    for name, value in STATE_ON_DISK.items():
+        reader.conf.set(name, value)
+    state = reader.read.format("statestore").load(str(tmp_path / "stream/_checkpoint")).first()
+    assert (*state.key, *state.value) == ("a", 1, april(1), april(1))
+
+
 def test_uploads_in_pieces_and_out_of_order_give_the_stated_silver(session, tmp_path):
     lines, data = odd_data.landing_lines(odd_data.lake_events()), str(tmp_path)
     overtaken = [line for line in lines if line[:2] == lines[0][:2]]
@@ -95,6 +105,10 @@ def test_a_file_that_comes_again_redoes_only_its_day(session, tmp_path):
     upload_file(tmp_path / "landing/again/20220401.json", [event(id="fresh")], hour=1)
     assert run() == ["fresh", "steady"]
     assert quarantine.read().isEmpty()
+
+    upload_file(tmp_path / "landing/20220401.json", [event(id="overwritten"), "{cut"], hour=2)
+    assert run() == ["overwritten", "steady"]
+    assert keyed(quarantine.read(), "line_no", "line_text") == {2: "{cut"}
     assert untouched and untouched <= data_files(tmp_path)
 
 

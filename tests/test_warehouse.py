@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import bag, data_files, keyed, values
 from tests.faults import stopped_at
-from tests.samples import april, clean_frame, event, events_frame, lookups, mac
+from tests.samples import april, clean_frame, event, events_frame, frame, lookups, mac
 from watchmill.days import DateRange
 from watchmill.operators import star
 from watchmill.plans import catalog, seeds
@@ -61,6 +61,53 @@ def test_the_wide_table_follows_the_fact_though_only_changed_days_are_written(sp
         assert bag(spark.table(f"follow_{model.layer}.{name}")[stored.columns]) == bag(stored)
 
 
+def test_a_moved_event_rewrites_neither_its_old_fact_day_nor_that_wide_day(spark, warehouse):
+    def files_of_first_day() -> set:
+        return {path for path in data_files(warehouse.folder) if "key=20220401" in str(path)}
+
+    warehouse.build()
+    untouched = files_of_first_day()
+    reload(warehouse, 4, id="steady")
+    warehouse.build(merge_days=april(4))
+    assert files_of_first_day() == untouched
+
+    for _ in range(2):
+        catalog.register(warehouse, prefix="moved_")
+        for wide in warehouse.read("one_big_table"), spark.table("moved_mart.one_big_table"):
+            assert values(wide, "event_date") == [april(2), april(3), april(4)]
+        fact = warehouse.fact.read()
+        assert bag(spark.table("moved_mart.fact_views")[fact.columns]) == bag(fact)
+        warehouse.compact()
+    assert warehouse.fact.removed().isEmpty()
+
+
+def test_days_that_were_loaded_again_are_not_rewritten_by_later_runs(spark, warehouse):
+    wide_table = warehouse.path_of("one_big_table")
+    warehouse.build()
+    reload(warehouse, 2, id="leaves a stale row")
+    warehouse.build(merge_days=april(2))
+    before = data_files(wide_table)
+
+    warehouse.history.replace(warehouse.history.read())
+    warehouse.merge_fact([april(1), april(2), april(3)])
+    reload(warehouse, 4)
+    warehouse.build(merge_days=april(4))
+    assert {path.parent.name for path in data_files(wide_table) ^ before} == {"date_key=20220404"}
+
+
+def test_each_device_is_inserted_updated_or_unchanged(spark):
+    schema = "device_key string, manufacturer string, country_code string"
+    before = [("same", "Acme", None), ("renamed", "Acme", "US"), ("moved", "Acme", None)]
+    after = [before[0], ("renamed", "Apex", "US"), ("moved", "Acme", "KR"), ("new", None, None)]
+    changes = star.device_changes(frame(spark, schema, before), frame(spark, schema, after))
+    assert keyed(changes, "device_key", "change_type") == {
+        "same": "unchanged",
+        "renamed": "updated",
+        "moved": "updated",
+        "new": "inserted",
+    }
+
+
 def test_a_rebuild_replaces_the_models_and_applies_new_seeds_and_calendar(spark, warehouse):
     def sizes() -> dict:
         return keyed(warehouse.summary(), "model_name", "row_count", "total_seconds")

@@ -7,21 +7,23 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from watchmill.errors import UsageError
+
 Day = date | str
 
 _DAY_TEXT = re.compile(r"[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def parse_day(day: Day) -> date:
-    """Read a date written as yyyyMMdd or yyyy-MM-dd; anything else is a ValueError."""
+    """Read a date written as yyyyMMdd or yyyy-MM-dd; anything else is a UsageError."""
     if isinstance(day, date):
         return date(day.year, day.month, day.day)
     if not _DAY_TEXT.fullmatch(day):
-        raise ValueError(f"{day!r} is not written as yyyyMMdd or yyyy-MM-dd")
+        raise UsageError(f"{day!r} is not written as yyyyMMdd or yyyy-MM-dd")
     try:
         return date.fromisoformat(day)
     except ValueError as error:
-        raise ValueError(f"{day!r} is not a real date") from error
+        raise UsageError(f"{day!r} is not a real date") from error
 
 
 def parse_days(days: Day | Iterable[Day]) -> list[date]:
@@ -35,6 +37,13 @@ def compact(day: Day) -> str:
     return parse_day(day).isoformat().replace("-", "")
 
 
+def in_steps(days: list[date], days_per_step: int) -> list[list[date]]:
+    """The days in consecutive groups of at most the given size."""
+    if days_per_step < 1:
+        raise UsageError("a step must hold at least one day")
+    return [days[first : first + days_per_step] for first in range(0, len(days), days_per_step)]
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from `start` to `end`, both included."""
@@ -44,7 +53,7 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.start > self.end:
-            raise ValueError(f"the start {self.start} is after the end {self.end}")
+            raise UsageError(f"the start {self.start} is after the end {self.end}")
 
     @classmethod
     def of(cls, start: Day, end: Day | None = None) -> DateRange:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchmill.days import DateRange
 from watchmill.functions.dates import date_key
 from watchmill.functions.keys import surrogate_key
-from watchmill.operators.frames import date_spine, gather
+from watchmill.operators.frames import date_spine, gather, union_all
 from watchmill.operators.staging import with_maker, with_segment
 
 # Attributes that no source provides yet.
@@ -166,6 +166,18 @@ def one_big_table(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def orphan_digests(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """For each date_key with keys that their dimension lacks, a hash of the set of those keys."""
+    orphans = union_all(
+        fact.select("date_key", key)
+        .distinct()
+        .join(dimensions[DIMENSION_OF_KEY[key]], key, "left_anti")
+        .select("date_key", F.xxhash64(F.lit(key), key).alias("hash"))
+        for key in NATURAL_KEYS
+    )
+    return orphans.groupBy("date_key").agg(F.bit_xor("hash"))
+
+
 def sorted_by_date(wide: DataFrame) -> DataFrame:
     """The wide table sorted by event_date, given that it is written as one folder per date_key.
 

@@ -6,29 +6,51 @@ import re
 
 from pyspark.sql import SparkSession
 
+from watchmill.errors import UsageError
 from watchmill.operators.staging import VIEWS
 from watchmill.plans.warehouse import MODELS, Warehouse
+from watchmill.sources import files
+from watchmill.sources.lake import write_table
 from watchmill.sources.tables import DayTable
 
 
 def register(warehouse: Warehouse, prefix: str = "") -> None:
     """Name each built model `<prefix><layer>.<model>`; call again after a load or build.
 
-    The tables are external, so dropping one never deletes its data.
+    The tables are external, so dropping one never deletes its data. The fact and the wide table
+    are views that leave the rows which merges have removed out of `<model>_files`.
     """
     if not re.fullmatch(r"\w*", prefix):
-        raise ValueError(f"{prefix!r} cannot be part of a database name")
+        raise UsageError(f"{prefix!r} cannot be part of a database name")
     spark = warehouse.spark
     names = {name: f"{prefix}{model.layer}.{name}" for name, model in MODELS.items()}
     for layer in {model.layer for model in MODELS.values()}:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer}")
+    removed = f"{names['fact_views']}_removed"
+    _register_removed(warehouse, removed)
     for name, full_name in names.items():
         if view := VIEWS.get(name):
             spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {view.sql(names[view.source])}")
+        elif name in ("fact_views", "one_big_table"):
+            _register_table(warehouse, name, f"{full_name}_files")
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {full_name} AS SELECT stored.* FROM {full_name}_files "
+                f"stored ANTI JOIN {removed} USING (date_key, fact_view_key)"
+            )
         else:
             _register_table(warehouse, name, full_name)
 
 
+def _register_removed(warehouse: Warehouse, full_name: str) -> None:
+    """Name a copy of the fact's removed rows, which stays true for the files registered with it."""
+    rows = write_table(warehouse.fact.removed(), warehouse.folder, "registered_removals")
+    warehouse.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {full_name} ({rows.schema.toDDL()}) "
+        f"USING parquet LOCATION {_quoted(files.join(warehouse.folder, 'registered_removals'))}"
+    )
+    warehouse.spark.catalog.refreshTable(full_name)
+
+
 def _register_table(warehouse: Warehouse, name: str, full_name: str) -> None:
     spark = warehouse.spark
     by_day = warehouse.day_tables.get(name) or warehouse.derived.get(name)

@@ -17,7 +17,7 @@ from watchmill.sources.tables import DayTable, SnapshotTable
 
 def fact_table(spark: SparkSession, folder: str) -> DayTable:
     """The viewing fact with hashed keys, which `merge_fact` maintains."""
-    return DayTable(spark, folder, schemas.FACT_VIEWS, "date_key")
+    return DayTable(spark, folder, schemas.FACT_VIEWS, "date_key", key="fact_view_key")
 
 
 def lookup_fact_table(spark: SparkSession, folder: str) -> DayTable:
@@ -70,7 +70,7 @@ def merge_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | Non
         fact.replace(batch)
         return
     with scratch.workspace(fact.spark, "merge") as work:
-        fact.merge(scratch.materialize(batch, "batch", work.path), "fact_view_key")
+        fact.merge(scratch.materialize(batch, "batch", work.path))
 
 
 def append_new_days(fact: DayTable, valid: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from watchmill import schemas
 from watchmill.days import DateRange, Day, compact, parse_days
+from watchmill.errors import UsageError
 from watchmill.functions.numbers import total
 from watchmill.operators import audits, staging, star
 from watchmill.operators.checks import run_checks
-from watchmill.operators.frames import as_rows, union_all
+from watchmill.operators.frames import as_rows, distinct_days, empty_frame, union_all
 from watchmill.plans.data_tests import WAREHOUSE_TESTS
 from watchmill.plans.incremental import fact_table, merge_fact
 from watchmill.plans.seeds import Seeds
@@ -67,21 +68,32 @@ class Warehouse:
             "one_big_table": DerivedDays(spark, self.path_of("one_big_table"), "date_key"),
         }
         self.seeds = Seeds(spark, files.join(folder, "seeds"))
-        # The version of the history that each fact day was first filled from.
+        self._members = DerivedDays(spark, files.join(folder, "intermediate", "members"), "month")
+        # For each fact day, a version of the history that has all of the day's events.
         self._fact_origins = DayNotes(spark, files.join(self.fact.folder, "_origins.json"))
 
     def path_of(self, name: str) -> str:
         """The folder of a stored model."""
         return files.join(self.folder, MODELS[name].layer, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a model was ever built. A view always counts as built."""
+        return name in staging.VIEWS or files.exists(self.spark, self.path_of(name))
+
     def read(self, name: str) -> DataFrame:
-        """A model's current rows."""
+        """A model's current rows; none if it was never built."""
         if name in self.day_tables:
             return self.day_tables[name].read()
         if view := staging.VIEWS.get(name):
             return view.of(self.read(view.source))
+        if not self.has(name):
+            return empty_frame(self.spark, MODELS[name].schema)
         schema = StructType.fromDDL(MODELS[name].schema)
-        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.path_of(name))
+        # The wide table's days mirror the fact's files, so the same rows count as removed.
+        if name == "one_big_table" and self.fact.day_column in rows.columns:
+            rows = self.fact.without_removed(rows)
+        return rows.select(schema.names)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a model that is materialized as a table, and read it back."""
@@ -107,7 +119,7 @@ class Warehouse:
         calendar = calendar or DateRange.whole_years(self.history.days())
         dimensions = self.build_star(calendar, merge_days)
         self.derived["one_big_table"].update(
-            self._wide_table_versions(calendar),
+            self._wide_table_versions(calendar, dimensions),
             lambda days: star.sorted_by_date(star.one_big_table(self.fact.read(days), dimensions)),
         )
 
@@ -116,14 +128,16 @@ class Warehouse:
     ) -> dict[str, DataFrame]:
         """The part of `build` that ends with the fact and the dimensions; returns the latter."""
         if not (seeds := self.seeds.version()):
-            raise ValueError(f"the seeds of {self.folder} must be stored before a build")
+            raise UsageError(f"the seeds of {self.folder} must be stored before a build")
         lookups = self.seeds.segments(), self.seeds.oui_lookup()
         staging.publish_views(self.history.read())
-        self.derived["enriched_views"].update(
+        enrich = partial(
+            self.derived["enriched_views"].update,
             {day: f"{version} {seeds}" for day, version in self.history.versions().items()},
             lambda days: staging.enrich(self.clean_events(days), *lookups),
         )
-        dimensions = star.dimensions(self.read("enriched_views"), *lookups, calendar)
+        updated = run_together(self.spark, {"enriched": enrich, "members": self._update_members})
+        dimensions = star.dimensions(updated["members"], *lookups, calendar)
         writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
         merging = merge_days is not None and self.fact.exists()
         writes["fact_views"] = partial(self.merge_fact, merge_days) if merging else self.build_fact
@@ -138,10 +152,22 @@ class Warehouse:
     def merge_fact(self, days: Day | Iterable[Day]) -> None:
         """Merge the clean events that the history holds for the days into the fact."""
         days = [compact(day) for day in parse_days(days)]
-        versions, filled = self.history.versions(), self.fact.days()
+        refilled = sorted(set(days) & set(self.fact.days()))
         merge_fact(self.fact, self.clean_events(days))
-        new = {day: versions[day] for day in days if day in versions and day not in filled}
-        self._fact_origins.write(self._fact_origins.read() | new)
+        with_stale_rows = set()
+        if refilled:
+            loaded = star.fact_views(self.clean_events(refilled))
+            stale = self.fact.read(refilled).join(loaded, ["date_key", self.fact.key], "left_anti")
+            with_stale_rows = {f"{day:08}" for day in distinct_days(stale, "date_key")}
+        versions = self.history.versions()
+        intact = {day: versions[day] for day in (versions.keys() & days) - with_stale_rows}
+        self._fact_origins.write(self._fact_origins.read() | intact)
+
+    def compact(self, calendar: DateRange | None = None) -> list[str]:
+        """Rewrite the days of the fact and the wide table that merges have taken rows from."""
+        days = self.fact.compact()
+        self.build(calendar, merge_days=[])
+        return days
 
     def test(self) -> DataFrame:
         """Run the declared data tests, and store and return their results."""
@@ -185,16 +211,36 @@ class Warehouse:
 
         return counts.select(as_rows(described(*each) for each in enumerate(MODELS)))
 
-    def _wide_table_versions(self, calendar: DateRange) -> dict[str, str]:
-        """For each fact day, a text that changes whenever its rows or their dimension rows may.
-
-        A day's own history keeps its keys in the dimensions. Once that was reloaded, the day may
-        hold stale rows, whose keys come and go with any other day.
+    def _update_members(self) -> DataFrame:
+        """Keep each month's distinct natural keys, so that dimensions need not scan all events."""
+        versions: dict[str, dict[str, str]] = {}
+        for day, version in self.history.versions().items():
+            versions.setdefault(day[:6], {})[day] = version
+        natural = list(star.NATURAL_KEYS.values())
+
+        def members_of(months: list[str]) -> DataFrame:
+            clean = self.clean_events(day for month in months for day in versions.get(month, ()))
+            return clean.select(*natural, F.substring("batch_date", 1, 6).alias("month")).distinct()
+
+        self._members.update({month: str(days) for month, days in versions.items()}, members_of)
+        schema = ", ".join(f"{name} string" for name in natural)
+        return self.spark.read.schema(schema).parquet(self._members.folder)
+
+    def _wide_table_versions(
+        self, calendar: DateRange, dimensions: Mapping[str, DataFrame]
+    ) -> dict[str, str]:
+        """For each fact day, a text that changes whenever its rows or their dimension rows do.
+
+        A dimension row follows from its key and the seeds, so all that can change for a stored day
+        is which of its keys have none. A day's own history keeps its keys in the dimensions. Only
+        days with stale rows have to be looked at.
         """
         history, origins = self.history.versions(), self._fact_origins.read()
         intact = {day for day, version in history.items() if origins.get(day) == version}
-        seeds, any_change = self.seeds.version(), self.history.last_commit()
+        versions, seeds, orphans = self.fact.versions(), self.seeds.version(), {}
+        if doubtful := versions.keys() - intact:
+            orphans = dict(star.orphan_digests(self.fact.read(doubtful), dimensions).collect())
         return {
-            day: f"{version} {seeds} {day in calendar} {'intact' if day in intact else any_change}"
-            for day, version in self.fact.versions().items()
+            day: f"{version} {seeds} {day in calendar} {orphans.get(int(day), 0)}"
+            for day, version in versions.items()
         }

@@ -25,8 +25,9 @@ def stream_landing_to_silver(
     spark: SparkSession, data_dir: str, folder: str = "", every: str = ""
 ) -> DataFrame:
     """Silver kept current as landing files arrive, redoing a day whose file comes late or again."""
-    lines = arriving_lines(Dataset(spark, data_dir))
-    return maintain_silver(lines, _state_folder(spark, folder), every=every)
+    data, state = Dataset(spark, data_dir), _state_folder(spark, folder)
+    uploads = data.path("landing") if data.has("landing") else None
+    return maintain_silver(arriving_lines(data), state, every=every, landing_folder=uploads)
 
 
 def stream_dedup_events(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill import schemas
 from watchmill.days import Day, parse_days
+from watchmill.errors import UsageError
 from watchmill.operators.events import flatten
 from watchmill.operators.frames import empty_frame
 from watchmill.sources import files
@@ -25,12 +26,16 @@ class Dataset:
     """A folder with each input as NAME.parquet, or in the form in which it is delivered.
 
     The delivered forms are a `landing` folder of JSON-lines files and NAME.csv for the lookups.
-    The folder may also be the root under which the jobs keep their layers.
+    The folder may also be the root under which the jobs keep their layers. Naming its subfolder
+    `warehouse` instead gives the same inputs, and asks reports to read the stored history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder, self.warehouse = folder, None
+        parent, _, name = str(folder).rstrip("/").rpartition("/")
+        if name == "warehouse" and self.has("staging"):
+            self.folder, self.warehouse = parent or ".", folder
 
     def path(self, name: str) -> str:
         """The path of a file or subfolder."""
@@ -45,13 +50,17 @@ class Dataset:
         name = "bronze_events.parquet"
         return read_events(self.spark, self.path(name)) if self.has(name) else None
 
+    def has_lake(self) -> bool:
+        """Whether there are any archived or promoted exports."""
+        return self.has("bronze") or self.has("bronze_events.parquet")
+
     def events(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The archived and promoted exports as flat events: all, or those of `days`."""
         archive = self.archive()
         if self.has("bronze"):
             return Bronze(self.spark, self.path("bronze"), archive).events(days)
         if archive is None:
-            raise ValueError(f"{self.folder} holds neither bronze nor bronze_events.parquet")
+            raise UsageError(f"{self.folder} holds neither bronze nor bronze_events.parquet")
         return archive if days is None else archive.where(archive.file_date.isin(parse_days(days)))
 
     def landing(self) -> LandingZone:

@@ -12,9 +12,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,8 +50,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without dot files; none if the folder is absent."""
     system, location = _open(spark, folder)
-    found = system.listStatus(location) if system.exists(location) else []
-    listed = (status.getPath().getName() for status in found)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    if not len(statuses):
+        return []
+    # One text for the whole listing, "{path,path}", spares several calls into the JVM per name.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    text = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    listed = f",{text[1:-1]}".split(f",{parent}/")[1:]
     return sorted(name for name in listed if not name.startswith("."))
 
 

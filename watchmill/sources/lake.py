@@ -110,7 +110,7 @@ class DayNotes:
 
 
 class DerivedDays:
-    """Parquet partitioned by a yyyyMMdd column that notes what each day was computed from."""
+    """Parquet partitioned by day, or by month, that notes what each one was computed from."""
 
     def __init__(self, spark: SparkSession, folder: str, day_column: str) -> None:
         self.folder = folder

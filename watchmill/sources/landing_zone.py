@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmill.days import Day
+from watchmill.functions.dates import file_date
 from watchmill.operators import landing
 from watchmill.operators.landing import Upload
 from watchmill.sources import scratch
@@ -40,12 +42,24 @@ class LandingZone:
         listing = self._listing if days is None else landing.of_days(self._listing, days)
         return landing.latest_uploads(listing)
 
+    def count_names(self) -> tuple[int, int]:
+        """How many distinct file names are those of daily files, and how many are not."""
+        is_daily = file_date(F.col("file_name")).isNotNull()
+        names = self._names().distinct()
+        return tuple(names.agg(F.count_if(is_daily), F.count_if(~is_daily)).first())
+
+    def _names(self) -> DataFrame:
+        return self.scan.select("file_name")
+
     def has_events(self, upload: Upload) -> bool:
         """Whether any line of the upload is an event. Reading stops at the first."""
         return not landing.object_lines(landing.lines_of(self.scan, [upload])).isEmpty()
 
-    def read(self, uploads: Iterable[Upload]) -> DataFrame:
-        """The numbered and dated lines (`schemas.DATED_LINES`) of the uploads."""
+    def read(self, uploads: Iterable[Upload], work_folder: str | None = None) -> DataFrame:
+        """The numbered and dated lines (`schemas.DATED_LINES`) of the uploads.
+
+        Where numbering takes a copy of the lines, that is made under `work_folder`, if given.
+        """
         return landing.dated(landing.lines_of(self.lines, uploads))
 
     def events(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -67,9 +81,13 @@ class LandingFolder(LandingZone):
         super().__init__(with_origin(spark.read.text(folder, recursiveFileLookup=True)))
         self._listing = found.where(F.col("length") > 0).selectExpr(*_ORIGIN)
 
-    def read(self, uploads: Iterable[Upload]) -> DataFrame:
-        paths = [file.file_path for file in landing.lines_of(self._listing, uploads).collect()]
-        return landing.dated(number_lines(self.scan.where(F.col("file_path").isin(paths))))
+    def read(self, uploads: Iterable[Upload], work_folder: str | None = None) -> DataFrame:
+        return landing.dated(number_lines(landing.lines_of(self.scan, uploads), work_folder))
+
+    def _names(self) -> DataFrame:
+        # Spark's own listing, which unlike a scan also has the empty files.
+        names = sorted({path.rpartition("/")[2] for path in self.scan.inputFiles()})
+        return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from watchmill.days import Day, compact, parse_days
 from watchmill.operators.frames import distinct_days, empty_frame, gather
-from watchmill.sources import files
+from watchmill.sources import files, scratch
+
+# In a commit, the entry that names the list of removed rows; and in a load, that list's folder.
+_REMOVED = "removed"
+
+
+def _new_load(number: int) -> str:
+    return f"load=n{number}-{uuid.uuid4().hex[:8]}"
 
 
 class _CommittedTable(ABC):
@@ -64,7 +71,7 @@ class _CommittedTable(ABC):
         files.publish_text(self.spark, self._commits, f"{number:010}.json", text)
 
     def _write_load(self, rows: DataFrame, number: int, *partition_by: str) -> str:
-        load = f"load=n{number}-{uuid.uuid4().hex[:8]}"
+        load = _new_load(number)
         writer = rows.select(self._empty.columns).write.partitionBy(*partition_by)
         writer.parquet(files.join(self.folder, load))
         return load
@@ -91,17 +98,24 @@ class SnapshotTable(_CommittedTable):
 
 
 class DayTable(_CommittedTable):
-    """A table partitioned by a yyyyMMdd column, whose changes rewrite only the days they touch."""
+    """A table partitioned by a yyyyMMdd column, whose changes rewrite only the days they fill.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day_column: str) -> None:
+    With a `key`, which must be unique within each day, rows can be merged in. Those that a merge
+    takes out of other days stay in their files and are listed as removed, until `compact`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, day_column: str, key: str | None = None
+    ) -> None:
         super().__init__(spark, folder, schema)
         self.day_column = day_column
+        self.key = key
         # A load folder never changes, so its list of files can be kept.
         self._scan = lru_cache(maxsize=4)(self._scan)
 
     def versions(self) -> dict[str, str]:
         """For each day that has rows, a text that changes whenever the day is rewritten."""
-        return self._latest()[1]
+        return {day: name for day, name in self._latest()[1].items() if day != _REMOVED}
 
     def locations(self) -> dict[str, str]:
         """The current folder of each day that has rows."""
@@ -113,10 +127,21 @@ class DayTable(_CommittedTable):
 
     def read(self, days: Day | Iterable[Day] | None = None) -> DataFrame:
         """The current rows of the given days, or of all. Later changes do not affect the frame."""
-        locations = self.locations()
-        wanted = locations if days is None else map(compact, parse_days(days))
-        paths = [locations[day] for day in wanted if day in locations]
-        return self._scan(*paths) if paths else self._empty
+        current = self._latest()[1]
+        wanted = current.keys() - {_REMOVED}
+        wanted &= wanted if days is None else set(map(compact, parse_days(days)))
+        if not wanted:
+            return self._empty
+        rows = self._scan(*(files.join(self.folder, current[day]) for day in sorted(wanted)))
+        return self._without_removed(rows, current)
+
+    def removed(self) -> DataFrame:
+        """The day and key of the rows that are in the current files but no longer in the table."""
+        return self._removals(self._latest()[1]).drop("version")
+
+    def without_removed(self, rows: DataFrame) -> DataFrame:
+        """Apply `removed` to other rows that have the day column and the key."""
+        return self._without_removed(rows, self._latest()[1])
 
     def replace(self, rows: DataFrame, *, gathered: bool = False) -> None:
         """Make the rows the table's whole content. `gathered` rows already lie together by day."""
@@ -128,24 +153,81 @@ class DayTable(_CommittedTable):
         """Replace every day that has rows, and drop those of `days` that have none."""
         self._replace_days(self._latest(), rows, set(map(compact, parse_days(days))), gathered)
 
-    def merge(self, rows: DataFrame, key: str, within: Iterable[Day] | None = None) -> list[str]:
+    def merge(self, rows: DataFrame, within: Iterable[Day] | None = None) -> list[str]:
         """Delete the stored rows whose key is among the new rows, and insert those.
 
-        The days that lose rows are found by the keys' hashes alone, where a false match costs
-        only a needless rewrite. `within` narrows that search if the caller knows which days can
-        hold the keys. `rows` is read several times, so pass stored rows. Returns the days that
-        were rewritten.
+        Only days that gain a row are rewritten, and those are returned; so merging the same rows
+        again writes nothing. `within` narrows the search for old rows if the caller knows which
+        days can hold the keys. `rows` is read several times, so pass stored rows.
         """
-        base, rows = self._latest(), rows.select(self._empty.columns)
-        hashed = self.day_column, F.xxhash64(key).alias("hash")
-        arriving = rows.select(*hashed)
-        outdated = self.read(within).select(*hashed).join(arriving, "hash", "left_semi")
-        affected = distinct_days(outdated.unionByName(arriving), self.day_column)
-        days = {str(day).zfill(8) for day in affected}
-        kept = self.read(days).join(rows, key, "left_anti")
-        self._replace_days(base, kept.unionByName(rows), days, gathered=False)
+        (number, current), rows = self._latest(), rows.select(self._empty.columns)
+        arriving = self._days_of(rows)
+        if known := arriving & current.keys():
+            of_known_days = rows.where(F.col(self.day_column).isin(sorted(known)))
+            arriving -= known - self._days_of(of_known_days.subtract(self.read(known)))
+        searched = current.keys() - {_REMOVED} if within is None else map(compact, within)
+
+        changes = self._list_moved_rows(rows, set(searched) - arriving, number + 1, current)
+        if arriving:
+            kept = self.read(arriving).join(rows, self.key, "left_anti")
+            merged = kept.unionByName(rows.where(F.col(self.day_column).isin(sorted(arriving))))
+            load = self._write_load(gather(merged, self.day_column), number + 1, self.day_column)
+            changes |= self._parts_of(load)
+        if changes:
+            self._commit(number + 1, current | changes)
+        return sorted(arriving)
+
+    def compact(self) -> list[str]:
+        """Rewrite the days that have removed rows, so that reading needs no join; return them."""
+        number, current = self._latest()
+        if _REMOVED not in current:
+            return []
+        days = self._days_of(self.removed())
+        self._replace_days((number, current), self.read(days), days | {_REMOVED}, gathered=False)
         return sorted(days)
 
+    def _days_of(self, rows: DataFrame) -> set[str]:
+        return {str(day).zfill(8) for day in distinct_days(rows, self.day_column)}
+
+    def _removals(self, current: dict[str, str]) -> DataFrame:
+        """An entry names the version of its day, so it lapses when that day is rewritten."""
+        none = self._empty.select(self.day_column, self.key, F.lit("").alias("version"))
+        if _REMOVED not in current:
+            return none
+        path = files.join(self.folder, current[_REMOVED])
+        listed = self.spark.read.schema(none.schema).parquet(path)
+        return listed.where(F.col("version").isin(list(current.values())))
+
+    def _without_removed(self, rows: DataFrame, current: dict[str, str]) -> DataFrame:
+        if _REMOVED not in current:
+            return rows
+        kept = rows.join(self._removals(current), [self.day_column, self.key], "left_anti")
+        return kept.select(rows.columns)
+
+    def _list_moved_rows(
+        self, rows: DataFrame, days: set[str], number: int, current: dict[str, str]
+    ) -> dict[str, str]:
+        """Extend the list of removed rows by those of `days` whose key comes on another day."""
+        if not (days := days & current.keys()):
+            return {}
+        day = F.col(self.day_column)
+        versions = F.create_map(*(F.lit(text) for each in days for text in (each, current[each])))
+        new_places = rows.select(F.col(self.key).alias("_key"), day.alias("_day"))
+        elsewhere = (F.col(self.key) == F.col("_key")) & (day != F.col("_day"))
+        moved = (
+            self.read(days)
+            .join(new_places, elsewhere, "left_semi")
+            .select(day, self.key, versions[F.lpad(day.cast("string"), 8, "0")].alias("version"))
+        )
+        with scratch.workspace(self.spark, "moved") as work:
+            moved = scratch.materialize(moved, "moved", work.path)
+            if moved.isEmpty():
+                return {}
+            part = files.join(_new_load(number), _REMOVED)
+            listed = self._removals(current).unionByName(moved).hint("rebalance")
+            listed.write.parquet(files.join(self.folder, part))
+        return {_REMOVED: part}
+
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.folder)
         return reader.parquet(*paths).select(self._empty.columns)
@@ -164,8 +246,8 @@ class DayTable(_CommittedTable):
 
     def _parts_of(self, load: str) -> dict[str, str]:
         prefix = f"{self.day_column}="
-        return {
-            name.removeprefix(prefix).zfill(8): files.join(load, name)
-            for name in files.names(self.spark, files.join(self.folder, load))
-            if name.startswith(prefix)
-        }
+        names = files.names(self.spark, files.join(self.folder, load))
+        if _REMOVED in names:
+            return {_REMOVED: files.join(load, _REMOVED)}
+        days = (name for name in names if name.startswith(prefix))
+        return {name.removeprefix(prefix).zfill(8): files.join(load, name) for name in days}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from watchmill import schemas
+from watchmill.errors import UsageError
 from watchmill.operators.events import flatten
 from watchmill.session import set_defaults
 from watchmill.sources import files
@@ -34,7 +35,7 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 def _parquet(data: Dataset, name: str, schema: str) -> DataFrame:
     if not data.has(name):
-        raise ValueError(f"{data.folder} holds no {name} to follow")
+        raise UsageError(f"{data.folder} holds no {name} to follow")
     # The file source takes a folder or a pattern, so a single file is named as a pattern.
     pattern = name if files.is_folder(data.spark, data.path(name)) else f"{{{name}}}"
     return _reader(data.spark).schema(schema).parquet(data.path(pattern))
@@ -46,10 +47,7 @@ def arriving_events(data: Dataset) -> DataFrame:
 
 
 def arriving_lines(data: Dataset) -> DataFrame:
-    """Landing lines as they arrive; those of JSON-lines files are not numbered yet.
-
-    Spark reads each path once, so a file that is uploaded again must go into another subfolder.
-    """
+    """Landing lines as they arrive; those of JSON-lines files are not numbered yet."""
     if data.has("landing"):
         return with_origin(_reader(data.spark).text(data.path("landing"), recursiveFileLookup=True))
     return _parquet(data, "landing_lines.parquet", schemas.LANDING_LINES)
@@ -63,12 +61,14 @@ def consume(
     *,
     mode: str = "append",
     defaults: Mapping[str, str] | None = None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
     """Hand each available batch to `store`, keeping progress under `folder`, and then stop.
 
     With an interval such as "1 minute" as `every`, look for new files that often until stopped.
     After a crash the last batch comes again with the same id and rows, so `store` must be
     idempotent. `defaults` are settings for this stream alone, where the session has none.
+    `meanwhile` is called once a minute while the stream runs, and once more after its end.
     """
     spark = stream.sparkSession
     writer = (
@@ -83,4 +83,9 @@ def consume(
     finally:
         for name in applied:
             spark.conf.unset(name)
-    query.awaitTermination()
+    try:
+        while not query.awaitTermination(60):
+            meanwhile()
+    finally:
+        query.stop()
+    meanwhile()

@@ -2,49 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.days import compact
 from watchmill.functions.dates import to_batch_date
 from watchmill.operators.events import PAYLOAD_FIELDS
+from watchmill.operators.frames import union_all
 from watchmill.sources import files, scratch
 from watchmill.sources.tables import DayTable
 from watchmill.streaming.arrivals import STATE_ON_DISK, consume
 
 _EVENTS = """
     event_id string, file_date date, contract string, mac string, total_duration bigint,
-    app_name string, copies bigint, batch_date string"""
+    app_name string, copies bigint, line_no bigint, batch_date string"""
+_ROW = ["file_date", "line_no", *PAYLOAD_FIELDS]
+
+
+def event_table(spark: SparkSession, folder: str) -> DayTable:
+    """The unique events kept under `folder`."""
+    return DayTable(spark, files.join(folder, "events"), _EVENTS, "batch_date", key="event_id")
 
 
 def maintain_unique_events(events: DataFrame, folder: str, *, every: str = "") -> DataFrame:
     """Keep a table under `folder` of each id's first row and number of copies, and return it.
 
     The first row is the one with the earliest date and line, whenever it arrives. Spark's state
-    holds one small entry per id and emits only the changed ones. Those are merged into the table,
-    where an id's old record can only lie between the first and last day that it was seen on.
+    holds only a count and two dates per id, between which the id's stored record must lie. The rows
+    themselves pass the state by, and compete with that record for being first.
     """
     spark = events.sparkSession
-    table = DayTable(spark, files.join(folder, "events"), _EVENTS, "batch_date")
-    per_id = (
-        events.where(F.col("_id").isNotNull())
-        .groupBy(F.col("_id").alias("event_id"))
-        .agg(
-            F.min(F.struct("file_date", "line_no", *PAYLOAD_FIELDS)).alias("first"),
-            F.count("*").alias("copies"),
-            F.max("file_date").alias("last_date"),
-        )
-        .select("event_id", "first.*", "copies", "last_date")
-        .withColumn("batch_date", to_batch_date(F.col("file_date")))
+    table = event_table(spark, folder)
+    rows = events.where(F.col("_id").isNotNull()).select(F.col("_id").alias("event_id"), *_ROW)
+    sightings = rows.groupBy("event_id").agg(
+        F.count("*").alias("copies"),
+        F.min("file_date").alias("first_date"),
+        F.max("file_date").alias("last_date"),
     )
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(batch: DataFrame, _batch_id: int) -> None:
         with scratch.workspace(spark, "changed") as work:
-            changed = scratch.materialize(changed, "changed", work.path)
-            first, last = changed.agg(F.min("file_date"), F.max("last_date")).first()
-            if first is not None:
-                days = [day for day in table.days() if compact(first) <= day <= compact(last)]
-                table.merge(changed, "event_id", within=days)
-
-    consume(per_id, folder, store, every, mode="update", defaults=STATE_ON_DISK)
-    return table.read().drop("batch_date")
+            batch = scratch.materialize(batch, "batch", work.path)
+            first, last = batch.agg(F.min("first_date"), F.max("last_date")).first()
+            if first is None:
+                return
+            days = [day for day in table.days() if compact(first) <= day <= compact(last)]
+            known = table.read(days).join(batch.where("copies > 1"), "event_id", "left_semi")
+            # Counts only grow, so a batch that comes again changes nothing.
+            row = F.when(F.isnotnull("line_no"), F.struct(*_ROW))
+            changed = (
+                union_all([known, batch])
+                .groupBy("event_id")
+                .agg(F.min(row).alias("first"), F.max("copies").alias("copies"))
+                .select("event_id", "first.*", "copies")
+                .withColumn("batch_date", to_batch_date(F.col("file_date")))
+            )
+            table.merge(scratch.materialize(changed, "changed", work.path), within=days)
+
+    stream = union_all([sightings, rows])
+    consume(stream, folder, store, every, mode="update", defaults=STATE_ON_DISK)
+    return table.read().drop("line_no", "batch_date")

@@ -2,49 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill import schemas
+from watchmill.days import compact
 from watchmill.operators import landing
+from watchmill.operators.landing import Upload
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.ingest import read_landing
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.sources import files, scratch
-from watchmill.sources.lake import replace_partitions
-from watchmill.sources.landing_zone import LandingZone, number_lines
+from watchmill.sources.lake import DayNotes, replace_partitions
+from watchmill.sources.landing_zone import LandingFolder, LandingZone, number_lines
 from watchmill.streaming.arrivals import consume
 
 
+class _KeptUploads:
+    """The raw lines that have arrived, by day and part, and the silver days made from them."""
+
+    def __init__(self, spark: SparkSession, folder: str, device_limit: int) -> None:
+        self._spark = spark
+        self._device_limit = device_limit
+        self._raw, self._quarantine = files.join(folder, "raw"), files.join(folder, "quarantine")
+        self.silver = silver_folders(spark, files.join(folder, "silver"))
+        # The time of the upload that each silver day was last made from.
+        self._times = DayNotes(spark, files.join(folder, "_upload_times.json"))
+        self._busy = Lock()
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a batch's lines and redo their days. One that comes again overwrites its own."""
+        with self._busy, scratch.workspace(self._spark, "arrivals") as work:
+            if "line_no" not in batch.columns:
+                batch = number_lines(batch, work.path)
+            if uploads := landing.latest_uploads(batch):
+                lines = landing.dated(landing.lines_of(batch, uploads))
+                self._take(uploads, lines, F.lit(batch_id))
+
+    def take_overwritten(self, zone: LandingFolder) -> None:
+        """Redo the days whose file is newer than what was kept: a stream reads each path once."""
+        with self._busy, scratch.workspace(self._spark, "arrivals") as work:
+            times = self._times.read()
+            uploads = [
+                upload
+                for upload in zone.latest_uploads()
+                if upload.micros > int(times.get(compact(upload.day), upload.micros))
+            ]
+            if uploads:
+                self._take(uploads, zone.read(uploads, work.path), -F.unix_micros("uploaded_at"))
+
+    def _take(self, uploads: list[Upload], lines: DataFrame, part: Column) -> None:
+        replace_partitions(lines.withColumn("batch_id", part), self._raw, ["file_date", "batch_id"])
+        times = self._times.read()
+        latest = [Upload(day, max(at, int(times.get(compact(day), at)))) for day, at in uploads]
+        reader = self._spark.read.schema(schemas.LANDING_LINES).option("recursiveFileLookup", True)
+        known = LandingZone(reader.parquet(*map(self._folder_of, latest)))
+        events, days = read_landing(known, self._quarantine), [upload.day for upload in latest]
+        write_silver(events, self.silver.folder, days, self._device_limit)
+        self._times.write(times | {compact(day): str(micros) for day, micros in latest})
+
+    def _folder_of(self, upload: Upload) -> str:
+        """An upload that was read whole has a part of its own; any other may lie in all parts."""
+        day = files.join(self._raw, f"file_date={upload.day}")
+        whole = files.join(day, f"batch_id=-{upload.micros}")
+        return whole if files.exists(self._spark, whole) else day
+
+
 def maintain_silver(
-    lines: DataFrame, folder: str, device_limit: int = DEVICE_LIMIT, *, every: str = ""
+    lines: DataFrame,
+    folder: str,
+    device_limit: int = DEVICE_LIMIT,
+    *,
+    every: str = "",
+    landing_folder: str | None = None,
 ) -> DataFrame:
     """Turn a stream of landing lines into silver days under `folder`, and return all of silver.
 
     Repeated ids and device counts concern a whole upload, which may come in pieces or be replaced.
-    So the raw lines are kept, and each batch redoes from them exactly the days that it touches.
+    So the raw lines are kept, and each batch redoes from them exactly the days that it touches. If
+    the lines come from a `landing_folder`, files that are overwritten there are noticed too.
     """
-    spark = lines.sparkSession
-    raw, silver, quarantine = (files.join(folder, name) for name in ("raw", "silver", "quarantine"))
+    kept = _KeptUploads(lines.sparkSession, folder, device_limit)
 
-    def keep_raw(batch: DataFrame, batch_id: int) -> list[landing.Upload]:
-        with scratch.workspace(spark, "arrivals") as work:
-            if "line_no" not in batch.columns:
-                batch = number_lines(batch, work.path)
-            uploads = landing.latest_uploads(batch)
-            if uploads:
-                kept = landing.dated(landing.lines_of(batch, uploads))
-                # A batch that comes again overwrites its own lines.
-                kept = kept.withColumn("batch_id", F.lit(batch_id))
-                replace_partitions(kept, raw, ["file_date", "batch_id"])
-            return uploads
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        days = [upload.day for upload in keep_raw(batch, batch_id)]
-        if days:
-            reader = spark.read.schema(schemas.LANDING_LINES).option("recursiveFileLookup", True)
-            known = reader.parquet(*(files.join(raw, f"file_date={day}") for day in days))
-            write_silver(read_landing(LandingZone(known), quarantine), silver, days, device_limit)
-
-    consume(lines, folder, store, every)
-    return silver_folders(spark, silver).read()
+    def look_for_overwritten() -> None:
+        if landing_folder:
+            kept.take_overwritten(LandingFolder(lines.sparkSession, landing_folder))
+
+    consume(lines, folder, kept.take_batch, every, meanwhile=look_for_overwritten)
+    return kept.silver.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import total
@@ -20,6 +20,11 @@ _TOTALS = """
     rejected_rows bigint, accepted_seconds bigint"""
 
 
+def usage_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The totals kept under `folder`."""
+    return SnapshotTable(spark, files.join(folder, "totals"), _TOTALS)
+
+
 def maintain_daily_usage(
     events: DataFrame, segments: DataFrame, folder: str, *, every: str = ""
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def maintain_daily_usage(
     Only the rules that look at an event on its own apply, so the totals still include repeats and
     shared accounts. The state is one row per day and segment.
     """
-    table = SnapshotTable(events.sparkSession, files.join(folder, "totals"), _TOTALS)
+    table = usage_table(events.sparkSession, folder)
     rejected = F.col("rejected")
     totals = (
         with_segment(events, segments)
