@@ -9,9 +9,10 @@ import pytest
 
 from tests import odd_data
 from tests.compare import keyed, values
-from tests.samples import event, upload_file
+from tests.samples import april, event, upload_file, write_parquet
 from watchmill import cli
 from watchmill.plans.lakehouse import Lakehouse
+from watchmill.queries import streams, usage
 
 
 def write_csv(path: Path, header: list[str], rows: list[tuple]) -> None:
@@ -72,6 +73,41 @@ def test_bad_arguments_and_a_busy_root_have_their_own_exit_codes(spark, run, tmp
         assert run("promote") == cli.BUSY
 
 
+def test_an_error_in_the_middle_of_a_job_is_not_taken_for_a_bad_argument(run, monkeypatch):
+    monkeypatch.setattr(cli.ingest, "promote", lambda *_arguments: int("broken"))
+    with pytest.raises(ValueError, match="broken"):
+        run("promote")
+    assert run("query", "select_latest_files", "count=many") == cli.BAD_ARGUMENTS
+
+
+def test_reports_read_the_stored_history_only_if_it_is_named(spark, run, tmp_path):
+    archive = [event(day=april(day)) for day in range(1, 28)]
+    write_parquet(tmp_path / "bronze_events.parquet", "bronze_events", archive)
+    assert run("daily", "2022-04-27", "--refresh-report") == 0
+
+    assert usage.daily_app_mart(spark, str(tmp_path)).count() == 27
+    stored = usage.daily_app_mart(spark, str(tmp_path / "warehouse"))
+    assert values(stored, "batch_date") == ["20220427"]
+
+
+def test_uploads_can_be_profiled_before_anything_is_promoted(spark, run, tmp_path):
+    assert run("profile") == 0
+    headline = spark.read.parquet(str(tmp_path / "profiles/headline_metrics"))
+    figures = keyed(headline, "metric", "metric_value")
+    assert (figures["total_rows"], figures["files_read"]) == (3, 2)
+    assert not (tmp_path / "bronze").exists()
+
+
+def test_the_old_versions_of_a_streams_table_are_superseded(spark, run, tmp_path, capsys):
+    for number in range(2):
+        path = tmp_path / f"bronze_events.parquet/{number}.parquet"
+        write_parquet(path, "bronze_events", [event()])
+        streams.stream_daily_usage(spark, str(tmp_path), str(tmp_path / "usage"))
+    assert run("superseded", "--stream", tmp_path / "usage") == 0
+    (outdated,) = capsys.readouterr().out.splitlines()
+    assert outdated.startswith(str(tmp_path / "usage/totals/load=n1-"))
+
+
 def test_queries_are_listed_and_take_parameters(run, capsys):
     assert cli.main(["list"]) == 0
     assert "select_latest_files" in capsys.readouterr().out

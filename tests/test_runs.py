@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import timedelta
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import bag, data_files, keyed, values
 from tests.faults import stopped_at
-from tests.samples import april, event, events_frame, landing_zone, lookups, upload
-from watchmill.operators import checks
+from tests.samples import april, event, events_frame, landing_zone, lookups, mac, upload
+from watchmill.days import DateRange
+from watchmill.errors import ConcurrentRunError
+from watchmill.operators import checks, silver
 from watchmill.plans.backfill import backfill
+from watchmill.plans.catch_up import catch_up
 from watchmill.plans.daily import run_day
 from watchmill.plans.lakehouse import Lakehouse
-from watchmill.plans.runs import LOCK_EXPIRY, ConcurrentRunError, writer_lock
+from watchmill.plans.reports import MAIN_REPORT, Reports
+from watchmill.plans.restate import restate
+from watchmill.plans.runs import LOCK_EXPIRY, writer_lock
 from watchmill.plans.warehouse import MODELS, Warehouse
+from watchmill.queries import inputs
+from watchmill.sources.dataset import Dataset
 
 ARCHIVE = [
     event(id="moves", day=april(1), seconds=1),
@@ -63,6 +72,70 @@ def test_a_daily_run_goes_on_after_a_stop_and_can_be_repeated(spark, lakehouse,
     assert contents(warehouse) == first
 
 
+def test_a_daily_run_writes_less_than_twice_its_batch_into_the_fact(spark, larger_folder):
+    calendar = DateRange.of(*inputs.CALENDAR)
+    lakehouse = inputs.built_lakehouse(spark, larger_folder, calendar)
+    warehouse, before = lakehouse.warehouse, data_files(lakehouse.root)
+
+    run_day(lakehouse, Dataset(spark, larger_folder).landing(), april(27), calendar)
+
+    new_files = data_files(warehouse.fact.folder) - before
+    batch = warehouse.clean_events([april(27)]).count()
+    assert batch <= sum(pq.read_metadata(path).num_rows for path in new_files) < 2 * batch
+    new_files = data_files(warehouse.path_of("one_big_table")) - before
+    assert {path.parent.name for path in new_files} == {"date_key=20220427"}
+
+
+def test_a_daily_run_can_turn_a_faulty_upload_away_and_refresh_the_report(spark, lakehouse, landing):
+    lakehouse.warehouse.seeds.store(*lookups(spark))
+    run_day(lakehouse, landing, april(2), validate=True, refresh_report=True)
+
+    assert not lakehouse.bronze.consumed()
+    assert values(lakehouse.decisions.read(), "reject_reason") == ["corrupt_lines"]
+    assert values(lakehouse.warehouse.history.read(), "event_id") == ["hidden"]
+    report = lakehouse.reports.tables[MAIN_REPORT].read()
+    assert keyed(report, "batch_date", "total_sessions") == {"20220402": 1}
+
+
+def test_catching_up_goes_on_with_the_days_whose_report_is_not_stored(spark, lakehouse):
+    lakehouse.warehouse.seeds.store(*lookups(spark))
+    uploads = [upload(f"2022040{day}.json", [event(id="moves", seconds=day)]) for day in (5, 6)]
+    landing = landing_zone(spark, *uploads)
+    with stopped_at(Reports, "refresh_days", call=2):
+        catch_up(lakehouse, landing, days_per_step=1)
+    assert lakehouse.waiting_days() == [april(6)]
+    first_day = data_files(lakehouse.silver.path_of(april(5)))
+
+    catch_up(lakehouse, landing)
+    report = lakehouse.reports.tables[MAIN_REPORT].read()
+    assert keyed(report, "batch_date", "total_seconds") == {"20220405": 5, "20220406": 6}
+    assert values(lakehouse.warehouse.read("one_big_table"), "event_date") == [april(6)]
+    assert first_day <= data_files(lakehouse.root) and not lakehouse.waiting_days()
+
+    lakehouse.admit(landing_zone(spark, upload("20220405.json", [event()], hour=1)))
+    assert lakehouse.waiting_days() == [april(5)]
+
+
+def test_restating_is_completed_after_a_stop_and_undone_by_the_old_limit(spark, lakehouse):
+    events = [event(mac=mac(number), app=app) for number in range(3) for app in ("VOD", "BHD")]
+    events = events_frame(spark, [*events, event(contract="HN2"), event(contract="none")])
+    warehouse = lakehouse.warehouse
+    warehouse.history.replace(silver.to_silver(events))
+    warehouse.seeds.store(*lookups(spark))
+    warehouse.build()
+    start = contents(warehouse)
+
+    with stopped_at(Warehouse, "build"):
+        restate(lakehouse, 2)
+    restate(lakehouse, 2)
+    assert bag(warehouse.history.read()) == bag(silver.to_silver(events, 2))
+    assert values(warehouse.read("one_big_table"), "contract_id") == ["HN2"]
+
+    changes = keyed(restate(lakehouse, 10), "model_name", "rows_removed", "rows_added")
+    assert (changes["fact_views"], changes[MAIN_REPORT]) == ((0, 3), (1, 1))
+    assert contents(warehouse) == start
+
+
 def test_a_day_without_data_is_skipped(lakehouse, landing):
     assert run_day(lakehouse, landing, april(3)) is None
     assert not data_files(lakehouse.root)
@@ -116,3 +189,12 @@ def test_the_claim_of_a_stalled_run_expires_and_that_run_then_stops(spark, tmp_p
         os.utime(next(tmp_path.glob("*/alive")), (long_ago, long_ago))
         with writer_lock(spark, str(tmp_path)), pytest.raises(ConcurrentRunError):
             renew_stalled()
+
+
+def test_a_step_that_outlasts_the_expiry_keeps_the_lock(spark, tmp_path):
+    expiry = timedelta(seconds=3)
+    with writer_lock(spark, str(tmp_path), expiry):
+        time.sleep(1.5 * expiry.total_seconds())
+        with pytest.raises(ConcurrentRunError), writer_lock(spark, str(tmp_path), expiry):
+            pass
+    assert LOCK_EXPIRY <= timedelta(minutes=10) and not list(tmp_path.iterdir())

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 
-from tests.compare import assert_matches_sql, bag, stated, values
+from tests.compare import assert_matches_sql, bag, keyed, stated, values
+from tests.samples import event, mac, upload_file, write_inputs
+from watchmill.plans import profiling_suite
 from watchmill.plans.maker_lookup import refresh_lookup
-from watchmill.plans.profiling_suite import profile
-from watchmill.queries import specification
+from watchmill.plans.profiling_suite import profile, profile_folder
+from watchmill.queries import profiling, specification
 from watchmill.sources.dataset import Dataset
 
 ACTIVE_LISTINGS = """
@@ -28,6 +30,38 @@ def test_each_report_of_the_profiling_suite_is_what_its_sql_states(spark, odd_fo
         assert_matches_sql(report, specification.statement(name), odd_folder)
 
 
+def test_a_folder_is_parsed_once_and_its_other_lines_are_counted(spark, tmp_path, monkeypatch):
+    def from_parquet(events, *arguments):
+        assert {path.rpartition(".")[2] for path in events.inputFiles()} == {"parquet"}
+        return profile(events, *arguments)
+
+    monkeypatch.setattr(profiling_suite, "profile", from_parquet)
+    # The corrupt lines are made up.
+    upload_file(tmp_path / "in/20220401.json", [event(), event(mac=None), " ", "{cut", "[]"])
+    upload_file(tmp_path / "in/20220402.json", [])
+    upload_file(tmp_path / "in/20220431.json", [event(), ""])
+
+    headline = profile_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = {"total_rows": 2, "kept_rows": 1, "blank_lines": 1, "corrupt_lines": 2}
+    expected |= {"files_read": 2, "files_ignored": 1}
+    assert expected.items() <= keyed(headline, "metric", "metric_value").items()
+
+
+def test_heavy_keys_are_those_in_more_than_a_ten_thousandth_of_the_rows(spark, tmp_path):
+    contracts = ["above"] * 5 + ["on the bound"] * 4 + ["below"] + [None] * 39_990
+    events = [event(contract=contract, mac=mac(n)) for n, contract in enumerate(contracts)]
+    found = profiling.heavy_keys(spark, write_inputs(tmp_path, bronze_events=events))
+    assert bag(found) == {("Contract", "above", 5): 1}
+
+
+def test_prefixes_of_several_lengths_are_ranked_apart(spark, tmp_path):
+    events = [event(mac=mac(1, prefix)) for prefix in ("AA0000", "AA0000", "AA1111")]
+    folder = write_inputs(tmp_path, bronze_events=events)
+    found = profiling.mac_prefix_histogram(spark, folder, lengths=(2, 6))
+    ranked = found.select("prefix_length", "rank_no", "prefix", "row_count")
+    assert sorted(bag(ranked).elements()) == [(2, 1, "AA", 3), (6, 1, "AA0000", 2), (6, 2, "AA1111", 1)]
+
+
 def test_the_maker_lookup_is_sorted_csv_that_any_reader_understands(spark, odd_folder, tmp_path):
     data = Dataset(spark, odd_folder)
     refreshed = refresh_lookup(data.oui_registry(), data.events(), str(tmp_path))

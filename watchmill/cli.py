@@ -11,20 +11,26 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.days import DateRange, parse_day
+from watchmill.errors import ConcurrentRunError, UsageError
 from watchmill.operators import checks, makers
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans import catalog, incremental, ingest, silver_job
 from watchmill.plans.backfill import backfill
+from watchmill.plans.catch_up import catch_up
 from watchmill.plans.daily import run_day
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.maker_lookup import refresh_lookup
-from watchmill.plans.profiling_suite import profile
+from watchmill.plans.profiling_suite import profile, profile_landing, profile_parsed_once
 from watchmill.plans.reports import REPORT_TABLES
-from watchmill.plans.runs import ConcurrentRunError
+from watchmill.plans.restate import restate
 from watchmill.queries.index import all_queries
 from watchmill.session import build_session
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import write_table
+from watchmill.sources.landing_zone import LandingFolder
+from watchmill.streaming.alerts import alert_table
+from watchmill.streaming.dedup import event_table
+from watchmill.streaming.usage import usage_table
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +58,13 @@ class Commands:
 
     def promote(self) -> None:
         """Copy new uploads from landing into bronze."""
-        lakehouse = self._lakehouse()
+        lakehouse, landing, days = self._lakehouse(), self.data.landing(), self.options.dates
         with lakehouse.lock():
-            ingest.promote(self.data.landing(), lakehouse.bronze, self.options.dates or None)
+            if self.options.validate:
+                lakehouse.admit(landing, days or None, validate=True)
+                _show(lakehouse.decisions.read().orderBy("uploaded_at", ascending=False))
+            else:
+                ingest.promote(landing, lakehouse.bronze, days or None)
 
     def silver(self) -> None:
         """Flag, normalise and deduplicate bronze days, and write them as silver."""
@@ -69,7 +79,7 @@ class Commands:
         with lakehouse.lock():
             written = lakehouse.silver.days()
             if absent := sorted(set(self.options.dates) - set(written)):
-                raise ValueError(f"there is no silver data for {absent[0]}")
+                raise UsageError(f"there is no silver data for {absent[0]}")
             days = self.options.dates or written
             incremental.load_history(lakehouse.warehouse.history, lakehouse.silver, days)
 
@@ -105,10 +115,19 @@ class Commands:
         with lakehouse.lock():
             _show(lakehouse.reports.refresh(self.options.table, self.options.dates or None))
 
+    def compact(self) -> None:
+        """Rewrite the days of the fact and the wide table that merges have taken rows from."""
+        lakehouse = self._seeded_lakehouse()
+        with lakehouse.lock():
+            log.info("compacted %d days", len(lakehouse.warehouse.compact(self._calendar())))
+
     def superseded(self) -> None:
         """Print the table folders that are no longer current and may be expired."""
         lakehouse = self._lakehouse()
         tables = [*lakehouse.warehouse.day_tables.values(), *lakehouse.reports.tables.values()]
+        tables.append(lakehouse.decisions)
+        for folder in self.options.stream:
+            tables += [at(self.spark, folder) for at in (event_table, usage_table, alert_table)]
         with lakehouse.lock():
             for table in tables:
                 for path in table.superseded():
@@ -117,16 +136,40 @@ class Commands:
     def register(self) -> None:
         """Name the built models in the metastore."""
         if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            raise ValueError("the names would not last; set spark.sql.catalogImplementation=hive")
+            raise UsageError("the names would not last; set spark.sql.catalogImplementation=hive")
         catalog.register(self._lakehouse().warehouse, self.options.prefix)
 
     def daily(self) -> int:
         """Take one date from landing through bronze, silver, the warehouse and its tests."""
-        day, limit = self.options.date, self.options.device_limit
-        lakehouse = self._seeded_lakehouse()
-        results = run_day(lakehouse, self.data.landing(), day, self._calendar(), limit)
+        options = self.options
+        results = run_day(
+            self._seeded_lakehouse(),
+            self.data.landing(),
+            options.date,
+            self._calendar(),
+            options.device_limit,
+            validate=options.validate,
+            refresh_report=options.refresh_report,
+        )
         return 0 if results is None else _verdict(results)
 
+    def catch_up(self) -> int:
+        """Take every waiting upload through the daily run and into the stored main report."""
+        options = self.options
+        results = catch_up(
+            self._seeded_lakehouse(),
+            self.data.landing(),
+            options.date,
+            self._calendar(),
+            device_limit=options.device_limit,
+            validate=options.validate,
+        )
+        return _verdict(results)
+
+    def restate(self) -> None:
+        """Apply another device limit to the stored history, the models and the stored reports."""
+        _show(restate(self._seeded_lakehouse(), self.options.device_limit, self._calendar()))
+
     def backfill(self) -> None:
         """Load a date range into silver, the history and the fact, going on after a stop."""
         options = self.options
@@ -138,12 +181,22 @@ class Commands:
             reset=options.reset,
             days_per_step=options.days_per_step,
             device_limit=options.device_limit,
+            validate=options.validate,
         )
         _show(report.orderBy("batch_date"))
 
     def profile(self) -> None:
-        """Write all profiles of the raw logs."""
-        _show(profile(self.data.events(), self.options.output or self.data.path("profiles")))
+        """Write all profiles of the lake, or of the daily files where there is no lake yet."""
+        data, output = self.data, self.options.output or self.data.path("profiles")
+        if data.has_lake() and not self.options.landing:
+            job = profile_parsed_once if data.has("bronze") else profile
+            _show(job(data.events(), output))
+        elif data.has("landing") or data.has("landing_lines.parquet"):
+            _show(profile_landing(data.landing(), output))
+        elif self.options.output:
+            _show(profile_landing(LandingFolder(self.spark, data.folder), output))
+        else:
+            raise UsageError("a plain folder of daily files is left unchanged, so name an --output")
 
     def makers(self) -> None:
         """Write the maker lookup for the address prefixes in use, and those without a maker."""
@@ -200,12 +253,15 @@ def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) ->
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in defaults:
-            raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {name!r}")
+            raise UsageError(f"{query.__name__} takes {sorted(defaults)}, not {name!r}")
         default = defaults[name]
-        if isinstance(default, tuple):
-            values[name] = tuple(map(type(default[0]) if default else str, text.split(",")))
-        else:
-            values[name] = type(default)(text) if isinstance(default, int | float) else text
+        try:
+            if isinstance(default, tuple):
+                values[name] = tuple(map(type(default[0]) if default else str, text.split(",")))
+            else:
+                values[name] = type(default)(text) if isinstance(default, int | float) else text
+        except ValueError as error:
+            raise UsageError(f"{text!r} is no value for {name}") from error
     return values
 
 
@@ -214,6 +270,7 @@ _SHARED_ARGUMENTS = {
     "dates": {"nargs": "*", "type": parse_day, "help": "yyyyMMdd or yyyy-MM-dd; by default all"},
     "--root": {"help": "where the layers are kept, if not in the input folder"},
     "--output": {"help": "the folder to write into"},
+    "--validate": {"action": "store_true", "help": "leave uploads that fail validation in landing"},
     "--device-limit": {
         "type": int,
         "default": DEVICE_LIMIT,
@@ -235,7 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     subcommands.add_parser("list", help="Name and describe the queries.")
 
     def add(name: str, *shared: str) -> argparse.ArgumentParser:
-        purpose = getattr(Commands, name).__doc__
+        purpose = getattr(Commands, name.replace("-", "_")).__doc__
         command = subcommands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("folder", help="the folder that holds the inputs")
         for argument in shared:
@@ -248,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--last", type=int, metavar="N")
     listing.add_argument("--end", type=parse_day, help="by default today")
 
-    add("promote", "dates", "--root")
+    add("promote", "dates", "--root", "--validate")
     add("silver", "dates", "--root", "--device-limit")
     add("load", "dates", "--root")
     add("seed", "--root")
@@ -256,17 +313,28 @@ def _parser() -> argparse.ArgumentParser:
     add("test", "--root")
     add("audit", "--root")
     add("refresh", "table", "dates", "--root")
-    add("superseded", "--root")
+    add("compact", "--root", "--calendar")
+    add("superseded", "--root").add_argument(
+        "--stream", action="append", default=[], help="also look into this folder of a stream"
+    )
     add("register", "--root").add_argument("--prefix", default="", help="of the database names")
-    add("daily", "--root", "--calendar", "--device-limit").add_argument("date", type=parse_day)
+    add("restate", "--root", "--calendar").add_argument("device_limit", type=int)
+
+    daily = add("daily", "--root", "--calendar", "--device-limit", "--validate")
+    daily.add_argument("date", type=parse_day)
+    daily.add_argument("--refresh-report", action="store_true", help="update the main report too")
+
+    waiting = add("catch-up", "--root", "--calendar", "--device-limit", "--validate")
+    waiting.add_argument("date", nargs="?", type=parse_day, help="by default all waiting days")
 
-    catching_up = add("backfill", "--root", "--device-limit")
-    catching_up.add_argument("start", type=parse_day)
-    catching_up.add_argument("end", type=parse_day)
-    catching_up.add_argument("--reset", action="store_true", help="also redo the finished days")
-    catching_up.add_argument("--days-per-step", type=int, default=31, help="days per Spark job")
+    period = add("backfill", "--root", "--device-limit", "--validate")
+    period.add_argument("start", type=parse_day)
+    period.add_argument("end", type=parse_day)
+    period.add_argument("--reset", action="store_true", help="also redo the finished days")
+    period.add_argument("--days-per-step", type=int, default=31, help="days per Spark job")
 
-    add("profile", "--output")
+    profiles = add("profile", "--output")
+    profiles.add_argument("--landing", action="store_true", help="profile the uploads instead")
     add("makers", "--output")
     query = add("query", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -284,7 +352,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("watchmill").setLevel(logging.INFO)
     commands = Commands(build_session(options.master), options)
     try:
-        return getattr(commands, options.command)() or 0
-    except (ValueError, ConcurrentRunError) as error:
+        return getattr(commands, options.command.replace("-", "_"))() or 0
+    except (UsageError, ConcurrentRunError) as error:
         log.error("%s", error)
         return BUSY if isinstance(error, ConcurrentRunError) else BAD_ARGUMENTS

@@ -6,11 +6,12 @@ keeps the columns they look at.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.errors import UsageError
 from watchmill.functions import formats
 from watchmill.functions.dates import to_batch_date
 from watchmill.functions.numbers import mean, percent, total
@@ -230,7 +231,7 @@ def _prefix_counts(
 ) -> DataFrame:
     """Rows per prefix_length and prefix; the prefix is '' unless it lies wholly in the alphabet."""
     if not lengths or min(lengths) < 1:
-        raise ValueError("prefix lengths must be at least 1")
+        raise UsageError("prefix lengths must be at least 1")
     longest = F.regexp_extract(column, rf"\A{alphabet}{{0,{max(lengths)}}}", 0)
     stems = tally(complete, longest.alias("stem")).withColumn(
         "prefix_length", F.explode(F.lit(sorted(set(lengths))))
@@ -327,7 +328,7 @@ def duration_percentiles(
     )
 
 
-def headline_metrics(reports: dict[str, DataFrame]) -> DataFrame:
+def headline_metrics(reports: Mapping[str, DataFrame], counts: Mapping[str, int]) -> DataFrame:
     """The main figures as (metric, metric_value), read off the reports so that they agree."""
 
     def picked(report: str, **figures: str) -> DataFrame:
@@ -359,6 +360,7 @@ def headline_metrics(reports: dict[str, DataFrame]) -> DataFrame:
         "removed_rows": metrics["total_rows"] - metrics["kept_rows"],
         "diversity_ratio": diversity,
         "contract_near_unique": diversity > NEAR_UNIQUE_RATIO,
+        **{name: F.lit(count) for name, count in counts.items()},
     }
     return parts.select(
         as_rows(

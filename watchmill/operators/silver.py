@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.errors import UsageError
 from watchmill.functions import formats
 from watchmill.functions.dates import to_batch_date
 from watchmill.operators.frames import ROW_COUNT, tally
@@ -83,9 +84,21 @@ def to_silver(events: DataFrame, device_limit: int = DEVICE_LIMIT) -> DataFrame:
     A contract with more than `device_limit` devices in a day is a fraud suspect for that day, and
     so is an event without a well-formed contract.
     """
+    return _flag_sharing(screen(events), device_limit)
+
+
+def reflag(silver: DataFrame, device_limit: int) -> DataFrame:
+    """Whole days of silver rows as `to_silver` would have made them with another limit."""
+    own_reasons = F.regexp_replace("fraud_reasons", f"({REASON_SEPARATOR})?{TOO_MANY_DEVICES}$", "")
+    valid_contract = F.when(formats.is_contract(F.col("contract_id")), F.col("contract_id"))
+    screened = silver.withColumns({"fraud_reasons": own_reasons, "valid_contract": valid_contract})
+    return _flag_sharing(screened, device_limit)
+
+
+def _flag_sharing(screened: DataFrame, device_limit: int) -> DataFrame:
     _check_limit(device_limit)
     # Nine in ten contracts use exactly one device, so only the others are joined.
-    counted = _join_device_counts(screen(events), needed=F.col("devices") != 1)
+    counted = _join_device_counts(screened, needed=F.col("devices") != 1)
     devices = F.coalesce("devices", F.lit(1))
     suspect = F.isnull("valid_contract") | (devices > device_limit)
     own_reasons = F.nullif("fraud_reasons", F.lit(""))
@@ -126,7 +139,7 @@ def clean_rows(silver: DataFrame) -> DataFrame:
 
 def _check_limit(device_limit: int) -> None:
     if device_limit < 1:
-        raise ValueError(f"the device limit must be at least 1, not {device_limit}")
+        raise UsageError(f"the device limit must be at least 1, not {device_limit}")
 
 
 def _join_device_counts(screened: DataFrame, needed: Column) -> DataFrame:

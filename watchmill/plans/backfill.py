@@ -7,13 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.days import DateRange, Day, compact
+from watchmill.days import DateRange, Day, compact, in_steps
 from watchmill.functions.dates import to_batch_date
 from watchmill.functions.numbers import total
 from watchmill.operators.frames import date_spine, union_all
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
-from watchmill.plans.ingest import promote
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.sources.landing_zone import LandingZone
 
@@ -29,6 +28,7 @@ def backfill(
     reset: bool = False,
     days_per_step: int = 31,
     device_limit: int = DEVICE_LIMIT,
+    validate: bool = False,
 ) -> DataFrame:
     """Load the range as if day by day in date order, and return what each day then holds.
 
@@ -36,18 +36,15 @@ def backfill(
     call for the same range does only the unfinished days; `reset` does all of them again.
     """
     period = DateRange.of(start, end)
-    if days_per_step < 1:
-        raise ValueError("a step must hold at least one day")
     bronze, silver, warehouse = lakehouse.bronze, lakehouse.silver, lakehouse.warehouse
-    with lakehouse.lock() as renew_lock:
+    with lakehouse.lock() as confirm_lock:
         progress = lakehouse.progress("backfill", str(period))
         if reset:
             progress.restart()
         finished = progress.finished()
         unfinished = [day for day in period if compact(day) not in finished]
-        for first in range(0, len(unfinished), days_per_step):
-            step = unfinished[first : first + days_per_step]
-            promote(landing, bronze, step, only_with_events=True)
+        for step in in_steps(unfinished, days_per_step):
+            lakehouse.admit(landing, step, validate=validate)
             days = bronze.days(among=step)
             log.info("%s to %s: %d days have data", step[0], step[-1], len(days))
             if days:
@@ -55,7 +52,7 @@ def backfill(
                 load_history(warehouse.history, silver, days)
                 warehouse.merge_fact(days)
             progress.record(map(compact, step))
-            renew_lock()
+            confirm_lock()
     return _report(lakehouse, period)
 
 

@@ -13,7 +13,6 @@ from watchmill.operators.checks import FAIL
 from watchmill.operators.frames import union_all
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
-from watchmill.plans.ingest import promote
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.silver_job import report_quality
 from watchmill.sources.landing_zone import LandingZone
@@ -27,11 +26,17 @@ def run_day(
     run_date: Day,
     calendar: DateRange | None = None,
     device_limit: int = DEVICE_LIMIT,
+    *,
+    validate: bool = False,
+    refresh_report: bool = False,
 ) -> DataFrame | None:
     """Process one day and return the data tests' results, or None if it has no data anywhere.
 
     A step that raises stops the later ones, and the next run for the date goes on from it, unless
     it has a newer upload or another limit. Failed data tests are results and undo nothing.
+
+    With `validate`, an upload that fails validation counts as absent. With `refresh_report`, the
+    day is also redone in the stored main report.
     """
     day = parse_day(run_date)
     bronze, silver, warehouse = lakehouse.bronze, lakehouse.silver, lakehouse.warehouse
@@ -40,8 +45,11 @@ def run_day(
         "history": lambda: load_history(warehouse.history, silver, day),
         "models": lambda: warehouse.build(calendar, merge_days=day),
     }
-    with lakehouse.lock() as renew_lock:
-        promote(landing, bronze, [day], only_with_events=True)
+    if refresh_report:
+        steps["report"] = lambda: lakehouse.reports.refresh_days(day)
+        steps["reported"] = lambda: lakehouse.mark_reported([day])
+    with lakehouse.lock() as confirm_lock:
+        lakehouse.admit(landing, [day], validate=validate)
         if not bronze.days(among=[day]):
             log.warning("skipping %s: it is neither in landing nor in bronze", day)
             return None
@@ -55,7 +63,7 @@ def run_day(
                 log.info("%s: %s", day, name)
                 step()
                 progress.record([name])
-                renew_lock()
+                confirm_lock()
         results = warehouse.test()
         progress.record(["tests"])
         return results

@@ -6,15 +6,17 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchmill.operators import events as flat
-from watchmill.operators import profiling
+from watchmill.operators import landing, profiling
 from watchmill.operators.audits import daily_volume
 from watchmill.operators.frames import tally
 from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.lake import write_table
+from watchmill.sources.landing_zone import LandingFolder, LandingZone
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +28,11 @@ def drop_incomplete(events: DataFrame) -> DataFrame:
     return flat.complete_rows(events)
 
 
-def profile(events: DataFrame, output: str) -> DataFrame:
-    """Write each report as a table under `output`, and return the headline figures."""
+def profile(events: DataFrame, output: str, counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Write each report as a table under `output`, and return the headline figures and `counts`.
+
+    The events are scanned a few times, each time by other columns, so pass columnar ones.
+    """
     parts = run_together(
         events.sparkSession,
         {
@@ -35,10 +40,38 @@ def profile(events: DataFrame, output: str) -> DataFrame:
             "durations": partial(_write_duration_reports, events, output),
         },
     )
-    headline = profiling.headline_metrics(parts["values"] | parts["durations"])
+    headline = profiling.headline_metrics(parts["values"] | parts["durations"], counts or {})
     return write_table(headline, output, "headline_metrics")
 
 
+def profile_parsed_once(events: DataFrame, output: str) -> DataFrame:
+    """`profile` for events that come from raw lines, which are first parsed into Parquet."""
+    with scratch.workspace(events.sparkSession, "parsed") as work:
+        return profile(scratch.materialize(events.drop("line_no"), "events", work.path), output)
+
+
+def profile_landing(zone: LandingZone, output: str) -> DataFrame:
+    """`profile` the latest upload of each daily file, before anything is promoted.
+
+    The text is read and parsed once. The figures also count the files, and the lines that hold no
+    event.
+    """
+    lines = landing.dated(landing.lines_of(zone.lines, zone.latest_uploads()))
+    # No report needs line numbers, which would cost a copy of a folder's text.
+    parsed = landing.parse_lines(lines.withColumn("line_no", F.lit(0))).drop("line_no")
+    with scratch.workspace(zone.spark, "parsed") as work:
+        parsed = scratch.materialize(parsed, "lines", work.path)
+        kinds = dict(tally(parsed, "kind").collect())
+        counts = dict(zip(("files_read", "files_ignored"), zone.count_names()))
+        counts |= {f"{kind}_lines": kinds.get(kind, 0) for kind in (landing.BLANK, landing.CORRUPT)}
+        return profile(parsed.where(F.col("kind") == landing.EVENT), output, counts)
+
+
+def profile_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """`profile_landing` for a plain folder of daily JSON-lines files, which stays unchanged."""
+    return profile_landing(LandingFolder(spark, folder), output)
+
+
 def _write_duration_reports(events: DataFrame, output: str) -> dict[str, DataFrame]:
     complete = flat.complete_rows(events)
     reports = {

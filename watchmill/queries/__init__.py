@@ -2,8 +2,8 @@
 
 `data_dir` is a folder as `sources.dataset.Dataset` describes it. A query starts from those inputs
 and changes none of them. What it stores goes into a fresh shared folder that lasts as long as the
-application; the jobs in `plans` and `streaming` do the same work in folders of your choice. Where
-those jobs have built a warehouse in `data_dir`, reports read its history instead of the raw events.
+application; the jobs in `plans` and `streaming` do the same work in folders of your choice. To
+report on the history that those jobs have stored, name the folder's `warehouse` as `data_dir`.
 
 Beside a query, NAME.sql states its result independently for DuckDB; see `specification`.
 """

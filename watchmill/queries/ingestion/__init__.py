@@ -10,6 +10,7 @@ from watchmill.days import Day
 from watchmill.operators import events, landing
 from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans import ingest, silver_job
+from watchmill.plans.lakehouse import Lakehouse
 from watchmill.queries import inputs
 from watchmill.sources import files, scratch
 from watchmill.sources.bronze import Bronze
@@ -59,6 +60,14 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bronze_calendar(bronze)
 
 
+def gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote only the uploads that pass validation; each one's decision and its day in bronze."""
+    data = Dataset(spark, data_dir)
+    lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lake"), data.events())
+    lakehouse.admit(data.landing(), validate=True)
+    return ingest.gate_report(lakehouse.decisions.read(), lakehouse.bronze)
+
+
 def flatten_last_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The raw events of the latest days that have any, as flat, dated rows."""
     return events.last_days(inputs.events(spark, data_dir), count).select(events.CONTENT_COLUMNS)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.days import Day
+from watchmill.days import DateRange, Day
 from watchmill.operators import makers, staging
 from watchmill.operators import silver as rules
 from watchmill.operators.events import complete_rows
+from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.plans.warehouse import Warehouse
 from watchmill.session import run_together
-from watchmill.sources import files, scratch
+from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 from watchmill.sources.lake import DatedFolders
 
@@ -31,12 +34,12 @@ def complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    history = Warehouse(spark, files.join(data_dir, "warehouse")).history
-    return history.read() if history.exists() else None
+    named = Dataset(spark, data_dir).warehouse
+    return Warehouse(spark, named).history.read() if named else None
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The viewing history if the folder holds a warehouse, or else the lake's events as silver."""
+    """The lake's events as silver, or the viewing history if `data_dir` names the warehouse."""
     stored = _stored_history(spark, data_dir)
     return rules.to_silver(events(spark, data_dir)) if stored is None else stored
 
@@ -91,6 +94,18 @@ def load(warehouse: Warehouse, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def built_lakehouse(
+    spark: SparkSession, data_dir: str, calendar: DateRange, *, with_reports: bool = False
+) -> Lakehouse:
+    """A fresh root above the lake's events, with a fully built warehouse."""
+    lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"), events(spark, data_dir))
+    builds = {"models": partial(load(lakehouse.warehouse, data_dir).build, calendar)}
+    if with_reports:
+        builds["reports"] = lakehouse.reports.refresh_days
+    run_together(spark, builds)
+    return lakehouse
+
+
 def history_and_batches(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DatedFolders]:
     """A `loaded_warehouse`, and the landing files written as silver days but not loaded yet."""
     batches = silver_folders(spark, scratch.new_folder(spark, "silver"))

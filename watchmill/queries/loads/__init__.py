@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.days import DateRange, Day, compact
-from watchmill.operators import silver, staging
+from watchmill.operators import checks, silver, staging
 from watchmill.plans import incremental
 from watchmill.plans.backfill import backfill
+from watchmill.plans.catch_up import catch_up, coverage_report
 from watchmill.plans.daily import run_day, run_report
 from watchmill.plans.lakehouse import Lakehouse
+from watchmill.plans.restate import restate
 from watchmill.plans.silver_job import silver_folders, write_silver
 from watchmill.queries import inputs
 from watchmill.queries.inputs import CALENDAR, Calendar
@@ -18,20 +22,40 @@ from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 
 def daily_run(
     spark: SparkSession, data_dir: str, run_date: Day = "2022-04-27", calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Take one date through all layers of a built warehouse; rows and failed tests per model."""
     data, period = Dataset(spark, data_dir), DateRange.of(*calendar)
-    lakehouse = Lakehouse(spark, scratch.new_folder(spark, "lakehouse"), data.events())
-    warehouse = inputs.load(lakehouse.warehouse, data_dir)
-    warehouse.build(period)
+    lakehouse = inputs.built_lakehouse(spark, data_dir, period)
+    warehouse = lakehouse.warehouse
     before = scratch.materialize(warehouse.summary(), "before")
     results = run_day(lakehouse, data.landing(), run_date, period)
     return run_report(before, warehouse.summary(), warehouse.test() if results is None else results)
 
 
+def catch_up_run(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Take all waiting days through a built warehouse; its main report beside fact and wide rows."""
+    period = DateRange.of(*calendar)
+    lakehouse = inputs.built_lakehouse(spark, data_dir, period, with_reports=True)
+    earlier_days = lakehouse.warehouse.history.days()
+    results = catch_up(lakehouse, Dataset(spark, data_dir).landing(), calendar=period)
+    log.info("the data tests %s", "passed" if checks.passed(results) else "failed")
+    return coverage_report(lakehouse, earlier_days)
+
+
+def restate_history(
+    spark: SparkSession, data_dir: str, device_limit: int = 4, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Apply another device limit to a built warehouse; the rows that each table loses and gains."""
+    period = DateRange.of(*calendar)
+    lakehouse = inputs.built_lakehouse(spark, data_dir, period, with_reports=True)
+    return restate(lakehouse, device_limit, period)
+
+
 def backfill_range(
     spark: SparkSession, data_dir: str, start: Day = CALENDAR[0], end: Day = CALENDAR[1]
 ) -> DataFrame:

@@ -91,7 +91,7 @@ def mac_prefix_histogram(
 ) -> DataFrame:
     """The commonest maker prefixes among the raw addresses."""
     prefixes = profiling.mac_prefix_histogram(inputs.complete(spark, data_dir), lengths, count)
-    return prefixes.drop("prefix_length")
+    return prefixes if len(set(lengths)) > 1 else prefixes.drop("prefix_length")
 
 
 def contract_device_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
