@@ -58,12 +58,13 @@ def test_the_search_misses_no_pair(spark):
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
         tiles = by_definition(item, text, 3)
         covered = sum(length for *_, length in tiles)
-        if 5 * covered >= 2 * len(item):
+        if 5 * covered >= 3 * len(item) or any(length >= 8 for *_, length in tiles):
             expected[doc_id, item_id] = (covered / len(item), sorted(tiles))
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
     benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
-    found = decontamination.find_overlaps(docs, benchmark, min_match=3, threshold=0.4).collect()
+    criteria = decontamination.Criteria(min_match=3, threshold=0.6, long_tile=8)
+    found = decontamination.find_overlaps(docs, benchmark, criteria).collect()
     assert len(found) == len(expected) > 30
     assert {row[:2]: (row.coverage, list(map(tuple, row.tiles))) for row in found} == expected
 
@@ -76,21 +77,23 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_are_not(spark):
     texts = {
         1: f"{filler} {reordered}",
         2: "“" + ",\n".join(item).upper() + "”",
-        3: " ".join(item[:15]),
+        3: " ".join(item[22:] + item[:7]),
         4: f"前{ideographs}後",
-        5: " ".join(item[:14]),
+        5: " ".join(item[25:] + item[:9]),
         6: " ".join(item[:8] * 9),
         7: re.sub(r"((\S+ ){4})", r"\1break ", " ".join(item)),
         8: "too short",
         9: "",
         10: None,
+        11: " ".join(item[5:15]),
     }
     docs = documents(spark, [*texts.items(), (3, texts[3]), (None, texts[2])])
     rows = [(1, " ".join(item))] * 2 + [(None, ideographs), (2, "too short"), (3, None), (4, "")]
     benchmark = frame(spark, rows, ITEMS)
-    flags = keyed(decontamination.flag_contaminated(docs, benchmark), "doc_id", "contaminated", "coverage")
-    caught = {1: (True, 1.0), 2: (True, 1.0), 3: (True, 0.5), 4: (True, 1.0), None: (True, 1.0)}
-    assert flags == dict.fromkeys(texts, (False, None)) | caught
+    flags = decontamination.flag_contaminated(docs, benchmark)
+    caught = {1: 1.0, 2: 1.0, 3: 0.5, 4: 1.0, 11: 1 / 3, None: 1.0}
+    expected = {doc_id: (doc_id in caught, caught.get(doc_id)) for doc_id in [*texts, None]}
+    assert keyed(flags, "doc_id", "contaminated", "coverage") == expected
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [5, 6, 7, 8, 9, 10])
 

@@ -2,7 +2,8 @@
 
 Tiling (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993)
 marks the longest run of words that a document and an item share, then the longest among the words
-left, and so on. The share of the item's words under such tiles is its coverage.
+left, and so on. The share of the item's words under such tiles is its coverage. A document is
+contaminated if that reaches a threshold, or if one tile alone is too long to be chance.
 
 Every tile consists of seeds: shared runs of the least length. One pass reduces each document to an
 excerpt, the words under seeds that a Bloom filter of the benchmark admits. Only excerpts are
@@ -12,6 +13,7 @@ shuffled, joined with the items' seeds and tiled, so neither side has to fit in
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,9 +27,6 @@ from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_st
 from watchmill.llm.text import id_and_text
 from watchmill.sources import scratch
 
-MIN_MATCH = 5
-THRESHOLD = 0.5
-
 _TEXT_BYTES_AT_ONCE = 1 << 19
 
 # The filter has 64-bit cells, so this bounds its broadcast at 32 MB. Beyond some ten million seeds
@@ -48,6 +47,23 @@ _OVERLAPS = """
 """
 
 
+@dataclass(frozen=True)
+class Criteria:
+    """The fewest words of a tile, the coverage that contaminates, and the tile that does so alone."""
+
+    min_match: int = 5
+    threshold: float = 0.5
+    long_tile: int | None = 10
+
+    def __post_init__(self) -> None:
+        longest = self.long_tile or self.min_match
+        if not (1 <= self.min_match <= longest and 0 < self.threshold <= 1):
+            raise ValueError("1 <= min_match <= long_tile and 0 < threshold <= 1 must hold")
+
+
+CRITERIA = Criteria()
+
+
 class _KarpRabin:
     """Polynomial hashes of any runs of a sequence, each in constant time."""
 
@@ -134,15 +150,16 @@ def _excerpts(batches: Batches, seed_filter: Broadcast, min_match: int) -> Batch
 
 
 def _telling_seeds(
-    item_seeds: DataFrame, doc_seeds: DataFrame, min_match: int, store: Store
+    item_seeds: DataFrame, doc_seeds: DataFrame, criteria: Criteria, store: Store
 ) -> DataFrame:
-    """For each item, seeds of which any document that covers `needed` words must share one.
+    """For each item, seeds of which every document that it contaminates must share one.
 
-    Such a document covers a word beyond the item's needed - 1 commonest. Leaving those out keeps a
-    stock phrase from pairing every item that has it with every document that has it.
+    A document that covers `needed` words covers one beyond the item's needed - 1 commonest, and a
+    long tile holds the rarest of its seeds. Leaving out the others keeps a stock phrase from pairing
+    every item that has it with every document that has it.
     """
     found = item_seeds.join(store(doc_seeds.groupBy("seed").count()), "seed")
-    under_seed = F.explode(F.sequence("start", F.col("start") + min_match - 1))
+    under_seed = F.explode(F.sequence("start", F.col("start") + criteria.min_match - 1))
     words = (
         found.withColumn("word", under_seed)
         .groupBy("item", "needed", "word")
@@ -151,12 +168,16 @@ def _telling_seeds(
     commonest_first = Window.partitionBy("item").orderBy(F.desc("documents"), "word")
     ranked = words.withColumn("rank", F.row_number().over(commonest_first))
     telling = ranked.where("rank >= needed").select("item", F.explode("seeds").alias("seed"))
+    if criteria.long_tile:
+        further = criteria.long_tile - criteria.min_match
+        tile = Window.partitionBy("item").orderBy("start").rangeBetween(0, further)
+        rarest = F.min(F.struct("count", "seed")).over(tile).seed
+        in_tiles = found.select("item", F.when(F.count("*").over(tile) > further, rarest))
+        telling = telling.union(in_tiles).where("seed IS NOT NULL")
     return store(telling.distinct())
 
 
-def greedy_tiles(
-    item: np.ndarray, text: np.ndarray, min_match: int
-) -> list[tuple[int, int, int]]:
+def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """The tiles (item start, text start, length) of two uint64 sequences, longest first.
 
     Among equally long matches the earlier in the item wins, then the earlier in the text. The
@@ -198,8 +219,8 @@ def greedy_tiles(
     return tiles
 
 
-def _tile_pairs(batches: Batches, min_match: int) -> Batches:
-    """Coverage and tiles of those pairs of excerpt and item that cover the needed words."""
+def _tile_pairs(batches: Batches, criteria: Criteria) -> Batches:
+    """Coverage and tiles of those pairs of excerpt and item that meet the criteria."""
     for batch in batches:
         tilings = []
         for lists in zip(batch["item_words"], batch["words"], batch["positions"]):
@@ -207,9 +228,11 @@ def _tile_pairs(batches: Batches, min_match: int) -> Batches:
             # A filler that matches nothing stands for the words that the excerpt skips.
             gaps = np.flatnonzero(np.diff(positions) > 1) + 1
             words, positions = np.insert(words, gaps, 0), np.insert(positions, gaps, -1)
-            tiles = greedy_tiles(item.view(np.uint64), words.view(np.uint64), min_match)
+            tiles = greedy_tiles(item.view(np.uint64), words.view(np.uint64), criteria.min_match)
             tilings.append(sorted((own, positions[other], length) for own, other, length in tiles))
-        covered = np.array([sum(length for *_, length in tiles) for tiles in tilings])
+        lengths = [[0, *(length for *_, length in tiles)] for tiles in tilings]
+        covered, longest = (np.array(list(map(measure, lengths))) for measure in (sum, max))
+        has_long_tile = longest >= (criteria.long_tile or np.inf)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -217,28 +240,27 @@ def _tile_pairs(batches: Batches, min_match: int) -> Batches:
                 "coverage": covered / batch["item_words"].value_lengths().to_numpy(),
                 "tiles": pa.array(tilings, pa.list_(_TILE)),
             }
-        ).filter(covered >= batch["needed"].to_numpy())
+        ).filter(has_long_tile | (covered >= batch["needed"].to_numpy()))
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, threshold: float = THRESHOLD
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = CRITERIA
 ) -> DataFrame:
-    """Each pair of a document and an item (item_id, text) whose coverage reaches the threshold.
+    """Each pair of a document and an item (item_id, text) that meets the criteria.
 
     Returns doc_id, item_id, coverage and the tiles, whose places count words from 0. Case and
     punctuation are ignored. Texts of fewer than `min_match` words, null ones among them, match
     nothing. Repeated rows count once, and null ids are reported as they are.
     """
-    if min_match < 1 or not 0 < threshold <= 1:
-        raise ValueError("min_match must be positive, and the threshold above 0 and at most 1")
-    spark = docs.sparkSession
+    spark, min_match = docs.sparkSession, criteria.min_match
     with stored_steps(spark, "tiling") as store:
         items = map_batches(
             benchmark.select(F.col("item_id").cast("long"), "text").distinct(),
             partial(_hash_items, min_match=min_match),
             "item_id long, item_words array<long>, seeds array<long>",
         )
-        needed = F.ceil(F.size("item_words") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
+        share = F.lit(criteria.threshold).cast("decimal(10, 9)")
+        needed = F.ceil(F.size("item_words") * share).cast("int")
         items = items.withColumns({"item": F.xxhash64("item_id", "item_words"), "needed": needed})
         items = store(items.dropDuplicates(["item"]))
         item_seeds = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
@@ -254,18 +276,18 @@ def find_overlaps(
         excerpts = store(excerpts.dropDuplicates(excerpt).withColumn("excerpt", F.struct(*excerpt)))
         doc_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
 
-        telling = _telling_seeds(item_seeds, doc_seeds, min_match, store)
+        telling = _telling_seeds(item_seeds, doc_seeds, criteria, store)
         pairs = doc_seeds.join(telling, "seed").select("excerpt", "item").distinct()
         pairs = pairs.join(excerpts.drop("seeds"), "excerpt").join(items.drop("seeds"), "item")
-        overlaps = map_batches(pairs, partial(_tile_pairs, min_match=min_match), _OVERLAPS)
+        overlaps = map_batches(pairs, partial(_tile_pairs, criteria=criteria), _OVERLAPS)
         return scratch.materialize(overlaps, "overlaps")
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, threshold: float = THRESHOLD
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = CRITERIA
 ) -> DataFrame:
     """For each distinct doc_id: `contaminated`, and the best covered item of `find_overlaps`."""
-    overlaps = find_overlaps(docs, benchmark, min_match, threshold)
+    overlaps = find_overlaps(docs, benchmark, criteria)
     best = F.max(F.struct("coverage", "item_id", "tiles")).alias("best")
     found = overlaps.groupBy(F.col("doc_id").alias("found_id")).agg(best)
     return (
@@ -277,8 +299,8 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, threshold: float = THRESHOLD
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = CRITERIA
 ) -> DataFrame:
     """The rows, with all their columns, whose id `flag_contaminated` does not flag."""
-    found = find_overlaps(docs, benchmark, min_match, threshold)
+    found = find_overlaps(docs, benchmark, criteria)
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")

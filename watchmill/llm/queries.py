@@ -87,7 +87,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half of a benchmark item or more, in any order, and where."""
+    """Whether each document holds half of a benchmark item in any order, or ten words in a row."""
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
 
