@@ -12,6 +12,7 @@ bucket after a few levels, however many near copies there are, and loses no link
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +78,12 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     Each free bit gets a non-zero vector of radius + 1 bits. Mask v takes the bits whose vector has
     an odd product with v. Any `radius` vectors leave a non-zero v orthogonal to them all.
     """
-    vectors = 2 ** (radius + 1) - 1
+    # With the unit vectors first, every mask gains a bit if more than `radius` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [bit for bit in range(64) if not fixed >> bit & 1]
     masks = []
-    for v in range(1, vectors + 1):
-        taken = [bit for at, bit in enumerate(free) if (at % vectors + 1 & v).bit_count() % 2]
+    for v in vectors:
+        taken = [bit for bit, vector in zip(free, cycle(vectors)) if (vector & v).bit_count() % 2]
         mask = fixed | sum(1 << bit for bit in taken)
         masks.append((mask + 2**63) % 2**64 - 2**63)
     return masks
@@ -91,25 +93,20 @@ def _links(prints: DataFrame, radius: int, bucket_limit: int, store: Store) -> D
     """Edges (a, b) that connect exactly the fingerprints which chains of close pairs connect."""
     crowded, parents, found = prints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while parents:
-        families = {parent: covering_masks(radius, parent) for parent in parents}
-        # A mask that cannot be refined leaves so few free bits that its buckets are bounded anyway.
-        tables = [
-            (parent, mask, mask in covering_masks(radius, mask))
-            for parent, masks in families.items()
-            for mask in set(masks)
-        ]
-        names = ["parent", "mask", "final"]
-        tables = prints.sparkSession.createDataFrame(pa.table(list(zip(*tables)), names=names))
-        entries = (
-            crowded.select("fingerprint", F.col("mask").alias("parent"))
-            .join(tables, "parent")
-            .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        families = ", ".join(
+            f"{parent}L, array({', '.join(f'{mask}L' for mask in covering_masks(radius, parent))})"
+            for parent in parents
         )
+        entries = crowded.selectExpr(
+            "fingerprint",
+            "mask AS parent",
+            f"explode(array_distinct(map({families})[mask])) AS mask",
+        ).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         bucket = ["parent", "mask", "key"]
         sizes = store(entries.groupBy(*bucket).count().where("count > 1"))
         entries = store(entries.join(sizes, bucket))
 
-        fits = F.col("final") | (F.col("count") <= bucket_limit)
+        fits = F.col("count") <= max(bucket_limit, 2**radius)
         members = entries.where(fits).groupBy(*bucket).agg(F.collect_list("fingerprint"))
         compare = partial(_link_members, radius=radius)
         found.append(map_batches(members.drop(*bucket), compare, "a long, b long"))
