@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take the documents through all stages, keeping their results under `output` if it is given."""
+    """Take the documents through all stages, keeping their results under `output` if given."""
     folder = output or scratch.new_folder(spark, "corpus")
     docs = queries.table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):

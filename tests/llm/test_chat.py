@@ -41,11 +41,12 @@ def by_plain_loop(turns: list[tuple[str, str]], budget: int, history: int, segme
 def test_windows_equal_a_plain_loop(cluster):
     chance, conversations = random.Random(16), {0: [("system", "alone")]}
     for conv_id in range(1, 40):
-        roles = chance.choices(["user", "assistant", "system"], [5, 5, 1], k=chance.choice([2, 9, 150]))
+        length = chance.choice([2, 9, 150])
+        roles = chance.choices(["user", "assistant", "system"], [5, 5, 1], k=length)
         roles[0] = chance.choice(["system", "user"])
         sizes = chance.choices([0, 1, 3, 8, 90], [4, 8, 8, 4, 1], k=len(roles))
         conversations[conv_id] = [(r, " ".join(prose(chance, n))) for r, n in zip(roles, sizes)]
-    rows = [(k, 7 * at, *turn) for k, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(k, 7 * n, *one) for k, turns in conversations.items() for n, one in enumerate(turns)]
     chance.shuffle(rows)
 
     expected = {}

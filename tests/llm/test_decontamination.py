@@ -100,4 +100,5 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_are_not(spark):
 
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
 def test_an_empty_side_gives_no_overlap(spark, docs, items):
-    assert decontamination.find_overlaps(documents(spark, docs), frame(spark, items, ITEMS)).isEmpty()
+    benchmark = frame(spark, items, ITEMS)
+    assert decontamination.find_overlaps(documents(spark, docs), benchmark).isEmpty()

@@ -38,7 +38,8 @@ def test_an_unreliable_bit_counts_for_less():
 
 def test_made_up_languages_are_told_apart_by_whole_texts(spark, tmp_path):
     chance = random.Random(14)
-    alphabets = {f"l{n}": "".join(chance.sample("abcdefghijklmnopqrstuvwxyzäéñж", 9)) for n in range(8)}
+    letters = "abcdefghijklmnopqrstuvwxyzäéñж"
+    alphabets = {f"l{n}": "".join(chance.sample(letters, 9)) for n in range(8)}
 
     def text(language: str, count: int) -> str:
         return " ".join(prose(chance, count, alphabets[language]))

@@ -41,7 +41,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, options):
     vocabulary = prose(chance, 400)
     models = [chance.sample(vocabulary, size) for size in [1, 2, 4, 5, 9, 10, 15, 20, 40, 300] * 2]
     rows = [
-        (doc_id, "\n".join(varied(chance, line, vocabulary, 4) for line in chance.sample(models, 5)))
+        (doc_id, "\n".join(varied(chance, one, vocabulary, 4) for one in chance.sample(models, 5)))
         for doc_id in chance.sample(range(-500, 500), 160)
     ]
     found = deduplicate_lines(documents(spark, rows), float(threshold), "gone", **options).collect()

@@ -45,7 +45,8 @@ def test_some_mask_avoids_every_set_of_differing_bits(radius):
 
 def test_fingerprints_of_odd_texts(spark):
     long_text = " ".join(prose(random.Random(5), 20_000))
-    texts = [None, "", " \t", "one", "One two", "ÉA b\xa0c\x0bd", "a b c d", "x x x x x", long_text]
+    texts = [None, "", " \t", "one", "One two", "ÉA b\xa0c\x0bd", "a b c d", "x x x x x"]
+    texts.append(long_text)
     found = keyed(simhash.fingerprints(documents(spark, enumerate(texts))), "doc_id", "fingerprint")
     assert found == {doc_id: signed(fingerprint(text)) for doc_id, text in enumerate(texts)}
 
@@ -63,7 +64,7 @@ def test_groups_are_exact_however_often_buckets_are_split(spark, bucket_limit):
     cloud = [flipped(centre, chance.randint(0, 6)) for _ in range(300)]
     dense = [flipped(0, chance.randint(0, 5), among=9) for _ in range(100)]
     prints = dict(zip(chance.sample(range(10_000), 551), chain + cloud + dense))
-    rows = frame(spark, [(k, signed(v)) for k, v in prints.items()], "doc_id long, fingerprint long")
+    rows = frame(spark, zip(prints, map(signed, prints.values())), "doc_id long, fingerprint long")
     found = simhash.group_fingerprints(rows, bucket_limit=bucket_limit)
     assert keyed(found, "doc_id", "component_id") == groups_of(prints, 3)
 

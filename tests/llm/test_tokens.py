@@ -37,7 +37,8 @@ def plain() -> Tokenizer:
 def test_the_encoder_gives_the_ids_of_the_library(monkeypatch, name, special_as_text):
     monkeypatch.setattr(tokenizer, "_REMEMBERED_PIECES", 50)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, library = tokenizer.Encoder(definition, special_as_text), Tokenizer.from_str(definition)
+    encoder = tokenizer.Encoder(definition, special_as_text)
+    library = Tokenizer.from_str(definition)
     library.encode_special_tokens = special_as_text
 
     @settings(max_examples=200, deadline=None, database=None)
@@ -90,7 +91,8 @@ def test_documents_come_back_from_their_files_in_order(cluster, plain, tmp_path)
     expected = list(zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), ids))
     found = folder.read().select("doc_id", "start", "ids").collect()
     assert sorted(map(tuple, found), key=lambda row: row[1]) == expected
-    assert folder.read(folder.index().where("doc_id = -1"), as_bytes=True).first().ids == b"\2\0\0\0"
+    one_document = folder.index().where("doc_id = -1")
+    assert folder.read(one_document, as_bytes=True).first().ids == b"\2\0\0\0"
 
     shards = [ShardReader(f"file:{path}") for path in sorted(tmp_path.glob("*/*.tokens"))]
     assert {shard.bits for shard in shards} == {16}
@@ -128,7 +130,8 @@ def test_documents_are_counted_across_blocks_and_files(cluster, tmp_path, id_typ
 
     lengths += [tail] if tail else []
     starts = accumulate((length + 1 for length in lengths), initial=0)
-    expected = [(at, start, n, start < len(stream)) for at, (n, start) in enumerate(zip(lengths, starts))]
+    places = enumerate(zip(starts, lengths))
+    expected = [(number, start, n, start < len(stream)) for number, (start, n) in places]
     found = count_tokens(cluster, str(tmp_path), separator, id_type, block_tokens=7)
     assert sorted(map(tuple, found.collect())) == expected
 

@@ -145,7 +145,7 @@ def _write_shards(
 ) -> Batches:
     """Encode a task's documents into shards of its own, and say where each document lies."""
     block_ids, shard_ids = sizes
-    bits = max(vocabulary.size - 1, end_id, 1).bit_length()
+    bits = max(vocabulary.encoder().largest_id, end_id, 1).bit_length()
     encoded = vocabulary.encode_batches(batches, end_id)
     for number, first in enumerate(encoded):
         name = f"part-{TaskContext.get().partitionId():07}-{number:05}-{uuid.uuid4().hex}.tokens"
@@ -202,7 +202,8 @@ class TokenFolder:
         if files.exists(self.spark, self._index):
             raise FileExistsError(self._index)
         files.make_folder(self.spark, self.folder)
-        ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        ranged = id_and_text(docs).repartitionByRange("doc_id")
+        ordered = ranged.sortWithinPartitions("doc_id", "text")
         write = partial(
             _write_shards,
             folder=self.folder,

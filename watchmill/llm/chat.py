@@ -49,7 +49,7 @@ def _control_pattern(gap: str) -> str:
 
 
 def escape(text: Column) -> Column:
-    """Put one more backslash after the first character of each control string; touch nothing else."""
+    """Put one more backslash after the first character of each control string, and no others."""
     return F.regexp_replace(text, _control_pattern(""), r"$1\\")
 
 
@@ -150,7 +150,8 @@ def _loss_spans(turns: Column) -> Column:
         span = F.struct(start.alias("start"), F.length(turn.text).alias("length"))
         is_target = turn.new & (turn.role == ASSISTANT)
         spans = F.when(is_target, F.array_append(state.spans, span)).otherwise(state.spans)
-        return F.struct((start + F.length(turn.text) + len(END)).alias("offset"), spans.alias("spans"))
+        end = start + F.length(turn.text) + len(END)
+        return F.struct(end.alias("offset"), spans.alias("spans"))
 
     kind = "struct<offset: int, spans: array<struct<start: int, length: int>>>"
     return F.aggregate(turns, F.struct(F.lit(0), F.array()).cast(kind), add).spans
@@ -163,7 +164,7 @@ def format_conversations(
     count_tokens: Callable[[Column], Column] = estimate_tokens,
     segment_tokens: int = SEGMENT_TOKENS,
 ) -> DataFrame:
-    """The windows of the rows (conv_id, turn, role, text), each with up to `history` repeated tokens.
+    """The windows of the rows (conv_id, turn, role, text), repeating up to `history` tokens.
 
     A window has conv_id; first_turn, the number of turns before its first new one; n_repeated, the
     turns at its start that an earlier window had; n_tokens; over_budget; text; and loss_spans,

@@ -49,7 +49,7 @@ _OVERLAPS = """
 
 @dataclass(frozen=True)
 class Criteria:
-    """The fewest words of a tile, the coverage that contaminates, and the tile that does so alone."""
+    """The fewest words of a tile, the coverage that contaminates, and a tile that does so alone."""
 
     min_match: int = 5
     threshold: float = 0.5
@@ -155,8 +155,8 @@ def _telling_seeds(
     """For each item, seeds of which every document that it contaminates must share one.
 
     A document that covers `needed` words covers one beyond the item's needed - 1 commonest, and a
-    long tile holds the rarest of its seeds. Leaving out the others keeps a stock phrase from pairing
-    every item that has it with every document that has it.
+    long tile holds the rarest of its seeds. Leaving out the others keeps a stock phrase from
+    pairing every item that has it with every document that has it.
     """
     found = item_seeds.join(store(doc_seeds.groupBy("seed").count()), "seed")
     under_seed = F.explode(F.sequence("start", F.col("start") + criteria.min_match - 1))

@@ -188,7 +188,9 @@ def judge_urls(
     host, path = host_and_path(F.col("url"))
     labels = outcomes.select(host, F.col("good").cast("boolean"))
     seen = labels.unionByName(pages.select(host), allowMissingColumns=True)
-    hosts = seen.groupBy("host").agg(F.count("good").alias("pages"), F.count_if("good").alias("good"))
+    hosts = seen.groupBy("host").agg(
+        F.count("good").alias("pages"), F.count_if("good").alias("good")
+    )
     with stored_steps(pages.sparkSession, "reputation") as store:
         hosts = store(_with_lineage(hosts, long_suffixes))
         # The beta distribution with the posterior's mean and variance.

@@ -48,7 +48,8 @@ def codebook(languages: int) -> np.ndarray:
     if languages <= 6:
         splits = np.arange(1, 2 ** max(languages - 1, 0))
         return 2.0 * (splits >> np.arange(languages)[:, None] & 1) - 1
-    halves = np.resize([1.0, -1.0], languages)[:, None].repeat(math.ceil(10 * np.log2(languages)), 1)
+    bits = math.ceil(10 * math.log2(languages))
+    halves = np.resize([1.0, -1.0], languages)[:, None].repeat(bits, axis=1)
     codes = (np.random.default_rng(seed).permuted(halves, axis=0) for seed in range(100))
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
@@ -206,7 +207,9 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
         return LanguageModel(languages, codes, _reliability(sample, codes, weights), weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_gap: float = MIN_GAP) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_gap: float = MIN_GAP
+) -> DataFrame:
     """For each row, from its whole text alone: doc_id, lang_pred, score and `ambiguous`.
 
     The score is the language's probability, and a text is ambiguous if the runner-up is less than

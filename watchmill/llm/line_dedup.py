@@ -225,9 +225,9 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is really similar."""
-    sets = F.struct(_word_set(F.col("line")).alias("a"), _word_set(F.col("earlier_line")).alias("b"))
+    sets = F.struct(_word_set(F.col("line")).alias("a"), _word_set(F.col("earlier")).alias("b"))
     return (
-        pairs.join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+        pairs.join(lines.toDF(*_EARLIER, "earlier"), _EARLIER)
         .join(lines, _LINE)
         .select(*_LINE, F.inline(F.array(sets)))
         .where(_similar(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), threshold))

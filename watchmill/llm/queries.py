@@ -66,7 +66,7 @@ def _visible_text(html: Column) -> Column:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """For each page with content: its url, and as `good` whether its text passes the quality rules."""
+    """For each page with content: its url, and whether its text is `good` by the quality rules."""
     texts = spread(pages.where("html IS NOT NULL").select("url", "html")).select(
         "url", F.explode(F.array(_visible_text(F.col("html")))).alias("text")
     )
@@ -102,7 +102,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is held out of the learning, to judge it by."""
     docs = table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    predicted = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    model = language_id.fit_languages(docs.where(~held_out))
+    predicted = language_id.identify_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
 
 

@@ -22,16 +22,18 @@ from watchmill.operators.skew import number_rows
 BLOCK_TOKENS = 1 << 22
 
 _BLOCKS_PER_TASK = 64
+_SCANNED = "start long, ends array<long>, open_ended boolean"
 
 
 def _find_separators(blocks: Batches, separator: int, id_type: np.dtype, total: int) -> Batches:
     """For each block, the positions in the whole stream at which documents end."""
+    width = id_type.itemsize
     for batch in blocks:
         for block in batch.to_pylist():
             system, path = file_system(block["path"])
             with system.open_input_file(path) as file:
-                width = id_type.itemsize
-                ids = np.frombuffer(file.read_at(block["size"] * width, block["at"] * width), id_type)
+                content = file.read_at(block["size"] * width, block["at"] * width)
+            ids = np.frombuffer(content, id_type)
             ends = np.flatnonzero(ids == separator) + block["start"] + 1
             open_ended = block["start"] + len(ids) == total and ids[-1] != separator
             ends = np.append(ends, total) if open_ended else ends
@@ -81,7 +83,7 @@ def count_tokens(
     )
     search = partial(_find_separators, separator=separator, id_type=np.dtype(id_type), total=total)
     with stored_steps(spark, "separators") as store:
-        found = store(map_batches(blocks, search, "start long, ends array<long>, open_ended boolean"))
+        found = store(map_batches(blocks, search, _SCANNED))
         stitched = number_rows(
             found,
             ["start"],

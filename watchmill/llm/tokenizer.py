@@ -54,16 +54,18 @@ class Vocabulary:
     """
 
     def __init__(self, spark: SparkSession, path: str, special_as_text: bool = True) -> None:
-        definition = Path(path).read_text(encoding="utf-8")
-        self.size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
         self._special_as_text = special_as_text
 
+    def encoder(self) -> Encoder:
+        """The loaded tokenizer, for use inside a task."""
+        return _encoder(self._definition.value, self._special_as_text)
+
     def encode_batches(
         self, batches: Batches, end_id: int | None = None
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """In a task: small batches, each with the ids of its texts end to end and their bounds."""
-        encoder = _encoder(self._definition.value, self._special_as_text)
+        encoder = self.encoder()
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"])
             if end_id is not None:
@@ -98,6 +100,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         self._token_bytes = _token_bytes(json.loads(definition))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = "|".join(re.escape(token.content) for token in added)
