@@ -94,7 +94,8 @@ def test_rare_valid_lines_are_read_as_they_are_spelled(spark):
         '{"_id":"a","_score":1.5,"~end":1}': (None, None),
         '{"_id":"a","~end":{"x":[1.0]}}': (None, None),
         '{"_id":"a","_source":{"TotalDuration":' + digits + ',"AppName":"VOD"}}': ("VOD", None),
-        '{"_score":0.' + digits + ',"_id":"a","_source":{"AppName":' + digits + "}}": (digits, None),
+        '{"_score":0.' + digits + ',"_id":"a"}': (None, None),
+        '{"_id":"a","_source":{"AppName":' + digits + "}}": (digits, None),
         '{"_id":"a","_source":{"Total\\u0044uration":1e3}}': (None, None),
         '{"_id":"a","_source":{"Total\\u0044uration":12345678.5}}': (None, 12345678),
     }

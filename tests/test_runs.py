@@ -86,7 +86,7 @@ def test_a_daily_run_writes_less_than_twice_its_batch_into_the_fact(spark, large
     assert {path.parent.name for path in new_files} == {"date_key=20220427"}
 
 
-def test_a_daily_run_can_turn_a_faulty_upload_away_and_refresh_the_report(spark, lakehouse, landing):
+def test_a_daily_run_can_reject_a_faulty_upload_and_refresh_the_report(spark, lakehouse, landing):
     lakehouse.warehouse.seeds.store(*lookups(spark))
     run_day(lakehouse, landing, april(2), validate=True, refresh_report=True)
 

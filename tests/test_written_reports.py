@@ -59,7 +59,7 @@ def test_prefixes_of_several_lengths_are_ranked_apart(spark, tmp_path):
     folder = write_inputs(tmp_path, bronze_events=events)
     found = profiling.mac_prefix_histogram(spark, folder, lengths=(2, 6))
     ranked = found.select("prefix_length", "rank_no", "prefix", "row_count")
-    assert sorted(bag(ranked).elements()) == [(2, 1, "AA", 3), (6, 1, "AA0000", 2), (6, 2, "AA1111", 1)]
+    assert sorted(ranked.collect()) == [(2, 1, "AA", 3), (6, 1, "AA0000", 2), (6, 2, "AA1111", 1)]
 
 
 def test_the_maker_lookup_is_sorted_csv_that_any_reader_understands(spark, odd_folder, tmp_path):

@@ -38,7 +38,7 @@ def daily_run(
 
 
 def catch_up_run(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Take all waiting days through a built warehouse; its main report beside fact and wide rows."""
+    """Load all waiting days into a built warehouse; its main report beside fact and wide rows."""
     period = DateRange.of(*calendar)
     lakehouse = inputs.built_lakehouse(spark, data_dir, period, with_reports=True)
     earlier_days = lakehouse.warehouse.history.days()
