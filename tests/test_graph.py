@@ -63,10 +63,10 @@ def test_each_node_finds_its_nearest_and_then_smallest_source(small_batches, edg
     assert keyed(found, "node", "hops", "source") == search(sources)
 
 
-def test_a_long_chain_takes_a_round_per_block_and_not_per_hop(spark, monkeypatch):
-    search_block, rounds = graph._search_block, []
-    monkeypatch.setattr(graph, "_search_block", lambda: rounds.append(1) or search_block())
+def test_a_long_chain_takes_a_sweep_per_block_and_not_per_hop(spark, monkeypatch):
+    search_block, sweeps = graph._search_block, []
+    monkeypatch.setattr(graph, "_search_block", lambda: sweeps.append(1) or search_block())
     edges = frame(spark, "a string, b string", [(f"{n}", f"{n + 1}") for n in range(10_000)])
     found = nearest_sources(edges, frame(spark, "node string", [("0",)]), edges_per_task=5000)
     assert keyed(found, "node", "hops") == {f"{n}": n for n in range(10_001)}
-    assert len(rounds) < 30
+    assert len(sweeps) < 30

@@ -13,6 +13,9 @@ from watchmill.days import DateRange
 
 ROW_COUNT = "row_count"
 
+# Less than this is read by one task faster than Spark can set up a shuffle.
+_TINY_BYTES = 4 << 20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimiser knows to be empty."""
@@ -41,6 +44,17 @@ def gather(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.hint("rebalance", day_column)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are read from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
+
+
+def unsplit_if_tiny(stored: DataFrame) -> DataFrame:
+    """The same rows, as one partition if their files are tiny: reports then need no shuffle."""
+    return stored.coalesce(1) if source_bytes(stored) < _TINY_BYTES else stored
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -112,8 +112,8 @@ def nearest_sources(
 
     Of equally near sources the smallest wins. The edges are lined up by the parts that contracting
     the graph gives, which puts neighbours close together, and cut into blocks of equal size. Each
-    round searches all blocks to their end and passes the improved nodes on to the other blocks that
-    have them. So a path costs a round for each block that it crosses, not for each hop.
+    sweep searches all blocks to their end and passes the improved nodes on to the other blocks that
+    have them. So a path costs a sweep for each block that it crosses, not for each hop.
     """
     with scratch.workspace(edges.sparkSession, "search") as work:
         serial = count()
@@ -142,7 +142,7 @@ def nearest_sources(
 
 
 def _search_block() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The task side of a round, on a block's edges and seeds; a closure like `_claim_nodes`."""
+    """The task side of a sweep, on a block's edges and seeds; a closure like `_claim_nodes`."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         edges, seeds = rows[rows["node"].isna()], rows[rows["node"].notna()]

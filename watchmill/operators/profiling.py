@@ -17,7 +17,15 @@ from watchmill.functions.dates import to_batch_date
 from watchmill.functions.numbers import mean, percent, total
 from watchmill.functions.sketches import distinct_sketch
 from watchmill.operators.events import CONTENT_COLUMNS, PAYLOAD_FIELDS
-from watchmill.operators.frames import ROW_COUNT, as_rows, tally, top, union_all, weight
+from watchmill.operators.frames import (
+    ROW_COUNT,
+    as_rows,
+    tally,
+    top,
+    union_all,
+    unsplit_if_tiny,
+    weight,
+)
 
 METADATA_COLUMNS = ["_index", "_score"]
 
@@ -362,7 +370,7 @@ def headline_metrics(reports: Mapping[str, DataFrame], counts: Mapping[str, int]
         "contract_near_unique": diversity > NEAR_UNIQUE_RATIO,
         **{name: F.lit(count) for name, count in counts.items()},
     }
-    return parts.select(
+    return unsplit_if_tiny(parts).select(
         as_rows(
             {"metric": name, "metric_value": value.cast("double")}
             for name, value in metrics.items()

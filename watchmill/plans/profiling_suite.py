@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchmill.operators import events as flat
 from watchmill.operators import landing, profiling
 from watchmill.operators.audits import daily_volume
-from watchmill.operators.frames import tally
+from watchmill.operators.frames import tally, unsplit_if_tiny
 from watchmill.session import run_together
 from watchmill.sources import scratch
 from watchmill.sources.lake import write_table
@@ -94,11 +94,11 @@ def _write_value_reports(events: DataFrame, output: str) -> dict[str, DataFrame]
         "texts": tally(events, *flat.TEXT_COLUMNS, flat.is_complete().alias("complete")),
     }
     with scratch.workspace(events.sparkSession, "profile") as work:
-        census, texts = scratch.materialize_all(tallies, work.path).values()
+        census, texts = map(unsplit_if_tiny, scratch.materialize_all(tallies, work.path).values())
         complete = flat.trimmed(texts.where("complete"))
 
         def census_with(*columns: str) -> DataFrame:
-            return census.unionByName(profiling.take_census(texts, columns))
+            return unsplit_if_tiny(census.unionByName(profiling.take_census(texts, columns)))
 
         reports = {
             "column_profile": profiling.column_profile(census_with(*flat.TEXT_COLUMNS)),

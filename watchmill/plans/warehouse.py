@@ -16,7 +16,13 @@ from watchmill.errors import UsageError
 from watchmill.functions.numbers import total
 from watchmill.operators import audits, staging, star
 from watchmill.operators.checks import run_checks
-from watchmill.operators.frames import as_rows, distinct_days, empty_frame, union_all
+from watchmill.operators.frames import (
+    as_rows,
+    distinct_days,
+    empty_frame,
+    union_all,
+    unsplit_if_tiny,
+)
 from watchmill.plans.data_tests import WAREHOUSE_TESTS
 from watchmill.plans.incremental import fact_table, merge_fact
 from watchmill.plans.seeds import Seeds
@@ -131,18 +137,27 @@ class Warehouse:
             raise UsageError(f"the seeds of {self.folder} must be stored before a build")
         lookups = self.seeds.segments(), self.seeds.oui_lookup()
         staging.publish_views(self.history.read())
-        enrich = partial(
-            self.derived["enriched_views"].update,
-            {day: f"{version} {seeds}" for day, version in self.history.versions().items()},
-            lambda days: staging.enrich(self.clean_events(days), *lookups),
-        )
-        updated = run_together(self.spark, {"enriched": enrich, "members": self._update_members})
-        dimensions = star.dimensions(updated["members"], *lookups, calendar)
-        writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
-        merging = merge_days is not None and self.fact.exists()
-        writes["fact_views"] = partial(self.merge_fact, merge_days) if merging else self.build_fact
-        stored = run_together(self.spark, writes)
-        return {name: stored[name] for name in dimensions}
+
+        def enrich() -> None:
+            self.derived["enriched_views"].update(
+                {day: f"{version} {seeds}" for day, version in self.history.versions().items()},
+                lambda days: staging.enrich(self.clean_events(days), *lookups),
+            )
+
+        def store_dimensions() -> dict[str, DataFrame]:
+            dimensions = star.dimensions(self._update_members(), *lookups, calendar)
+            writes = {name: partial(self.store, name, rows) for name, rows in dimensions.items()}
+            return run_together(self.spark, writes)
+
+        def enrich_and_build_fact() -> None:
+            enrich()
+            self.build_fact()
+
+        if merge_days is not None and self.fact.exists():
+            jobs = {"enriched": enrich, "fact": partial(self.merge_fact, merge_days)}
+        else:
+            jobs = {"fact": enrich_and_build_fact}
+        return run_together(self.spark, jobs | {"dimensions": store_dimensions})["dimensions"]
 
     def build_fact(self) -> None:
         """Build the fact in full from the enriched table, which also drops its stale rows."""
@@ -224,7 +239,7 @@ class Warehouse:
 
         self._members.update({month: str(days) for month, days in versions.items()}, members_of)
         schema = ", ".join(f"{name} string" for name in natural)
-        return self.spark.read.schema(schema).parquet(self._members.folder)
+        return unsplit_if_tiny(self.spark.read.schema(schema).parquet(self._members.folder))
 
     def _wide_table_versions(
         self, calendar: DateRange, dimensions: Mapping[str, DataFrame]
