@@ -19,6 +19,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import watchmill
+from watchmill.operators.frames import source_bytes
 from watchmill.session import set_defaults
 from watchmill.sources import files, scratch
 
@@ -28,7 +29,6 @@ Store = Callable[[DataFrame], DataFrame]
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -40,8 +40,7 @@ def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function that keeps a frame in the shared folder until the end of the `with` block.
 
     A stored step survives lost executors, so its shuffle files are freed as soon as it is written.
-    Within the block, Spark also splits a skewed join where that costs it a further shuffle, and
-    hashes rather than sorts a side whose partitions it has measured and found small.
+    Within the block, Spark also splits a skewed join where that costs it a further shuffle.
     """
     changed, serial = set_defaults(spark, _STEP_SETTINGS), count()
     try:
@@ -75,18 +74,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that the rows are read from, as far as Spark knows it."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return max(tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split, so that all cores get some of its texts."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    too_few = estimated_bytes(rows) < split and 0 < len(rows.inputFiles()) < cores
+    too_few = source_bytes(rows) < split and 0 < len(rows.inputFiles()) < cores
     return rows.repartition(cores) if too_few else rows
 
 

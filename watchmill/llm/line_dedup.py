@@ -22,13 +22,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.llm.cluster import Store, estimated_bytes, spread, stored_steps
+from watchmill.llm.cluster import Store, spread, stored_steps
 from watchmill.llm.text import bind, has_word, id_and_text, lines_of, spaced
-from watchmill.operators.frames import union_all
+from watchmill.operators.frames import source_bytes, union_all
 from watchmill.sources import scratch
 
 THRESHOLD = 0.8
-CROWD = 64
+CROWD = 32
 
 # The table of word frequencies grows with the input, between these numbers of bits.
 _RARITY_BITS = (12, 22)
@@ -67,7 +67,7 @@ def _place() -> Column:
 
 
 def _word_set(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(spaced(line, unless="\n"), " ")), "")
+    return F.array_remove(F.array_distinct(F.split(spaced(line), " ")), "")
 
 
 def _frequency_levels(docs: DataFrame) -> list[int]:
@@ -77,7 +77,7 @@ def _frequency_levels(docs: DataFrame) -> list[int]:
     twice. Any order gives the same result; a word that shares its bucket only seems less rare.
     """
     fewest, most = _RARITY_BITS
-    buckets = 1 << min(max((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), fewest), most)
+    buckets = 1 << min(max((source_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), fewest), most)
     words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
     counts = (
         docs.select(F.explode(words).alias("word"))
@@ -196,12 +196,14 @@ def _candidates(
         & (of("b", order) < of("a", order))
     )
     lines = of("a", _LINE), of("b", _LINE)
+    # A merge join has a token's rows side by side in memory, which a hash table has not.
     return (
         probes.alias("a")
-        .join(index.alias("b"), condition)
-        .select(F.greatest(*lines).alias("later"), F.least(*lines).alias("earlier"))
-        .select("later.*", "earlier.*")
-        .toDF(*_LINE, *_EARLIER)
+        .join(index.alias("b").hint("merge"), condition)
+        .select(F.greatest(*lines), F.least(*lines), a + b)
+        .toDF("later", "earlier", "sizes")
+        .select("later.*", "earlier.*", "sizes")
+        .toDF(*_LINE, *_EARLIER, "sizes")
         .distinct()
     )
 
@@ -225,12 +227,13 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of each pair that is really similar."""
-    sets = F.struct(_word_set(F.col("line")).alias("a"), _word_set(F.col("earlier")).alias("b"))
+    both = F.explode(F.array(F.concat_ws(" ", "line", "earlier"))).alias("both")
+    shared = F.col("sizes") - F.size(_word_set(F.col("both")))
     return (
         pairs.join(lines.toDF(*_EARLIER, "earlier"), _EARLIER)
         .join(lines, _LINE)
-        .select(*_LINE, F.inline(F.array(sets)))
-        .where(_similar(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), threshold))
+        .select(*_LINE, "sizes", both)
+        .where(_similar(shared, F.col("sizes"), threshold))
         .select(*_LINE)
         .distinct()
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from watchmill.llm.arrays import slices
 from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_steps
-from watchmill.llm.text import id_and_text, words_of
+from watchmill.llm.text import bind, id_and_text, words_of
 from watchmill.operators.frames import union_all
 from watchmill.operators.graph import connected_components
 from watchmill.sources import scratch
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         F.col("text"),
     )
     split = spread(id_and_text(docs)).select(
-        "doc_id", F.xxhash64("text").alias("content"), words_of(lowered).alias("words")
+        "doc_id", F.xxhash64("text").alias("content"), bind(lowered, words_of).alias("words")
     )
     starts = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     names = [f"word{step}" for step in range(shingle_words)]

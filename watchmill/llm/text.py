@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +23,24 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def spaced(text: Column, unless: str = "") -> Column:
-    """The text with a space for all ASCII white space, `unless` it is named; empty for null."""
+def spaced(text: Column) -> Column:
+    """The text with a space for each other character of ASCII white space; empty for null."""
     text = F.coalesce(text, F.lit(""))
-    for character in sorted(set(CONTROL_SPACES) - set(unless)):
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
+    has_rare_space = reduce(or_, (text.contains(one) for one in CONTROL_SPACES if one != "\n"))
+    return F.when(has_rare_space, F.regexp_replace(text, f"[{CONTROL_SPACES}]", " ")).otherwise(
+        F.when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" "))).otherwise(text)
+    )
 
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    # Plain replacements and a split on one character are faster than a regular expression.
+    # Java splits on one plain character several times faster than on a regular expression.
     return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def lines_of(text: Column) -> Column:
     """The parts between line feeds; one empty line for null."""
-    return F.split(F.coalesce(text, F.lit("")), r"\n")
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def has_word(text: Column) -> Column:

@@ -48,7 +48,7 @@ _WIDE_SPACE_LAST_BUT_ONE = _byte_class(b"\x80\x81\x9a\xa0\xc2")
 
 
 class Vocabulary:
-    """A tokenizer file, read on the driver and sent to the executors.
+    """A local tokenizer file, which is read once and sent to the executors.
 
     With `special_as_text`, a special token's string inside a text is encoded as ordinary text.
     """
