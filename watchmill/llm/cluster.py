@@ -29,6 +29,8 @@ Store = Callable[[DataFrame], DataFrame]
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Steps that a loop repeats then share their compiled classes.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()

@@ -28,7 +28,7 @@ from watchmill.operators.frames import source_bytes, union_all
 from watchmill.sources import scratch
 
 THRESHOLD = 0.8
-CROWD = 32
+CROWD = 128
 
 # The table of word frequencies grows with the input, between these numbers of bits.
 _RARITY_BITS = (12, 22)
