@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -63,7 +63,7 @@ def stated(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _in_order(rows: list) -> list[tuple]:
-    plain = [tuple(v.timestamp() if isinstance(v, datetime) else v for v in row) for row in rows]
+    plain = [tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in r) for r in rows]
     return sorted(plain, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
 
 

@@ -20,7 +20,7 @@ _RESPELLED = r'(?<!"_score":)\s*+(?:-0|-?[0-9]++[.eE])'
 _NUMBER_THAT_SPARK_CHANGES = rf"[:,\[](?:{_RESPELLED}|\s*+[-+.0-9eE]{{200}})"
 _KEY_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|([0-9])[0-9]*+'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]{{0,18}}+)|null"
+_PLAIN_VALUE = rf"{_PLAIN_STRING}|0|-?[1-9][0-9]{{0,18}}+|null"
 
 
 def _object_of(value: str) -> str:
@@ -31,13 +31,17 @@ def _object_of(value: str) -> str:
 _PLAIN_RECORD = _object_of(f"{_PLAIN_VALUE}|{_object_of(_PLAIN_VALUE)}")
 
 
-def is_json_object(line: Column) -> Column:
-    """Whether the line is exactly one complete JSON object.
+def is_plain_record(line: Column) -> Column:
+    """Whether the line is two levels of unescaped strings and integers, as nearly all lines are.
 
-    Nearly every line is two levels of unescaped strings and integers. A pattern recognises those
-    several times faster than the JSON parser, which decides on the rest.
+    A pattern recognises those several times faster than the JSON parser.
     """
-    return F.when(matches(line, _PLAIN_RECORD), True).otherwise(_parses_as_one_object(line))
+    return matches(line, _PLAIN_RECORD)
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether the line is exactly one complete JSON object."""
+    return F.when(is_plain_record(line), True).otherwise(_parses_as_one_object(line))
 
 
 def _parses_as_one_object(line: Column) -> Column:
@@ -57,6 +61,11 @@ def _parses_as_one_object(line: Column) -> Column:
     return F.exists(F.array(items), is_object_and_marker).eqNullSafe(True)
 
 
+def parse_plain_event(line: Column) -> Column:
+    """`parse_event` for a line with no number that Spark would respell, such as a plain record."""
+    return F.from_json(line, schemas.LANDING_EVENT, _STRICT)
+
+
 def parse_event(line: Column) -> Column:
     """A line holding an object, as a struct of `schemas.LANDING_EVENT`.
 
@@ -73,12 +82,10 @@ def parse_event(line: Column) -> Column:
             return F.regexp_replace(value, marked_number, F.lit("$1"))
         return F.struct(*(unmarked(value[f.name], f.dataType).alias(f.name) for f in kind))
 
-    def parsed(text: Column) -> Column:
-        return F.from_json(text, schemas.LANDING_EVENT, _STRICT)
-
     fields = StructType.fromDDL(schemas.LANDING_EVENT)
-    as_spelled = F.transform(F.array(parsed(marked)), lambda record: unmarked(record, fields))[0]
-    return F.when(line.rlike(_NUMBER_THAT_SPARK_CHANGES), as_spelled).otherwise(parsed(line))
+    as_spelled = F.transform(F.array(parse_plain_event(marked)), lambda row: unmarked(row, fields))
+    needs_marks = line.rlike(_NUMBER_THAT_SPARK_CHANGES)
+    return F.when(needs_marks, as_spelled[0]).otherwise(parse_plain_event(line))
 
 
 def whole_seconds(text: Column) -> Column:

@@ -81,10 +81,13 @@ def parse_events(dated_lines: DataFrame) -> DataFrame:
 
 def parse_lines(dated_lines: DataFrame) -> DataFrame:
     """A flat event for every line, with its `kind`. Blank and corrupt lines have no values."""
-    text, kind = F.col("line_text"), F.col("kind")
-    kinds = F.when(json_text.is_json_object(text), EVENT).when(is_missing(text), BLANK)
-    judged = dated_lines.withColumn("kind", kinds.otherwise(CORRUPT))
-    return _typed_events(judged, F.when(kind == EVENT, json_text.parse_event(text)), "kind")
+    text, plain = F.col("line_text"), F.col("plain")
+    kinds = F.when(plain | json_text.is_json_object(text), EVENT).when(is_missing(text), BLANK)
+    judged = dated_lines.withColumn("plain", json_text.is_plain_record(text))
+    record = F.when(plain, json_text.parse_plain_event(text)).when(
+        F.col("kind") == EVENT, json_text.parse_event(text)
+    )
+    return _typed_events(judged.withColumn("kind", kinds.otherwise(CORRUPT)), record, "kind")
 
 
 def _typed_events(lines: DataFrame, record: Column, *carried: str) -> DataFrame:
