@@ -72,7 +72,8 @@ def test_odd_rows_have_the_documented_results(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("shared_words", [8, 20])
+def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch, shared_words):
     verified, pairs = line_dedup._verified, []
 
     def counting(candidates, *rest):
@@ -80,7 +81,7 @@ def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
         return verified(candidates, *rest)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    template = " ".join(prose(random.Random(2), 20))
+    template = " ".join(prose(random.Random(2), shared_words))
     docs = documents(spark, [(number, f"{template} {number}") for number in range(2000)])
     left = deduplicate_lines(docs).where("text != ''").collect()
     assert [row.doc_id for row in left] == [0]

@@ -136,7 +136,14 @@ def _first_occurrences(docs: DataFrame, levels: list[int], threshold: Fraction)
     )
 
 
-def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, DataFrame]:
+def _leads(threshold: Fraction) -> Column:
+    """Whether a posting lies in the shorter prefix that is enough for the smaller of two lines."""
+    return _similar(F.col("size") - F.col("rank"), 2 * F.col("size"), threshold)
+
+
+def _postings(
+    firsts: DataFrame, threshold: Fraction, crowd: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """A row per prefix token: those of ordinary tokens, and those of crowded ones with a `wave`.
 
     Near copies share runs of rare tokens and other lines do not. So a token is crowded if `crowd`
@@ -144,13 +151,15 @@ def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, D
     """
     sampled = firsts.where(F.pmod(F.hash(*_LINE), _CROWD_SAMPLING) == 0)
     following = F.slice("prefix", 2, F.size("prefix")).alias("next")
+    runs = F.posexplode(F.arrays_zip(F.col("prefix").alias("token"), following))
     crowds = store(
-        sampled.select(F.inline(F.arrays_zip(F.col("prefix").alias("token"), following)))
-        .where("next IS NOT NULL")
+        sampled.select("size", runs.alias("rank", "run"))
+        .where(F.isnotnull("run.next") | _leads(threshold))
+        .select("run.*")
         .groupBy("token", "next")
         .agg((F.count("*") * _CROWD_SAMPLING).alias("lines"))
         .where(F.col("lines") >= crowd)
-        .select(F.explode(F.array("token", "next")).alias("token"), "lines")
+        .select(F.explode(F.array_compact(F.array("token", "next"))).alias("token"), "lines")
         .groupBy("token")
         .agg(F.max("lines").alias("lines"))
     )
@@ -162,14 +171,25 @@ def _postings(firsts: DataFrame, crowd: int, store: Store) -> tuple[DataFrame, D
 
 
 def _ordinary_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates among all postings. Of the smaller line, a shorter prefix is enough."""
+    """The candidates among all postings, each found from its larger line."""
     dealt = postings.repartition("token")
-    leads = _similar(F.col("size") - F.col("rank"), 2 * F.col("size"), threshold)
     # Unlike a filter, a generator stays behind the shuffle, so both sides can share that one.
-    index = dealt.select("*", F.explode(F.when(leads, F.array(F.lit(0)))))
+    index = dealt.select("*", F.explode(F.when(_leads(threshold), F.array(F.lit(0)))))
     return _candidates(dealt, index, ["size", *_LINE], threshold)
 
 
+def _wave_candidates(unsettled: DataFrame, wave: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of unsettled lines among the earlier lines of a wave.
+
+    One of two postings must lead. Those that do not look under an odd key, where only leading ones
+    are listed, so lines that merely share a template never meet.
+    """
+    even, odd, leads = 2 * F.col("token"), 2 * F.col("token") + 1, _leads(threshold)
+    probes = unsettled.withColumn("token", F.when(leads, even).otherwise(odd))
+    index = wave.withColumn("token", F.explode(F.array_compact(F.array(even, F.when(leads, odd)))))
+    return _candidates(probes, index, _LINE, threshold)
+
+
 def _candidates(
     probes: DataFrame, index: DataFrame, order: list[str], threshold: Fraction
 ) -> DataFrame:
@@ -244,7 +264,7 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     docs = spread(id_and_text(docs).where("doc_id IS NOT NULL")).select("*", _version())
     with stored_steps(docs.sparkSession, "lines") as store:
         firsts = store(_first_occurrences(docs, _frequency_levels(docs), threshold))
-        ordinary, crowded = _postings(firsts, crowd, store)
+        ordinary, crowded = _postings(firsts, threshold, crowd, store)
         pairs = store(_ordinary_candidates(ordinary, threshold))
         wanted = pairs.select(_LINE).union(pairs.select(_EARLIER)).union(crowded.select(_LINE))
         lines = store(_fetch_lines(docs, wanted))
@@ -254,8 +274,8 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
         if waves:
             lines = store(lines.join(crowded, _LINE, "left_semi"))
         for wave in waves:
-            probes = crowded.join(union_all(settled), _LINE, "left_anti")
-            pairs = _candidates(probes, crowded.where(F.col("wave") == wave), _LINE, threshold)
+            unsettled = crowded.join(union_all(settled), _LINE, "left_anti")
+            pairs = _wave_candidates(unsettled, crowded.where(F.col("wave") == wave), threshold)
             settled.append(store(_verified(pairs, lines, threshold)))
         kept = firsts.select(_LINE).join(union_all(settled), _LINE, "left_anti")
         return scratch.materialize(kept, "kept_lines")
