@@ -207,16 +207,20 @@ class DayTable(_CommittedTable):
     def _list_moved_rows(
         self, rows: DataFrame, days: set[str], number: int, current: dict[str, str]
     ) -> dict[str, str]:
-        """Extend the list of removed rows by those of `days` whose key comes on another day."""
+        """Extend the list of removed rows by those of `days` whose key comes on another day.
+
+        Only the stored keys' hashes are shuffled. A false match lists a row that is not there.
+        """
         if not (days := days & current.keys()):
             return {}
         day = F.col(self.day_column)
         versions = F.create_map(*(F.lit(text) for each in days for text in (each, current[each])))
-        new_places = rows.select(F.col(self.key).alias("_key"), day.alias("_day"))
-        elsewhere = (F.col(self.key) == F.col("_key")) & (day != F.col("_day"))
+        hashed = F.xxhash64(self.key).alias("_hash")
         moved = (
             self.read(days)
-            .join(new_places, elsewhere, "left_semi")
+            .select(day, hashed)
+            .join(rows.select(self.key, hashed, day.alias("_new_day")), "_hash")
+            .where(day != F.col("_new_day"))
             .select(day, self.key, versions[F.lpad(day.cast("string"), 8, "0")].alias("version"))
         )
         with scratch.workspace(self.spark, "moved") as work:
