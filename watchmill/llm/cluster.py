@@ -26,6 +26,9 @@ from watchmill.sources import files, scratch
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
+# As a hash table, so many ids take less than 100 MB.
+BROADCAST_IDS = 1_000_000
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -85,6 +88,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if too_few else rows
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """The rows whose doc_id is not among the `unwanted`, where null is an id like any other.
+
+    Up to `limit` distinct ids are broadcast, so that no text moves. With more, the texts are
+    shuffled to their ids, but not sorted.
+    """
+    ids = scratch.materialize(unwanted.select("doc_id").distinct(), "unwanted")
+    ids = ids.hint("broadcast" if ids.count() <= limit else "shuffle_hash")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, for use inside tasks."""
     if uri.startswith("file:"):

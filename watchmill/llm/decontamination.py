@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.llm.arrays import as_lists, code_points, folding_table, text_slices
-from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_steps
+from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_steps, without_ids
 from watchmill.llm.text import id_and_text
 from watchmill.sources import scratch
 
@@ -302,5 +302,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = CRITERIA
 ) -> DataFrame:
     """The rows, with all their columns, whose id `flag_contaminated` does not flag."""
-    found = find_overlaps(docs, benchmark, criteria)
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    return without_ids(docs, find_overlaps(docs, benchmark, criteria))

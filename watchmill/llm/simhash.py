@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.arrays import slices
-from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_steps
+from watchmill.llm.cluster import Batches, Store, map_batches, spread, stored_steps, without_ids
 from watchmill.llm.text import bind, id_and_text, words_of
 from watchmill.operators.frames import union_all
 from watchmill.operators.graph import connected_components
@@ -184,6 +184,4 @@ def drop_near_duplicates(
     """
     groups = group_near_duplicates(docs, shingle_words, radius)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    copies = groups.groupBy("doc_id").agg(leads).where("NOT leads").select("doc_id")
-    copies = scratch.materialize(copies, "copies")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without_ids(docs, groups.groupBy("doc_id").agg(leads).where("NOT leads"))
