@@ -1,12 +1,13 @@
-"""Dropping documents by id, with few ids and with many."""
+"""The bounds on what is broadcast and on what a Python worker gets at once."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import values
 from tests.llm.samples import documents, frame
-from watchmill.llm.cluster import without_ids
+from watchmill.llm.cluster import map_batches, without_ids
 
 
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
@@ -15,3 +16,13 @@ def test_ids_are_broadcast_only_up_to_the_limit_and_drop_the_same_rows(cluster,
     kept = without_ids(docs, frame(cluster, zip([2, 2, None, 9]), "doc_id long"), limit)
     assert join in kept._jdf.queryExecution().executedPlan().toString()
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [1, 3, 3])
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"texts": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(300, numPartitions=1).selectExpr("lpad(id, 100000, ' ') AS text")
+    sizes = values(map_batches(texts, measure, "texts long"), "texts")
+    assert sum(sizes) == 300
+    assert max(sizes) < 50

@@ -36,6 +36,9 @@ _STEP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Both the JVM and the Python worker hold a few copies of a batch, all of them outside the heap.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
@@ -74,7 +77,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function that uses this package."""
+    """`mapInArrow` for a function that uses this package.
+
+    A session without a limit of its own on the bytes of an Arrow batch gets a small one. It keeps
+    that limit, because the rows are computed only later.
+    """
+    set_defaults(rows.sparkSession, _BATCH_SETTINGS)
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 

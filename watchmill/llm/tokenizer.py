@@ -30,7 +30,8 @@ from watchmill.llm.text import id_and_text
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-_REMEMBERED_PIECES = 700_000
+# These take about 45 MB in each worker.
+_REMEMBERED_PIECES = 280_000
 _LONGEST_REMEMBERED_PIECE = 40
 _PIECES_AT_ONCE = 256
 
