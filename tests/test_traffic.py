@@ -38,3 +38,12 @@ def test_restating_keeps_no_digests_of_tables_that_stay_readable(lakehouse):
     assert writes[0].rows < 6 * len(EVENTS) + 365
     figures = keyed(changes, "model_name", "rows_before", "rows_removed")
     assert figures["viewing_history"] == figures["one_big_table"] == (len(EVENTS), 0)
+
+
+def test_the_history_is_stored_densely_and_by_contract(lakehouse):
+    stored = list(Path(lakehouse.warehouse.history.folder).rglob("part-*.parquet"))
+    assert stored
+    for file in map(pq.ParquetFile, stored):
+        contracts = file.read(["contract_id"]).column(0).to_pylist()
+        assert contracts == sorted(contracts)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"

@@ -66,7 +66,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.history = DayTable(spark, self.path_of(HISTORY), schemas.SILVER, "batch_date")
+        self.history = DayTable(
+            spark, self.path_of(HISTORY), schemas.SILVER, "batch_date", order=schemas.SILVER_ORDER
+        )
         self.fact = fact_table(spark, self.path_of("fact_views"))
         self.day_tables = {HISTORY: self.history, "fact_views": self.fact}
         self.derived = {

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,13 @@ def _new_load(number: int) -> str:
 
 
 class _CommittedTable(ABC):
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, order: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self._schema = schema
+        self._order = order
         self._commits = files.join(folder, "_commits")
 
     @cached_property
@@ -72,8 +75,10 @@ class _CommittedTable(ABC):
 
     def _write_load(self, rows: DataFrame, number: int, *partition_by: str) -> str:
         load = _new_load(number)
+        if self._order:
+            rows = rows.sortWithinPartitions(*partition_by, *self._order)
         writer = rows.select(self._empty.columns).write.partitionBy(*partition_by)
-        writer.parquet(files.join(self.folder, load))
+        writer.parquet(files.join(self.folder, load), compression=files.PARQUET_CODEC)
         return load
 
 
@@ -105,9 +110,15 @@ class DayTable(_CommittedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, day_column: str, key: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        day_column: str,
+        key: str | None = None,
+        order: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, order)
         self.day_column = day_column
         self.key = key
         # A load folder never changes, so its list of files can be kept.
@@ -229,7 +240,7 @@ class DayTable(_CommittedTable):
                 return {}
             part = files.join(_new_load(number), _REMOVED)
             listed = self._removals(current).unionByName(moved).hint("rebalance")
-            listed.write.parquet(files.join(self.folder, part))
+            listed.write.parquet(files.join(self.folder, part), compression=files.PARQUET_CODEC)
         return {_REMOVED: part}
 
     def _scan(self, *paths: str) -> DataFrame:
