@@ -47,3 +47,20 @@ def test_the_history_is_stored_densely_and_by_contract(lakehouse):
         contracts = file.read(["contract_id"]).column(0).to_pylist()
         assert contracts == sorted(contracts)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_packing_halves_a_key_and_loses_no_text(spark):
+    texts = ["61" * 16, "a" * 16, " " + "a" * 15, "a" * 15, "AB" * 16, "ab" * 16, "ab" * 17]
+    texts += ["", " ", None, "é" * 8, "g" * 32, "ab" * 16 + "\n"]
+    rows = frame(spark, "key string", [(text,) for text in texts])
+    packed = keys.pack_keys(rows, "key")
+    assert bag(keys.unpack_keys(packed, "key")) == bag(rows)
+    assert packed.first().key == b"a" * 16
+
+
+def test_stale_fact_rows_are_sought_by_packed_keys(lakehouse, monkeypatch):
+    sought = []
+    monkeypatch.setattr(warehouse_plan, "distinct_days", lambda rows, _: sought.append(rows) or [])
+    for _ in range(2):
+        lakehouse.warehouse.merge_fact(april(1))
+    assert types_of("fact_view_key", shuffles(*sought)) == {"binary"}

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.formats import matches
+
 # The stand-in for null and the separator that keys in existing SQL warehouses are hashed with.
 NULL_PLACEHOLDER = "_dbt_utils_surrogate_key_null_"
 SEPARATOR = "-"
 
+_KEY_BYTES = 16
+
 
 def surrogate_key(*columns: str) -> Column:
     """The hex MD5 of the columns' values; never null.
@@ -17,3 +21,36 @@ def surrogate_key(*columns: str) -> Column:
     """
     texts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PLACEHOLDER)) for name in columns]
     return F.md5(F.concat_ws(SEPARATOR, *texts))
+
+
+def packed(text: Column) -> Column:
+    """Any text as bytes to shuffle or join on, of which a surrogate key takes 16 instead of 32.
+
+    Shuffle compression cannot shorten hex digits. Other texts of 16 bytes or more get a further
+    byte, so different texts always stay different.
+    """
+    return (
+        F.when(F.octet_length(text) < _KEY_BYTES, text.cast("binary"))
+        .when(matches(text, f"[0-9a-f]{{{2 * _KEY_BYTES}}}"), F.unhex(text))
+        .otherwise(F.concat(F.lit(" "), text).cast("binary"))
+    )
+
+
+def unpacked(value: Column) -> Column:
+    """The text that was `packed`."""
+    size = F.octet_length(value)
+    return (
+        F.when(size < _KEY_BYTES, value.cast("string"))
+        .when(size == _KEY_BYTES, F.lower(F.hex(value)))
+        .otherwise(F.substr(value, F.lit(2)).cast("string"))
+    )
+
+
+def pack_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with those columns `packed`."""
+    return rows.withColumns({key: packed(F.col(key)) for key in keys})
+
+
+def unpack_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Undo `pack_keys`."""
+    return rows.withColumns({key: unpacked(F.col(key)) for key in keys})

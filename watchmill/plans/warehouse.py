@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from watchmill import schemas
 from watchmill.days import DateRange, Day, compact, parse_days
 from watchmill.errors import UsageError
+from watchmill.functions.keys import pack_keys
 from watchmill.functions.numbers import total
 from watchmill.operators import audits, staging, star
 from watchmill.operators.checks import run_checks
@@ -173,8 +174,9 @@ class Warehouse:
         merge_fact(self.fact, self.clean_events(days))
         with_stale_rows = set()
         if refilled:
-            loaded = star.fact_views(self.clean_events(refilled))
-            stale = self.fact.read(refilled).join(loaded, ["date_key", self.fact.key], "left_anti")
+            loaded = pack_keys(star.fact_views(self.clean_events(refilled)), self.fact.key)
+            stored = pack_keys(self.fact.read(refilled), self.fact.key)
+            stale = stored.join(loaded, ["date_key", self.fact.key], "left_anti")
             with_stale_rows = {f"{day:08}" for day in distinct_days(stale, "date_key")}
         versions = self.history.versions()
         intact = {day: versions[day] for day in (versions.keys() & days) - with_stale_rows}
