@@ -64,3 +64,12 @@ def test_stale_fact_rows_are_sought_by_packed_keys(lakehouse, monkeypatch):
     for _ in range(2):
         lakehouse.warehouse.merge_fact(april(1))
     assert types_of("fact_view_key", shuffles(*sought)) == {"binary"}
+
+
+def test_the_lookup_fact_shuffles_nothing_that_follows_from_a_row(lakehouse):
+    with writes_to("/lookup_fact/") as writes:
+        fact = lakehouse.reports.refresh("lookup_fact")
+    planned = writes[0].shuffles
+    assert not types_of("fact_key", planned) | types_of("total_duration_minutes", planned)
+    assert types_of("contract_key", planned) == {"binary"}
+    assert fact.where("contract_key = md5('HN0')").count() == 6

@@ -19,8 +19,8 @@ NO_COUNTRY = "Unknown"
 NO_REGION = "Unknown"
 
 # Whole seconds never make half a hundredth of a minute, so the cheap rint cannot meet a tie.
-_MINUTES = "rint(total_duration_seconds * 100D / 60) / 100 AS total_duration_minutes"
-_EVENT = ("event_id", "contract_id", "device_mac", "app_name", "total_duration_seconds")
+MINUTES = "rint(total_duration_seconds * 100D / 60) / 100 AS total_duration_minutes"
+EVENT_COLUMNS = ("event_id", "contract_id", "device_mac", "app_name", "total_duration_seconds")
 _DATE_PARTS = (
     "substr(batch_date, 1, 4) AS view_year",
     "substr(batch_date, 5, 2) AS view_month",
@@ -48,11 +48,18 @@ class View:
 VIEWS = {
     "staging_all": View(
         "viewing_history",
-        (*_EVENT, "batch_date", _MINUTES, *_DATE_PARTS, "is_fraudulent", "fraud_reasons"),
+        (*EVENT_COLUMNS, "batch_date", MINUTES, *_DATE_PARTS, "is_fraudulent", "fraud_reasons"),
     ),
     "staging_valid": View(
         "staging_all",
-        (*_EVENT, "total_duration_minutes", "batch_date", "view_year", "view_month", "view_day"),
+        (
+            *EVENT_COLUMNS,
+            "total_duration_minutes",
+            "batch_date",
+            "view_year",
+            "view_month",
+            "view_day",
+        ),
         "NOT is_fraudulent",
     ),
     "staging_fraud": View("staging_all", ("*",), "is_fraudulent"),
@@ -71,7 +78,7 @@ def publish_views(history: DataFrame) -> dict[str, DataFrame]:
 
 def stage_clean(clean: DataFrame) -> DataFrame:
     """The rows of staging_valid, straight from events that are known to be clean."""
-    return clean.selectExpr(*_EVENT, _MINUTES, "batch_date", *_DATE_PARTS)
+    return clean.selectExpr(*EVENT_COLUMNS, MINUTES, "batch_date", *_DATE_PARTS)
 
 
 def with_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from watchmill.days import DateRange
 from watchmill.functions.dates import date_key
-from watchmill.functions.keys import surrogate_key
+from watchmill.functions.keys import pack_keys, surrogate_key, unpack_keys
 from watchmill.operators.frames import date_spine, gather, union_all
-from watchmill.operators.staging import with_maker, with_segment
+from watchmill.operators.staging import MINUTES, with_maker, with_segment
 
 # Attributes that no source provides yet.
 CUSTOMER_SEGMENT = "Standard"
@@ -24,6 +24,7 @@ DIMENSION_OF_KEY = {
     "date_key": "dim_date",
 }
 NATURAL_KEYS = {"app_key": "app_name", "device_key": "device_mac", "contract_key": "contract_id"}
+_BY_JOIN_ORDER = ("contract_key", "device_key", "app_key")
 
 
 def members(clean: DataFrame, key: str) -> DataFrame:
@@ -117,21 +118,27 @@ def last_day_of_each_event(valid: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def fact_by_lookup(valid: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def fact_by_lookup(
+    valid: DataFrame, dimensions: Mapping[str, DataFrame], day_count: int | None = None
+) -> DataFrame:
     """Fact rows (`schemas.FACT_BY_LOOKUP`) whose keys are looked up; null where there is none.
 
-    `dimensions` holds the dimension of each key in `NATURAL_KEYS`.
+    `dimensions` holds the dimension of each key in `NATURAL_KEYS`. The rows come out ready to be
+    written by day; see `gather` for `day_count`. What follows from a row is added behind all
+    shuffles, and the two dimensions that grow are joined first.
     """
     keyed = valid
-    for key, natural in NATURAL_KEYS.items():
-        keyed = keyed.join(dimensions[key].select(key, natural), natural, "left")
-    return keyed.select(
+    for key in _BY_JOIN_ORDER:
+        natural = NATURAL_KEYS[key]
+        keyed = keyed.join(pack_keys(dimensions[key].select(key, natural), key), natural, "left")
+    slim = keyed.select("event_id", "total_duration_seconds", "batch_date", *NATURAL_KEYS)
+    return unpack_keys(gather(slim, "batch_date", day_count), *NATURAL_KEYS).select(
         surrogate_key("event_id").alias("fact_key"),
         "event_id",
         *NATURAL_KEYS,
         F.col("batch_date").alias("date_key"),
         "total_duration_seconds",
-        "total_duration_minutes",
+        F.expr(MINUTES),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from watchmill import schemas
 from watchmill.days import Day, compact, parse_days
-from watchmill.operators import audience, star, usage
+from watchmill.operators import audience, staging, star, usage
+from watchmill.operators.frames import distinct_days, gather
 from watchmill.sources import scratch
 from watchmill.sources.lake import DatedFolders
 from watchmill.sources.tables import DayTable, SnapshotTable
@@ -83,8 +84,9 @@ def append_new_days(fact: DayTable, valid: DataFrame) -> None:
         valid = valid.where(F.col("batch_date") > loaded[-1])
     dimensions = {key: star.members(valid, key) for key in star.NATURAL_KEYS}
     with scratch.workspace(fact.spark, "append") as work:
-        stored = scratch.materialize_all(dimensions, work.path)
-        fact.replace_days(star.fact_by_lookup(valid, stored))
+        stored = scratch.materialize_all(dimensions, work.path, dense=True)
+        day_count = len(distinct_days(valid, "batch_date"))
+        fact.replace_days(star.fact_by_lookup(valid, stored, day_count), gathered=True)
 
 
 def upsert_devices(devices: SnapshotTable, clean: DataFrame, oui_lookup: DataFrame) -> DataFrame:
