@@ -73,3 +73,10 @@ def test_the_lookup_fact_shuffles_nothing_that_follows_from_a_row(lakehouse):
     assert not types_of("fact_key", planned) | types_of("total_duration_minutes", planned)
     assert types_of("contract_key", planned) == {"binary"}
     assert fact.where("contract_key = md5('HN0')").count() == 6
+
+
+def test_a_month_of_the_wide_table_moves_only_for_its_joins(lakehouse):
+    with writes_to("/one_big_table") as writes:
+        lakehouse.warehouse.build()
+    for key in "fact_view_key", "contract_key", "device_key":
+        assert types_of(key, writes[0].shuffles) == {"binary"}

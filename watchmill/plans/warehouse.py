@@ -127,10 +127,13 @@ class Warehouse:
         """
         calendar = calendar or DateRange.whole_years(self.history.days())
         dimensions = self.build_star(calendar, merge_days)
-        self.derived["one_big_table"].update(
-            self._wide_table_versions(calendar, dimensions),
-            lambda days: star.sorted_by_date(star.one_big_table(self.fact.read(days), dimensions)),
-        )
+
+        def widened(days: list[str]) -> DataFrame:
+            wide = star.one_big_table(self.fact.read(days), dimensions)
+            return star.sorted_by_date(wide, len(days))
+
+        versions = self._wide_table_versions(calendar, dimensions)
+        self.derived["one_big_table"].update(versions, widened)
 
     def build_star(
         self, calendar: DateRange, merge_days: Day | Iterable[Day] | None = None
