@@ -80,3 +80,10 @@ def test_a_month_of_the_wide_table_moves_only_for_its_joins(lakehouse):
         lakehouse.warehouse.build()
     for key in "fact_view_key", "contract_key", "device_key":
         assert types_of(key, writes[0].shuffles) == {"binary"}
+
+
+def test_a_first_merge_hashes_its_keys_behind_all_shuffles(lakehouse):
+    with writes_to("/fact_views/") as writes:
+        lakehouse.warehouse.merge_fact([april(1), april(2)])
+    (shuffle,) = writes[0].shuffles
+    assert not shuffle.keys() & {"fact_view_key", "total_duration_minutes"}

@@ -66,12 +66,16 @@ def merge_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | Non
 
     An event replaces every stored row of its id, whichever day that row is filed under.
     """
-    batch = star.fact_views(star.last_day_of_each_event(_of_batches(valid, days)))
+    days = distinct_days(valid, "batch_date") if days is None else parse_days(days)
+    latest = star.last_day_of_each_event(_of_batches(valid, days))
+    # Hashed keys and minutes would double a row's size, so they are made behind the shuffles.
+    by_day = gather(latest.select(*staging.EVENT_COLUMNS, "batch_date"), "batch_date", len(days))
+    batch = star.fact_views(staging.stage_clean(by_day))
     if not fact.days():
-        fact.replace(batch)
+        fact.replace(batch, gathered=True)
         return
     with scratch.workspace(fact.spark, "merge") as work:
-        fact.merge(scratch.materialize(batch, "batch", work.path))
+        fact.merge(scratch.materialize(batch, "batch", work.path, dense=True))
 
 
 def append_new_days(fact: DayTable, valid: DataFrame) -> None:

@@ -174,7 +174,7 @@ class Warehouse:
         """Merge the clean events that the history holds for the days into the fact."""
         days = [compact(day) for day in parse_days(days)]
         refilled = sorted(set(days) & set(self.fact.days()))
-        merge_fact(self.fact, self.clean_events(days))
+        merge_fact(self.fact, self.clean_events(days), days)
         with_stale_rows = set()
         if refilled:
             loaded = pack_keys(star.fact_views(self.clean_events(refilled)), self.fact.key)
