@@ -87,3 +87,11 @@ def test_a_first_merge_hashes_its_keys_behind_all_shuffles(lakehouse):
         lakehouse.warehouse.merge_fact([april(1), april(2)])
     (shuffle,) = writes[0].shuffles
     assert not shuffle.keys() & {"fact_view_key", "total_duration_minutes"}
+
+
+def test_the_wide_table_on_its_own_is_not_gathered_again(cluster, tmp_path):
+    folder = write_inputs(tmp_path, bronze_events=EVENTS)
+    with writes_to("/one_big_table") as writes:
+        wide = one_big_table(cluster, folder)
+    assert types_of("fact_view_key", writes[0].shuffles) == {"binary"}
+    assert values(wide, "contract_id") == sorted(each.contract for each in EVENTS)

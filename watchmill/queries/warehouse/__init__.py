@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchmill.days import DateRange, Day
 from watchmill.operators import checks, staging, star
+from watchmill.operators.frames import distinct_days
 from watchmill.plans.warehouse import HISTORY
 from watchmill.queries import inputs
 from watchmill.queries.inputs import CALENDAR, Calendar
@@ -84,12 +85,13 @@ def fact_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_big_table(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The wide table for dashboards: each fact row with its four dimensions, in date order."""
     warehouse = inputs.empty_warehouse(spark)
-    valid = scratch.materialize(staging.stage_clean(inputs.clean(spark, data_dir)), "valid")
+    clean = scratch.materialize(inputs.clean(spark, data_dir), "clean", dense=True)
+    valid, days = staging.stage_clean(clean), distinct_days(clean, "batch_date")
     lookups = Dataset(spark, data_dir).app_segments(), inputs.maker_lookup(spark, data_dir)
     dimensions = star.dimensions(valid, *lookups, DateRange.of(*calendar))
     writes = {name: partial(warehouse.store, name, rows) for name, rows in dimensions.items()}
     wide = star.one_big_table(star.fact_views(valid), run_together(spark, writes))
-    return warehouse.store("one_big_table", star.sorted_by_date(wide))
+    return warehouse.store("one_big_table", star.sorted_by_date(wide, len(days)))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
