@@ -95,3 +95,11 @@ def test_the_wide_table_on_its_own_is_not_gathered_again(cluster, tmp_path):
         wide = one_big_table(cluster, folder)
     assert types_of("fact_view_key", writes[0].shuffles) == {"binary"}
     assert values(wide, "contract_id") == sorted(each.contract for each in EVENTS)
+
+
+def test_merged_rows_are_written_without_a_further_shuffle(lakehouse):
+    warehouse = lakehouse.warehouse
+    with writes_to("/fact_views/") as writes:
+        incremental.update_fact(warehouse.fact, warehouse.clean_events([april(1)]), gathered=True)
+        incremental.update_fact(warehouse.fact, warehouse.clean_events([april(2)]))
+    assert [(write.shuffles, write.rows) for write in writes] == [([], 20)] * 2

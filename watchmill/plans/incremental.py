@@ -53,12 +53,21 @@ def load_history(history: DayTable, silver: DatedFolders, days: Day | Iterable[D
     history.replace_days(silver.read(days), days, gathered=True)
 
 
-def update_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | None = None) -> None:
-    """Build the fact from all the staged rows if it does not exist yet; else `merge_fact`."""
+def update_fact(
+    fact: DayTable,
+    valid: DataFrame,
+    days: Day | Iterable[Day] | None = None,
+    *,
+    gathered: bool = False,
+) -> None:
+    """Build the fact from all the staged rows if it does not exist yet; else `merge_fact`.
+
+    `gathered` rows already lie together by day, and are built from without a shuffle.
+    """
     if fact.exists():
         merge_fact(fact, valid, days)
     else:
-        fact.replace(star.fact_views(valid))
+        fact.replace(star.fact_views(valid), gathered=gathered)
 
 
 def merge_fact(fact: DayTable, valid: DataFrame, days: Day | Iterable[Day] | None = None) -> None:

@@ -81,8 +81,10 @@ def fact_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         return staging.stage_clean(silver.clean_events(events))
 
     writes = {
-        "fact": lambda: incremental.update_fact(fact, staged(data.events())),
-        "batches": lambda: scratch.materialize(staged(data.landing().events()), "batches"),
+        "fact": lambda: incremental.update_fact(fact, staged(data.events()), gathered=True),
+        "batches": lambda: scratch.materialize(
+            staged(data.landing().events()), "batches", dense=True
+        ),
     }
     incremental.update_fact(fact, run_together(spark, writes)["batches"])
     return fact.read()

@@ -78,7 +78,7 @@ def dim_date(
 def fact_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing fact built in full, as a table that later batches can be merged into."""
     fact = inputs.empty_warehouse(spark).fact
-    fact.replace(star.fact_views(staging.stage_clean(inputs.clean(spark, data_dir))))
+    fact.replace(star.fact_views(staging.stage_clean(inputs.clean(spark, data_dir))), gathered=True)
     return fact.read()
 
 

@@ -182,7 +182,8 @@ class DayTable(_CommittedTable):
         if arriving:
             kept = self.read(arriving).join(rows, self.key, "left_anti")
             merged = kept.unionByName(rows.where(F.col(self.day_column).isin(sorted(arriving))))
-            load = self._write_load(gather(merged, self.day_column), number + 1, self.day_column)
+            by_day = gather(merged, self.day_column, len(arriving))
+            load = self._write_load(by_day, number + 1, self.day_column)
             changes |= self._parts_of(load)
         if changes:
             self._commit(number + 1, current | changes)
