@@ -103,3 +103,11 @@ def test_merged_rows_are_written_without_a_further_shuffle(lakehouse):
         incremental.update_fact(warehouse.fact, warehouse.clean_events([april(1)]), gathered=True)
         incremental.update_fact(warehouse.fact, warehouse.clean_events([april(2)]))
     assert [(write.shuffles, write.rows) for write in writes] == [([], 20)] * 2
+
+
+def test_data_tests_count_packed_values(cluster):
+    rows = frame(cluster, "key string", [("ab" * 16,), ("ab" * 16,), ("AB" * 16,)])
+    declared = [checks.Unique("fact", "key"), checks.AcceptedValues("fact", "key", ("ab" * 16,))]
+    results = checks.run_checks(declared, lambda _: rows)
+    assert types_of("value", shuffles(results)) == {"binary"}
+    assert values(results, "failures") == [1, 1]

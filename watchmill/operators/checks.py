@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.keys import pack_keys, unpack_keys
 from watchmill.functions.numbers import total
 from watchmill.operators.frames import as_rows, union_all
 
@@ -109,8 +110,10 @@ def run_checks(checks: Sequence[ColumnCheck], read: Callable[[str], DataFrame])
         take(check.parent, (check.model, check.column), as_parent=1)
 
     values = union_all(read(model).select(as_rows(taken)) for model, taken in readings.items())
-    counts = values.groupBy("slot", "value").agg(
-        F.sum(1 - F.col("as_parent")).alias("rows"), F.sum("as_parent").alias("parents")
+    counts = (
+        pack_keys(values, "value")
+        .groupBy("slot", "value")
+        .agg(F.sum(1 - F.col("as_parent")).alias("rows"), F.sum("as_parent").alias("parents"))
     )
     counted = F.col("value"), F.col("rows"), F.col("parents")
     results = as_rows(
@@ -129,7 +132,7 @@ def run_checks(checks: Sequence[ColumnCheck], read: Callable[[str], DataFrame])
     status = (
         F.when(F.col("failures") == 0, PASS).when(F.col("severity") == WARN, WARN).otherwise(FAIL)
     )
-    return counts.select(results).withColumn("status", status)
+    return unpack_keys(counts, "value").select(results).withColumn("status", status)
 
 
 def passed(results: DataFrame) -> bool:
