@@ -111,3 +111,9 @@ def test_data_tests_count_packed_values(cluster):
     results = checks.run_checks(declared, lambda _: rows)
     assert types_of("value", shuffles(results)) == {"binary"}
     assert values(results, "failures") == [1, 1]
+
+
+def test_incoming_devices_are_kept_densely(lakehouse):
+    with writes_to("/incoming") as writes:
+        lakehouse.reports.refresh("known_devices")
+    assert (writes[0].codecs, writes[0].rows) == ({"ZSTD"}, 7)

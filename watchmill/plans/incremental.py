@@ -106,7 +106,8 @@ def upsert_devices(devices: SnapshotTable, clean: DataFrame, oui_lookup: DataFra
     """Insert new devices and overwrite known ones; return the dimension with each change_type."""
     before = devices.read()
     with scratch.workspace(devices.spark, "upsert") as work:
-        incoming = scratch.materialize(star.dim_device(clean, oui_lookup), "incoming", work.path)
+        arriving = star.dim_device(clean, oui_lookup)
+        incoming = scratch.materialize(arriving, "incoming", work.path, dense=True)
         devices.replace(star.upsert(before, incoming, "device_key"))
     return star.device_changes(before, devices.read())
 
