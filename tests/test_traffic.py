@@ -117,3 +117,10 @@ def test_incoming_devices_are_kept_densely(lakehouse):
     with writes_to("/incoming") as writes:
         lakehouse.reports.refresh("known_devices")
     assert (writes[0].codecs, writes[0].rows) == ({"ZSTD"}, 7)
+
+
+def test_several_silver_days_are_written_from_where_they_lie(cluster, tmp_path):
+    with writes_to("/days") as writes:
+        write_silver(events_frame(cluster, EVENTS), str(tmp_path / "days"))
+    assert not types_of("event_id", writes[0].shuffles)
+    assert writes[0].rows == len(EVENTS)
