@@ -124,3 +124,11 @@ def test_several_silver_days_are_written_from_where_they_lie(cluster, tmp_path):
         write_silver(events_frame(cluster, EVENTS), str(tmp_path / "days"))
     assert not types_of("event_id", writes[0].shuffles)
     assert writes[0].rows == len(EVENTS)
+
+
+def test_the_reconciled_history_is_written_from_where_it_lies(cluster, tmp_path):
+    folder = write_inputs(tmp_path, bronze_events=EVENTS)
+    with writes_to("/viewing_history/") as writes:
+        days = layer_reconciliation(cluster, folder)
+    assert not types_of("event_id", writes[0].shuffles)
+    assert values(days, "balanced") == [True, True]

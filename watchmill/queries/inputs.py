@@ -78,7 +78,7 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse whose history holds the lake's silver rows."""
     warehouse = empty_warehouse(spark)
-    warehouse.history.replace(silver(spark, data_dir))
+    warehouse.history.replace(silver(spark, data_dir), gathered=True)
     return warehouse
 
 
