@@ -132,3 +132,10 @@ def test_the_reconciled_history_is_written_from_where_it_lies(cluster, tmp_path)
         days = layer_reconciliation(cluster, folder)
     assert not types_of("event_id", writes[0].shuffles)
     assert values(days, "balanced") == [True, True]
+
+
+def test_orphans_are_sought_by_packed_keys(cluster):
+    fact = frame(cluster, "app_key string, duration_seconds long", [("a" * 32, 1), ("b" * 32, 2)])
+    orphans = audits.orphan_keys(fact, {"app_key": frame(cluster, "app_key string", [("a" * 32,)])})
+    assert types_of("key_value", shuffles(orphans)) == {"binary"}
+    assert keyed(orphans, "key_value", "total_seconds") == {"b" * 32: 2}

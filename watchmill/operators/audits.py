@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions import formats
 from watchmill.functions.dates import to_batch_date
-from watchmill.functions.keys import surrogate_key
+from watchmill.functions.keys import pack_keys, surrogate_key, unpack_keys
 from watchmill.functions.numbers import mean, percent, total
 from watchmill.operators import silver as rules
 from watchmill.operators import staging
@@ -198,8 +198,8 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
     used = fact.select(as_rows(map(pair, dimensions)), "duration_seconds")
     known = [rows.select(as_rows([{**pair(key), "known": 1}])) for key, rows in dimensions.items()]
-    return (
-        union_all([used, *known])
+    orphans = (
+        pack_keys(union_all([used, *known]), "key_value")
         .groupBy("key_column", "key_value")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -209,6 +209,7 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
         .where((F.col("known") == 0) & F.col("key_value").isNotNull())
         .drop("known")
     )
+    return unpack_keys(orphans, "key_value")
 
 
 def events_across_days(silver: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def orphan_fact_keys(
     """Fact keys without a dimension row once the landing days are merged and dimensions rebuilt."""
     landed = silver.to_silver(Dataset(spark, data_dir).landing().events())
     lake, arrived = scratch.materialize_all(
-        {"lake": inputs.clean(spark, data_dir), "arrived": landed}
+        {"lake": inputs.clean(spark, data_dir), "arrived": landed}, dense=True
     ).values()
     old, new = staging.stage_clean(lake), staging.stage_clean(silver.clean_rows(arrived))
     merged = star.upsert(old, star.last_day_of_each_event(new), "event_id")
