@@ -88,6 +88,52 @@ def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch, shared
     assert sum(pairs) < 25 * 2000
 
 
+def test_small_groups_of_near_copies_verify_one_pair_per_line(spark, monkeypatch):
+    verified, pairs = line_dedup._verified, []
+
+    def counting(candidates, *rest):
+        pairs.append(candidates.count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    templates = [" ".join(f"g{group}w{at}" for at in range(20)) for group in range(10)]
+    docs = documents(spark, [(at, f"{templates[at % 10]} {at}") for at in range(100)])
+    left = deduplicate_lines(docs).where("text != ''").collect()
+    assert sorted(row.doc_id for row in left) == list(range(10))
+    assert sum(pairs) == 90
+
+
+def test_a_line_goes_if_only_one_of_its_many_candidates_holds(spark):
+    # Lines this long pass the signatures. Each lacks another eighth, so any two are 75% alike.
+    parts = [" ".join(f"p{part}w{at}" for at in range(200)) for part in range(8)]
+    lines = [" ".join(parts[:part] + parts[part + 1 :]) for part in range(8)]
+    rows = list(enumerate(lines + [f"{line} more" for line in lines]))
+    found = deduplicate_lines(documents(spark, rows), report_as="gone").collect()
+    expected = by_brute_force(rows, Fraction(4, 5))
+    assert {row.doc_id: (row.text, row.gone) for row in found} == expected
+
+
+def test_counting_and_ordering_words_share_one_reading_of_the_texts(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('a b c d e f g h ', id) AS text")
+    cached_before, settings_before = cached(), spark.conf.getAll
+    found = deduplicate_lines(docs.mapInArrow(counting, docs.schema)).collect()
+    assert [row.doc_id for row in found if row.text] == [0]
+    # Once for the words, once for the lines to verify, and once for the result.
+    assert read.value == 3 * 50
+    assert cached() <= cached_before
+    assert spark.conf.getAll == settings_before
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

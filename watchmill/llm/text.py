@@ -26,9 +26,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def spaced(text: Column) -> Column:
     """The text with a space for each other character of ASCII white space; empty for null."""
     text = F.coalesce(text, F.lit(""))
-    has_rare_space = reduce(or_, (text.contains(one) for one in CONTROL_SPACES if one != "\n"))
+
+    def has(space: str) -> Column:
+        # Spark searches bytes faster than strings.
+        return F.contains(text.cast("binary"), F.lit(space.encode()))
+
+    has_rare_space = reduce(or_, (has(one) for one in CONTROL_SPACES if one != "\n"))
     return F.when(has_rare_space, F.regexp_replace(text, f"[{CONTROL_SPACES}]", " ")).otherwise(
-        F.when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" "))).otherwise(text)
+        F.when(has("\n"), F.replace(text, F.lit("\n"), F.lit(" "))).otherwise(text)
     )
 
 
