@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import subprocess
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -26,3 +31,19 @@ def test_long_texts_reach_a_worker_in_small_batches(spark):
     sizes = values(map_batches(texts, measure, "texts long"), "texts")
     assert sum(sizes) == 300
     assert max(sizes) < 50
+
+
+def test_a_waiting_worker_has_given_back_the_memory_that_its_task_freed(spark):
+    def resident_mb(pid: int) -> int:
+        return int(subprocess.check_output(["ps", "-o", "rss=", "-p", str(pid)])) // 1024
+
+    def work(batches):
+        list(batches)
+        blocks = [np.ones(8192) for _ in range(3200)]
+        # As with a cache, a few blocks outlive the task, in between those that are freed.
+        atexit.register(len, blocks[::-100])
+        yield pa.record_batch({"pid": [os.getpid()], "mb": [resident_mb(os.getpid())]})
+
+    rows = map_batches(spark.range(1, numPartitions=1), work, "pid long, mb long")
+    [(pid, at_work)] = rows.collect()
+    assert resident_mb(pid) < at_work - 150

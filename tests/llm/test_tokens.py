@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -52,6 +53,22 @@ def test_the_encoder_gives_the_ids_of_the_library(monkeypatch, name, special_as_
     compare()
 
 
+def test_remembered_pieces_take_little_more_room_than_their_bytes(plain):
+    encoder = tokenizer.Encoder(plain.to_str(), special_as_text=True)
+    text = " ".join(map(str, range(50_000)))
+    texts = pa.array([text])
+    encoder.encode(pa.array(["warm up"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * 50_000
+    assert encoder.encode(texts)[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", range(1, 33))
 def test_ids_are_packed_from_the_lowest_bit_and_come_back(bits):
     ids = np.append(np.random.default_rng(bits).integers(0, 2**bits, 42), 2**bits - 1)

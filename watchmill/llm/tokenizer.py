@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +30,7 @@ from watchmill.llm.text import id_and_text
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-# These take about 45 MB in each worker.
+# These take about 12 MB in each worker.
 _REMEMBERED_PIECES = 280_000
 _LONGEST_REMEMBERED_PIECE = 40
 _PIECES_AT_ONCE = 256
@@ -105,7 +105,9 @@ class Encoder:
         self._token_bytes = _token_bytes(json.loads(definition))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = "|".join(re.escape(token.content) for token in added)
-        self._known: dict[str, bytes] = {}
+        # As Python objects, these would take several times the room and pin the memory around them.
+        self._known_pieces = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
@@ -114,8 +116,7 @@ class Encoder:
             return self._encode_whole(texts.to_pylist(), is_pretokenized=False)
         pieces, piece_bounds = _cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        data, offsets = _buffers(self._ids_of_pieces(distinct).take(coded.indices))
+        data, offsets = _buffers(self._ids_of_pieces(coded.dictionary).take(coded.indices))
         return data.view(ID_TYPE), offsets[piece_bounds] // ID_TYPE.itemsize
 
     def _hold_added_token(self, texts: pa.Array) -> bool:
@@ -128,23 +129,31 @@ class Encoder:
         lists = [self._tokenizer.encode_batch_fast([one], **options)[0].ids for one in inputs]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
 
-    def _ids_of_pieces(self, pieces: list[str]) -> pa.Array:
-        """The bytes of each piece's ids."""
-        known = self._known
-        # The newest go first: frequent pieces turn up early.
-        while len(known) > _REMEMBERED_PIECES:
-            known.popitem()
-        found = pa.array(list(map(known.get, pieces)), pa.large_binary())
-        new = list(compress(pieces, found.is_null().to_numpy(zero_copy_only=False).tolist()))
+    def _ids_of_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of the ids of each of these distinct pieces."""
+        # This way round, Arrow builds its hash table for the smaller side.
+        places = pc.index_in(self._known_pieces, pieces).fill_null(len(pieces)).to_numpy()
+        known_at = np.full(len(pieces) + 1, -1)
+        known_at[places] = np.arange(len(places))
+        is_new = known_at[:-1] < 0
+        found = self._known_ids.take(pa.array(known_at[:-1], mask=is_new))
+        return pc.replace_with_mask(found, is_new, self._learn(pieces.filter(is_new)))
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids, from the library. Short pieces are remembered."""
+        new = pieces.to_numpy(zero_copy_only=False).tolist()
         chunks = [new[at : at + _PIECES_AT_ONCE] for at in range(0, len(new), _PIECES_AT_ONCE)]
         ids, _ = self._encode_whole(chunks, is_pretokenized=True)
-        _, text_bounds = _buffers(pa.array(new, pa.large_string()))
+        _, text_bounds = _buffers(pieces)
         cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bounds) * ID_TYPE.itemsize
-        raw = ids.tobytes()
-        encoded = [raw[first:stop] for first, stop in pairwise(cuts.tolist())]
-        is_short = (np.diff(text_bounds) <= _LONGEST_REMEMBERED_PIECE).tolist()
-        known.update(compress(zip(new, encoded), is_short))
-        return pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.large_binary()))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
+        # The first ones stay: frequent pieces turn up early.
+        if (room := _REMEMBERED_PIECES - len(self._known_pieces)) > 0:
+            short = np.flatnonzero(np.diff(text_bounds) <= _LONGEST_REMEMBERED_PIECE)[:room]
+            self._known_pieces = pa.concat_arrays([self._known_pieces, pieces.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encoded.take(short)])
+        return encoded
 
 
 @lru_cache(maxsize=1)
