@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, keyed, values
 from tests.samples import april, event, events_frame, mac
-from tests.traffic import shuffles, types_of
+from tests.traffic import planned_steps, shuffles, types_of
 from watchmill.operators import day_parts, silver
 
 
@@ -26,6 +26,37 @@ def test_events_do_not_move_again_once_their_repeats_are_dropped(cluster):
         assert not types_of("event_id", shuffles(rows))
 
 
+def test_events_are_not_sorted_again_to_meet_their_device_counts(cluster):
+    rows = silver.to_silver(events_frame(cluster, [event(), event(day=april(2))]))
+    assert not types_of("event_id", planned_steps(rows, "Sort"))
+
+
+@pytest.mark.parametrize("rows", [10**8, 10**10])
+def test_two_sorted_copies_of_a_part_take_at_most_128_mb_however_large_the_day(cluster, rows):
+    sorted_row_bytes = 256
+    parts = day_parts.DayParts(cluster, {0: rows})
+    assert 2 * sorted_row_bytes * rows / parts.count <= 128 << 20
+
+
+def test_null_keys_and_repeated_rows_meet_the_right_device_counts(cluster):
+    events = [
+        *[event(id="twice", contract="HN2")] * 2,
+        event(id=None, contract="HN2", mac=mac(2)),
+        event(id=None, contract="HN2", mac=mac(3)),
+        event(id="no contract", contract=None),
+        event(id="empty", contract="", mac=""),
+        event(id="no device", contract="HN3", mac=None),
+        event(id="plain"),
+    ]
+    rows = silver.to_silver(events_frame(cluster, events), device_limit=2)
+    assert keyed(rows, "event_id", "device_flag") == {
+        **dict.fromkeys(["twice", None, "no device"], "multi_device"),
+        **dict.fromkeys(["no contract", "empty"], "fraud_suspect"),
+        "plain": "normal",
+    }
+    assert silver.to_silver(events_frame(cluster, [])).isEmpty()
+
+
 def test_devices_are_counted_across_the_parts_of_a_day(cluster, small_parts):
     random, events, devices = Random(1), [], defaultdict(set)
     for _ in range(900):

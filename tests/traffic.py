@@ -25,9 +25,14 @@ class Write(NamedTuple):
 
 def shuffles(rows: DataFrame) -> Shuffles:
     """For each planned shuffle, the types of its columns by name."""
+    return planned_steps(rows, "Exchange")
+
+
+def planned_steps(rows: DataFrame, kind: str) -> list[dict[str, str]]:
+    """For each planned step of a kind, the types of its columns by name."""
 
     def below(node) -> Iterator[dict[str, str]]:
-        if node.nodeName() == "Exchange":
+        if node.nodeName().strip() == kind:
             yield {field.name(): field.dataType().typeName() for field in node.schema().fields()}
         for at in range(node.children().size()):
             yield from below(node.children().apply(at))

catch_up_run: hold fewer events in each silver task

Symptom: Writing silver needs more memory per task than any other step of catch_up_run, and spills where a task has less.
Evidence: A task sorted its part of up to 750,000 events three times: to drop repeats, to join the device counts and to write. On 3.0 M events it peaked at 370 MB.
Fix: Hash a part's few device counts instead of sorting its events for the join, and size parts for the two sorted copies that remain, at 250,000 events. The number of parts still follows the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4270 -> 3173 s, shuffle 12.46 -> 14.01 GB, spill 0.07 -> 0.00 GB, read 11.99 -> 13.33 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 1009 -> 237 MB; at 6 GB of input CPU 22042 -> 16408 s, shuffle 82.34 -> 90.05 GB, spill 22.39 -> 0.00 GB, read 74.07 -> 81.09 GB, longest task 74 -> 7 s, peak JVM execution memory of a task 1242 -> 344 MB; with hot keys, at 1 GB of input CPU 3393 -> 3895 s, shuffle 12.46 -> 14.01 GB, spill 0.15 -> 0.00 GB, read 11.99 -> 13.33 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 1009 -> 237 MB.

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 PART = "_part"
 
-# A task sorts so many events in memory. Below the least, a further task is not worth starting.
-ROWS_PER_PART = 750_000
+# A task holds its events twice, sorted to drop repeats and sorted to be written, which takes some
+# 500 bytes for each. Below the least, a further task is not worth starting.
+ROWS_PER_PART = 250_000
 _LEAST_ROWS = 10_000
 
 

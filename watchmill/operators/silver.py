@@ -26,6 +26,8 @@ REASON_SEPARATOR = ", "
 # One line in so many is enough to notice an id that would overload a task.
 _LINES_PER_PROBE = 1024
 
+_CONTRACT_DAY = ("valid_contract", "event_date")
+
 
 def defects() -> dict[str, Column]:
     """The reasons to reject a flat event on its own, in reporting order. No test is ever null."""
@@ -148,7 +150,10 @@ def reflag(silver: DataFrame, device_limit: int) -> DataFrame:
 
 def _flag_sharing(screened: DataFrame, parts: DayParts, device_limit: int) -> DataFrame:
     # Nine in ten contracts use exactly one device, so only the others are joined.
-    counted = _join_device_counts(screened, parts, device_limit, needed=F.col("devices") != 1)
+    counts = _device_counts(screened, parts, device_limit, needed=F.col("devices") != 1)
+    # Too many to broadcast, but a part never gets more counts than it has events. Hashing them
+    # spares the task a further sorted copy of those events.
+    counted = _join_device_counts(screened, counts.hint("shuffle_hash"))
     devices = F.coalesce("devices", F.lit(1))
     suspect = F.isnull("valid_contract") | (devices > device_limit)
     own_reasons = F.nullif("fraud_reasons", F.lit(""))
@@ -176,9 +181,10 @@ def clean_events(events: DataFrame, device_limit: int = DEVICE_LIMIT) -> DataFra
     """
     _check_limit(device_limit)
     dealt, parts = _deal_events(events)
-    over_limit = F.col("devices") > device_limit
+    screened, over_limit = _first_lines(dealt, PART), F.col("devices") > device_limit
+    counts = _device_counts(screened, parts, device_limit, needed=over_limit)
     return (
-        _join_device_counts(_first_lines(dealt, PART), parts, device_limit, needed=over_limit)
+        _join_device_counts(screened, counts)
         .where((F.col("fraud_reasons") == "") & ~over_limit.eqNullSafe(True))
         .drop("fraud_reasons", "valid_contract", "devices")
     )
@@ -194,26 +200,28 @@ def _check_limit(device_limit: int) -> None:
         raise UsageError(f"the device limit must be at least 1, not {device_limit}")
 
 
-def _join_device_counts(
+def _device_counts(
     screened: DataFrame, parts: DayParts, device_limit: int, needed: Column
 ) -> DataFrame:
-    """Join each dealt row to `devices`, its well-formed contract's distinct addresses that day.
+    """For the dealt rows' well-formed contracts, their distinct addresses each day as `devices`.
 
     The counts that are `needed` travel to the parts that hold their contract, so no event moves. A
     part reports at most one address more than the limit, which settles the verdict: `devices` is
     exact up to the limit, and beyond it only known to be larger.
     """
-    keys = ["valid_contract", "event_date"]
-    seen = screened.where(F.isnotnull("valid_contract")).select(*keys, PART, "device_mac")
-    reported = top(
-        seen.distinct(), device_limit + 1, [F.asc_nulls_last("device_mac")], per=[*keys, PART]
-    )
-    devices = F.size(F.collect_set("device_mac").over(Window.partitionBy(*keys)))
-    counts = reported.select(*keys, PART, devices.alias("devices")).where(needed).distinct()
+    keys = [*_CONTRACT_DAY, PART]
+    seen = screened.where(F.isnotnull("valid_contract")).select(*keys, "device_mac")
+    reported = top(seen.distinct(), device_limit + 1, [F.asc_nulls_last("device_mac")], per=keys)
+    devices = F.size(F.collect_set("device_mac").over(Window.partitionBy(*_CONTRACT_DAY)))
+    return parts.deal(reported.select(*keys, devices.alias("devices")).where(needed).distinct())
+
+
+def _join_device_counts(screened: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join each dealt row to its `_device_counts`; `devices` is null where there is none."""
     # The salt leads the join, so a sort compares numbers, not texts.
-    salt = {"_salt": F.xxhash64(PART, *keys)}
+    salt = {"_salt": F.xxhash64(PART, *_CONTRACT_DAY)}
     return (
         screened.withColumns(salt)
-        .join(parts.deal(counts).withColumns(salt), ["_salt", PART, *keys], "left")
+        .join(counts.withColumns(salt), ["_salt", PART, *_CONTRACT_DAY], "left")
         .drop("_salt", PART)
     )
