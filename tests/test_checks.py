@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.compare import keyed
 from tests.samples import april, clean_frame, event, events_frame, frame
+from watchmill.functions.keys import unpack_keys
 from watchmill.operators import audits, checks, staging, star
 from watchmill.plans.data_tests import WAREHOUSE_TESTS
 
@@ -32,6 +33,43 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
     assert checks.passed(checks.run_checks([declared[1], declared[3]], models.get))
 
 
+def test_a_value_that_several_models_have_is_held_once(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(
+        checks, "unpack_keys", lambda rows, key: held.append(rows) or unpack_keys(rows, key)
+    )
+    declared = [
+        checks.Unique("child", "id"),
+        checks.Unique("parent", "id"),
+        checks.Relationship("child", "id", "parent"),
+    ]
+    assert checks.passed(checks.run_checks(declared, lambda _: spark.range(100)))
+    assert held[0].count() == 100
+
+
+def test_nulls_and_repeats_count_only_against_their_own_model(spark):
+    keys = {"dirty": [1, 1, 50, None, None], "sound": [1, 2], "empty": []}
+    declared = [
+        check
+        for model in keys
+        for check in (
+            checks.Unique(model, "key"),
+            checks.NotNull(model, "key"),
+            checks.AcceptedRange(model, "key", 1, 2),
+            checks.AcceptedValues(model, "key", ("1", "2")),
+            checks.Relationship(model, "key", "sound"),
+        )
+    ]
+    results = checks.run_checks(declared, lambda model: frame(spark, "key int", zip(keys[model])))
+    assert keyed(results.where("failures > 0"), "test_name", "model_name", "failures") == {
+        "unique": ("dirty", 1),
+        "not_null": ("dirty", 2),
+        "accepted_range": ("dirty", 1),
+        "accepted_values": ("dirty", 1),
+        "relationships": ("dirty", 1),
+    }
+
+
 def test_the_warehouse_declares_25_distinct_tests():
     assert len({(test.model, test.column, test.name) for test in WAREHOUSE_TESTS}) == 25
 

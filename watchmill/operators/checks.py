daily_run: hold each tested value once

Symptom: The data tests of daily_run keep a table of counts that grows with the whole history.
Evidence: Values were counted per model and column, so every clean event id was held twice, for the history and for staging_valid. On 3.0 M events a counting task peaked at 101 MB.
Fix: Count per column name, with one counter for each model that has the column. Every test still reads its own model.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1752 -> 1847 s, shuffle 8.68 -> 9.95 GB, spill 0.07 -> 0.00 GB, read 9.00 -> 10.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1009 -> 236 MB; at 6 GB of input CPU 9794 -> 8312 s, shuffle 59.79 -> 64.02 GB, spill 9.53 -> 0.00 GB, read 56.22 -> 59.72 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1007 -> 338 MB; with hot keys, at 1 GB of input CPU 1710 -> 1864 s, shuffle 8.68 -> 9.95 GB, spill 0.07 -> 0.00 GB, read 9.00 -> 10.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1009 -> 236 MB.

@@ -29,7 +29,8 @@ class ColumnCheck:
     def failures(self, value: Column, rows: Column, parents: Column) -> Column:
         """The failures owed to one distinct value, given as text; null for none.
 
-        `rows` is how often the value occurs, and `parents` how often in the related model.
+        `rows` is how often the value occurs, and `parents` how often in the related model. Both are
+        0 for a value that only other models have.
         """
         raise NotImplementedError
 
@@ -91,41 +92,51 @@ def run_checks(checks: Sequence[ColumnCheck], read: Callable[[str], DataFrame])
 
     Every test is a question about how often each value occurs. So all tested columns, and the
     parent keys that they refer to, are counted in a single pre-aggregated shuffle, without joins.
+    Columns of one name share most values, so each value is held once, with a count per model.
     """
-    slots = list(dict.fromkeys((check.model, check.column) for check in checks))
     related = [check for check in checks if isinstance(check, Relationship)]
-    if len({(check.model, check.column) for check in related}) < len(related):
+    parent_of = {(check.model, check.column): check.parent for check in related}
+    if len(parent_of) < len(related):
         raise ValueError("a column can have only one relationship test")
 
-    readings: dict[str, list[dict[str, object]]] = {}
+    tested = [(check.model, check.column) for check in checks]
+    models_of: dict[str, list[str]] = {}
+    for model, column in dict.fromkeys(tested + [(each.parent, each.column) for each in related]):
+        models_of.setdefault(column, []).append(model)
+    slots = list(models_of)
+    counters = [f"rows_{at}" for at in range(max(map(len, models_of.values())))]
 
-    def take(model: str, slot: tuple[str, str], as_parent: int) -> None:
-        value = F.col(slot[1]).cast("string")
-        reading = {"slot": slots.index(slot), "value": value, "as_parent": as_parent}
-        readings.setdefault(model, []).append(reading)
+    def counter(model: str, column: str) -> str:
+        return counters[models_of[column].index(model)]
 
-    for slot in slots:
-        take(slot[0], slot, as_parent=0)
-    for check in related:
-        take(check.parent, (check.model, check.column), as_parent=1)
+    readings: dict[str, list[dict[str, object]]] = {}
+    for slot, column in enumerate(slots):
+        for model in models_of[column]:
+            ones = {name: int(name == counter(model, column)) for name in counters}
+            reading = {"slot": slot, "value": F.col(column).cast("string"), **ones}
+            readings.setdefault(model, []).append(reading)
 
     values = union_all(read(model).select(as_rows(taken)) for model, taken in readings.items())
     counts = (
         pack_keys(values, "value")
         .groupBy("slot", "value")
-        .agg(F.sum(1 - F.col("as_parent")).alias("rows"), F.sum("as_parent").alias("parents"))
+        .agg(*(F.sum(name).alias(name) for name in counters))
     )
-    counted = F.col("value"), F.col("rows"), F.col("parents")
+
+    def failures(check: ColumnCheck) -> Column:
+        rows = F.col(counter(check.model, check.column))
+        parent = parent_of.get((check.model, check.column))
+        parents = F.col(counter(parent, check.column)) if parent else F.lit(0)
+        of_column = F.col("slot") == slots.index(check.column)
+        return total(check.failures(F.col("value"), rows, parents), where=of_column)
+
     results = as_rows(
         {
             "model_name": check.model,
             "column_name": check.column,
             "test_name": check.name,
             "severity": check.severity,
-            "failures": total(
-                check.failures(*counted),
-                where=F.col("slot") == slots.index((check.model, check.column)),
-            ),
+            "failures": failures(check),
         }
         for check in checks
     )
