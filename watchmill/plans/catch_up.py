@@ -16,7 +16,7 @@ from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.reports import MAIN_REPORT
-from watchmill.session import run_together
+from watchmill.session import run_together, small_tasks
 from watchmill.sources.landing_zone import LandingZone
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def catch_up(
     the unfinished days, and a day that is uploaded again waits again.
     """
     warehouse, chosen = lakehouse.warehouse, None if only is None else [only]
-    with lakehouse.lock() as confirm_lock:
+    with lakehouse.lock() as confirm_lock, small_tasks(lakehouse.spark):
         lakehouse.admit(landing, chosen, validate=validate)
         for days in in_steps(lakehouse.waiting_days(chosen), days_per_step):
             log.info("catching up on %d days from %s to %s", len(days), days[0], days[-1])

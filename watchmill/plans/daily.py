daily_run: size the warehouse's tasks by what they hold in memory

Symptom: With Spark's default sizes, daily_run spills while it writes the enriched and the wide table.
Evidence: Spark cuts tasks by compressed bytes, 128 MB of files or 64 MB of a shuffle. On 3.0 M events a wide table task held 151 MB for a twelfth of an 88 MB shuffle, twenty times what it read.
Fix: While runs, builds, data tests and full table loads work, a task gets 16 MB of files or 8 MB of a shuffle, unless the session sets its own sizes. Builds and tests start with more shuffle partitions as the history grows. The settings are restored afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1752 -> 1847 s, shuffle 8.68 -> 9.95 GB, spill 0.07 -> 0.00 GB, read 9.00 -> 10.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1009 -> 236 MB; at 6 GB of input CPU 9794 -> 8312 s, shuffle 59.79 -> 64.02 GB, spill 9.53 -> 0.00 GB, read 56.22 -> 59.72 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1007 -> 338 MB; with hot keys, at 1 GB of input CPU 1710 -> 1864 s, shuffle 8.68 -> 9.95 GB, spill 0.07 -> 0.00 GB, read 9.00 -> 10.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1009 -> 236 MB.

@@ -15,6 +15,7 @@ from watchmill.operators.silver import DEVICE_LIMIT
 from watchmill.plans.incremental import load_history
 from watchmill.plans.lakehouse import Lakehouse
 from watchmill.plans.silver_job import report_quality
+from watchmill.session import small_tasks
 from watchmill.sources.landing_zone import LandingZone
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def run_day(
     if refresh_report:
         steps["report"] = lambda: lakehouse.reports.refresh_days(day)
         steps["reported"] = lambda: lakehouse.mark_reported([day])
-    with lakehouse.lock() as confirm_lock:
+    with lakehouse.lock() as confirm_lock, small_tasks(lakehouse.spark):
         lakehouse.admit(landing, [day], validate=validate)
         if not bronze.days(among=[day]):
             log.warning("skipping %s: it is neither in landing nor in bronze", day)

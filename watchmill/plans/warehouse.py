@@ -21,13 +21,14 @@ from watchmill.operators.frames import (
     as_rows,
     distinct_days,
     empty_frame,
+    source_bytes,
     union_all,
     unsplit_if_tiny,
 )
 from watchmill.plans.data_tests import WAREHOUSE_TESTS
 from watchmill.plans.incremental import fact_table, merge_fact
 from watchmill.plans.seeds import Seeds
-from watchmill.session import run_together
+from watchmill.session import run_together, small_tasks
 from watchmill.sources import files
 from watchmill.sources.lake import DayNotes, DerivedDays, write_table
 from watchmill.sources.tables import DayTable
@@ -126,14 +127,15 @@ class Warehouse:
         those days. The calendar defaults to the years that the history touches.
         """
         calendar = calendar or DateRange.whole_years(self.history.days())
-        dimensions = self.build_star(calendar, merge_days)
+        with small_tasks(self.spark, source_bytes(self.history.read())):
+            dimensions = self.build_star(calendar, merge_days)
 
-        def widened(days: list[str]) -> DataFrame:
-            wide = star.one_big_table(self.fact.read(days), dimensions)
-            return star.sorted_by_date(wide, len(days))
+            def widened(days: list[str]) -> DataFrame:
+                wide = star.one_big_table(self.fact.read(days), dimensions)
+                return star.sorted_by_date(wide, len(days))
 
-        versions = self._wide_table_versions(calendar, dimensions)
-        self.derived["one_big_table"].update(versions, widened)
+            versions = self._wide_table_versions(calendar, dimensions)
+            self.derived["one_big_table"].update(versions, widened)
 
     def build_star(
         self, calendar: DateRange, merge_days: Day | Iterable[Day] | None = None
@@ -193,7 +195,8 @@ class Warehouse:
 
     def test(self) -> DataFrame:
         """Run the declared data tests, and store and return their results."""
-        return write_table(run_checks(WAREHOUSE_TESTS, self.read), self.folder, "test_results")
+        with small_tasks(self.spark, source_bytes(self.history.read())):
+            return write_table(run_checks(WAREHOUSE_TESTS, self.read), self.folder, "test_results")
 
     def reconcile(self, events: DataFrame) -> DataFrame:
         """Per day, whether the stored layers hold what the flat events should have led to."""

@@ -5,8 +5,10 @@ The library works in any session; these settings only make it faster or steadier
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,11 @@ SQL_DEFAULTS = {
 # The least for a cluster. Spark merges partitions that turn out small, but never adds any.
 CLUSTER_SHUFFLE_PARTITIONS = 2000
 
+# Spark sizes tasks by compressed bytes. Sorted in memory, an event takes over ten times what it
+# takes in a file, and a joined one twenty times what it takes in a shuffle: about 200 MB for these.
+_FILE_BYTES_PER_TASK = 16 << 20
+_SHUFFLE_BYTES_PER_TASK = 8 << 20
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
@@ -65,6 +72,28 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
+    """During the `with` block, give a task no more events than it can sort in memory.
+
+    Sizes that the session has a value for stay as they are. Spark never adds shuffle partitions,
+    so it starts with more of them if the stored `input_bytes` need that.
+    """
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": _FILE_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_BYTES_PER_TASK,
+    }
+    partitions = ceil(input_bytes / _SHUFFLE_BYTES_PER_TASK)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        sizes["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
+    applied = set_defaults(spark, {name: str(size) for name, size in sizes.items()})
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle.
 

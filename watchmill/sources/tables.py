@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from watchmill.days import Day, compact, parse_days
 from watchmill.operators.frames import distinct_days, empty_frame, gather
+from watchmill.session import small_tasks
 from watchmill.sources import files, scratch
 
 # In a commit, the entry that names the list of removed rows; and in a load, that list's folder.
@@ -156,7 +157,8 @@ class DayTable(_CommittedTable):
 
     def replace(self, rows: DataFrame, *, gathered: bool = False) -> None:
         """Make the rows the table's whole content. `gathered` rows already lie together by day."""
-        self._change(self.last_commit(), {}, rows, gathered)
+        with small_tasks(self.spark):
+            self._change(self.last_commit(), {}, rows, gathered)
 
     def replace_days(
         self, rows: DataFrame, days: Day | Iterable[Day] = (), *, gathered: bool = False
