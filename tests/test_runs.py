@@ -25,6 +25,7 @@ from watchmill.plans.restate import restate
 from watchmill.plans.runs import LOCK_EXPIRY, writer_lock
 from watchmill.plans.warehouse import MODELS, Warehouse
 from watchmill.queries import inputs
+from watchmill.sources import bronze
 from watchmill.sources.dataset import Dataset
 
 ARCHIVE = [
@@ -168,6 +169,27 @@ def test_a_backfill_gives_the_same_in_one_go_day_by_day_and_after_a_stop(lakehou
     assert bag(lakehouse.warehouse.fact.read()) == fact
 
 
+def test_a_first_backfill_reads_no_events_just_to_find_their_days(lakehouse, landing, monkeypatch):
+    search = Mock(wraps=bronze.distinct_days)
+    monkeypatch.setattr(bronze, "distinct_days", search)
+    backfill(lakehouse, landing, april(1), april(4))
+    assert all(call.args[0].isEmpty() for call in search.call_args_list)
+    assert lakehouse.warehouse.history.days() == ["20220401", "20220402", "20220404"]
+
+
+def test_a_backfill_keeps_days_that_left_bronze_and_loads_odd_ones(spark, lakehouse):
+    lakehouse.refine([april(1)])
+    odd = [event(id=None, contract=None, mac=None, day=april(3))] * 2
+    later = Lakehouse(spark, lakehouse.root, events_frame(spark, odd))
+    report = backfill(later, landing_zone(spark), april(1), april(3), days_per_step=2)
+    assert keyed(report, *report.columns) == {
+        "20220401": ("skipped", 0, 0, 0, 0),
+        "20220402": ("skipped", 0, 0, 0, 0),
+        "20220403": ("bronze", 1, 0, 0, 0),
+    }
+    assert values(later.silver.read(), "event_id") == [None, "moves", "stays"]
+
+
 def test_a_backfill_refuses_a_start_after_the_end():
     with pytest.raises(ValueError, match="after the end"):
         backfill(Mock(), Mock(), "20220402", "20220401")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def backfill(
     call for the same range does only the unfinished days; `reset` does all of them again.
     """
     period = DateRange.of(start, end)
-    bronze, silver, warehouse = lakehouse.bronze, lakehouse.silver, lakehouse.warehouse
+    silver, warehouse = lakehouse.silver, lakehouse.warehouse
     with lakehouse.lock() as confirm_lock:
         progress = lakehouse.progress("backfill", str(period))
         if reset:
@@ -45,10 +46,9 @@ def backfill(
         unfinished = [day for day in period if compact(day) not in finished]
         for step in in_steps(unfinished, days_per_step):
             lakehouse.admit(landing, step, validate=validate)
-            days = bronze.days(among=step)
+            days = _refine_days_with_data(lakehouse, step, device_limit)
             log.info("%s to %s: %d days have data", step[0], step[-1], len(days))
             if days:
-                lakehouse.refine(days, device_limit)
                 load_history(warehouse.history, silver, days)
                 warehouse.merge_fact(days)
             progress.record(map(compact, step))
@@ -56,6 +56,20 @@ def backfill(
     return _report(lakehouse, period)
 
 
+def _refine_days_with_data(lakehouse: Lakehouse, step: list[date], device_limit: int) -> list[date]:
+    """Write those days that bronze has as silver, and return them.
+
+    A new day gets a silver folder only if it has events, so the archive need not be searched for it
+    first. A day that has a folder is looked up, since writing it without data would empty it.
+    """
+    bronze, silver = lakehouse.bronze, lakehouse.silver
+    new = set(step) - {*silver.days(), *bronze.lines.days()}
+    found = set(bronze.days(among=set(step) - new))
+    if found or new:
+        lakehouse.refine(sorted(found | new), device_limit)
+    return sorted(found | new.intersection(silver.days()))
+
+
 def _report(lakehouse: Lakehouse, period: DateRange) -> DataFrame:
     warehouse = lakehouse.warehouse
     parts = [
